@@ -1,0 +1,13 @@
+"""Access to the plain DuckDB SQL that states what a job returns."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def sql_spec(job: Callable) -> str | None:
+    """The SQL kept beside `job` under its name; None if SQL cannot state the job's result."""
+    package = job.__module__.rpartition(".")[0]
+    spec = resources.files(package) / f"{job.__name__}.sql"
+    return spec.read_text(encoding="utf-8") if spec.is_file() else None
