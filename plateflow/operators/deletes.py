@@ -123,7 +123,8 @@ def _all_fates(tables: Tables, requests: DataFrame) -> DataFrame:
         turns = with_action(requests, DELETE_ACTIONS[table]).withColumnRenamed("row_key", table.key)
         too_early = F.col("request_id") <= F.col("free_after")
         first_chance = F.min(F.when(too_early, _NEVER).otherwise(F.col("request_id")))
-        return lookup(turns, stored, table.key).groupBy(table.key).agg(first_chance.alias("gone_by"))
+        by_row = lookup(turns, stored, table.key).groupBy(table.key)
+        return by_row.agg(first_chance.alias("gone_by"))
 
     def gone_with(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
         found = lookup(rows, owners, key, "left")

@@ -51,10 +51,10 @@ class Running:
 def total(value: Column) -> Running:
     """The sum of the non-null values up to and including the row, 0 if there are none."""
     return Running(
-        value,
+        or_zero(value),
         fold=F.sum,
         summarize=lambda _: F.sum(value),
-        combine=lambda own, carried: or_zero(own) + or_zero(carried),
+        combine=lambda own, carried: own + or_zero(carried),
         includes_row=True,
     )
 

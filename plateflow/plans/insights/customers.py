@@ -80,11 +80,11 @@ def _quintile_scores(rows: DataFrame, merits: dict[str, Column]) -> dict[str, Co
     histogram = values.unpivot([], list(merits), "merit", "value").groupBy("merit", "value").count()
     ranked = running(stage(histogram), ["merit"], ["value"], up_to=total(F.col("count")))
     worse = F.col("up_to") - F.col("count")
-    step = F.call_function("div", worse * _TOP_SCORE, F.lit(max(rows.count(), 1)))
-    thresholds = ranked.groupBy("merit", step.alias("step")).agg(F.min("value").alias("value"))
+    score = 1 + F.call_function("div", worse * _TOP_SCORE, F.lit(max(rows.count(), 1)))
+    thresholds = ranked.groupBy("merit", score).agg(F.min("value"))
     scores = dict.fromkeys(merits, F.lit(1))
-    for name, _, value in thresholds.where(F.col("step") > 0).collect():
-        scores[name] += (merits[name] >= F.lit(value)).cast("int")
+    for name, points, lowest in sorted(thresholds.collect()):
+        scores[name] = F.when(merits[name] >= F.lit(lowest), points).otherwise(scores[name])
     return scores
 
 

@@ -88,8 +88,9 @@ def _count_failures(tables: Tables, batch: DataFrame, min_failures: int) -> Chan
     """Add the batch's new attempts to the counts of their windows."""
     attempts = stage(resolve_logins(unhandled(tables, _COUNTED_LOGINS, batch), tables["customers"]))
     keys = ["email_key", "window_start"]
+    window = F.window("requested_at", "10 minutes", slideDuration="5 minutes")
     counts = (
-        attempts.withColumn("window_start", F.window("requested_at", "10 minutes", "5 minutes").start)
+        attempts.withColumn("window_start", window["start"])
         .groupBy(*keys)
         .agg(
             F.count_if(F.col("customer_id").isNull()).alias("failure_count"),
@@ -122,8 +123,8 @@ def _match_conversions(tables: Tables, batch: DataFrame, within_seconds: int) ->
         logins = stage(logins.unionByName(earlier_logins))
         baskets = _near(seen[_SEEN_BASKETS], logins, within_seconds, direction=1)
     wait = seconds_between(F.col("requested_at"), F.col("basket.requested_at"))
-    matches = with_next_event(logins, baskets, "customer_id", "basket").where(wait <= within_seconds)
-    conversions = matches.select(
+    followed = with_next_event(logins, baskets, "customer_id", "basket")
+    conversions = followed.where(wait <= within_seconds).select(
         F.col("request_id").alias("login_request_id"),
         "customer_id",
         F.col("requested_at").alias("login_at"),
