@@ -13,11 +13,15 @@ _BRACED = r"(?s)\A\s*\{.*\}\s*\z"
 
 
 def json_object(payload: Column) -> Column:
-    """The payload as a variant; null unless it is one JSON object with distinct field names."""
+    """The payload as a variant; null unless it is one JSON object with distinct field names.
+
+    This is a generator of exactly one row. As a plain expression, Spark would copy it into every
+    later filter and parse the payload again for each field that the filter mentions.
+    """
     # The parser stops after the first value. Inside a list, text after the object is an error.
     listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     values = F.when(payload.rlike(_BRACED), listed.try_cast("array<variant>"))
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    return F.explode_outer(F.when(F.size(values) == 1, values))
 
 
 def json_field(document: str, name: str) -> Column:
@@ -30,6 +34,13 @@ def json_text(document: str, name: str) -> Column:
     return F.try_variant_get(document, f"$.{name}", "string")
 
 
+def json_amount(document: str, name: str) -> Column:
+    """Like `json_text`, but an unquoted number too large even for a double stays a number."""
+    text = json_text(document, name)
+    is_double = F.schema_of_variant(json_field(document, name)) == "DOUBLE"
+    return F.when(text.endswith("Infinity") & is_double, "1e999").otherwise(text)
+
+
 def has_fraction(document: str, name: str) -> Column:
     """Whether a field is an unquoted number such as 12.0, whose text would pass for an integer."""
     return F.schema_of_variant(json_field(document, name)).startswith("DECIMAL")

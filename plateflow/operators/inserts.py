@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.money import as_money, line_amount, overflows
 from plateflow.functions.parsing import is_number, parse_integer, parse_time
-from plateflow.functions.payloads import has_fraction, json_field, json_object, json_text
+from plateflow.functions.payloads import (
+    has_fraction,
+    json_amount,
+    json_field,
+    json_object,
+    json_text,
+)
 from plateflow.functions.rules import (
     any_of,
     first_reason,
@@ -52,8 +58,9 @@ def conform_payloads(requests: DataFrame, table: Table, as_of: datetime) -> Data
     A default fills only a field that was left out; an explicit null stays null.
     """
     fields = table.insertable_fields
+    readers = {f.name: json_amount if f.type == MONEY else json_text for f in fields}
     texts = with_document(requests).withColumns(
-        {f.name: json_text("document", f.name) for f in fields}
+        {name: read("document", name) for name, read in readers.items()}
     )
     omitted = {f.name: json_field("document", f.name).isNull() for f in fields}
     fractional = any_of(has_fraction("document", f.name) for f in fields if f.type in (ID, INT))

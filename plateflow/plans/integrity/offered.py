@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.money import overflows
 from plateflow.functions.parsing import is_number
-from plateflow.functions.payloads import json_field, json_text
+from plateflow.functions.payloads import json_amount, json_field
 from plateflow.functions.rules import first_reason
 from plateflow.operators.inserts import with_document
 from plateflow.schema import MONEY, STORED_TABLES, Field
@@ -36,7 +36,7 @@ def check_money_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find amounts that are `not_a_number`, or `out_of_range` for the money type once in cents."""
 
     def problem(field: Field) -> Column:
-        text = json_text("document", field.name)
+        text = json_amount("document", field.name)
         return first_reason(("not_a_number", ~is_number(text)), ("out_of_range", overflows(text)))
 
     found = _problems(spark, data_dir, lambda field: field.type == MONEY, problem)
