@@ -18,10 +18,10 @@ def json_object(payload: Column) -> Column:
     This is a generator of exactly one row. As a plain expression, Spark would copy it into every
     later filter and parse the payload again for each field that the filter mentions.
     """
-    # The parser stops after the first value. Inside a list, text after the object is an error.
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    values = F.when(payload.rlike(_BRACED), listed.try_cast("array<variant>"))
-    return F.explode_outer(F.when(F.size(values) == 1, values))
+    # The parser stops after the first value. Within a wrapper, text after the object is an error.
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"row":'), payload, F.lit("}]")))
+    row = F.when(payload.rlike(_BRACED), F.try_variant_get(wrapped, "$[0].row", "variant"))
+    return F.explode(F.array(row))
 
 
 def json_field(document: str, name: str) -> Column:

@@ -14,6 +14,7 @@ from plateflow.functions.text import cut, text_key
 from plateflow.operators.joins import lookup
 from plateflow.operators.requests import accepted, is_accepted, issue_keys, mark_taken, once
 from plateflow.schema import CUSTOMERS, ID
+from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
 REGISTRATION_OUTCOMES = "registration_outcomes"
@@ -35,7 +36,8 @@ def judge_registrations(tables: Tables, requests: DataFrame) -> DataFrame:
     arguments = account_arguments(requests)
     marked = mark_taken(arguments, tables["customers"], text_key("email"), ~incomplete)
     reason = first_reason(("duplicate_email", F.col("taken")), ("missing_value", incomplete))
-    judged = marked.withColumn("reason", reason)
+    values = [field.name for field in CUSTOMERS.fields]
+    judged = stage(marked.select("request_id", reason.alias("reason"), *values))
     return issue_keys(judged, "customer_id", tables.last_key("customers"), is_accepted())
 
 

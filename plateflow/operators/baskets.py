@@ -11,7 +11,7 @@ from plateflow.functions.money import as_money, line_amount, or_zero, overflows
 from plateflow.functions.parsing import split_list, token_value
 from plateflow.functions.rules import first_reason
 from plateflow.functions.times import moment
-from plateflow.operators.joins import lookup, mark_missing
+from plateflow.operators.joins import mark_missing
 from plateflow.operators.pricing import with_prices, with_totals
 from plateflow.operators.requests import accepted, blank_rejected, is_accepted, once
 from plateflow.operators.running import running, total
@@ -51,16 +51,10 @@ def basket_pairs(baskets: DataFrame, blank_is_zero: bool = True) -> DataFrame:
     return basket_tokens(baskets, blank_is_zero).where("paired").drop("paired")
 
 
-def priced_pairs(
-    baskets: DataFrame, menu_items: DataFrame, blank_is_zero: bool = True
-) -> DataFrame:
-    """Each basket's would-be lines, with the current price of their items."""
-    pairs = basket_pairs(baskets, blank_is_zero)
-    return with_prices(pairs.select("request_id", "position", "item_id", "quantity"), menu_items)
-
-
-def judge_baskets(baskets: DataFrame, pairs: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each basket's `reason`, `line_count` and `total_amount`. One bad pair rejects it whole."""
+def judge_baskets(tables: Tables, requests: DataFrame, blank_is_zero: bool = True) -> DataFrame:
+    """Add each basket's `reason`, `line_count` and `total_amount`. One bad pair rejects it."""
+    baskets = once(requests.select("request_id", "customer_id", "item_ids", "quantities"))
+    pairs = with_prices(basket_pairs(baskets, blank_is_zero), tables["menu_items"])
     summaries = pairs.groupBy("request_id").agg(
         F.bool_or(F.col("item_id").isNull() | F.col("quantity").isNull()).alias("bad_token"),
         F.bool_or(F.col("quantity") < 1).alias("bad_quantity"),
@@ -69,17 +63,18 @@ def judge_baskets(baskets: DataFrame, pairs: DataFrame, customers: DataFrame) ->
         F.count("*").alias("line_count"),
         F.sum(as_money(line_amount())).alias("amount"),
     )
-    summarized = baskets.select("request_id", "customer_id").join(summaries, "request_id", "left")
-    judged = mark_missing(summarized, customers, "customer_id", "unknown_customer").select(
-        "request_id",
-        "customer_id",
-        first_reason(
-            ("unknown_customer", F.col("unknown_customer")),
-            ("bad_token", F.col("bad_token")),
-            ("bad_quantity", F.col("bad_quantity")),
-            ("unknown_item", F.col("unknown_item")),
-            ("overflow", F.col("line_overflow") | overflows(F.col("amount"))),
-        ).alias("reason"),
+    summarized = baskets.join(summaries, "request_id", "left")
+    reason = first_reason(
+        ("unknown_customer", F.col("unknown_customer")),
+        ("bad_token", F.col("bad_token")),
+        ("bad_quantity", F.col("bad_quantity")),
+        ("unknown_item", F.col("unknown_item")),
+        ("overflow", F.col("line_overflow") | overflows(F.col("amount"))),
+    )
+    marked = mark_missing(summarized, tables["customers"], "customer_id", "unknown_customer")
+    judged = marked.select(
+        *baskets.columns,
+        reason.alias("reason"),
         or_zero("line_count").alias("line_count"),
         as_money(or_zero("amount")).alias("total_amount"),
     )
@@ -94,9 +89,7 @@ def place_orders(
     A blank token reads as 0, or is a bad token if `blank_is_zero` is off. If every basket is
     rejected, no line has changed and so nothing is repriced.
     """
-    baskets = once(requests)
-    pairs = stage(priced_pairs(baskets, tables["menu_items"], blank_is_zero))
-    judged = stage(judge_baskets(baskets, pairs, tables["customers"]))
+    judged = stage(judge_baskets(tables, requests, blank_is_zero))
     numbered = running(
         judged,
         [],
@@ -105,7 +98,7 @@ def place_orders(
         lines_so_far=total(F.col("line_count")),
     )
     order_id = F.when(is_accepted(), F.col("orders_so_far") + tables.last_key("food_orders"))
-    numbered = stage(numbered.withColumn("order_id", order_id))
+    numbered = numbered.withColumn("order_id", order_id)
     outcomes = numbered.select(
         "request_id",
         "order_id",
@@ -115,13 +108,13 @@ def place_orders(
         "total_amount",
     )
     logged = Change(appended={BASKET_OUTCOMES: outcomes})
-    placed = accepted(numbered)
-    if placed.isEmpty():
+    if accepted(judged).isEmpty():
         return logged
 
+    placed = accepted(numbered)
     orders = placed.withColumns({"order_date": moment(as_of), "status": F.lit("pending")})
     key_before = F.col("lines_so_far") - F.col("line_count") + tables.last_key("order_lines")
-    lines = lookup(pairs, placed, "request_id").withColumns(
+    lines = with_prices(basket_pairs(placed), tables["menu_items"]).withColumns(
         {"order_detail_id": key_before + F.col("position"), "subtotal": as_money(line_amount())}
     )
     added = Change(appended={"food_orders": orders, "order_lines": lines})

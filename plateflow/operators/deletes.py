@@ -6,14 +6,14 @@ also one to a row that would be taken along, so no delete leaves a reference dan
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.money import or_zero
-from plateflow.operators.joins import lookup, matching, union_all
-from plateflow.operators.pricing import TOTALS, recompute_totals, totals_unaffected
+from plateflow.operators.joins import lookup, matching, named_in, union_all
+from plateflow.operators.pricing import totals_unaffected, with_totals
 from plateflow.operators.requests import once, with_action
 from plateflow.schema import (
     CUSTOMERS,
@@ -36,6 +36,8 @@ DELETE_ACTIONS = {
     RESTAURANTS: "delete_restaurant",
 }
 
+_COUNTS = ("blocking_rows", "rows_along")
+
 # Stands for the request that removes a row, where none ever does.
 _NEVER = 2**63 - 1
 
@@ -51,18 +53,11 @@ def delete_rows(tables: Tables, requests: DataFrame, table: Table) -> Change:
     Every request gets its key's `outcome` (not_found, blocked or deleted), the number of
     `blocking_rows` and the number of `rows_along`.
     """
-    requests = once(requests.select("request_id", table.key))
-    named = matching(tables[table.name], requests.select(table.key).distinct(), table.key)
-    named = named.select(table.key, F.col(table.key).alias("row_key"))
-    family = union_all([named.select("row_key"), *_dependents(tables, table, named)])
-    verdicts = stage(
-        family.groupBy(F.col("row_key").alias(table.key)).agg(
-            F.count_if("blocks").alias("blocking_rows"),
-            F.count_if(~F.col("blocks")).alias("rows_along"),
-        )
-    )
+    requests = requests.select("request_id", table.key)
+    named = named_in(tables[table.name], requests, table.key)
+    verdicts = stage(_count_dependents(tables, table, named))
     blocked = F.col("blocking_rows") > 0
-    outcomes = lookup(requests, verdicts, table.key, "left").select(
+    outcomes = lookup(once(requests), verdicts, table.key, "left").select(
         "request_id",
         table.key,
         _outcome(F.col("blocking_rows").isNull(), blocked).alias("outcome"),
@@ -105,13 +100,18 @@ def _outcome(not_found: Column, blocked: Column) -> Column:
     return F.when(not_found, "not_found").when(blocked, "blocked").otherwise("deleted")
 
 
-def _dependents(tables: Tables, table: Table, named: DataFrame) -> Iterator[DataFrame]:
-    """The rows that hang on each named `row_key`, and whether each `blocks` it or goes along."""
+def _count_dependents(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
+    """For each of `rows` of `table`: how many rows block it, and how many would go along."""
+    tallies = [rows.select(table.key, *[F.lit(0).alias(name) for name in _COUNTS])]
     for child, reference in children_of(table):
-        rows = lookup(tables[child.name], named, table.key).select(child.key, "row_key")
-        yield rows.select("row_key", F.lit(not reference.cascade).alias("blocks"))
-        if reference.cascade:
-            yield from _dependents(tables, child, rows)
+        role = "rows_along" if reference.cascade else "blocking_rows"
+        counts = tables[child.name].groupBy(table.key).agg(F.count("*").alias(role))
+        tallies.append(counts.join(rows, table.key, "left_semi"))
+        if reference.cascade and children_of(child):
+            along = matching(tables[child.name], rows, table.key)
+            indirect = along.join(_count_dependents(tables, child, along), child.key)
+            tallies.append(indirect.select(table.key, "blocking_rows"))
+    return union_all(tallies).groupBy(table.key).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
 def _all_fates(tables: Tables, requests: DataFrame) -> DataFrame:
@@ -162,20 +162,23 @@ def _remove(tables: Tables, doomed: Mapping[Table, DataFrame]) -> Change:
     """Remove the `doomed` keys and what they take along. Losing any line reprices the rest."""
     gone: dict[str, DataFrame] = {}
     for table in STORED_TABLES.values():
-        parts = [doomed[table]] if table in doomed else []
-        for field in table.foreign_keys:
-            if field.parent.cascade and field.parent.table in gone:
-                parts.append(matching(tables[table.name], gone[field.parent.table], field.name))
-        if parts:
-            gone[table.name] = union_all(part.select(table.key) for part in parts).distinct()
+        along = [
+            matching(tables[table.name], gone[field.parent.table], field.name)
+            for field in table.foreign_keys
+            if field.parent.cascade and field.parent.table in gone
+        ]
+        named = [doomed[table]] if table in doomed else []
+        if along or named:
+            keys = union_all(rows.select(table.key) for rows in along + named)
+            gone[table.name] = stage(keys.distinct()) if along else keys
 
     change = Change(
         merged={name: _removal(STORED_TABLES[name], keys) for name, keys in gone.items()},
         last_keys={name: tables.last_key(name) for name in gone},
     )
-    if TOTALS in tables.fresh or "order_lines" not in gone or gone["order_lines"].isEmpty():
-        return change | totals_unaffected(tables)
-    return change | recompute_totals(tables.after(change))
+    if "order_lines" in gone and not gone["order_lines"].isEmpty():
+        return with_totals(tables, change, touched_orders=None)
+    return change | totals_unaffected(tables)
 
 
 def _removal(table: Table, keys: DataFrame) -> Merge:

@@ -39,6 +39,7 @@ from plateflow.operators.requests import (
     reject,
 )
 from plateflow.schema import ID, INT, MONEY, ORDER_LINES, TEXT, TIME, Field, Table
+from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
 
@@ -147,7 +148,7 @@ def _judge(tables: Tables, rows: DataFrame, table: Table) -> DataFrame:
     for field in table.unique_fields:
         rows = mark_taken(rows, tables[table.name], unique_value(field), is_accepted())
         rows = reject(rows, (field.duplicate_reason, F.col("taken"))).drop("taken")
-    rows = blank_rejected(rows, [field.name for field in table.fields])
+    rows = stage(blank_rejected(rows, [field.name for field in table.fields]))
     keyed = issue_keys(rows, table.key, tables.last_key(table.name), is_accepted())
     return keyed.select("request_id", "reason", *table.columns, *extras)
 

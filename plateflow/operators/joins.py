@@ -38,6 +38,15 @@ def not_matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return lookup(rows, table.select(key), key, "left_anti")
 
 
+def named_in(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """The rows of a large `table` that some request names.
+
+    An outer join from the requests would shuffle the whole table, however few they are. Here
+    Spark broadcasts their keys if it measures them as small, and the table is only scanned.
+    """
+    return matching(table, requests.select(key).distinct(), key)
+
+
 def mark_missing(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`: true where `key` is null or absent from `table`, in which it is unique."""
     present = table.select(key, F.lit(True).alias(flag))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.money import as_money, line_amount, overflows
 from plateflow.functions.rules import first_reason
-from plateflow.operators.joins import lookup, mark_missing, not_matching, union_all
+from plateflow.operators.joins import lookup, mark_missing, named_in, not_matching, union_all
 from plateflow.operators.pricing import with_prices, with_totals
 from plateflow.operators.requests import accepted, is_accepted, issue_keys, once, reject
 from plateflow.schema import ORDER_LINES
@@ -31,14 +31,15 @@ def apply_line_changes(tables: Tables, requests: DataFrame) -> Change:
     earlier = accepted(tables[LINE_CHANGE_OUTCOMES]) if LINE_CHANGE_OUTCOMES in tables else None
     last_key = tables.last_key("order_lines")
     adds_line = is_accepted() & (F.col("op") == "insert")
-    judged = issue_keys(_judge(tables, requests, earlier), "new_key", last_key, adds_line)
-    judged = stage(judged.withColumn(_KEY, F.coalesce("new_key", _KEY)))
+    judged = stage(_judge(tables, requests, earlier))
+    keyed = issue_keys(judged, "new_key", last_key, adds_line)
+    keyed = keyed.withColumn(_KEY, F.coalesce("new_key", _KEY))
 
     edits = accepted(judged).where(F.col("op") != "insert")
     change = Change(
         appended={
-            "order_lines": judged.where(adds_line),
-            LINE_CHANGE_OUTCOMES: judged.select(*_LOGGED),
+            "order_lines": keyed.where(adds_line),
+            LINE_CHANGE_OUTCOMES: keyed.select(*_LOGGED),
         },
         merged={"order_lines": Merge(_final_edits(edits, earlier), [_KEY])},
         last_keys={"order_lines": last_key},
@@ -49,7 +50,9 @@ def apply_line_changes(tables: Tables, requests: DataFrame) -> Change:
 
 def _judge(tables: Tables, requests: DataFrame, earlier: DataFrame | None) -> DataFrame:
     op = F.col("op")
-    addressable = tables["order_lines"].select(_KEY, F.col("order_id").alias("stored_order_id"))
+    orders = named_in(tables["food_orders"], requests, "order_id")
+    lines = named_in(tables["order_lines"], requests, _KEY)
+    addressable = lines.select(_KEY, F.col("order_id").alias("stored_order_id"))
     if earlier is not None:
         addressable = not_matching(addressable, earlier.where(op == "insert"), _KEY)
     deletes = requests.where(op == "delete").groupBy(_KEY)
@@ -57,7 +60,7 @@ def _judge(tables: Tables, requests: DataFrame, earlier: DataFrame | None) -> Da
 
     changes = lookup(once(requests), addressable, _KEY, "left")
     changes = lookup(changes, first_deletes, _KEY, "left")
-    changes = mark_missing(changes, tables["food_orders"], "order_id", "unknown_order")
+    changes = mark_missing(changes, orders, "order_id", "unknown_order")
     changes = with_prices(changes, tables["menu_items"])
     bad_line = first_reason(
         ("unknown_op", ~F.coalesce(op.isin("insert", "update"), F.lit(False))),
@@ -78,7 +81,8 @@ def _final_edits(edits: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The edit that decides each line, where that edit is one of this batch."""
     contenders = edits.select(*_LOGGED, F.lit(True).alias("is_new"))
     if earlier is not None:
-        contenders = union_all([contenders, earlier.where(F.col("op") == "update")])
+        updates = named_in(earlier.where(F.col("op") == "update"), edits, _KEY)
+        contenders = union_all([contenders, updates])
     removes = F.col("op") == "delete"
     edit = F.struct(*ORDER_LINES.columns, removes.alias(REMOVED), "is_new")
     deciding = F.max_by(edit, F.struct(removes, "request_id")).alias("edit")

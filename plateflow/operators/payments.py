@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.rules import first_reason, has_disallowed_value
 from plateflow.functions.times import moment
-from plateflow.operators.joins import lookup
+from plateflow.operators.joins import lookup, named_in
 from plateflow.operators.requests import (
     accepted,
     blank_rejected,
@@ -20,6 +20,7 @@ from plateflow.operators.requests import (
     reject,
 )
 from plateflow.schema import PAYMENTS
+from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
 PAYMENT_OUTCOMES = "payment_outcomes"
@@ -29,7 +30,7 @@ _RECORDED = ["payment_method", "payment_status", "amount", "payment_date"]
 
 def record_payments(tables: Tables, requests: DataFrame, as_of: datetime) -> Change:
     """Record the first valid request for each order that has no payment, not even a failed one."""
-    totals = tables["food_orders"].select(
+    totals = named_in(tables["food_orders"], requests, "order_id").select(
         "order_id", F.col("total_amount").alias("amount"), F.lit(True).alias("order_found")
     )
     default_status = F.lit(PAYMENTS.field("payment_status").default)
@@ -44,8 +45,9 @@ def record_payments(tables: Tables, requests: DataFrame, as_of: datetime) -> Cha
             ),
         }
     )
-    marked = mark_taken(offered, tables["payments"], F.col("order_id"), is_accepted())
+    stored = named_in(tables["payments"], requests, "order_id")
+    marked = mark_taken(offered, stored, F.col("order_id"), is_accepted())
     judged = blank_rejected(reject(marked, ("duplicate_payment", F.col("taken"))), _RECORDED)
-    keyed = issue_keys(judged, "payment_id", tables.last_key("payments"), is_accepted())
+    keyed = issue_keys(stage(judged), "payment_id", tables.last_key("payments"), is_accepted())
     outcomes = keyed.select("request_id", "order_id", "reason", "payment_id", *_RECORDED)
     return Change(appended={"payments": accepted(outcomes), PAYMENT_OUTCOMES: outcomes})

@@ -7,11 +7,11 @@ always keeps the amount it was recorded with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.money import as_money, line_amount, or_zero, overflows
-from plateflow.operators.joins import lookup, matching
+from plateflow.operators.joins import lookup, matching, union_all
 from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Merge, Tables
 
@@ -26,48 +26,44 @@ def with_prices(rows: DataFrame, menu_items: DataFrame) -> DataFrame:
 
 
 def price_lines(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
-    """Set `subtotal` to quantity times current price, adding `old_subtotal` and `overflow`.
+    """Set `subtotal` to quantity times current price, adding the flags `changed` and `overflow`.
 
     A subtotal that overflows becomes null. A line whose item is unknown keeps the one it has.
     """
-    unknown_item = F.col("price").isNull()
+    stored = F.col("subtotal")
+    subtotal = F.when(F.col("price").isNull(), stored).otherwise(as_money(line_amount()))
     return with_prices(lines, menu_items).withColumns(
         {
-            "old_subtotal": F.col("subtotal"),
-            "subtotal": F.when(unknown_item, F.col("subtotal")).otherwise(as_money(line_amount())),
+            "subtotal": subtotal,
+            "changed": ~subtotal.eqNullSafe(stored),
             "overflow": overflows(line_amount()),
         }
     )
 
 
-def total_orders(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
-    """Set `total_amount` from the lines, adding `old_total`, `lines_changed` and `overflow`.
+def total_orders(orders: DataFrame, priced_lines: DataFrame, *tallies: Column) -> DataFrame:
+    """Set `total_amount` from the lines, adding `old_total` and any `tallies` over the lines.
 
     An order without lines totals 0.00. The total is null if it or any of its lines overflows.
     """
     sums = priced_lines.groupBy("order_id").agg(
-        F.sum("subtotal").alias("line_sum"),
-        F.bool_or("overflow").alias("overflow"),
-        F.count_if(~F.col("subtotal").eqNullSafe(F.col("old_subtotal"))).alias("lines_changed"),
-    )
-    overflow = F.col("overflow").eqNullSafe(True) | overflows(F.col("line_sum"))
-    totals = {
-        "old_total": F.col("total_amount"),
-        "total_amount": F.when(~overflow, as_money(or_zero("line_sum"))),
-        "lines_changed": or_zero("lines_changed"),
-        "overflow": overflow,
-    }
-    return orders.join(sums, "order_id", "left").withColumns(totals).drop("line_sum")
-
-
-def recompute_totals(tables: Tables, stage_orders: bool = False) -> Change:
-    """Reprice all lines and total all orders. Stage the orders if more is derived from them."""
-    lines = price_lines(tables["order_lines"], tables["menu_items"])
-    orders = total_orders(tables["food_orders"], lines)
-    return Change(
-        replaced={"order_lines": lines, "food_orders": stage(orders) if stage_orders else orders},
-        refreshed=FRESH_TOTALS,
+        F.sum("subtotal").alias("line_sum"), F.bool_or("overflow").alias("overflow"), *tallies
     )
+    total = F.when(~F.col("overflow").eqNullSafe(True), as_money(or_zero("line_sum")))
+    totals = {"old_total": F.col("total_amount"), "total_amount": total}
+    return orders.join(sums, "order_id", "left").withColumns(totals).drop("line_sum", "overflow")
+
+
+def recompute_totals(tables: Tables) -> Change:
+    """Reprice all lines, and then total all orders from the lines as written."""
+
+    def total_all(written: Tables) -> Change:
+        lines = _flag_overflow(written["order_lines"], tables["menu_items"])
+        orders = total_orders(tables["food_orders"], lines)
+        return Change(replaced={"food_orders": orders}, refreshed=FRESH_TOTALS)
+
+    repriced = price_lines(tables["order_lines"], tables["menu_items"])
+    return Change(replaced={"order_lines": repriced}).then(total_all)
 
 
 def totals_unaffected(tables: Tables) -> Change:
@@ -75,18 +71,32 @@ def totals_unaffected(tables: Tables) -> Change:
     return Change(refreshed=FRESH_TOTALS if TOTALS in tables.fresh else {})
 
 
-def with_totals(tables: Tables, change: Change, touched_orders: DataFrame) -> Change:
-    """Complete a change that writes priced lines by bringing all totals up to date.
+def with_totals(tables: Tables, change: Change, touched_orders: DataFrame | None) -> Change:
+    """Complete a change that writes priced lines, or removes lines, by updating all totals.
 
     If nothing has disturbed the totals since the last recompute, only `touched_orders` can
     differ, and only they are written. That keeps a stream's batches small.
     """
-    after = tables.after(change)
     if TOTALS not in tables.fresh:
-        return change | recompute_totals(after)
-    touched = stage(touched_orders.select("order_id").distinct())
-    lines = price_lines(matching(after["order_lines"], touched, "order_id"), after["menu_items"])
-    orders = total_orders(matching(after["food_orders"], touched, "order_id"), lines)
-    moved = orders.where(~F.col("total_amount").eqNullSafe(F.col("old_total")))
-    retotalled = Change(merged={"food_orders": Merge(moved, ["order_id"])}, refreshed=FRESH_TOTALS)
-    return change | retotalled
+        return change.without("order_lines", "food_orders") | recompute_totals(tables.after(change))
+    if touched_orders is None:
+        return change | totals_unaffected(tables)
+
+    def total_touched(written: Tables) -> Change:
+        touched = stage(touched_orders.select("order_id").distinct())
+        lines = stage(matching(written["order_lines"], touched, "order_id"))
+        orders = matching(written["food_orders"], touched, "order_id")
+        orders = total_orders(orders, _flag_overflow(lines, written["menu_items"]))
+        moved = orders.where(~F.col("total_amount").eqNullSafe(F.col("old_total")))
+        return Change(merged={"food_orders": Merge(moved, ["order_id"])}, refreshed=FRESH_TOTALS)
+
+    return change.then(total_touched)
+
+
+def _flag_overflow(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
+    """Lines that are already priced, and a marker row for each one that overflowed.
+
+    Only an overflow leaves a known item without a subtotal, so just those few are looked up.
+    """
+    overflowed = lookup(lines.where(F.col("subtotal").isNull()), menu_items, "item_id")
+    return union_all([lines, overflowed.select("order_id", F.lit(True).alias("overflow"))])

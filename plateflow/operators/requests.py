@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from plateflow.functions.rules import first_reason
 from plateflow.operators.joins import lookup, union_all
 from plateflow.operators.running import running, total
-from plateflow.sources.scratch import stage
 
 
 def once(requests: DataFrame) -> DataFrame:
@@ -68,12 +67,9 @@ def mark_taken(
 
 
 def issue_keys(requests: DataFrame, key: str, last_key: int, wanted: Column) -> DataFrame:
-    """Add `key`: consecutive values after `last_key`, in request order, where `wanted` holds."""
-    numbered = running(stage(requests), [], ["request_id"], _issued=total(wanted.cast("long")))
-    return numbered.withColumn(key, F.when(wanted, F.col("_issued") + last_key)).drop("_issued")
-
+    """Add `key`: consecutive values after `last_key`, in request order, where `wanted` holds.
 
-def last_request(requests: DataFrame, key: str, *values: str) -> DataFrame:
-    """For each `key`, the `request_id` and `values` of its highest request."""
-    last = F.max_by(F.struct("request_id", *values), "request_id")
-    return requests.groupBy(key).agg(last.alias("last")).select(key, "last.*")
+    `requests` is read several times, so stage it if it is costly.
+    """
+    numbered = running(requests, [], ["request_id"], _issued=total(wanted.cast("long")))
+    return numbered.withColumn(key, F.when(wanted, F.col("_issued") + last_key)).drop("_issued")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.rules import first_reason
 from plateflow.functions.text import text_in
-from plateflow.operators.joins import lookup, matching
+from plateflow.operators.joins import lookup, named_in, union_all
 from plateflow.operators.pricing import totals_unaffected
-from plateflow.operators.requests import accepted, last_request, once
-from plateflow.schema import FOOD_ORDERS, PAYMENTS, Field, Table
+from plateflow.operators.requests import accepted, once
+from plateflow.schema import FOOD_ORDERS, PAYMENTS, Table
 from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Merge, Tables
 
@@ -20,40 +20,43 @@ SETTLEMENT_OUTCOMES = "settlement_outcomes"
 
 def update_order_statuses(tables: Tables, requests: DataFrame) -> Change:
     """Give each order the status of its highest valid request, spelled as in the request."""
-    targets = tables["food_orders"].select("order_id", F.col("order_id").alias("row_key"))
-    field = FOOD_ORDERS.field("status")
-    judged = _judge(requests, targets, field, "no_such_order")
-    change = _apply(tables, judged, FOOD_ORDERS, field, ORDER_STATUS_OUTCOMES)
-    return change | totals_unaffected(tables)
+    orders = named_in(tables["food_orders"], requests, "order_id")
+    targets = orders.select("order_id", F.struct(*FOOD_ORDERS.columns).alias("row"))
+    judged = _judge(requests, targets, FOOD_ORDERS, "status", "no_such_order")
+    return _apply(tables, judged, FOOD_ORDERS, ORDER_STATUS_OUTCOMES) | totals_unaffected(tables)
 
 
 def settle_payments(tables: Tables, requests: DataFrame) -> Change:
     """Give each order's first payment the status of the order's highest valid request."""
-    targets = tables["payments"].groupBy("order_id").agg(F.min("payment_id").alias("row_key"))
-    field = PAYMENTS.field("payment_status")
-    judged = _judge(requests, targets, field, "no_such_payment")
-    return _apply(tables, judged, PAYMENTS, field, SETTLEMENT_OUTCOMES)
+    first = F.min_by(F.struct(*PAYMENTS.columns), "payment_id").alias("row")
+    targets = named_in(tables["payments"], requests, "order_id").groupBy("order_id").agg(first)
+    judged = _judge(requests, targets, PAYMENTS, "payment_status", "no_such_payment")
+    return _apply(tables, judged, PAYMENTS, SETTLEMENT_OUTCOMES)
 
 
-def _judge(requests: DataFrame, targets: DataFrame, field: Field, no_target: str) -> DataFrame:
-    """Each request with the `row_key` that it addresses and its `reason`."""
+def _judge(
+    requests: DataFrame, targets: DataFrame, table: Table, column: str, no_target: str
+) -> DataFrame:
+    """Each request with its `reason`, and the `row` that it addresses as it would leave it."""
     updates = once(requests.select("request_id", "order_id", "status"))
     reason = first_reason(
-        (no_target, F.col("row_key").isNull()),
+        (no_target, F.col("row").isNull()),
         ("missing_value", F.col("status").isNull()),
-        ("bad_domain", ~text_in("status", field.allowed)),
+        ("bad_domain", ~text_in("status", table.field(column).allowed)),
     )
-    return stage(lookup(updates, targets, "order_id", "left").withColumn("reason", reason))
+    verdict = {
+        "reason": reason,
+        "row_key": F.col("row")[table.key],
+        "row": F.col("row").withField(column, F.col("status")),
+    }
+    return stage(lookup(updates, targets, "order_id", "left").withColumns(verdict))
 
 
-def _apply(tables: Tables, judged: DataFrame, table: Table, field: Field, log: str) -> Change:
-    """Earlier batches compete too, so that a late request cannot undo a higher one."""
+def _apply(tables: Tables, judged: DataFrame, table: Table, log: str) -> Change:
+    """Earlier batches compete too, without a row, so a late request cannot undo a higher one."""
     contenders = accepted(judged)
     if log in tables:
-        addressed = contenders.select("row_key").distinct()
-        contenders = contenders.unionByName(matching(accepted(tables[log]), addressed, "row_key"))
-    winners = last_request(contenders, "row_key", "status").select(
-        F.col("row_key").alias(table.key), F.col("status").alias(field.name)
-    )
-    updated = tables[table.name].drop(field.name).join(winners, table.key)
-    return Change(appended={log: judged}, merged={table.name: Merge(updated, [table.key])})
+        contenders = union_all([contenders, named_in(accepted(tables[log]), contenders, "row_key")])
+    winners = contenders.groupBy("row_key").agg(F.max_by("row", "request_id").alias("row"))
+    updated = Merge(winners.where(F.col("row").isNotNull()).select("row.*"), [table.key])
+    return Change(appended={log: judged.drop("row")}, merged={table.name: updated})

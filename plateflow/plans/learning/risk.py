@@ -116,11 +116,11 @@ def _score(rows: DataFrame, key: str, features: list[Column]) -> DataFrame:
     Until both outcomes have been seen there is nothing to fit, and all rows get the overall rate.
     """
     numbers = F.array(*[or_zero(feature.cast("double")) for feature in features])
-    examples = rows.withColumns(
-        {"features": array_to_vector(numbers), "label": F.col("outcome").cast("double")}
+    examples = stage(rows.select(key, "outcome", "is_past", numbers.alias("numbers"))).withColumns(
+        {"features": array_to_vector(F.col("numbers")), "label": F.col("outcome").cast("double")}
     )
     scored = examples.where(~F.col("is_past"))
-    hits, count = _tally(rows)
+    hits, count = _tally(examples)
     if not 0 < hits < count:
         return scored.select(key, "outcome", F.lit(_smoothed_rate(hits, count)))
     model = LogisticRegression(regParam=_REGULARIZATION).fit(examples.where("is_past"))

@@ -18,6 +18,7 @@ from plateflow.operators.joins import matching, not_matching
 from plateflow.operators.pricing import with_prices
 from plateflow.operators.requests import accepted, issue_keys, once, with_action
 from plateflow.schema import DEFAULT_AS_OF, FOOD_ORDERS, INT, MENU_ITEMS, Table
+from plateflow.sources.scratch import stage
 from plateflow.sources.warehouse import read_tables
 from plateflow.tables import Tables
 
@@ -71,7 +72,7 @@ def quantity_token_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_queue_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the waiting baskets consecutively from 1, in their order of arrival."""
     baskets = read_tables(spark, data_dir)["basket_requests"].select("request_id", "customer_id")
-    return issue_keys(once(baskets), "queue_number", last_key=0, wanted=F.lit(True))
+    return issue_keys(stage(once(baskets)), "queue_number", last_key=0, wanted=F.lit(True))
 
 
 def payment_request_waits(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions.times import seconds_between
-from plateflow.operators.baskets import basket_tokens, judge_baskets, priced_pairs
+from plateflow.operators.baskets import basket_tokens, judge_baskets
 from plateflow.operators.inserts import insert_rows
 from plateflow.operators.requests import is_accepted, once
 from plateflow.operators.running import OrderedGroups, position, previous
@@ -60,9 +60,7 @@ def open_order_headers(
 def rejected_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which baskets `place_orders` would reject and why, without placing any."""
     tables = read_tables(spark, data_dir)
-    baskets = once(tables["basket_requests"])
-    pairs = priced_pairs(baskets, tables["menu_items"])
-    judged = judge_baskets(baskets, pairs, tables["customers"])
+    judged = judge_baskets(tables, tables["basket_requests"])
     return judged.where(~is_accepted()).select("request_id", "customer_id", "reason")
 
 

@@ -10,7 +10,9 @@ from plateflow.functions.rules import first_reason
 from plateflow.operators import pricing
 from plateflow.plans.intake import LINE_CHANGES, handle_feed
 from plateflow.schema import FOOD_ORDERS, MONEY_SUM, ORDER_LINES
+from plateflow.sources.scratch import stage
 from plateflow.sources.warehouse import open_output, read_tables
+from plateflow.tables import Change
 
 
 def recompute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,14 +22,18 @@ def recompute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     and is flagged rather than failing the job. Payments keep their amounts.
     """
     warehouse = open_output(spark, data_dir, out_dir)
-    change = pricing.recompute_totals(warehouse.tables, stage_orders=True)
-    warehouse.commit(change)
-    return change.replaced["food_orders"].select(
+    tables = warehouse.tables
+    lines = pricing.price_lines(tables["order_lines"], tables["menu_items"])
+    lines_changed = F.count_if("changed").alias("lines_changed")
+    orders = stage(pricing.total_orders(tables["food_orders"], lines, lines_changed))
+    recomputed = {"order_lines": lines, "food_orders": orders}
+    warehouse.commit(Change(replaced=recomputed, refreshed=pricing.FRESH_TOTALS))
+    return orders.select(
         "order_id",
         "old_total",
         F.col("total_amount").alias("new_total"),
-        "lines_changed",
-        "overflow",
+        or_zero("lines_changed").alias("lines_changed"),
+        F.col("total_amount").isNull().alias("overflow"),
     )
 
 
@@ -43,13 +49,15 @@ def apply_line_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
 def line_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the order lines as a recompute would leave them."""
     tables = read_tables(spark, data_dir)
-    return pricing.recompute_totals(tables).replaced["order_lines"].select(*ORDER_LINES.columns)
+    lines = pricing.price_lines(tables["order_lines"], tables["menu_items"])
+    return lines.select(*ORDER_LINES.columns)
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the orders as a recompute would leave them."""
     tables = read_tables(spark, data_dir)
-    return pricing.recompute_totals(tables).replaced["food_orders"].select(*FOOD_ORDERS.columns)
+    lines = pricing.price_lines(tables["order_lines"], tables["menu_items"])
+    return pricing.total_orders(tables["food_orders"], lines).select(*FOOD_ORDERS.columns)
 
 
 def audit_stale_totals(spark: SparkSession, data_dir: str) -> DataFrame:

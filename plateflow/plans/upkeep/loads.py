@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from plateflow.operators.pricing import recompute_totals
 from plateflow.operators.requests import accepted, is_accepted
 from plateflow.schema import MONEY, MONEY_SUM, PAYMENTS, STORED_TABLES
 from plateflow.sources.scratch import scratch_scope
-from plateflow.sources.warehouse import open_output, read_tables
+from plateflow.sources.warehouse import open_output
 from plateflow.tables import Change, Tables
 
 SET_ASIDE_PAYMENTS = "set_aside_payments"
@@ -27,24 +29,22 @@ def rebuild_database(spark: SparkSession, data_dir: str, out_dir: str | None = N
     then published, and the restaurant, menu, customer and order summary reports are written.
     Returns the row count and the sum of money of each table as read back.
     """
-    source = read_tables(spark, data_dir)
-    warehouse = open_output(spark, data_dir, out_dir)
-    with scratch_scope():
-        priced = _copy_of(source) | recompute_totals(source, stage_orders=True)
-        rebuilt = warehouse.commit(priced | _charge_totals(source.after(priced)), from_scratch=True)
-    reports = {
-        "restaurant_report": rebuilt["restaurants"],
-        "menu_report": views.publish_view(rebuilt, "full_menu"),
-        "customer_report": views.customer_directory(rebuilt),
-        "order_summary_report": views.publish_view(rebuilt, "order_summary"),
-    }
-    return _control_totals(warehouse.commit(Change(replaced=reports)))
+    warehouse = open_output(spark, data_dir, out_dir, start_over=True)
+    source = warehouse.tables
+    priced = _copy_of(source, ["restaurants", "customers", "menu_items"]) | recompute_totals(source)
+    rebuilt = warehouse.commit(priced.then(_charge_totals).then(_reports))
+    for name in views.VIEWS:
+        views.publish_view(rebuilt, name)
+    return _control_totals(rebuilt)
 
 
 def reload_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the six tables unchanged into a warehouse, and return their control totals."""
-    copy = _copy_of(read_tables(spark, data_dir))
-    return _control_totals(open_output(spark, data_dir, out_dir).commit(copy, from_scratch=True))
+    """Write the six tables unchanged into a warehouse, and return their control totals.
+
+    With one warehouse as input and output, this folds its increments into whole tables.
+    """
+    warehouse = open_output(spark, data_dir, out_dir, start_over=True)
+    return _control_totals(warehouse.commit(_copy_of(warehouse.tables, STORED_TABLES)))
 
 
 def load_valid_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,10 +52,9 @@ def load_valid_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns each row's outcome: `too_long`, `bad_value`, `orphan`, `duplicate` or `loaded`.
     """
-    warehouse = open_output(spark, data_dir, out_dir)
+    warehouse = open_output(spark, data_dir, out_dir, start_over=True)
     with scratch_scope():
-        change = quarantine_invalid_rows(read_tables(spark, data_dir))
-        tables = warehouse.commit(change, from_scratch=True)
+        tables = warehouse.commit(quarantine_invalid_rows(warehouse.tables))
     loaded = [
         tables[name].select(F.lit(name).alias("table_name"), F.col(table.key).alias("row_key"))
         for name, table in STORED_TABLES.items()
@@ -64,8 +63,19 @@ def load_valid_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return union_all([*loaded, tables[QUARANTINE]]).select("table_name", "row_key", outcome)
 
 
-def _copy_of(tables: Tables) -> Change:
-    return Change({name: tables[name] for name in STORED_TABLES}, last_keys=tables.last_keys)
+def _copy_of(tables: Tables, names: Iterable[str]) -> Change:
+    return Change(replaced={name: tables[name] for name in names})
+
+
+def _reports(tables: Tables) -> Change:
+    return Change(
+        replaced={
+            "restaurant_report": tables["restaurants"],
+            "menu_report": views.full_menu(tables),
+            "customer_report": views.customer_directory(tables),
+            "order_summary_report": views.order_summary(tables),
+        }
+    )
 
 
 def _charge_totals(tables: Tables) -> Change:

@@ -13,6 +13,7 @@ previous version stays current. A warehouse has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -28,7 +29,7 @@ from plateflow.tables import REMOVED, Change, Merge, Tables
 # A table's appended or merged folders are gathered into one when there are this many.
 MAX_INCREMENTS = 32
 
-_VERSION = "_version"
+_MERGE_NUMBER = "_merge_number"
 
 
 @dataclass(frozen=True)
@@ -40,69 +41,67 @@ class _Layout:
     appended: list[str] = field(default_factory=list)
     merged: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    merge_count: int = 0
 
     def struct(self) -> T.StructType:
         return T.StructType.fromJson(self.schema)
 
 
 class Warehouse:
-    """The published tables in `root`. A table not yet written there is read from `source`."""
+    """The published tables in `root`. A table not yet written there is read from `source`.
 
-    def __init__(self, spark: SparkSession, root: str, source: str | None = None):
+    With `start_over`, the next version builds on `source` alone, whatever `root` held before.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, source: str | None = None, start_over: bool = False
+    ):
         self.spark = spark
-        self.root = files.absolute(spark, str(root))
+        self.root = files.absolute(spark, root)
         self.version = self._latest_version()
-        manifest = {}
-        if self.version:
+        source = self.root if source is None else files.absolute(spark, source)
+        manifest = {"source": source, "first_version": self.version + 1, "tables": {}}
+        if self.version and not (start_over and source != self.root):
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
-        elif source is not None:
-            manifest["source"] = files.absolute(spark, str(source))
-        self._source_root = manifest.get("source", self.root)
-        has_source = self._source_root != self.root
-        self._source = Warehouse(spark, self._source_root) if has_source else None
-        self._layouts = {name: _Layout(**at) for name, at in manifest.get("tables", {}).items()}
+        self._origin = {key: manifest[key] for key in ("source", "first_version")}
+        has_source = manifest["source"] != self.root
+        self._source = Warehouse(spark, manifest["source"]) if has_source else None
+        self._layouts = {name: _Layout(**layout) for name, layout in manifest["tables"].items()}
         self._own_folders: list[files.OwnFolder] = []
-        inherited = self._inherited()
-        self.tables = self._snapshot(
-            manifest.get("last_keys", inherited.last_keys), manifest.get("fresh", inherited.fresh)
-        )
+        if self._source:
+            inherited = self._source.tables
+        else:
+            inherited = Tables({name: partial(self._read_input, name) for name in DECLARED})
+        remembered = {key: manifest[key] for key in ("last_keys", "fresh") if key in manifest}
+        self.tables = self._reading(replace(inherited, **remembered), self._layouts)
 
     def input_path(self, name: str) -> str:
         """Where a declared table or feed is delivered, as one Parquet file or a folder of them."""
         return self._source.input_path(name) if self._source else f"{self.root}/{name}.parquet"
 
-    def commit(self, change: Change, from_scratch: bool = False) -> Tables:
+    def checkpoint_path(self, stream: str) -> str:
+        """Where a stream into this warehouse keeps its progress. Starting over resets it."""
+        return f"{self.root}/_streams/{self._origin['first_version']}/{stream}"
+
+    def commit(self, change: Change) -> Tables:
         """Publish `change` as the next version, and return the tables as read back.
 
         A table is written whole the first time. After that, appends and merges write only their
-        own rows. With `from_scratch`, nothing published here earlier is carried over.
+        own rows.
         """
-        if not change.touched:
+        layouts = dict(self._layouts)
+        tables = self._write(self.tables, layouts, change)
+        if layouts == self._layouts:
             return self.tables
-        after = (self._inherited() if from_scratch else self.tables).after(change)
-        layouts = {} if from_scratch else dict(self._layouts)
-        writes: dict[str, DataFrame] = {}
-        for name in sorted(change.touched):
-            if name in change.replaced or name not in layouts:
-                rows = after[name]
-                layouts[name] = _Layout(rows.schema.jsonValue(), self._plan(writes, name, rows))
-            else:
-                layouts[name] = self._plan_increments(writes, name, layouts[name], change)
-        side_by_side(
-            self.spark, [partial(rows.write.parquet, path) for path, rows in writes.items()]
-        )
-        manifest = {
-            "source": self._source_root,
+        manifest = self._origin | {
             "tables": {name: asdict(layout) for name, layout in layouts.items()},
-            "last_keys": after.last_keys,
-            "fresh": after.fresh,
+            "last_keys": tables.last_keys,
+            "fresh": tables.fresh,
         }
         files.create_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
-        self.version += 1
         self._retire_own_folders(still_read=[*self._layouts.values(), *layouts.values()])
-        self._layouts = layouts
-        self.tables = self._snapshot(after.last_keys, after.fresh)
-        return self.tables
+        self.version, self._layouts, self.tables = self.version + 1, layouts, tables
+        return tables
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
@@ -111,14 +110,10 @@ class Warehouse:
         names = files.list_names(self.spark, f"{self.root}/_commits")
         return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
-    def _inherited(self) -> Tables:
-        if self._source:
-            return self._source.tables
-        return Tables({name: partial(self._read_input, name) for name in DECLARED})
-
-    def _snapshot(self, last_keys: dict, fresh: dict) -> Tables:
-        own = {name: partial(self._read, name, layout) for name, layout in self._layouts.items()}
-        return Tables({**self._inherited().readers, **own}, last_keys, fresh)
+    def _reading(self, tables: Tables, layouts: dict[str, _Layout]) -> Tables:
+        """`tables`, with those that have been written here read from their folders."""
+        own = {name: partial(self._read, name, layout) for name, layout in layouts.items()}
+        return replace(tables, readers={**tables.readers, **own})
 
     def _read_input(self, name: str) -> DataFrame:
         return self.spark.read.schema(DECLARED[name].struct).parquet(self.input_path(name))
@@ -131,16 +126,34 @@ class Warehouse:
         rows = self._read_folders(name, layout.struct(), [layout.whole, *layout.appended])
         if not layout.merged:
             return rows
-        schema = layout.struct().add(REMOVED, "boolean").add(_VERSION, "integer")
+        schema = layout.struct().add(REMOVED, "boolean").add(_MERGE_NUMBER, "integer")
         values = [column for column in (*rows.columns, REMOVED) if column not in layout.keys]
         newest = (
             self._read_folders(name, schema, layout.merged)
             .groupBy(*layout.keys)
-            .agg(F.max_by(F.struct(*values), _VERSION).alias("row"))
+            .agg(F.max_by(F.struct(*values), _MERGE_NUMBER).alias("row"))
             .select(*layout.keys, "row.*")
         )
         return Merge(newest, layout.keys).into(rows)
 
+    def _write(self, tables: Tables, layouts: dict[str, _Layout], change: Change) -> Tables:
+        """Write a change and its follow-ups into new folders, noting them in `layouts`."""
+        after = tables.after(replace(change, follow_ups=()))
+        writes: dict[str, DataFrame] = {}
+        for name in sorted(change.touched):
+            if name in change.replaced or name not in layouts:
+                rows = after[name]
+                layouts[name] = _Layout(rows.schema.jsonValue(), self._plan(writes, name, rows))
+            else:
+                layouts[name] = self._plan_increments(writes, name, layouts[name], change)
+        side_by_side(
+            self.spark, [partial(rows.write.parquet, path) for path, rows in writes.items()]
+        )
+        written = self._reading(after, layouts)
+        for step in change.follow_ups:
+            written = self._write(written, layouts, step(written))
+        return written
+
     def _plan(self, writes: dict[str, DataFrame], name: str, rows: DataFrame) -> str:
         """Reserve a new folder of the table for `rows`, and return its name."""
         folder = files.OwnFolder(self.spark, f"{self.root}/{name}", f"v{self.version + 1}")
@@ -162,9 +175,10 @@ class Warehouse:
             rows = change.appended[name].select(*columns)
             layout = replace(layout, appended=extended(layout.appended, rows))
         if name in change.merged:
-            merge = change.merged[name]
-            rows = merge.flagged_rows(columns).withColumn(_VERSION, F.lit(self.version + 1))
-            layout = replace(layout, merged=extended(layout.merged, rows), keys=merge.keys)
+            merge, number = change.merged[name], layout.merge_count + 1
+            rows = merge.flagged_rows(columns).withColumn(_MERGE_NUMBER, F.lit(number))
+            merged = extended(layout.merged, rows)
+            layout = replace(layout, merged=merged, keys=merge.keys, merge_count=number)
         return layout
 
     def _retire_own_folders(self, still_read: list[_Layout]) -> None:
@@ -181,8 +195,11 @@ def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Warehouse(spark, data_dir).tables
 
 
-def open_output(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
+def open_output(
+    spark: SparkSession, data_dir: str, out_dir: str | None, start_over: bool = False
+) -> Warehouse:
     """The warehouse that a job writes to: `out_dir`, or else a new one in the shared folder."""
     if out_dir is None:
         out_dir = files.OwnFolder(spark, shared_folder(spark), "output").path
-    return Warehouse(spark, out_dir, source=data_dir)
+        logging.getLogger(__name__).info("no output folder given; writing to %s", out_dir)
+    return Warehouse(spark, out_dir, data_dir, start_over)

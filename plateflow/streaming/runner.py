@@ -36,7 +36,7 @@ def follow(
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(commit)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", warehouse.checkpoint_path(name))
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = writer.trigger(**trigger).start()

@@ -6,6 +6,8 @@ is missing or another job has changed a table behind it; otherwise just its chan
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import views
@@ -61,25 +63,28 @@ def _maintain(
 ) -> DataFrame:
     def change_for(tables: Tables, batch: DataFrame) -> Change:
         change = intake.combined_change(tables, kinds, {"admin_requests": batch})
-        return change | _refresh(view, tables, change)
+        if view not in tables.fresh:
+            return change.then(partial(_rebuild, view))
+        return change.then(partial(_revise, view, change)) if change.merged else change
 
     stream = stream_feed(spark, data_dir, "admin_requests", files_per_batch)
     return follow(open_output(spark, data_dir, out_dir), view, stream, change_for, every)[view]
 
 
-def _refresh(view: str, tables: Tables, change: Change) -> Change:
-    """The edit that brings `view` in line with `change`."""
+def _rebuild(view: str, tables: Tables) -> Change:
+    _, sources = _SOURCES[view]
+    return Change(replaced={view: views.VIEWS[view](tables)}, refreshed={view: sources})
+
+
+def _revise(view: str, change: Change, tables: Tables) -> Change:
+    """Compute `view` again for just the keys that `change` merged into its tables."""
     key, sources = _SOURCES[view]
-    after = tables.after(change)
-    if view not in tables.fresh:
-        return Change(replaced={view: views.VIEWS[view](after)}, refreshed={view: sources})
-    if not change.merged:
-        return Change()
     changed = union_all(merge.rows.select(key) for merge in change.merged.values())
     changed = stage(changed.distinct())
+    frames = {name: tables[name] for name in sources}
     narrowed = {
-        name: matching(after[name], changed, key) if key in after[name].columns else after[name]
-        for name in sources
+        name: matching(rows, changed, key) if key in rows.columns else rows
+        for name, rows in frames.items()
     }
-    rows = views.VIEWS[view](Tables.of(**narrowed))
-    return Change(merged={view: Merge(rows, [key])}, refreshed={view: sources})
+    revised = views.VIEWS[view](Tables.of(**narrowed))
+    return Change(merged={view: Merge(revised, [key])}, refreshed={view: sources})

@@ -7,7 +7,7 @@ looks at `tables.after(change)` or commits the change to a warehouse.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -53,22 +53,40 @@ class Change:
     merged: Mapping[str, Merge] = field(default_factory=dict)
     last_keys: Mapping[str, int] = field(default_factory=dict)
     refreshed: Mapping[str, list[str]] = field(default_factory=dict)
+    follow_ups: tuple[Callable[[Tables], Change], ...] = ()
 
     @property
     def touched(self) -> set[str]:
+        """The tables that the change edits itself, follow-ups aside."""
         return {*self.replaced, *self.appended, *self.merged}
 
-    def __or__(self, later: Change) -> Change:
-        """Both changes as one. A table that `later` replaces loses its earlier edits."""
-        combined = {}
-        for part in fields(self):
-            mine, theirs = getattr(self, part.name), getattr(later, part.name)
-            if part.name in ("appended", "merged"):
-                mine = {name: edit for name, edit in mine.items() if name not in later.replaced}
-                if clash := mine.keys() & theirs.keys():
-                    raise ValueError(f"both changes have {part.name} rows for {sorted(clash)}")
-            combined[part.name] = {**mine, **theirs}
-        return Change(**combined)
+    def then(self, step: Callable[[Tables], Change]) -> Change:
+        """Add a step that is derived from the changed tables and takes effect with them.
+
+        A warehouse gives the step the tables as it has written them, so they are computed once.
+        """
+        return replace(self, follow_ups=(*self.follow_ups, step))
+
+    def without(self, *names: str) -> Change:
+        """The change less its edits to the tables `names`."""
+        replaced, appended, merged = (
+            {name: edit for name, edit in edits.items() if name not in names}
+            for edits in (self.replaced, self.appended, self.merged)
+        )
+        return replace(self, replaced=replaced, appended=appended, merged=merged)
+
+    def __or__(self, other: Change) -> Change:
+        """Two changes to different tables as one."""
+        if clash := self.touched & other.touched:
+            raise ValueError(f"both changes edit {sorted(clash)}")
+        return Change(
+            {**self.replaced, **other.replaced},
+            {**self.appended, **other.appended},
+            {**self.merged, **other.merged},
+            {**self.last_keys, **other.last_keys},
+            {**self.refreshed, **other.refreshed},
+            self.follow_ups + other.follow_ups,
+        )
 
 
 @dataclass(frozen=True)
@@ -103,11 +121,14 @@ class Tables:
         still_fresh = {
             name: inputs for name, inputs in self.fresh.items() if touched.isdisjoint(inputs)
         }
-        return Tables(
+        tables = Tables(
             {**self.readers, **readers},
             {**self.last_keys, **change.last_keys},
             {**still_fresh, **change.refreshed},
         )
+        for step in change.follow_ups:
+            tables = tables.after(step(tables))
+        return tables
 
     def _changed(self, name: str, change: Change) -> DataFrame:
         appended, merge = change.appended.get(name), change.merged.get(name)

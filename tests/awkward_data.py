@@ -53,7 +53,8 @@ class Dice(random.Random):
         return self.mostly(["Plain", "Café 🍜", ""], ["n" * 100 + "  ", "🍜" * 100, "n" * 101])
 
     def contact(self, width: int) -> str | None:
-        return self.maybe(self.mostly([f"c{self.randrange(90)}"], ["", " ", "C1 ", "7" * width]), 0.3)
+        odd = ["", " ", "C1 ", "7" * width]
+        return self.maybe(self.mostly([f"c{self.randrange(90)}"], odd), 0.3)
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
@@ -143,7 +144,8 @@ def _requests(dice: Dice, keys: dict[str, list[int]]) -> dict[str, list[dict]]:
 
     def basket() -> dict:
         if dice.random() < 0.33:
-            return {"customer_id": keys["customer_id"][0], "item_ids": "4,10,4", "quantities": "1,2,1"}
+            regular = keys["customer_id"][0]
+            return {"customer_id": regular, "item_ids": "4,10,4", "quantities": "1,2,1"}
         count = dice.randrange(5)
         return {
             "customer_id": dice.key_of(keys["customer_id"]),
@@ -159,7 +161,8 @@ def _requests(dice: Dice, keys: dict[str, list[int]]) -> dict[str, list[dict]]:
         }
 
     def line_change() -> dict:
-        named = {key: dice.key_of(keys[key][:60]) for key in ("order_detail_id", "order_id", "item_id")}
+        columns = ("order_detail_id", "order_id", "item_id")
+        named = {column: dice.key_of(keys[column][:60]) for column in columns}
         op = dice.mostly(["insert", "update", "update", "update", "delete"], ["Insert", "upsert"])
         return {**named, "op": op, "quantity": dice.choice(QUANTITIES)}
 

@@ -50,7 +50,8 @@ def test_a_login_does_not_see_a_later_registration(spark):
     registration = account_requests(spark, ("new@example.test", "pw", "New"), first_id=5)
     tables = tables.after(accounts.register_customers(tables, registration))
     attempts = [("new@example.test", "pw"), ("new@example.test", "no")]
-    logins = account_requests(spark, *attempts).union(account_requests(spark, *attempts, first_id=6))
+    before, after = (account_requests(spark, *attempts, first_id=first) for first in (1, 6))
+    logins = before.union(after)
     assert rows_of(tables.after(accounts.log_in(tables, logins))[accounts.LOGIN_OUTCOMES]) == [
         (1, "unknown_email", None),
         (2, "unknown_email", None),

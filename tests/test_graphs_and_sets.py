@@ -42,7 +42,10 @@ def test_item_sets_are_exact_when_baskets_are_probed_and_tiled(spark, monkeypatc
     dice = random.Random(3)
     baskets = [set(dice.sample(range(-4, 14), dice.choice([1, 2, 3, 5, 9, 12]))) for _ in range(40)]
     counts = Counter(
-        items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(basket), size)
+        items
+        for basket in baskets
+        for size in (2, 3, 4)
+        for items in combinations(sorted(basket), size)
     )
     found = item_sets.frequent_sets(memberships(spark, baskets, "order_id", "item_id"), 4, 4)
     assert rows_of(found) == sorted((list(items), n) for items, n in counts.items() if n >= 4)

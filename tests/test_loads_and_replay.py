@@ -32,7 +32,7 @@ def test_rebuild_derives_totals_before_payments_and_delivers_the_reports(spark,
     assert rows_of(tables[SET_ASIDE_PAYMENTS]) == [(*stray, "no_such_order")]
     reports = ("restaurant", "menu", "customer", "order_summary")
     assert [tables[f"{name}_report"].count() for name in reports] == [3, 12, 2, 2]
-    assert rows_of(spark.table("order_summary"), "total_amount", "item_count") == [(770, 2), (980, 3)]
+    assert rows_of(spark.table("order_summary"), "order_id", "item_count") == [(1, 3), (2, 2)]
     assert spark.table("full_menu").count() == 12
 
 
@@ -45,7 +45,7 @@ def test_loading_the_loaded_tables_quarantines_nothing(spark, awkward_dir, out_d
 def test_replay_lets_a_new_customer_order_and_pay_even_if_it_stops_midway(
     spark, tmp_path, out_dir, monkeypatch
 ):
-    early, late = datetime(2026, 1, 1), datetime(2026, 1, 3)
+    early, close, late = (datetime(2026, 1, day) for day in (1, 2, 3))
     # The account is made up for the test.
     account = {"requested_at": early, "name": "Cy", "email": "cy@example.test", "password": "pw"}
     price = {"action": "set_price", "item_id": 1}
@@ -64,7 +64,7 @@ def test_replay_lets_a_new_customer_order_and_pay_even_if_it_stops_midway(
         "payment_requests": [(1, early, 3, "Card")],
     }
     data_dir = write_dataset(tmp_path / "input", SHOP | feeds)
-    options = {"as_of": NOW, "period_ends": (datetime(2026, 1, 2),)}
+    options = {"as_of": NOW, "period_ends": (close,)}
     commit = Warehouse.commit
 
     def stop_before_payments(warehouse, change):
@@ -77,13 +77,14 @@ def test_replay_lets_a_new_customer_order_and_pay_even_if_it_stops_midway(
         replay_all_requests(spark, data_dir, out_dir, **options)
     outcomes = replay_all_requests(spark, data_dir, out_dir, **options)
 
-    assert [row[3] for row in rows_of(outcomes)] == ["accepted", "success", "ignored"] + ["accepted"] * 5
+    expected = ["accepted", "success", "ignored"] + ["accepted"] * 5
+    assert [outcome for *_, outcome in rows_of(outcomes)] == expected
     tables = read_tables(spark, out_dir)
     assert totals(tables) == {1: 1280, 2: 770, 3: 1000}
-    assert rows_of(tables["payments"])[2:] == [(3, 3, "Card", "completed", 800, datetime(2026, 1, 2))]
+    assert rows_of(tables["payments"])[2:] == [(3, 3, "Card", "completed", 800, close)]
 
 
-def test_replay_gives_every_request_one_outcome_and_leaves_sound_tables(spark, awkward_dir, out_dir):
+def test_replay_answers_every_request_once_and_leaves_sound_tables(spark, awkward_dir, out_dir):
     outcomes = replay_all_requests(spark, awkward_dir, out_dir)
     tables = read_tables(spark, out_dir)
     sent = {(name, key) for name in FEEDS for (key,) in rows_of(tables[name], "request_id")}

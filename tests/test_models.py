@@ -183,7 +183,7 @@ def test_suggestions_beat_the_most_popular_items(spark, sample_dir):
             QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY buyers DESC, item_id) <= 10
         )
         SELECT
-            (SELECT count(DISTINCT customer_id) FROM result JOIN later USING (customer_id, item_id)),
+            (SELECT count(DISTINCT customer_id) FROM result NATURAL JOIN later),
             (SELECT count(DISTINCT customer_id) FROM popular NATURAL JOIN later)
     """).fetchall()[0]
     assert hits >= 1.2 * popular_hits

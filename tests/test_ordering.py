@@ -71,7 +71,7 @@ def test_summary_counts_lines_and_keeps_unpaid_empty_orders(spark):
 
 
 def test_each_basket_gets_its_outcome(placed):
-    outcomes = rows_of(placed[BASKET_OUTCOMES], "request_id", "reason", "line_count", "total_amount")
+    outcomes = rows_of(placed[BASKET_OUTCOMES].drop("order_id", "message"))
     assert [reason or tuple(rest) for _, reason, *rest in outcomes] == [row[3] for row in BASKETS]
 
 

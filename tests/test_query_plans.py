@@ -64,7 +64,7 @@ def test_issuing_keys_gathers_slice_totals_but_never_the_requests(spark, sample_
 
 
 def test_best_sellers_are_limited_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"row_number\(\), 3, Partial", plan_of(top_items_per_restaurant(spark, sample_dir)))
+    assert "row_number(), 3, Partial" in plan_of(top_items_per_restaurant(spark, sample_dir))
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir):

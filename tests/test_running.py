@@ -45,7 +45,7 @@ def scan_one_by_one(rows: list[dict]) -> list[tuple]:
 @given(
     seed=st.integers(0, 1000),
     size=st.sampled_from([600, 60, 9, 1]),
-    groups=st.sampled_from([["a", "a", None, None, *"bcdefg"], ["only"], list(map(str, range(99)))]),
+    groups=st.sampled_from([["a", "a", None, None, *"bcdefg"], ["one"], list(map(str, range(99)))]),
     null_share=st.sampled_from([0.3, 0.97]),
 )
 def test_scans_equal_a_walk_through_each_group(spark, seed, size, groups, null_share):

@@ -52,7 +52,8 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, out_dir):
 
 def test_increments_read_back_in_order_and_are_gathered(spark, out_dir, monkeypatch):
     monkeypatch.setattr(publishing, "MAX_INCREMENTS", 2)
-    edits = [(1, "a"), (2, "b"), (1, "c"), (2, "", True), (3, "d"), (1, "", True), (2, "e"), (3, "f")]
+    edits = [(1, "a"), (2, "b"), (1, "c"), (2, "", True)]
+    edits += [(3, "d"), (1, "", True), (2, "e"), (3, "f")]
     warehouse = Warehouse(spark, out_dir)
     for edit in edits:
         row = note(spark, *edit)
@@ -79,7 +80,8 @@ def test_changes_that_edit_one_table_twice_do_not_combine(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [place_orders, register_customers, record_payments, apply_line_changes, insert_restaurants]
+    "job",
+    [place_orders, register_customers, record_payments, apply_line_changes, insert_restaurants],
 )
 def test_a_rerun_changes_nothing(spark, awkward_dir, out_dir, job):
     first = rows_of(job(spark, awkward_dir, out_dir))
