@@ -43,4 +43,18 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(time: str, seconds: int) -> Column:
     """The number of the fixed-length stretch of the clock in which `time` lies."""
-    return F.floor(seconds_between(moment(_EPOCH), F.col(time)) / seconds).cast("long")
+    return F.floor(_epoch_seconds(time) / seconds).cast("long")
+
+
+def as_instant(time: str) -> Column:
+    """A zoneless time read as UTC, since a watermark needs an instant."""
+    return F.timestamp_seconds(_epoch_seconds(time))
+
+
+def as_wall_clock(instant: str) -> Column:
+    """The inverse of `as_instant`."""
+    return moment(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
+def _epoch_seconds(time: str) -> Column:
+    return seconds_between(moment(_EPOCH), F.col(time))

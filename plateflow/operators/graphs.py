@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plateflow.functions.money import or_zero
-from plateflow.operators.joins import lookup
+from plateflow.operators.joins import lookup, union_all
 from plateflow.sources.scratch import stage
 
+# The PageRank steps of one query share a single shuffle of the edges.
+_STEPS_PER_QUERY = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that `edges` (node, neighbour) link to another with its `component`.
@@ -58,19 +60,35 @@ def _contract(arcs: DataFrame, clusters: DataFrame) -> DataFrame:
 def pagerank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """The weighted PageRank `score` of each `node`, from `edges` (node, target, weight).
 
-    Scores start equal. A node without edges spreads its score evenly. Since scores always sum
-    to 1, whatever does not flow along an edge is the even share, and a step needs one join.
+    Scores start equal. A step passes the damped scores along the edges, and shares whatever is
+    left of the total of 1 evenly among all nodes. The result is therefore the sum of the even
+    shares of all steps, each spread for the steps that came after it. Spreading does not depend
+    on the size of the shares, so no step has to wait for a total over all nodes.
     """
-    node_count = max(nodes.count(), 1)
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    shares = stage(lookup(edges, outgoing, "node").select("node", "target", share))
-
-    inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    score = F.lit(1 / node_count)
-    for _ in range(steps):
-        flows = lookup(shares, inflow, "node", "left").groupBy(F.col("target").alias("node"))
-        inflow = stage(flows.agg(F.sum(score * F.col("share")).alias("inflow")))
-        flowed = inflow.agg(F.sum("inflow")).first()[0] or 0.0
-        score = (1 - damping * flowed) / node_count + damping * or_zero("inflow")
-    return nodes.join(inflow, "node", "left").select("node", score.alias("score"))
+    fraction = (damping * F.col("weight") / F.col("outgoing")).alias("fraction")
+    links = stage(lookup(edges, outgoing, "node").select("node", "target", fraction))
+    spread = _spread(nodes, links, steps)
+
+    totals = dict(spread.groupBy("step").sum("amount").collect())
+    shares: list[float] = []
+    for step in range(steps + 1):
+        passed_on = sum(share * totals.get(step - start, 0) for start, share in enumerate(shares))
+        shares.append((1 - passed_on) / totals.get(0, 1))
+    share = F.get(F.lit(shares), steps - F.col("step"))
+    return spread.groupBy("node").agg(F.sum(share * F.col("amount")).alias("score"))
+
+
+def _spread(nodes: DataFrame, links: DataFrame, steps: int) -> DataFrame:
+    """The `amount` on each node after each `step`, from one unit on every node at step 0."""
+    latest = nodes.withColumns({"amount": F.lit(1.0), "step": F.lit(0)})
+    done, pending = [latest], []
+    for step in range(1, steps + 1):
+        flows = lookup(links, latest, "node").groupBy(F.col("target").alias("node"))
+        inflow = F.sum(F.col("amount") * F.col("fraction"))
+        latest = flows.agg(inflow.alias("amount"), F.lit(step).alias("step"))
+        pending.append(latest)
+        if len(pending) == _STEPS_PER_QUERY or step == steps:
+            done.append(stage(union_all(pending)))
+            latest, pending = done[-1].where(F.col("step") == step), []
+    return union_all(done)

@@ -19,6 +19,7 @@ SMALL_BASKET = 64
 
 # A set is its ascending items, held as all but the last one and the last one.
 _SET = ["prefix", "item_id"]
+_GROUP = ["order_id", "prefix"]
 
 
 def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -54,16 +55,15 @@ def _extend(occurrences: DataFrame, min_count: int) -> DataFrame:
     """All occurrences of those sets, one item larger, that can still be frequent."""
     is_large = F.col("basket_size") > SMALL_BASKET
     siblings = occurrences.withColumnRenamed("item_id", "added")
+    ascends = F.col("added") > F.col("item_id")
     if occurrences.where(is_large).isEmpty():
-        grown = _scan(occurrences, siblings)
+        grown = occurrences.join(siblings, [*_GROUP, "basket_size"]).where(ascends)
     else:
         largest = stage(_largest_baskets(occurrences.where(is_large), min_count - 1))
         others = occurrences.join(largest, ["order_id", *_SET], "left_anti")
-        scanned = stage(_scan(others, siblings))
+        scanned = stage(tiled_join(others, siblings, _GROUP, "basket_size", "added").where(ascends))
         candidates = lookup(scanned.select(*_SET, "added").distinct(), largest, _SET)
-        probed = candidates.join(
-            siblings.where(is_large), ["order_id", "prefix", "added"], "left_semi"
-        )
+        probed = candidates.join(siblings.where(is_large), [*_GROUP, "added"], "left_semi")
         grown = scanned.unionByName(probed)
     return grown.select(
         "order_id",
@@ -73,11 +73,6 @@ def _extend(occurrences: DataFrame, min_count: int) -> DataFrame:
     )
 
 
-def _scan(occurrences: DataFrame, siblings: DataFrame) -> DataFrame:
-    joined = tiled_join(occurrences, siblings, ["order_id", "prefix"], "basket_size", "added")
-    return joined.where(F.col("added") > F.col("item_id"))
-
-
 def _largest_baskets(occurrences: DataFrame, count: int) -> DataFrame:
     """Each set's `count` largest baskets. Spark applies the limit before the shuffle as well."""
     by_size = Window.partitionBy(*_SET).orderBy(F.desc("basket_size"), "order_id")

@@ -65,7 +65,12 @@ def tiled_join(
     tiles = F.ceil(F.col(size) / TILE_SIZE)
     visits = rows.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     tiled = members.withColumn("_tile", F.pmod(F.xxhash64(member), tiles)).drop(size)
-    return visits.join(tiled, [*group, "_tile"]).drop("_tile")
+    spread = visits.repartition(shuffle_partitions(rows), *group, "_tile")
+    return spread.join(tiled, [*group, "_tile"]).drop("_tile")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -18,8 +18,10 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plateflow.functions.money import or_zero
+from plateflow.operators.joins import shuffle_partitions
 
 # A group is cut once it fills about half a shuffle partition, into slices of about a quarter.
 _SAMPLES_PER_PARTITION = 16
@@ -29,7 +31,6 @@ _MAX_SAMPLES = 100_000
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _SLICE = "_slice"
-_UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,13 @@ def position() -> Running:
     return total(F.lit(1))
 
 
+def highest(value: Column) -> Running:
+    """The largest value up to and including the row."""
+    return Running(
+        value, fold=F.max, summarize=lambda _: F.max(value), combine=F.greatest, includes_row=True
+    )
+
+
 def previous(value: Column) -> Running:
     """The nearest non-null value before the row."""
     return _neighbour(value, F.max_by, backwards=False)
@@ -91,7 +99,7 @@ class OrderedGroups:
     sliced: DataFrame
     by: list[str]
     order: list[str]
-    has_cuts: bool
+    is_cut: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -102,13 +110,10 @@ class OrderedGroups:
         group = F.xxhash64(F.lit(0), *by)
         place = F.struct(group.alias("_group"), *order)
         cuts = _sample_cuts(rows.select(place.alias("place")))
-        number = F.lit(_UNCUT)
-        if cuts:
-            cut_type = rows.select(F.array(place)).schema[0].dataType
-            points = F.from_json(F.lit(json.dumps(cuts)), cut_type, _JSON_OPTIONS)
-            is_large = group.isin(sorted({cut["_group"] for cut in cuts}))
-            number = F.when(is_large, _bisect(points, len(cuts), place)).otherwise(number)
-        return cls(rows.withColumn(_SLICE, number), list(by), list(order), bool(cuts))
+        if not cuts:
+            return cls(rows.withColumn(_SLICE, F.lit(0)), list(by), list(order), None)
+        is_cut = group.isin(sorted({cut["_group"] for cut in cuts}))
+        return cls(_with_slice(rows, F.when(is_cut, place), cuts), list(by), list(order), is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -123,7 +128,7 @@ class OrderedGroups:
             for name, spec in columns.items()
         }
         scanned = self.sliced.withColumns(within)
-        if self.has_cuts:
+        if self.is_cut is not None:
             combined = {
                 name: spec.combine(F.col(name), F.col("_carried")[name])
                 for name, spec in columns.items()
@@ -141,7 +146,7 @@ class OrderedGroups:
         """For each slice of a large group, the folds over the slices that come before it."""
         sort_key = F.struct(*self.order)
         summaries = (
-            self.sliced.where(F.col(_SLICE) != _UNCUT)
+            self.sliced.where(self.is_cut)
             .groupBy(*self.by, _SLICE)
             .agg(*[spec.summarize(sort_key).alias(name) for name, spec in columns.items()])
         )
@@ -169,8 +174,7 @@ def _frame(by: list[str], order: list[str], backwards: bool, includes_row: bool)
 
 def _sample_cuts(places: DataFrame) -> list[dict]:
     """Ascending cut points for the groups that a bounded sample shows to be large."""
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _SAMPLES_PER_PARTITION, _MAX_SAMPLES)
+    wanted = min(shuffle_partitions(places) * _SAMPLES_PER_PARTITION, _MAX_SAMPLES)
     sample = places.sample(wanted / max(places.count(), wanted), seed=0)
     in_order = F.to_json(F.sort_array(F.collect_list("place")), _JSON_OPTIONS)
     sampled = json.loads(sample.agg(in_order).first()[0], parse_float=str)
@@ -182,12 +186,16 @@ def _sample_cuts(places: DataFrame) -> list[dict]:
     return cuts
 
 
-def _bisect(points: Column, count: int, place: Column) -> Column:
-    """How many of the `count` ascending `points` are at or before `place`."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(points, passed + stride - 1) <= place
-        return F.when(reached, passed + stride).otherwise(passed)
+def _with_slice(rows: DataFrame, place: Column, cuts: list[dict]) -> DataFrame:
+    """Add the number of cuts at or before each row's `place`, 0 where that is null.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per halving, which stays in generated code.
+    """
+    placed = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+    cut_type = T.ArrayType(placed.schema["_place"].dataType)
+    points = F.from_json(F.lit(json.dumps(cuts)), cut_type, _JSON_OPTIONS)
+    passed, place = F.col(_SLICE), F.col("_place")
+    for stride in reversed([1 << bit for bit in range(len(cuts).bit_length())]):
+        reached = F.get(points, passed + (stride - 1)) <= place
+        placed = placed.withColumn(_SLICE, F.when(reached, passed + stride).otherwise(passed))
+    return placed.drop("_place")

@@ -1 +1 @@
-"""Read-only checks of the declared rules, on stored rows and on rows offered for insertion."""
+"""Read-only checks of stored rows, of rows offered for insertion, and of feed delivery."""

@@ -41,7 +41,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("key").alias("last_key"),
         )
     )
-    names = spark.range(1).select(F.explode(F.lit(list(DECLARED))).alias("table_name"))
+    names = spark.tvf.explode(F.lit(list(DECLARED))).toDF("table_name")
     tallies = ["row_count", "null_keys", "repeated_keys", "surplus_rows"]
     return names.join(counts, "table_name", "left").fillna(0, tallies)
 

@@ -14,6 +14,7 @@ from plateflow.sources.warehouse import read_tables
 from plateflow.tables import Tables
 
 _PEERS = ("customer_id", "restaurant_id")
+_SHOWN = ("order_id", *_PEERS, "order_date", "total_amount")
 _MEASURES = ("quantity", "total", "time_of_day", "payment_amount", "payment_time")
 
 # A customer's or restaurant's norm starts from this many orders of the overall one.
@@ -42,16 +43,14 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str, *, threshold: float
         compared = lookup(compared, norms, peers, "left").withColumns(deviations).drop("norm")
 
     scores = {name: F.least(*[f"{peers}_{name}" for peers in _PEERS]) for name in _MEASURES}
-    reasons = [F.when(score >= threshold, name) for name, score in scores.items()]
-    scored = compared.select(
-        "order_id",
-        *_PEERS,
-        "order_date",
-        "total_amount",
-        F.greatest(*scores.values()).alias("anomaly_score"),
+    # The generator stops Spark from copying the scores' long formulas into the filter.
+    scored = compared.withColumns(scores).select(*_SHOWN, F.inline(F.array(F.struct(*_MEASURES))))
+    reasons = [F.when(F.col(name) >= threshold, name) for name in _MEASURES]
+    return scored.where(F.greatest(*_MEASURES) >= threshold).select(
+        *_SHOWN,
+        F.greatest(*_MEASURES).alias("anomaly_score"),
         F.concat_ws(",", *reasons).alias("reasons"),
     )
-    return scored.where(F.col("anomaly_score") >= threshold)
 
 
 def _measure_orders(tables: Tables) -> DataFrame:
@@ -61,10 +60,7 @@ def _measure_orders(tables: Tables) -> DataFrame:
     orders = with_basket_profile(tables, tables["food_orders"]).join(charges, "order_id", "left")
     delay_hours = seconds_between(F.col("order_date"), F.col("paid_at")) / 3600
     return orders.select(
-        "order_id",
-        *_PEERS,
-        "order_date",
-        "total_amount",
+        *_SHOWN,
         F.asinh("max_quantity").alias("quantity"),
         F.asinh("total_amount").alias("total"),
         _hour_rarity(tables["food_orders"]).alias("time_of_day"),

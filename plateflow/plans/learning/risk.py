@@ -28,6 +28,7 @@ from plateflow.schema import PAYMENT_METHODS
 from plateflow.sources.scratch import stage
 from plateflow.sources.warehouse import read_tables
 
+_GRID_STEP = 0.1
 _REGULARIZATION = 1e-4
 _MIN_PROBABILITY = 1e-6
 
@@ -74,7 +75,8 @@ def predict_order_cancellation(
             }
         )
     )
-    overall_rate = _smoothed_rate(*_tally(orders))
+    cancelled, seen = orders.where("is_past").agg(F.count_if("outcome"), F.count("*")).first()
+    overall_rate = _smoothed_rate(cancelled, seen)
     for party in ("customer_id", "restaurant_id"):
         orders = _with_record(orders, party, overall_rate)
     features = [
@@ -87,11 +89,6 @@ def predict_order_cancellation(
     return _score(orders, "order_id", features).toDF("order_id", "cancelled", "cancel_probability")
 
 
-def _tally(rows: DataFrame) -> tuple[int, int]:
-    """How many past rows had the outcome, and how many there are."""
-    return tuple(rows.where("is_past").agg(F.count_if("outcome"), F.count("*")).first())
-
-
 def _smoothed_rate(hits: int, count: int) -> float:
     return (hits + 1) / (count + 2)
 
@@ -113,17 +110,24 @@ def _with_record(rows: DataFrame, party: str, overall_rate: float) -> DataFrame:
 def _score(rows: DataFrame, key: str, features: list[Column]) -> DataFrame:
     """The key, outcome and predicted probability of each row that is not past.
 
-    Until both outcomes have been seen there is nothing to fit, and all rows get the overall rate.
+    The model is fitted to counts over a grid of the features, so its many iterations read a table
+    of bounded size rather than the history. Until both outcomes have been seen there is nothing
+    to fit, and all rows get the overall rate.
     """
-    numbers = F.array(*[or_zero(feature.cast("double")) for feature in features])
-    examples = stage(rows.select(key, "outcome", "is_past", numbers.alias("numbers"))).withColumns(
-        {"features": array_to_vector(F.col("numbers")), "label": F.col("outcome").cast("double")}
+    numbers = [or_zero(feature.cast("double")) for feature in features]
+    cell = F.array(*[F.rint(number / _GRID_STEP) * _GRID_STEP for number in numbers]).alias("cell")
+    grid = stage(rows.where("is_past").groupBy(cell, "outcome").count())
+    counts = dict(grid.groupBy("outcome").sum("count").collect())
+    scored = rows.where(~F.col("is_past"))
+    if len(counts) < 2:
+        overall_rate = _smoothed_rate(counts.get(True, 0), sum(counts.values()))
+        return scored.select(key, "outcome", F.lit(overall_rate))
+
+    examples = grid.withColumns(
+        {"features": array_to_vector(F.col("cell")), "label": F.col("outcome").cast("double")}
     )
-    scored = examples.where(~F.col("is_past"))
-    hits, count = _tally(examples)
-    if not 0 < hits < count:
-        return scored.select(key, "outcome", F.lit(_smoothed_rate(hits, count)))
-    model = LogisticRegression(regParam=_REGULARIZATION).fit(examples.where("is_past"))
+    model = LogisticRegression(regParam=_REGULARIZATION, weightCol="count").fit(examples)
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(_MIN_PROBABILITY)), F.lit(1 - _MIN_PROBABILITY))
-    return model.transform(scored).select(key, "outcome", bounded)
+    predicted = model.transform(scored.withColumn("features", array_to_vector(F.array(*numbers))))
+    return predicted.select(key, "outcome", bounded)

@@ -29,10 +29,12 @@ def value_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allowed_value_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that use each allowed status and payment method, 0 for one that is unused."""
-    allowed = spark.createDataFrame(
-        [(field.name, value) for _, field in _LISTED_COLUMNS for value in field.allowed],
-        "column_name string, allowed_value string",
-    )
+    pairs = [
+        F.struct(F.lit(field.name).alias("column_name"), F.lit(value).alias("allowed_value"))
+        for _, field in _LISTED_COLUMNS
+        for value in field.allowed
+    ]
+    allowed = spark.tvf.inline(F.array(*pairs))
     return (
         allowed.withColumn("value_key", text_key("allowed_value"))
         .join(value_spellings(spark, data_dir), ["column_name", "value_key"], "left")

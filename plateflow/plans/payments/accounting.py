@@ -12,7 +12,7 @@ from plateflow.functions.money import money_sum, or_zero
 from plateflow.functions.rules import first_reason
 from plateflow.functions.text import text_in, text_is
 from plateflow.functions.times import age_in_days, month_of
-from plateflow.operators.joins import lookup, union_all
+from plateflow.operators.joins import lookup
 from plateflow.operators.views import lines_with_restaurant
 from plateflow.plans.payments.recording import BILLABLE_STATUSES
 from plateflow.schema import DEFAULT_AS_OF, MONEY, MONEY_SUM, PAYMENT_METHODS
@@ -122,21 +122,24 @@ def restaurant_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     leads = weights.groupBy("order_id").agg(
         F.sum("weight").cast(MONEY_SUM).alias("order_weight"),
         F.min_by("restaurant_id", F.struct(-F.col("weight"), "restaurant_id")).alias("lead"),
+        (F.count("*") > 1).alias("is_shared"),
     )
-    payments = lookup(tables["payments"].where(_is_completed()), leads, "order_id", "left")
+    completed = tables["payments"].where(_is_completed()).select("payment_id", "order_id", "amount")
+    payments = stage(lookup(completed, leads, "order_id", "left"))
+    whole = payments.where(~F.col("is_shared").eqNullSafe(True))
 
-    # Book the whole amount to the lead, and then each other share as a transfer from it.
-    others = lookup(payments, weights, "order_id").where(F.col("restaurant_id") != F.col("lead"))
+    # Book the whole amount to the lead, and each other share as a transfer from the lead.
     share = F.expr("(amount * 100 * weight) div order_weight") * F.lit(_CENT)
-    transfer = F.inline(F.array(_entry("restaurant_id", share), _entry("lead", -share)))
-    receipt = F.inline(F.array(_entry("lead", F.col("amount"))))
-    ledger = union_all(
-        rows.select("payment_id", "order_id", entries)
-        for rows, entries in ((payments, receipt), (others, transfer))
-    )
-    return ledger.groupBy("payment_id", "restaurant_id", "order_id").agg(
-        F.sum("payout").cast(MONEY).alias("payout")
+    entries = F.when(
+        F.col("restaurant_id") == F.col("lead"), F.array(_entry("lead", F.col("amount")))
+    ).otherwise(F.array(_entry("restaurant_id", share), _entry("lead", -share)))
+    split = (
+        lookup(payments.where("is_shared"), weights, "order_id")
+        .select("payment_id", "order_id", F.inline(entries))
+        .groupBy("payment_id", "restaurant_id", "order_id")
+        .agg(F.sum("payout").cast(MONEY).alias("payout"))
     )
+    return split.union(whole.select("payment_id", "lead", "order_id", "amount"))
 
 
 def _entry(restaurant: str, payout: Column) -> Column:

@@ -5,6 +5,6 @@ the files that have arrived, stops, and returns its current result; called again
 `out_dir`, it resumes. With `every`, such as "30 seconds", it keeps running instead.
 `files_per_batch` limits the size of a batch.
 
-No watermark is set: a request counts however late it comes, and only once however much later it
-is delivered again.
+By default there is no watermark: a request counts however late it comes, and only once however
+much later it is delivered again.
 """

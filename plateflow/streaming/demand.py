@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions.parsing import token_value
+from plateflow.functions.times import as_instant, as_wall_clock
 from plateflow.operators.baskets import zipped_tokens
 from plateflow.operators.joins import lookup
-from plateflow.operators.requests import once
 from plateflow.schema import ID, INT
 from plateflow.sources.feeds import stream_feed
 from plateflow.sources.scratch import stage
@@ -24,6 +24,7 @@ def stream_item_demand(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    max_lateness: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -32,6 +33,9 @@ def stream_item_demand(
     A bad pair is skipped without affecting the rest of its basket. Spark's state store holds the
     request ids and the counts. A batch writes the new totals of the hours it touched, so
     repeating it changes nothing.
+
+    By default every basket counts, so that state only grows. With `max_lateness`, such as
+    "7 days", older state is released, and baskets that arrive later than that may be dropped.
     """
 
     def change_for(tables: Tables, totals: DataFrame) -> Change:
@@ -42,13 +46,17 @@ def stream_item_demand(
         return Change(merged={ITEM_DEMAND: Merge(demand, ["item_id", "hour_start"])})
 
     baskets = stream_feed(spark, data_dir, "basket_requests", files_per_batch)
+    baskets = baskets.dropna(subset="requested_at").withColumn("sent", as_instant("requested_at"))
+    if max_lateness:
+        baskets = baskets.withWatermark("sent", max_lateness)
     hourly = (
-        once(baskets.where(F.col("requested_at").isNotNull()))
-        .select("requested_at", _sound_pairs().alias("pairs"))
-        .select("requested_at", F.inline(F.concat("pairs", _one_mark_per_item(F.col("pairs")))))
-        .groupBy("item_id", F.window("requested_at", "1 hour"))
+        baskets.dropDuplicates(["request_id", "sent"])
+        .select("sent", _sound_pairs().alias("pairs"))
+        .select("sent", F.inline(F.concat("pairs", _one_mark_per_item(F.col("pairs")))))
+        .groupBy("item_id", F.window("sent", "1 hour"))
         .agg(F.count_if(F.col("units") == 0).alias("basket_count"), F.sum("units").alias("units"))
-        .withColumn("hour_start", F.col("window.start"))
+        .withColumn("hour_start", as_wall_clock("window.start"))
+        .drop("window")
     )
     warehouse = open_output(spark, data_dir, out_dir)
     return follow(warehouse, ITEM_DEMAND, hourly, change_for, every)[ITEM_DEMAND]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 from time import monotonic, sleep
 
@@ -106,6 +107,16 @@ def test_later_batches_write_only_what_changed(spark, tmp_path, out_dir):
         assert sum(pq.read_metadata(file).num_rows for file in written) == 1
 
 
+def test_a_limit_on_lateness_drops_only_what_is_later(spark, tmp_path, out_dir):
+    inbox = Inbox(tmp_path / "input", SHOP)
+    newest, late, too_late = (datetime(2026, 3, day, 2) for day in (9, 8, 1))
+    inbox.deliver({"basket_requests": [(1, newest, 1, "4,4", "1,2")]})
+    demand.stream_item_demand(spark, inbox.path, out_dir, max_lateness="2 days")
+    inbox.deliver({"basket_requests": [(2, late, 1, "4", "5"), (3, too_late, 1, "4", "7")]})
+    counted = demand.stream_item_demand(spark, inbox.path, out_dir, max_lateness="2 days")
+    assert rows_of(counted) == [(4, late, 1, 1, 5), (4, newest, 1, 1, 3)]
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, out_dir):
     inbox = Inbox(tmp_path / "input", SHOP | {"payments": []})
 
