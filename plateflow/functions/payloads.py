@@ -9,19 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plateflow.functions.barriers import sealed
+
 _BRACED = r"(?s)\A\s*\{.*\}\s*\z"
 
 
 def json_object(payload: Column) -> Column:
-    """The payload as a variant; null unless it is one JSON object with distinct field names.
-
-    This is a generator of exactly one row. As a plain expression, Spark would copy it into every
-    later filter and parse the payload again for each field that the filter mentions.
-    """
+    """The payload as a variant; null unless it is one JSON object with distinct field names."""
     # The parser stops after the first value. Within a wrapper, text after the object is an error.
     wrapped = F.try_parse_json(F.concat(F.lit('[{"row":'), payload, F.lit("}]")))
-    row = F.when(payload.rlike(_BRACED), F.try_variant_get(wrapped, "$[0].row", "variant"))
-    return F.explode(F.array(row))
+    return sealed(F.when(payload.rlike(_BRACED), F.try_variant_get(wrapped, "$[0].row", "variant")))
 
 
 def json_field(document: str, name: str) -> Column:

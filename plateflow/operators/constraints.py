@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from plateflow.functions.rules import (
 from plateflow.operators.joins import lookup, mark_missing, union_all
 from plateflow.operators.requests import accepted, is_accepted, reject
 from plateflow.schema import STORED_TABLES, Table
-from plateflow.sources.scratch import stage
+from plateflow.sources.scratch import side_by_side, stage
 from plateflow.tables import Change, Tables
 
 QUARANTINE = "quarantine"
@@ -41,13 +42,15 @@ def quarantine_invalid_rows(tables: Tables) -> Change:
     """Replace the six tables by their sound rows, and put every other row into quarantine.
 
     Parents are judged first, so a row whose parent is quarantined follows it. Only the keys of
-    the bad rows are staged; the tables themselves are written just once.
+    the bad rows are staged; the tables themselves are written just once. A quarantined row keeps
+    its key, which is not issued again.
     """
     loaded: dict[str, DataFrame] = {}
-    quarantined = []
+    quarantined, last_keys = [], {}
     for table in STORED_TABLES.values():
         rows = tables[table.name]
-        faults = stage(_faults(rows, table, loaded))
+        steps = [partial(stage, _faults(rows, table, loaded)), partial(tables.last_key, table.name)]
+        faults, last_keys[table.name] = side_by_side(rows.sparkSession, steps)
         loaded[table.name] = rows.join(faults, table.key, "left_anti")
         quarantined.append(
             rows.join(faults, table.key).select(
@@ -57,7 +60,7 @@ def quarantine_invalid_rows(tables: Tables) -> Change:
                 _as_json(table).alias("row"),
             )
         )
-    return Change(replaced={**loaded, QUARANTINE: union_all(quarantined)})
+    return Change(replaced={**loaded, QUARANTINE: union_all(quarantined)}, last_keys=last_keys)
 
 
 def _faults(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:

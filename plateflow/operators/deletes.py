@@ -1,7 +1,7 @@
 """Deletes under the declared foreign keys.
 
-A restaurant takes its menu along and an order its lines. Every other reference blocks the delete,
-also one to a row that would be taken along, so no delete leaves a reference dangling.
+A restaurant takes its menu along and an order its lines. Any other dependent row blocks the
+delete, also one that depends on a row that would be taken along, so no delete leaves an orphan.
 """
 
 from __future__ import annotations
@@ -103,11 +103,11 @@ def _outcome(not_found: Column, blocked: Column) -> Column:
 def _count_dependents(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
     """For each of `rows` of `table`: how many rows block it, and how many would go along."""
     tallies = [rows.select(table.key, *[F.lit(0).alias(name) for name in _COUNTS])]
-    for child, reference in children_of(table):
-        role = "rows_along" if reference.cascade else "blocking_rows"
+    for child, link in children_of(table):
+        role = "rows_along" if link.cascade else "blocking_rows"
         counts = tables[child.name].groupBy(table.key).agg(F.count("*").alias(role))
         tallies.append(counts.join(rows, table.key, "left_semi"))
-        if reference.cascade and children_of(child):
+        if link.cascade and children_of(child):
             along = matching(tables[child.name], rows, table.key)
             indirect = along.join(_count_dependents(tables, child, along), child.key)
             tallies.append(indirect.select(table.key, "blocking_rows"))

@@ -18,8 +18,8 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from plateflow.functions.barriers import sealed
 from plateflow.functions.money import or_zero
 from plateflow.operators.joins import shuffle_partitions
 
@@ -27,7 +27,10 @@ from plateflow.operators.joins import shuffle_partitions
 _SAMPLES_PER_PARTITION = 16
 _SAMPLES_IN_LARGE_GROUP = 8
 _SAMPLES_PER_SLICE = 4
-_MAX_SAMPLES = 100_000
+
+# A small input on a large cluster is not worth thousands of slices.
+_MIN_ROWS_PER_SAMPLE = 50
+_MIN_SAMPLES, _MAX_SAMPLES = 128, 100_000
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _SLICE = "_slice"
@@ -109,11 +112,16 @@ class OrderedGroups:
         """
         group = F.xxhash64(F.lit(0), *by)
         place = F.struct(group.alias("_group"), *order)
-        cuts = _sample_cuts(rows.select(place.alias("place")))
+        places = rows.select(place.alias("place"))
+        cuts = _sample_cuts(places)
         if not cuts:
             return cls(rows.withColumn(_SLICE, F.lit(0)), list(by), list(order), None)
+        # In its text form the type is nullable throughout, like the cuts that are read from JSON.
+        place_type = places.schema["place"].dataType.simpleString()
+        points = F.from_json(F.lit(json.dumps(cuts)), f"array<{place_type}>", _JSON_OPTIONS)
         is_cut = group.isin(sorted({cut["_group"] for cut in cuts}))
-        return cls(_with_slice(rows, F.when(is_cut, place), cuts), list(by), list(order), is_cut)
+        sliced = _with_slice(rows, F.when(is_cut, place.cast(place_type)), points, len(cuts))
+        return cls(sliced, list(by), list(order), is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,8 +158,10 @@ class OrderedGroups:
             .groupBy(*self.by, _SLICE)
             .agg(*[spec.summarize(sort_key).alias(name) for name, spec in columns.items()])
         )
+        # Without `by`, these few rows are one group, which Spark would warn about on every call.
+        summaries, group = summaries.withColumn("_all", sealed(F.lit(0))), [*self.by, "_all"]
         folds = {
-            name: spec.fold(F.col(name)).over(_frame(self.by, [_SLICE], spec.backwards, False))
+            name: spec.fold(F.col(name)).over(_frame(group, [_SLICE], spec.backwards, False))
             for name, spec in columns.items()
         }
         return summaries.withColumns(folds).select(
@@ -174,8 +184,10 @@ def _frame(by: list[str], order: list[str], backwards: bool, includes_row: bool)
 
 def _sample_cuts(places: DataFrame) -> list[dict]:
     """Ascending cut points for the groups that a bounded sample shows to be large."""
-    wanted = min(shuffle_partitions(places) * _SAMPLES_PER_PARTITION, _MAX_SAMPLES)
-    sample = places.sample(wanted / max(places.count(), wanted), seed=0)
+    count = places.count()
+    worthwhile = min(count // _MIN_ROWS_PER_SAMPLE, _MAX_SAMPLES)
+    wanted = max(min(shuffle_partitions(places) * _SAMPLES_PER_PARTITION, worthwhile), _MIN_SAMPLES)
+    sample = places.sample(wanted / max(count, wanted), seed=0)
     in_order = F.to_json(F.sort_array(F.collect_list("place")), _JSON_OPTIONS)
     sampled = json.loads(sample.agg(in_order).first()[0], parse_float=str)
     cuts = []
@@ -186,16 +198,15 @@ def _sample_cuts(places: DataFrame) -> list[dict]:
     return cuts
 
 
-def _with_slice(rows: DataFrame, place: Column, cuts: list[dict]) -> DataFrame:
-    """Add the number of cuts at or before each row's `place`, 0 where that is null.
+def _with_slice(rows: DataFrame, place: Column, points: Column, count: int) -> DataFrame:
+    """Add how many of the `count` ascending `points` are at or before `place`, 0 if it is null.
 
-    This is a binary search with one projection per halving, which stays in generated code.
+    The binary search has one projection per halving, which keeps it in generated code. Its result
+    is sealed, or the optimizer would nest the halvings into an exponentially large formula.
     """
-    placed = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
-    cut_type = T.ArrayType(placed.schema["_place"].dataType)
-    points = F.from_json(F.lit(json.dumps(cuts)), cut_type, _JSON_OPTIONS)
-    passed, place = F.col(_SLICE), F.col("_place")
-    for stride in reversed([1 << bit for bit in range(len(cuts).bit_length())]):
-        reached = F.get(points, passed + (stride - 1)) <= place
-        placed = placed.withColumn(_SLICE, F.when(reached, passed + stride).otherwise(passed))
-    return placed.drop("_place")
+    searched = rows.withColumns({"_place": place, _SLICE: F.lit(0)})
+    passed = F.col(_SLICE)
+    for stride in reversed([1 << bit for bit in range(count.bit_length())]):
+        reached = F.get(points, passed + (stride - 1)) <= F.col("_place")
+        searched = searched.withColumn(_SLICE, passed + F.when(reached, stride).otherwise(0))
+    return searched.select(*rows.columns, sealed(passed).alias(_SLICE))

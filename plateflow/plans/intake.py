@@ -26,8 +26,8 @@ from plateflow.operators import (
 )
 from plateflow.operators.requests import once
 from plateflow.schema import Table
-from plateflow.sources.scratch import scratch_scope, side_by_side, stage
-from plateflow.sources.warehouse import Warehouse, open_output, read_tables
+from plateflow.sources.scratch import side_by_side, stage
+from plateflow.sources.warehouse import open_output, read_tables
 from plateflow.tables import Change, Tables
 
 
@@ -136,17 +136,12 @@ def combined_change(
     return reduce(Change.__or__, side_by_side(spark, steps))
 
 
-def handle(warehouse: Warehouse, kind: RequestKind, feed: DataFrame) -> Handled:
-    """Apply the new requests of `kind` in `feed`, in one commit."""
-    before = warehouse.tables
-    with scratch_scope():
-        after = warehouse.commit(change_for(before, kind, feed))
-    return Handled(before, after, after[kind.outcomes])
-
-
 def handle_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None, kind: RequestKind
 ) -> Handled:
     """Apply the feed in `data_dir` to the tables in `out_dir`, which start as `data_dir`'s."""
     feed = read_tables(spark, data_dir)[kind.feed]
-    return handle(open_output(spark, data_dir, out_dir), kind, feed)
+    warehouse = open_output(spark, data_dir, out_dir)
+    before = warehouse.tables
+    after = warehouse.update(lambda tables: change_for(tables, kind, feed))
+    return Handled(before, after, after[kind.outcomes])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.functions.barriers import sealed
 from plateflow.functions.money import or_zero
 from plateflow.functions.times import seconds_between
 from plateflow.operators.joins import lookup
@@ -43,8 +44,8 @@ def flag_unusual_orders(spark: SparkSession, data_dir: str, *, threshold: float
         compared = lookup(compared, norms, peers, "left").withColumns(deviations).drop("norm")
 
     scores = {name: F.least(*[f"{peers}_{name}" for peers in _PEERS]) for name in _MEASURES}
-    # The generator stops Spark from copying the scores' long formulas into the filter.
-    scored = compared.withColumns(scores).select(*_SHOWN, F.inline(F.array(F.struct(*_MEASURES))))
+    scored = compared.withColumns(scores).withColumn("scores", sealed(F.struct(*_MEASURES)))
+    scored = scored.select(*_SHOWN, "scores.*")
     reasons = [F.when(F.col(name) >= threshold, name) for name in _MEASURES]
     return scored.where(F.greatest(*_MEASURES) >= threshold).select(
         *_SHOWN,

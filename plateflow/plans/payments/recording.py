@@ -12,8 +12,8 @@ from plateflow.operators.inserts import insert_rows
 from plateflow.operators.requests import accepted
 from plateflow.plans.intake import SETTLEMENTS, handle_feed, new_payments
 from plateflow.schema import DEFAULT_AS_OF, PAYMENTS
-from plateflow.sources.scratch import scratch_scope
 from plateflow.sources.warehouse import open_output
+from plateflow.tables import Change, Tables
 
 INVOICE_OUTCOMES = "invoice_outcomes"
 
@@ -65,14 +65,15 @@ def invoice_unbilled_orders(
 
     The rows come from a query and pass the same rules as any other insert.
     """
-    warehouse = open_output(spark, data_dir, out_dir)
-    tables = warehouse.tables
-    billable = text_in("status", BILLABLE_STATUSES) & F.col("total_amount").isNotNull()
-    billed = tables["payments"].select("order_id").distinct()
-    unbilled = tables["food_orders"].where(billable).join(billed, "order_id", "left_anti")
-    invoices = unbilled.select(
-        F.col("order_id").alias("request_id"), "order_id", F.col("total_amount").alias("amount")
-    )
-    with scratch_scope():
-        after = warehouse.commit(insert_rows(tables, invoices, PAYMENTS, as_of, INVOICE_OUTCOMES))
-    return after[INVOICE_OUTCOMES].select(*PAYMENTS.columns)
+
+    def insert_invoices(tables: Tables) -> Change:
+        billable = text_in("status", BILLABLE_STATUSES) & F.col("total_amount").isNotNull()
+        billed = tables["payments"].select("order_id").distinct()
+        unbilled = tables["food_orders"].where(billable).join(billed, "order_id", "left_anti")
+        invoices = unbilled.select(
+            F.col("order_id").alias("request_id"), "order_id", F.col("total_amount").alias("amount")
+        )
+        return insert_rows(tables, invoices, PAYMENTS, as_of, INVOICE_OUTCOMES)
+
+    invoiced = open_output(spark, data_dir, out_dir).update(insert_invoices)
+    return invoiced[INVOICE_OUTCOMES].select(*PAYMENTS.columns)

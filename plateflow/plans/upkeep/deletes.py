@@ -1,4 +1,4 @@
-"""Deleting rows without leaving a reference dangling.
+"""Deleting rows without leaving orphans.
 
 An outcome is `not_found`, `blocked` or `deleted`. A blocked row keeps everything that hangs on it.
 """

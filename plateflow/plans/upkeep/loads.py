@@ -15,7 +15,6 @@ from plateflow.operators.joins import lookup, union_all
 from plateflow.operators.pricing import recompute_totals
 from plateflow.operators.requests import accepted, is_accepted
 from plateflow.schema import MONEY, MONEY_SUM, PAYMENTS, STORED_TABLES
-from plateflow.sources.scratch import scratch_scope
 from plateflow.sources.warehouse import open_output
 from plateflow.tables import Change, Tables
 
@@ -52,9 +51,7 @@ def load_valid_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Returns each row's outcome: `too_long`, `bad_value`, `orphan`, `duplicate` or `loaded`.
     """
-    warehouse = open_output(spark, data_dir, out_dir, start_over=True)
-    with scratch_scope():
-        tables = warehouse.commit(quarantine_invalid_rows(warehouse.tables))
+    tables = open_output(spark, data_dir, out_dir, start_over=True).update(quarantine_invalid_rows)
     loaded = [
         tables[name].select(F.lit(name).alias("table_name"), F.col(table.key).alias("row_key"))
         for name, table in STORED_TABLES.items()

@@ -25,7 +25,6 @@ from plateflow.schema import (
     PAYMENTS,
     RESTAURANTS,
 )
-from plateflow.sources.scratch import scratch_scope
 from plateflow.sources.warehouse import Warehouse, open_output, read_tables
 from plateflow.tables import Tables
 
@@ -83,17 +82,14 @@ def _waves_after_totals(as_of: datetime) -> list[Wave]:
 
 
 def _replay(warehouse: Warehouse, feeds: Mapping[str, DataFrame], as_of: datetime) -> None:
-    for wave in _waves_before_totals(as_of):
-        _run_wave(warehouse, wave, feeds)
-    if TOTALS not in warehouse.tables.fresh:
-        warehouse.commit(recompute_totals(warehouse.tables))
-    for wave in _waves_after_totals(as_of):
-        _run_wave(warehouse, wave, feeds)
-
+    def run(waves: list[Wave]) -> None:
+        for wave in waves:
+            warehouse.update(partial(intake.combined_change, kinds=wave.values(), feeds=feeds))
 
-def _run_wave(warehouse: Warehouse, wave: Wave, feeds: Mapping[str, DataFrame]) -> None:
-    with scratch_scope():
-        warehouse.commit(intake.combined_change(warehouse.tables, wave.values(), feeds))
+    run(_waves_before_totals(as_of))
+    if TOTALS not in warehouse.tables.fresh:
+        warehouse.update(recompute_totals)
+    run(_waves_after_totals(as_of))
 
 
 def _all_outcomes(tables: Tables, feeds: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from plateflow.schema import DECLARED
 from plateflow.sources import files
-from plateflow.sources.scratch import shared_folder, side_by_side
+from plateflow.sources.scratch import scratch_scope, shared_folder, side_by_side
 from plateflow.tables import REMOVED, Change, Merge, Tables
 
 # A table's appended or merged folders are gathered into one when there are this many.
@@ -83,6 +84,11 @@ class Warehouse:
         """Where a stream into this warehouse keeps its progress. Starting over resets it."""
         return f"{self.root}/_streams/{self._origin['first_version']}/{stream}"
 
+    def update(self, change_for: Callable[[Tables], Change]) -> Tables:
+        """Commit `change_for` the current tables, and then remove whatever it staged."""
+        with scratch_scope():
+            return self.commit(change_for(self.tables))
+
     def commit(self, change: Change) -> Tables:
         """Publish `change` as the next version, and return the tables as read back.
 

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateflow.sources.scratch import scratch_scope
 from plateflow.sources.warehouse import Warehouse
 from plateflow.tables import Change, Tables
 
@@ -29,8 +28,7 @@ def follow(
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         nonlocal batches
-        with scratch_scope():
-            warehouse.commit(change_for(warehouse.tables, batch))
+        warehouse.update(lambda tables: change_for(tables, batch))
         batches += 1
 
     writer = (

@@ -17,6 +17,7 @@ from tests.support import Rows, arrow_table, column_by_key
 NOON = datetime(2025, 6, 1, 12)
 NOW = datetime(2026, 3, 8, 2, 30)
 
+# The menu prices of each restaurant, in the order of the item ids.
 _PRICES = {1: [350, 300, 120, 40, 150], 2: [650, 550, 80, 60, 120], 3: [850, 1200]}
 _MENU = [(restaurant, price) for restaurant, prices in _PRICES.items() for price in prices]
 

@@ -9,12 +9,16 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateflow import read_tables
+from plateflow.operators import views
 from plateflow.operators.joins import lookup
+from plateflow.operators.running import OrderedGroups, position
 from plateflow.plans.accounts.signup import customer_directory, match_logins
 from plateflow.plans.insights.revenue import top_items_per_restaurant
 from plateflow.plans.lookups.requests import basket_queue_numbers, typed_menu_offers
 from plateflow.plans.orders.tracking import order_summary
-from tests.support import settings
+from plateflow.sources.bucketed import save_bucketed
+from tests.support import assert_matches_spec, settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,6 +53,22 @@ def test_the_summary_shuffles_each_table_once_and_orders_twice(spark, sample_dir
     assert "Broadcast" not in plan
 
 
+def test_over_bucketed_tables_the_summary_shuffles_only_for_customers(spark, awkward_dir, tmp_path):
+    tables = save_bucketed(read_tables(spark, awkward_dir), "colocated", str(tmp_path), buckets=4)
+    with settings(spark, NOTHING_IS_SMALL):
+        summary = views.order_summary(tables)
+        assert re.findall(r"hashpartitioning\((\w+)", plan_of(summary)) == ["_on_customer_id"] * 2
+    assert_matches_spec(summary, order_summary, awkward_dir)
+
+
+def test_numbering_works_with_the_slices_of_a_large_cluster(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        sliced = OrderedGroups.of(spark.range(2_500_000), [], ["id"])
+    numbered = sliced.scan(number=position()).rows
+    assert sliced.sliced.select("_slice").distinct().count() > 10_000
+    assert numbered.where(F.col("number") != F.col("id") + 1).isEmpty()
+
+
 def test_private_columns_are_not_even_read_for_the_directory(spark, sample_dir):
     assert "password_hash" not in plan_of(customer_directory(spark, sample_dir))
 
