@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plateflow.functions.barriers import sealed
@@ -27,10 +27,10 @@ from plateflow.operators.joins import shuffle_partitions
 _SAMPLES_PER_PARTITION = 16
 _SAMPLES_IN_LARGE_GROUP = 8
 _SAMPLES_PER_SLICE = 4
+_MAX_SAMPLES = 100_000
 
-# A small input on a large cluster is not worth thousands of slices.
-_MIN_ROWS_PER_SAMPLE = 50
-_MIN_SAMPLES, _MAX_SAMPLES = 128, 100_000
+# Sampling no more densely than this leaves groups of up to about 40,000 rows in one piece.
+MIN_ROWS_PER_SAMPLE = 5_000
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _SLICE = "_slice"
@@ -115,7 +115,7 @@ class OrderedGroups:
         places = rows.select(place.alias("place"))
         cuts = _sample_cuts(places)
         if not cuts:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), list(by), list(order), None)
+            return cls(rows.withColumn(_SLICE, _one_group()), list(by), list(order), None)
         # In its text form the type is nullable throughout, like the cuts that are read from JSON.
         place_type = places.schema["place"].dataType.simpleString()
         points = F.from_json(F.lit(json.dumps(cuts)), f"array<{place_type}>", _JSON_OPTIONS)
@@ -158,8 +158,7 @@ class OrderedGroups:
             .groupBy(*self.by, _SLICE)
             .agg(*[spec.summarize(sort_key).alias(name) for name, spec in columns.items()])
         )
-        # Without `by`, these few rows are one group, which Spark would warn about on every call.
-        summaries, group = summaries.withColumn("_all", sealed(F.lit(0))), [*self.by, "_all"]
+        summaries, group = summaries.withColumn("_all", _one_group()), [*self.by, "_all"]
         folds = {
             name: spec.fold(F.col(name)).over(_frame(group, [_SLICE], spec.backwards, False))
             for name, spec in columns.items()
@@ -176,7 +175,12 @@ def running(
     return OrderedGroups.of(rows, by, order).scan(**columns).rows
 
 
-def _frame(by: list[str], order: list[str], backwards: bool, includes_row: bool):
+def _one_group() -> Column:
+    """A window key for rows known to be few. Without any key, Spark warns on every call."""
+    return sealed(F.lit(0))
+
+
+def _frame(by: list[str], order: list[str], backwards: bool, includes_row: bool) -> WindowSpec:
     direction = F.desc if backwards else F.asc
     window = Window.partitionBy(*by).orderBy(*map(direction, order))
     return window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1)
@@ -185,9 +189,11 @@ def _frame(by: list[str], order: list[str], backwards: bool, includes_row: bool)
 def _sample_cuts(places: DataFrame) -> list[dict]:
     """Ascending cut points for the groups that a bounded sample shows to be large."""
     count = places.count()
-    worthwhile = min(count // _MIN_ROWS_PER_SAMPLE, _MAX_SAMPLES)
-    wanted = max(min(shuffle_partitions(places) * _SAMPLES_PER_PARTITION, worthwhile), _MIN_SAMPLES)
-    sample = places.sample(wanted / max(count, wanted), seed=0)
+    wanted = shuffle_partitions(places) * _SAMPLES_PER_PARTITION
+    wanted = min(wanted, count // MIN_ROWS_PER_SAMPLE, _MAX_SAMPLES)
+    if wanted < _SAMPLES_IN_LARGE_GROUP:
+        return []
+    sample = places.sample(wanted / count, seed=0)
     in_order = F.to_json(F.sort_array(F.collect_list("place")), _JSON_OPTIONS)
     sampled = json.loads(sample.agg(in_order).first()[0], parse_float=str)
     cuts = []

@@ -130,7 +130,7 @@ def change_for(tables: Tables, kind: RequestKind, feed: DataFrame) -> Change:
 def combined_change(
     tables: Tables, kinds: Iterable[RequestKind], feeds: Mapping[str, DataFrame]
 ) -> Change:
-    """The changes for several kinds, none of which reads or writes a table that another writes."""
+    """The changes for kinds that write different tables. Each sees `tables` as they are now."""
     spark = next(iter(feeds.values())).sparkSession
     steps = [partial(change_for, tables, kind, feeds[kind.feed]) for kind in kinds]
     return reduce(Change.__or__, side_by_side(spark, steps))

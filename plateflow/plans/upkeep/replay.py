@@ -28,7 +28,7 @@ from plateflow.schema import (
 from plateflow.sources.warehouse import Warehouse, open_output, read_tables
 from plateflow.tables import Tables
 
-# Steps by name. Those of one wave neither read nor write what another of them writes.
+# Steps by name. Those of one wave write different tables and do not need each other's effects.
 Wave = Mapping[str, RequestKind]
 
 
@@ -63,9 +63,12 @@ def _waves_before_totals(as_of: datetime) -> list[Wave]:
     insert = partial(intake.inserts_into, as_of=as_of)
     return [
         {"insert_restaurants": insert(RESTAURANTS), "register_customers": intake.REGISTRATIONS},
-        {"change_menu": intake.menu_changes("save_item", "set_price"), "log_in": intake.LOGINS},
-        {"insert_menu_items": insert(MENU_ITEMS), "insert_customers": insert(CUSTOMERS)},
-        {"insert_orders": insert(FOOD_ORDERS)},
+        {
+            "change_menu": intake.menu_changes("save_item", "set_price"),
+            "log_in": intake.LOGINS,
+            "insert_customers": insert(CUSTOMERS),
+        },
+        {"insert_menu_items": insert(MENU_ITEMS), "insert_orders": insert(FOOD_ORDERS)},
         {"place_orders": intake.basket_orders(as_of)},
         {"insert_order_lines": insert(ORDER_LINES)},
         {"apply_line_changes": intake.LINE_CHANGES},
@@ -74,10 +77,12 @@ def _waves_before_totals(as_of: datetime) -> list[Wave]:
 
 def _waves_after_totals(as_of: datetime) -> list[Wave]:
     return [
-        {"record_payments": intake.new_payments(as_of)},
+        {
+            "record_payments": intake.new_payments(as_of),
+            "update_order_status": intake.ORDER_STATUS_UPDATES,
+        },
         {"insert_payments": intake.inserts_into(PAYMENTS, as_of)},
-        {"update_order_status": intake.ORDER_STATUS_UPDATES, "settle_payments": intake.SETTLEMENTS},
-        {"replay_deletes": intake.DELETES_IN_ORDER},
+        {"settle_payments": intake.SETTLEMENTS, "replay_deletes": intake.DELETES_IN_ORDER},
     ]
 
 

@@ -50,7 +50,7 @@ def stream_item_demand(
     if max_lateness:
         baskets = baskets.withWatermark("sent", max_lateness)
     hourly = (
-        baskets.dropDuplicates(["request_id", "sent"])
+        _first_deliveries(baskets)
         .select("sent", _sound_pairs().alias("pairs"))
         .select("sent", F.inline(F.concat("pairs", _one_mark_per_item(F.col("pairs")))))
         .groupBy("item_id", F.window("sent", "1 hour"))
@@ -62,6 +62,13 @@ def stream_item_demand(
     return follow(warehouse, ITEM_DEMAND, hourly, change_for, every)[ITEM_DEMAND]
 
 
+def _first_deliveries(baskets: DataFrame) -> DataFrame:
+    """Drop repeats within each input split first, so no task gets all copies of one request."""
+    request = ["request_id", "sent"]
+    by_split = baskets.withColumn("split", F.spark_partition_id())
+    return by_split.dropDuplicates([*request, "split"]).drop("split").dropDuplicates(request)
+
+
 def _sound_pairs() -> Column:
     def read(tokens: Column) -> Column:
         return F.struct(

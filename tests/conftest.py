@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from plateflow import build_session
+from plateflow.operators import running
 from tests.awkward_data import awkward_tables
 from tests.support import write_dataset
 
@@ -43,6 +44,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def tiny_slices():
+    """Cut even a few rows into slices, as only large groups would be otherwise."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(running, "MIN_ROWS_PER_SAMPLE", 1)
+        yield
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")

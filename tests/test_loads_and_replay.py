@@ -9,10 +9,17 @@ import pytest
 from plateflow import Warehouse, read_tables
 from plateflow.operators.constraints import QUARANTINE
 from plateflow.plans.integrity.stored import check_foreign_keys, check_primary_key
+from plateflow.plans.orders.placing import place_orders
 from plateflow.plans.orders.totals import line_subtotals, order_totals
-from plateflow.plans.upkeep.loads import SET_ASIDE_PAYMENTS, load_valid_tables, rebuild_database
+from plateflow.plans.upkeep.loads import (
+    SET_ASIDE_PAYMENTS,
+    load_valid_tables,
+    rebuild_database,
+    reload_tables,
+)
 from plateflow.plans.upkeep.replay import replay_all_requests
 from plateflow.schema import FEEDS, STORED_TABLES
+from plateflow.streaming.requests import stream_place_orders
 from tests.shop import NOON, NOW, SHOP, totals
 from tests.support import column_by_key, rows_of, write_dataset
 
@@ -42,6 +49,20 @@ def test_loading_the_loaded_tables_quarantines_nothing(spark, awkward_dir, out_d
     assert rows_of(load_valid_tables(spark, out_dir)) == rows_of(first.where("outcome = 'loaded'"))
 
 
+def test_starting_over_forgets_earlier_requests_but_not_quarantined_keys(spark, tmp_path, out_dir):
+    orders = [*SHOP["food_orders"], (8, 1, NOON, "shipped", None)]
+    feeds = {"basket_requests": [(1, None, 1, "4", "1")]}
+    data_dir = write_dataset(tmp_path / "input", SHOP | feeds | {"food_orders": orders})
+    for _ in range(2):
+        load_valid_tables(spark, data_dir, out_dir)
+        assert totals(read_tables(spark, out_dir)) == {1: 980, 2: 770}
+        stream_place_orders(spark, data_dir, out_dir)
+        assert totals(read_tables(spark, out_dir)) == {1: 980, 2: 770, 9: 40}
+
+    reload_tables(spark, out_dir, out_dir)
+    assert rows_of(place_orders(spark, data_dir, out_dir), "order_id") == [(9,)]
+
+
 def test_replay_lets_a_new_customer_order_and_pay_even_if_it_stops_midway(
     spark, tmp_path, out_dir, monkeypatch
 ):

@@ -189,6 +189,12 @@ def test_suggestions_beat_the_most_popular_items(spark, sample_dir):
     assert hits >= 1.2 * popular_hits
 
 
+def test_later_purchases_do_not_change_the_suggestions(spark, awkward_dir, tmp_path):
+    query = "FROM food_orders WHERE order_date < '2025-10-01'"
+    past_only = recommend_items(spark, altered_copy(awkward_dir, tmp_path, "food_orders", query))
+    assert rows_of(recommend_items(spark, awkward_dir)) == rows_of(past_only)
+
+
 def test_everyone_gets_as_many_new_items_as_exist(spark, awkward_dir):
     connection = with_result(awkward_dir, recommend_items(spark, awkward_dir))
     connection.sql(PURCHASES)

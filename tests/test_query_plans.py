@@ -6,6 +6,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from plateflow.plans.orders.tracking import order_summary
 from plateflow.sources.bucketed import save_bucketed
 from tests.support import assert_matches_spec, settings
 
+pytestmark = pytest.mark.usefixtures("tiny_slices")
+
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -63,7 +66,7 @@ def test_over_bucketed_tables_the_summary_shuffles_only_for_customers(spark, awk
 
 def test_numbering_works_with_the_slices_of_a_large_cluster(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
-        sliced = OrderedGroups.of(spark.range(2_500_000), [], ["id"])
+        sliced = OrderedGroups.of(spark.range(1_000_000), [], ["id"])
     numbered = sliced.scan(number=position()).rows
     assert sliced.sliced.select("_slice").distinct().count() > 10_000
     assert numbered.where(F.col("number") != F.col("id") + 1).isEmpty()

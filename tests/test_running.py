@@ -25,6 +25,8 @@ from plateflow.operators.running import (
 from tests.shop import frame
 from tests.support import rows_of
 
+pytestmark = pytest.mark.usefixtures("tiny_slices")
+
 
 def scan_one_by_one(rows: list[dict]) -> list[tuple]:
     groups = defaultdict(list)

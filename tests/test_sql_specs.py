@@ -13,7 +13,7 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_spec(job)}
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def comparisons(spark, tiny_slices, request):
     """The selected comparisons, run several at a time because each mostly waits for Spark."""
 
     def compare(name: str, data_dir: str) -> None:
