@@ -8,7 +8,9 @@ come from the other baskets, and the largest are merely asked whether they hold
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.operators.joins import lookup, tiled_join, union_all
@@ -20,6 +22,7 @@ SMALL_BASKET = 64
 # A set is its ascending items, held as all but the last one and the last one.
 _SET = ["prefix", "item_id"]
 _GROUP = ["order_id", "prefix"]
+_ITEMS = "array<bigint>"
 
 
 def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -27,14 +30,16 @@ def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFram
 
     `baskets` has distinct rows of order_id and item_id, and is read more than once.
     """
-    members = _keep_frequent(baskets, ["item_id"], min_count)
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-    members = lookup(members, sizes.where(F.col("basket_size") > 1), "order_id")
-    occurrences = stage(members.withColumn("prefix", F.array().cast("array<bigint>")))
+    large = baskets.groupBy("order_id").count().where(F.col("count") > SMALL_BASKET)
+    large = stage(large.withColumnRenamed("count", "basket_size"))
+    extend = _extend_directly if large.isEmpty() else partial(_extend_probing, min_count=min_count)
+    # Small baskets all get the size 1: they are neither ranked nor tiled.
+    members = lookup(_keep_frequent(baskets, ["item_id"], min_count), large, "order_id", "left")
+    occurrences = members.fillna(1, "basket_size").withColumn("prefix", F.array().cast(_ITEMS))
 
     levels = []
     for size in range(2, max_size + 1):
-        occurrences = _extend(occurrences, min_count)
+        occurrences = extend(occurrences)
         if size < max_size:
             occurrences = stage(_keep_frequent(occurrences, _SET, min_count))
         levels.append(_frequent(occurrences, _SET, min_count))
@@ -51,21 +56,30 @@ def _keep_frequent(occurrences: DataFrame, keys: list[str], min_count: int) -> D
     return lookup(occurrences, _frequent(occurrences, keys, min_count), keys, "left_semi")
 
 
-def _extend(occurrences: DataFrame, min_count: int) -> DataFrame:
+def _extend_directly(occurrences: DataFrame) -> DataFrame:
+    """All occurrences of the sets that are one item larger, when every basket is small."""
+    siblings = occurrences.withColumnRenamed("item_id", "added")
+    return _grown(occurrences.join(siblings, [*_GROUP, "basket_size"]).where(_ascends()))
+
+
+def _extend_probing(occurrences: DataFrame, min_count: int) -> DataFrame:
     """All occurrences of those sets, one item larger, that can still be frequent."""
     is_large = F.col("basket_size") > SMALL_BASKET
     siblings = occurrences.withColumnRenamed("item_id", "added")
-    ascends = F.col("added") > F.col("item_id")
-    if occurrences.where(is_large).isEmpty():
-        grown = occurrences.join(siblings, [*_GROUP, "basket_size"]).where(ascends)
-    else:
-        largest = stage(_largest_baskets(occurrences.where(is_large), min_count - 1))
-        others = occurrences.join(largest, ["order_id", *_SET], "left_anti")
-        scanned = stage(tiled_join(others, siblings, _GROUP, "basket_size", "added").where(ascends))
-        candidates = lookup(scanned.select(*_SET, "added").distinct(), largest, _SET)
-        probed = candidates.join(siblings.where(is_large), [*_GROUP, "added"], "left_semi")
-        grown = scanned.unionByName(probed)
-    return grown.select(
+    largest = stage(_largest_baskets(occurrences.where(is_large), min_count - 1))
+    others = occurrences.join(largest, ["order_id", *_SET], "left_anti")
+    scanned = stage(tiled_join(others, siblings, _GROUP, "basket_size", "added").where(_ascends()))
+    candidates = lookup(scanned.select(*_SET, "added").distinct(), largest, _SET)
+    probed = candidates.join(siblings.where(is_large), [*_GROUP, "added"], "left_semi")
+    return _grown(scanned.unionByName(probed))
+
+
+def _ascends() -> Column:
+    return F.col("added") > F.col("item_id")
+
+
+def _grown(extensions: DataFrame) -> DataFrame:
+    return extensions.select(
         "order_id",
         "basket_size",
         F.array_append("prefix", F.col("item_id")).alias("prefix"),

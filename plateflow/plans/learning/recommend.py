@@ -43,13 +43,18 @@ def recommend_items(
     shelves = stage(_shelves(purchases))
     bought = lookup(purchases, shelves, ["shelf", "item_id"])
     offers = lookup(_first_unbought_places(bought, top), shelves, ["shelf", "place"])
-    scores = offers.groupBy("customer_id", "item_id").agg(
-        F.max(F.col("affinity") * F.col("share")).alias("score")
-    )
+    # An item is on two shelves, so the best 2 * top offers hold the best `top` items.
+    offers = _best(offers.withColumn("score", F.col("affinity") * F.col("share")), 2 * top)
+    scores = offers.groupBy("customer_id", "item_id").agg(F.max("score").alias("score"))
+    return _best(scores, top)
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    """Each customer's `count` best rows. Spark applies the limit before the shuffle as well."""
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id")
-    ranked = scores.withColumn("position", F.row_number().over(best_first))
-    suggestions = ranked.where(F.col("position") <= top)
-    return suggestions.select("customer_id", "position", "item_id", "score")
+    ranked = scored.withColumn("position", F.row_number().over(best_first))
+    best = ranked.where(F.col("position") <= count)
+    return best.select("customer_id", "position", "item_id", "score")
 
 
 def _shelves(purchases: DataFrame) -> DataFrame:

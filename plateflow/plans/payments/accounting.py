@@ -129,12 +129,13 @@ def restaurant_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = payments.where(~F.col("is_shared").eqNullSafe(True))
 
     # Book the whole amount to the lead, and each other share as a transfer from the lead.
-    share = F.expr("(amount * 100 * weight) div order_weight") * F.lit(_CENT)
-    entries = F.when(
-        F.col("restaurant_id") == F.col("lead"), F.array(_entry("lead", F.col("amount")))
-    ).otherwise(F.array(_entry("restaurant_id", share), _entry("lead", -share)))
+    is_lead, share = F.col("restaurant_id") == F.col("lead"), F.col("share")
+    cents = F.expr("(amount * 100 * weight) div order_weight")
+    transfer = F.array(_entry("restaurant_id", share), _entry("lead", -share))
+    entries = F.when(is_lead, F.array(_entry("lead", F.col("amount")))).otherwise(transfer)
     split = (
         lookup(payments.where("is_shared"), weights, "order_id")
+        .withColumn("share", F.when(~is_lead, cents * F.lit(_CENT)))
         .select("payment_id", "order_id", F.inline(entries))
         .groupBy("payment_id", "restaurant_id", "order_id")
         .agg(F.sum("payout").cast(MONEY).alias("payout"))
