@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.rules import any_of, first_reason
 from plateflow.functions.text import cut, text_key
-from plateflow.operators.joins import lookup
+from plateflow.operators.joins import lookup, named_in
 from plateflow.operators.requests import accepted, is_accepted, issue_keys, mark_taken, once
 from plateflow.schema import CUSTOMERS, ID
 from plateflow.sources.scratch import stage
@@ -30,11 +30,18 @@ def account_arguments(requests: DataFrame) -> DataFrame:
     return arguments.withColumn("email_key", text_key("email"))
 
 
+def customers_named_in(tables: Tables, requests: DataFrame) -> DataFrame:
+    """The customers whose email some request gives, so that a small batch shuffles only those."""
+    given = text_key(cut("email", CUSTOMERS.field("email").width))
+    customers = tables["customers"].withColumn("email_key", text_key("email"))
+    return named_in(customers, requests.withColumn("email_key", given), "email_key")
+
+
 def judge_registrations(tables: Tables, requests: DataFrame) -> DataFrame:
     """Give each registration its `reason`, and the accepted ones their `customer_id`."""
     incomplete = any_of(F.col(f.name).isNull() for f in CUSTOMERS.fields if f.required)
-    arguments = account_arguments(requests)
-    marked = mark_taken(arguments, tables["customers"], text_key("email"), ~incomplete)
+    holders = customers_named_in(tables, requests)
+    marked = mark_taken(account_arguments(requests), holders, F.col("email_key"), ~incomplete)
     reason = first_reason(("duplicate_email", F.col("taken")), ("missing_value", incomplete))
     values = [field.name for field in CUSTOMERS.fields]
     judged = stage(marked.select("request_id", reason.alias("reason"), *values))

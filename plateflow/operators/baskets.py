@@ -11,7 +11,7 @@ from plateflow.functions.money import as_money, line_amount, or_zero, overflows
 from plateflow.functions.parsing import split_list, token_value
 from plateflow.functions.rules import first_reason
 from plateflow.functions.times import moment
-from plateflow.operators.joins import mark_missing
+from plateflow.operators.joins import mark_missing, named_in
 from plateflow.operators.pricing import with_prices, with_totals
 from plateflow.operators.requests import accepted, blank_rejected, is_accepted, once
 from plateflow.operators.running import running, total
@@ -71,8 +71,8 @@ def judge_baskets(tables: Tables, requests: DataFrame, blank_is_zero: bool = Tru
         ("unknown_item", F.col("unknown_item")),
         ("overflow", F.col("line_overflow") | overflows(F.col("amount"))),
     )
-    marked = mark_missing(summarized, tables["customers"], "customer_id", "unknown_customer")
-    judged = marked.select(
+    customers = named_in(tables["customers"], requests, "customer_id")
+    judged = mark_missing(summarized, customers, "customer_id", "unknown_customer").select(
         *baskets.columns,
         reason.alias("reason"),
         or_zero("line_count").alias("line_count"),

@@ -61,7 +61,7 @@ def _judge(tables: Tables, requests: DataFrame, earlier: DataFrame | None) -> Da
     changes = lookup(once(requests), addressable, _KEY, "left")
     changes = lookup(changes, first_deletes, _KEY, "left")
     changes = mark_missing(changes, orders, "order_id", "unknown_order")
-    changes = with_prices(changes, tables["menu_items"])
+    changes = with_prices(changes, named_in(tables["menu_items"], requests, "item_id"))
     bad_line = first_reason(
         ("unknown_op", ~F.coalesce(op.isin("insert", "update"), F.lit(False))),
         ("unknown_order", F.col("unknown_order")),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.rules import any_of, first_reason, has_overlong_text
-from plateflow.operators.joins import lookup, mark_missing, matching
+from plateflow.operators.joins import lookup, mark_missing, named_in
 from plateflow.operators.requests import is_accepted, once, reject
 from plateflow.schema import MENU_ITEMS
 from plateflow.sources.scratch import stage
@@ -56,7 +56,7 @@ def _decide_items(tables: Tables, sound: DataFrame) -> DataFrame:
     if MENU_OUTCOMES in tables:
         waiting = F.col("reason").eqNullSafe("unknown_item")
         earlier = tables[MENU_OUTCOMES].where(is_accepted() | waiting)
-        earlier = matching(earlier, sound.select("item_id").distinct(), "item_id")
+        earlier = named_in(earlier, sound, "item_id")
         contenders = contenders.unionByName(earlier.withColumn("pending", waiting))
 
     save_id = F.when(F.col("action") == "save_item", F.col("request_id"))
@@ -65,7 +65,8 @@ def _decide_items(tables: Tables, sound: DataFrame) -> DataFrame:
         F.max_by(F.when(F.col("pending"), F.col("price")), "request_id").alias("new_price"),
         F.min(F.when(F.col("pending"), save_id)).alias("first_saved_by"),
     )
-    stored = tables["menu_items"].select("item_id", F.struct(*_VALUES).alias("stored"))
+    stored = named_in(tables["menu_items"], sound, "item_id")
+    stored = stored.select("item_id", F.struct(*_VALUES).alias("stored"))
     item = F.coalesce("saved", "stored").withField("price", F.coalesce("new_price", "stored.price"))
     return (
         latest.join(stored, "item_id", "left")

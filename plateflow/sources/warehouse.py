@@ -113,8 +113,8 @@ class Warehouse:
         return f"{self.root}/_commits/{version:08d}.json"
 
     def _latest_version(self) -> int:
-        names = files.list_names(self.spark, f"{self.root}/_commits")
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        newest = files.last_name(self.spark, f"{self.root}/_commits/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def _reading(self, tables: Tables, layouts: dict[str, _Layout]) -> Tables:
         """`tables`, with those that have been written here read from their folders."""

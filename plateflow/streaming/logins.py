@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions.times import seconds_between, time_slot
-from plateflow.operators.accounts import resolve_logins
+from plateflow.operators.accounts import customers_named_in, resolve_logins
 from plateflow.operators.as_of import with_next_event
 from plateflow.operators.joins import lookup, union_all
 from plateflow.operators.requests import once, with_action
@@ -84,9 +84,15 @@ def _login_stream(spark: SparkSession, data_dir: str, files_per_batch: int | Non
     return with_action(requests, "login").dropna(subset=["email", "requested_at"])
 
 
+def _new_attempts(tables: Tables, seen: str, logins: DataFrame) -> DataFrame:
+    """The logins that are not in the table `seen`, each with its customer if it succeeded."""
+    new = unhandled(tables, seen, logins)
+    return resolve_logins(new, customers_named_in(tables, new))
+
+
 def _count_failures(tables: Tables, batch: DataFrame, min_failures: int) -> Change:
     """Add the batch's new attempts to the counts of their windows."""
-    attempts = stage(resolve_logins(unhandled(tables, _COUNTED_LOGINS, batch), tables["customers"]))
+    attempts = stage(_new_attempts(tables, _COUNTED_LOGINS, batch))
     keys = ["email_key", "window_start"]
     window = F.window("requested_at", "10 minutes", slideDuration="5 minutes")
     counts = (
@@ -111,8 +117,8 @@ def _count_failures(tables: Tables, batch: DataFrame, min_failures: int) -> Chan
 def _match_conversions(tables: Tables, batch: DataFrame, within_seconds: int) -> Change:
     """Remember the batch's new events, and match again the logins that they can affect."""
     event = ["request_id", "requested_at", "customer_id"]
-    logins = unhandled(tables, _SEEN_LOGINS, batch.where("is_login").drop("customer_id"))
-    logins = stage(resolve_logins(logins, tables["customers"]).select(*event).dropna())
+    attempts = _new_attempts(tables, _SEEN_LOGINS, batch.where("is_login").drop("customer_id"))
+    logins = stage(attempts.select(*event).dropna())
     baskets = unhandled(tables, _SEEN_BASKETS, batch.where(~F.col("is_login")).select(*event))
     baskets = stage(once(baskets))
     remembered = Change(appended={_SEEN_LOGINS: logins, _SEEN_BASKETS: baskets})
