@@ -82,26 +82,31 @@ DELETES_IN_ORDER = RequestKind(
 
 
 def menu_changes(*actions: str) -> RequestKind:
+    """Menu requests with any of `actions`: save_item, set_price or both."""
     return RequestKind("admin_requests", menu.change_menu, menu.MENU_OUTCOMES, actions)
 
 
 def basket_orders(as_of: datetime, blank_is_zero: bool = True) -> RequestKind:
+    """Baskets, placed as orders dated `as_of`."""
     place = partial(baskets.place_orders, as_of=as_of, blank_is_zero=blank_is_zero)
     return RequestKind("basket_requests", place, baskets.BASKET_OUTCOMES)
 
 
 def new_payments(as_of: datetime) -> RequestKind:
+    """Payment requests, recorded at `as_of`."""
     record = partial(payments.record_payments, as_of=as_of)
     return RequestKind("payment_requests", record, payments.PAYMENT_OUTCOMES)
 
 
 def inserts_into(table: Table, as_of: datetime) -> RequestKind:
+    """Raw rows for `table`; an omitted date becomes `as_of`."""
     insert = partial(inserts.insert_payloads, table=table, as_of=as_of)
     outcomes = inserts.insert_outcomes(table)
     return RequestKind("insert_requests", insert, outcomes, (table.name,), selector="table_name")
 
 
 def deletes_from(table: Table) -> RequestKind:
+    """Deletes from `table`, each judged by the tables as they stand before the batch."""
     delete = partial(deletes.delete_rows, table=table)
     actions = (deletes.DELETE_ACTIONS[table],)
     return RequestKind("admin_requests", delete, deletes.delete_outcomes(table), actions)
