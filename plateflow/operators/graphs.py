@@ -19,11 +19,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of itself and its neighbours has the lowest hash, and edges within one such cluster vanish.
     Hashing makes even a sorted chain halve each time, so the passes grow with the logarithm of
     the longest chain, and each has less to do (randomised contraction, Bögeholz et al. 2020).
+    The first pass prefers the best-connected node instead, which folds a star of any size.
     """
     passes = []
     arcs = stage(_both_ways(edges))
     while not arcs.isEmpty():
-        clusters = _choose_clusters(arcs, salt=len(passes))
+        clusters = _choose_clusters(arcs, salt=len(passes)) if passes else stage(_choose_hubs(arcs))
         passes.append(clusters)
         arcs = stage(_contract(arcs, clusters))
 
@@ -43,6 +44,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(forward, backward))).distinct()
 
 
+def _choose_hubs(arcs: DataFrame) -> DataFrame:
+    ticket = F.struct(F.count("*").alias("degree"), F.xxhash64("node").alias("hash"), "node")
+    own = arcs.groupBy("node").agg(ticket.alias("ticket"))
+    offered = lookup(arcs, own.toDF("neighbour", "ticket"), "neighbour").select("node", "ticket")
+    return own.unionByName(offered).groupBy("node").agg(F.max("ticket")["node"].alias("cluster"))
+
+
 def _choose_clusters(arcs: DataFrame, salt: int) -> DataFrame:
     def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(salt)).alias("hash"), F.col(node).alias("node"))

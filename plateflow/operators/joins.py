@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # The members of a group that one tile of `tiled_join` holds on average.
 TILE_SIZE = 256
 
+# The most rows that `broadcast_if_few` sends to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -28,6 +31,14 @@ def lookup(
     return rows.withColumns(copies).join(right, list(copies), how).drop(*copies)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast, if counting them shows that they are few.
+
+    That saves shuffling a much wider other side. With more rows, the join is a shuffle as usual.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def matching(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs in `table`, where it must not be a very common value."""
     return lookup(rows, table.select(key), key, "left_semi")

@@ -34,13 +34,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a file that appears whole or not at all. It never replaces an existing one."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,6 +63,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function return its result staged, and remove the tables it staged on the way."""
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        callers_scope = copy_context()
+        with scratch_scope():
+            return callers_scope.run(stage, build(*args, **kwargs))
+
+    return run
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor() as pool:

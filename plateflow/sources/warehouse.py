@@ -104,7 +104,8 @@ class Warehouse:
             "last_keys": tables.last_keys,
             "fresh": tables.fresh,
         }
-        files.create_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
+        content = json.dumps(manifest).encode()
+        files.create(self.spark, self._manifest_path(self.version + 1), content)
         self._retire_own_folders(still_read=[*self._layouts.values(), *layouts.values()])
         self.version, self._layouts, self.tables = self.version + 1, layouts, tables
         return tables
