@@ -20,6 +20,7 @@ _VOID = {*"area base br col embed hr img input link meta source track wbr".split
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
+_CUT_OFF_TAG = re.compile(r"<(?:[/!a-zA-Z][^<>]*+)?\Z")
 
 # Words in a tag, class, id or role that suggest page furniture, and that suggest the article.
 FURNITURE_WORDS = (
@@ -45,17 +46,18 @@ class Node:
     chars: int = 0
     linked: int = 0
     fields: int = 0
-    # These three leave out descendants that lie in furniture.
+    # These leave out descendants that lie in furniture. A story is an article with a headline.
     prose: int = 0
     headlines: int = 0
     articles: int = 0
+    stories: int = 0
 
 
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the root first. Any string parses; unclosed tags end with it."""
     builder = _TreeBuilder()
     # Python's parser rejects some marked sections, which browsers read as comments.
-    builder.feed(html.removesuffix("</").removesuffix("<").replace("<![", "<!"))
+    builder.feed(_CUT_OFF_TAG.sub("", html).replace("<![", "<!"))
     builder.close()
     builder.end_run()
     nodes = builder.nodes
@@ -64,24 +66,26 @@ def parse_page(html: str) -> list[Node]:
         parent.chars += node.chars
         parent.linked += node.linked
         parent.fields += node.fields
-        if node.hint == "furniture" and node.headlines and node.prose > 3 * node.headlines:
-            node.hint = "wrapper"
+        if node.headlines and node.prose > 4 * node.headlines:
+            node.stories += node.hint == "article"
+            node.hint = "wrapper" if node.hint == "furniture" else node.hint
         if node.hint != "furniture":
             parent.prose += node.prose
             parent.headlines += node.headlines
             parent.articles += node.articles
+            parent.stories += node.stories
     return nodes
 
 
 def node_features(nodes: list[Node]) -> list[list[str]]:
     """What the markup says about each node, on its own and against its siblings."""
-    features, page = [], nodes[0]
+    features, page = [["whole page"]], nodes[0]
     prose_before = [0] * len(nodes)
-    for node in nodes:
+    for node in nodes[1:]:
         parent, tag = nodes[node.parent], node.tag
         kind = "text" if node.text else "prose" if tag in _PROSE else "region"
         if node.text and parent.tag in _PROSE and node.chars == parent.chars:
-            features.append(["whole text"])
+            features.append(["any node", "whole text"])
             continue
         links = -(-4 * node.linked // max(node.chars, 1))
         share = min(4 * node.prose // max(parent.prose, 1), 3)
@@ -90,6 +94,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
         article = _whereabouts(node.articles, parent.articles)
         features.append(
             [
+                "any node",
                 f"tag {tag}",
                 f"tag {tag} in {parent.hint}",
                 f"{kind} in {parent.tag}",
@@ -97,6 +102,8 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
                 f"{kind} hint {node.hint} in {parent.hint}",
                 f"{kind} hint {node.hint} article {article} headline {headline}",
                 f"{kind} hint {node.hint} share {share} headline {headline}",
+                f"{kind} article {article} headline {headline} under {parent.tag == 'article'}",
+                f"{kind} story {_whereabouts(node.stories, parent.stories)}",
                 f"{kind} share {share} place {place}",
                 f"{kind} links {links}",
                 f"{tag} links {links}",
@@ -105,7 +112,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
                 *node.names,
             ]
         )
-        if node.hint != "furniture" and node is not page:
+        if node.hint != "furniture":
             prose_before[node.parent] += node.prose
     return features
 

@@ -92,9 +92,8 @@ def _label(tree: list[Node], text: str) -> np.ndarray:
 
 def _forest(trees: list[list[Node]]) -> Forest:
     firsts = arrays.offsets_of([len(tree) for tree in trees]).tolist()
-    return Forest(
-        parent=np.array([first + node.parent for first, tree in zip(firsts, trees) for node in tree]),
-        depth=np.array([node.depth for node in chain.from_iterable(trees)]),
-        mass=np.array([len(node.text) / (tree[0].chars or 1) for tree in trees for node in tree]),
-        features=list(chain.from_iterable(map(node_features, trees))),
-    )
+    parent = np.array([first + node.parent for first, tree in zip(firsts, trees) for node in tree])
+    depth = np.array([node.depth for tree in trees for node in tree])
+    share = np.array([len(node.text) / (tree[0].chars or 1) for tree in trees for node in tree])
+    features = list(chain.from_iterable(map(node_features, trees)))
+    return Forest(parent, depth, np.where(depth > 0, share, 1), features)

@@ -23,9 +23,11 @@ class _PageMaker:
     def __init__(self, random: Random):
         self._random, self._pick = random, random.choice
         self._blocks: list[str] = []
+        self._is_marked = False
 
     def page(self) -> tuple[str, str]:
         html = self._article()
+        self._is_marked = "<h1>" in html and not html.startswith("<div>")
         for _ in range(self._pick([0, 0, 1, 1, 2, 3])):
             html = self._layout(self._furniture(0, 1) + html + self._furniture(0, 2))
         banner = self._maybe(0.5, self._site_header())
@@ -123,7 +125,16 @@ class _PageMaker:
         inner = self._pick([self._links(), self._links(), f"{self._words(2, 9)}<input>"])
         if sum(map(len, self._blocks)) > 400 and self._random.random() < 0.4:
             inner = self._maybe(0.5, "<p>") + self._words(2, 16)
-        return _element(self._pick(["div", self._named(_NEUTRAL_NAMES)]), inner)
+            if self._is_marked and self._random.random() < 0.7:
+                inner = self._maybe(0.6, _element("h3", self._words(1, 3))) + self._other_prose()
+        return _element(self._pick(["div", "section", self._named(_NEUTRAL_NAMES)]), inner)
+
+    def _other_prose(self) -> str:
+        """Teasers or remarks, which only a clearly marked article beside them gives away."""
+        teaser = f'<h3><a href="/">{self._words(3, 9)}</a></h3><p>{self._words(3, 25)}</p>'
+        remark = f"<b>{self._words(1, 2)}</b><p>{self._words(5, 90)}</p>"
+        one = _element(self._pick(["div", "article", "li"]), self._pick([teaser, remark]))
+        return self._pick([f"<p>{self._words(10, 70)}</p>", one, one * 2, one * 5])
 
     def _links(self) -> str:
         most = self._pick([1, 2, 9])

@@ -2,10 +2,10 @@
 
 The potential between a parent and its child is a logistic function of the child's features, with
 separate weights for each state of the parent. A node's own potential weighs the same features by
-the node's `mass`. Masses sum to one per tree, so a thousand comments push on their container no
-harder than one long comment does. Sum-product message passing gives exact marginals.
+the node's `mass`, such as its share of a page's text, so a thousand comments push on their container
+no harder than one long comment does. Sum-product message passing gives exact marginals.
 
-Many trees are laid end to end and handled a depth at a time, so each step is a few array operations.
+Many trees are laid end to end and handled a depth at a time, in a few array operations each.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ class TreeModel:
         model = cls({name: n for n, name in enumerate(names)}, np.zeros((3, len(names) + 1)))
         nodes, columns = model._lookup(forest.features)
         mean, square = np.zeros((2, *model.weights.shape))
-        for _ in range(steps):
+        for step in range(steps):
             own, edge = model._potentials(forest, nodes, columns)
             marginal, given_parent = sum_product(forest, own, edge)
             prior = np.exp(edge[:, 1])
@@ -80,7 +80,7 @@ class TreeModel:
             slope -= _RIDGE * model.weights
             mean += (1 - _MOMENTUM) * (slope - mean)
             square += (1 - _SMOOTHING) * (slope**2 - square)
-            model.weights[:] += _STEP * mean / (np.sqrt(square) + 1)
+            model.weights[:] += _STEP * (1 - step / steps) * mean / (np.sqrt(square) + 1)
         return model
 
     def marginals(self, forest: Forest) -> np.ndarray:
