@@ -70,15 +70,15 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
             data, offsets = arrays.flat_bytes(batch["text"])
             row, start, trigger = parsing.phrases(data, offsets)
             bucket = parsing.buckets(data, trigger)
-            # A task sends one member of a frequent bucket to be counted; the rest are salted.
-            is_shared = np.ones(len(bucket), bool)
-            is_shared[np.unique(bucket, return_index=True)[1]] = False
-            is_shared |= np.asarray(pc.is_in(bucket, pa.array(announced)))
+            # Of a bucket that a task sees is shared, one member is counted and the rest are salted.
+            seen = pa.array(np.concatenate([announced, bucket]))
+            first = pc.index_in(bucket, seen).to_numpy()
+            is_later = first != len(announced) + np.arange(len(bucket))
+            is_shared = is_later | (np.bincount(first)[first] > 1)
             announced = bucket[is_shared]
             ids, begin = batch["doc_id"].to_numpy()[row], start - offsets[row]
-            bucket[is_shared] += (ids << 32 | begin)[is_shared]
-            lead = trigger - start
-            yield [bucket, ids, begin << 32 | lead << 1 | is_shared]
+            bucket[is_later] += (ids << 32 | begin)[is_later]
+            yield [bucket, ids, begin << 32 | (trigger - start) << 1 | is_shared]
 
     # Packing three numbers into `place` takes a third off the largest shuffle.
     phrases = map_partitions(texts, list_phrases, "bucket long, doc_id long, place long")
