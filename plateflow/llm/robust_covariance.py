@@ -44,7 +44,7 @@ def robust_estimates(points: DataFrame, size: int, support: float = 0.7) -> Data
         fit = Window.partitionBy(*_FIT)
         room = F.ceil(support * F.sum("rows").over(fit)) - F.sum("rows").over(fit.orderBy("shell"))
         taken = F.greatest(F.lit(0.0), F.least(F.lit(1.0), room / F.col("rows") + 1))
-        fits = stage(_refit(shells.withColumn("weight", taken), size))
+        fits = stage(_refit(shells.withColumn("weight", taken), size, support))
         if fits.where(F.col("before") - F.col("log_determinant") > _SETTLED_GAIN).isEmpty():
             break
 
@@ -52,7 +52,7 @@ def robust_estimates(points: DataFrame, size: int, support: float = 0.7) -> Data
     best = stage(fits.groupBy("scope").agg(tightest.alias("fit")).select("fit.*"))
     limit = _shell(F.lit(chi_squared_quantile(_REWEIGHTING_QUANTILE, size)))
     inliers = _shells(points, best, size).where(F.col("shell") <= limit)
-    final = _refit(inliers.withColumn("weight", F.lit(1.0)), size)
+    final = _refit(inliers.withColumn("weight", F.lit(1.0)), size, _REWEIGHTING_QUANTILE)
     return final.select("scope", "centre", "precision")
 
 
@@ -67,9 +67,21 @@ def squared_distance(size: int) -> Column:
 
 
 def chi_squared_quantile(probability: float, degrees: int) -> float:
-    """The Wilson-Hilferty approximation."""
-    spread = 2 / (9 * degrees)
-    return degrees * (1 - spread + NormalDist().inv_cdf(probability) * spread**0.5) ** 3
+    return degrees * _cube_root_law(degrees).inv_cdf(probability) ** 3
+
+
+def _cube_root_law(degrees: int) -> NormalDist:
+    """The cube root of chi-squared over its degrees is nearly normal (Wilson and Hilferty 1931)."""
+    variance = 2 / (9 * degrees)
+    return NormalDist(1 - variance, variance**0.5)
+
+
+def _consistency_factor(share: float, size: int) -> float:
+    """How much smaller the covariance of the innermost `share` of a normal population is."""
+    if share >= 1:
+        return 1.0
+    edge = chi_squared_quantile(share, size) / (size + 2)
+    return share / _cube_root_law(size + 2).cdf(edge ** (1 / 3))
 
 
 def _starts(points: DataFrame, size: int) -> DataFrame:
@@ -105,8 +117,8 @@ def _shells(points: DataFrame, fits: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _refit(shells: DataFrame, size: int) -> DataFrame:
-    """The estimate from the shells of each fit, each counting with its `weight`."""
+def _refit(shells: DataFrame, size: int, share: float) -> DataFrame:
+    """The estimate from shells that, each counting with its `weight`, hold a `share` of a scope."""
 
     def mean(column: str, place: int) -> str:
         return f"sum(weight * {column}[{place}]) / sum(weight * rows)"
@@ -118,7 +130,8 @@ def _refit(shells: DataFrame, size: int) -> DataFrame:
         F.expr(f"array({centre})").alias("centre"), F.expr(f"array({products})").alias("products")
     )
     covariance = ", ".join(
-        f"products[{pairs.index((min(i, j), max(i, j)))}] - centre[{i}] * centre[{j}] + {i == j:d}"
+        f"(products[{pairs.index((min(i, j), max(i, j)))}] - centre[{i}] * centre[{j}])"
+        f" * {_consistency_factor(share, size)}D + {i == j:d}"
         for i in range(size)
         for j in range(size)
     )
