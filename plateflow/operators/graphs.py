@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.operators.joins import lookup, union_all
-from plateflow.sources.scratch import stage
+from plateflow.sources.scratch import stage, staged
 
 # The PageRank steps of one query share a single shuffle of the edges.
 _STEPS_PER_QUERY = 5
 
 
+@staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that `edges` (node, neighbour) link to another with its `component`.
 
@@ -65,6 +66,7 @@ def _contract(arcs: DataFrame, clusters: DataFrame) -> DataFrame:
     return _both_ways(edges.select("cluster", "other_cluster").toDF("node", "neighbour"))
 
 
+@staged
 def pagerank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """The weighted PageRank `score` of each `node`, from `edges` (node, target, weight).
 

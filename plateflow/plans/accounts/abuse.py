@@ -90,7 +90,7 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    components = stage(connected_components(lookup(contacts, shared, ["column", "value"])))
+    components = connected_components(lookup(contacts, shared, ["column", "value"]))
     groups = components.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -17,6 +17,8 @@ from plateflow.sources.files import OwnFolder
 
 Result = TypeVar("Result")
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -75,6 +77,20 @@ def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files as it ends, not at some later garbage collection.
+
+    This suits a chain of large staged steps, whose shuffles would otherwise pile up on disk.
+    """
+    previous = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, previous)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor() as pool:
