@@ -136,11 +136,11 @@ def _components(texts: DataFrame, sketches: DataFrame, rule: Resemblance) -> Dat
     to_hubs = exact.where(F.col("doc_id") != F.col("hub")).select("doc_id", "hub").toDF(*_PAIR)
 
     links = _confirm(neighbours.unionByName(to_hubs), suspects, rule)
-    labels = stage(connected_components(links))
+    labels = connected_components(links)
     bridges = _confirm(_pairs_across_groups(exact, labels, rule), suspects, rule)
     if bridges.isEmpty():
         return labels
-    return stage(connected_components(labels.toDF("node", "neighbour").unionByName(bridges)))
+    return connected_components(labels.toDF("node", "neighbour").unionByName(bridges))
 
 
 def _postings(sketches: DataFrame, rule: Resemblance, enough: Column) -> DataFrame:

@@ -22,7 +22,7 @@ from plateflow.llm.corpus import texts_by_id
 from plateflow.llm.prefix_free import Parsing
 from plateflow.llm.workers import map_batches, map_partitions
 from plateflow.operators.joins import broadcast_if_few
-from plateflow.sources.scratch import stage, staged
+from plateflow.sources.scratch import shuffles_released, stage, staged
 
 # A bucket with more distinct contexts than this is split over many tasks.
 LARGE_BUCKET = 2_000
@@ -38,7 +38,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
     empty table gives an empty result.
     """
     texts = texts_by_id(docs)
-    spans = _repeated_spans(texts, Parsing(min_bytes))
+    with shuffles_released(docs.sparkSession):
+        spans = _repeated_spans(texts, Parsing(min_bytes))
     schema = "doc_id long, n_bytes long, removed array<struct<begin: int, end: int>>, kept binary"
     return map_batches(texts.join(spans, "doc_id", "left"), _cut_spans, schema)
 
