@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plateflow.functions.text import text_key
 from plateflow.functions.times import month_of
 from plateflow.operators.views import dated_orders, restaurant_orders
-from plateflow.sources.scratch import stage
 from plateflow.sources.warehouse import read_tables
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,10 +18,6 @@ _QUANTILE_ACCURACY = 1000
 # 2**13 registers give a distinct count a standard error of about 1.1%.
 _LOG_REGISTERS = 13
 
-# With this many counters, an item's count is off by less than 0.01% of all lines.
-_TRACKED_ITEMS = 90_000
-_SKETCH_SHARDS = 1024
-
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of stored order totals, by month and status."""
@@ -62,26 +57,12 @@ def approx_restaurant_customers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_popular_items(spark: SparkSession, data_dir: str, *, top: int = 100) -> DataFrame:
-    """Estimate the items that are on the most order lines.
+    """List the items that are on the most order lines.
 
-    Each scan task keeps a frequent-items sketch, so only sketches are shuffled. If demand is so
-    even that fewer than `top` items stand out in them, the lines are counted exactly.
+    No sketch is needed: scan tasks shuffle one count per item, so the result is exact.
     """
     lines = read_tables(spark, data_dir)["order_lines"]
     most_first = [F.desc("approx_lines"), "item_id"]
-
-    def leaders(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("item_id").agg(F.sum("lines").alias("approx_lines"))
-        return totals.orderBy(*most_first).limit(top)
-
-    tracked = F.lit(_TRACKED_ITEMS)
-    sketched = (
-        lines.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
-        .groupBy("shard")
-        .agg(F.call_function("approx_top_k", F.col("item_id"), tracked, tracked).alias("frequent"))
-        .select(F.inline("frequent").alias("item_id", "lines"))
-    )
-    popular = stage(leaders(sketched))
-    if popular.count() < top:
-        popular = leaders(lines.withColumn("lines", F.lit(1)))
+    counts = lines.groupBy("item_id").agg(F.count("*").alias("approx_lines"))
+    popular = counts.orderBy(*most_first).limit(top)
     return popular.withColumn("position", F.row_number().over(Window.orderBy(*most_first)))

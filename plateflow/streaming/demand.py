@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.parsing import token_value
 from plateflow.functions.times import as_instant, as_wall_clock
 from plateflow.operators.baskets import zipped_tokens
-from plateflow.operators.joins import lookup
+from plateflow.operators.joins import named_in
 from plateflow.schema import ID, INT
 from plateflow.sources.feeds import stream_feed
 from plateflow.sources.scratch import stage
@@ -24,7 +24,6 @@ def stream_item_demand(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    max_lateness: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -32,25 +31,22 @@ def stream_item_demand(
 
     A bad pair is skipped without affecting the rest of its basket. Spark's state store holds the
     request ids and the counts. A batch writes the new totals of the hours it touched, so
-    repeating it changes nothing.
-
-    By default every basket counts, so that state only grows. With `max_lateness`, such as
-    "7 days", older state is released, and baskets that arrive later than that may be dropped.
+    repeating it changes nothing. Every basket counts, however late, so the state is never
+    released; keep it in RocksDB, as `build_session` does.
     """
 
     def change_for(tables: Tables, totals: DataFrame) -> Change:
-        items = tables["menu_items"].select("item_id", "restaurant_id")
-        demand = lookup(stage(totals), items, "item_id").select(
+        totals = stage(totals)
+        items = named_in(tables["menu_items"], totals, "item_id").select("item_id", "restaurant_id")
+        demand = totals.join(items, "item_id").select(
             "item_id", "hour_start", "restaurant_id", "basket_count", "units"
         )
         return Change(merged={ITEM_DEMAND: Merge(demand, ["item_id", "hour_start"])})
 
     baskets = stream_feed(spark, data_dir, "basket_requests", files_per_batch)
     baskets = baskets.dropna(subset="requested_at").withColumn("sent", as_instant("requested_at"))
-    if max_lateness:
-        baskets = baskets.withWatermark("sent", max_lateness)
     hourly = (
-        _first_deliveries(baskets)
+        baskets.dropDuplicates(["request_id"])
         .select("sent", _sound_pairs().alias("pairs"))
         .select("sent", F.inline(F.concat("pairs", _one_mark_per_item(F.col("pairs")))))
         .groupBy("item_id", F.window("sent", "1 hour"))
@@ -62,13 +58,6 @@ def stream_item_demand(
     return follow(warehouse, ITEM_DEMAND, hourly, change_for, every)[ITEM_DEMAND]
 
 
-def _first_deliveries(baskets: DataFrame) -> DataFrame:
-    """Drop repeats within each input split first, so no task gets all copies of one request."""
-    request = ["request_id", "sent"]
-    by_split = baskets.withColumn("split", F.spark_partition_id())
-    return by_split.dropDuplicates([*request, "split"]).drop("split").dropDuplicates(request)
-
-
 def _sound_pairs() -> Column:
     def read(tokens: Column) -> Column:
         return F.struct(
