@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.operators.joins import lookup, tiled_join, union_all
-from plateflow.sources.scratch import stage
+from plateflow.sources.scratch import stage, staged
 
 # Up to this many items, extending a set within its basket is cheaper than probing the basket.
 SMALL_BASKET = 64
@@ -25,6 +25,7 @@ _GROUP = ["order_id", "prefix"]
 _ITEMS = "array<bigint>"
 
 
+@staged
 def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """The ascending `items` and `order_count` of all frequent sets of 2 to `max_size` items.
 

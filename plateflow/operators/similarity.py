@@ -1,9 +1,9 @@
 """Exact Jaccard similarity between sets, without comparing every set with every other.
 
 Members that belong to few sets are counted directly, at a bounded cost each. A member that
-belongs to very many sets would link all of them pairwise, so it proposes a pair only between
-sets that such members could make similar on their own. For any other pair it is looked up
-afterwards, and only if it could still lift the pair over the threshold.
+belongs to very many sets would link all of them pairwise, so it proposes a pair only where it and
+the still commoner members could make the two similar on their own (prefix filtering). For any
+other pair it is looked up afterwards, and only if it could still lift it over the threshold.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.money import or_zero
 from plateflow.operators.joins import lookup, tiled_join
-from plateflow.sources.scratch import stage
+from plateflow.operators.running import position, running
+from plateflow.sources.scratch import stage, staged
 
 # A member of more sets than this counts as widespread.
 NARROW_REACH = 64
@@ -22,6 +23,7 @@ _PAIR = ["set_a", "set_b"]
 _TOLERANCE = 1e-9
 
 
+@staged
 def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     """All pairs set_a < set_b with a `similarity` of at least `threshold`, and their sizes.
 
@@ -64,16 +66,23 @@ def _wide_proposals(wide: DataFrame, sizes: DataFrame, threshold: float) -> Data
     """The pairs that might be similar without sharing a narrow member.
 
     For a threshold t, the overlap is at least 2t / (1 + t) of the smaller set and t of the larger.
+    It is at most the members `remaining` from the rarest shared one on, so a set's commonest
+    members need not propose anything.
     """
-
-    def made_up_of_wide(fraction: float) -> DataFrame:
-        sets = sizes.where(F.col("wide") / F.col("size") >= fraction - _TOLERANCE)
-        return lookup(wide, sets, "set_id", "left_semi")
-
-    smaller = made_up_of_wide(2 * threshold / (1 + threshold))
-    larger = made_up_of_wide(threshold).withColumnRenamed("set_id", "other")
-    met = tiled_join(smaller, larger, ["member"], "reach", "other")
-    return met.where(F.col("set_id") != F.col("other")).select(
+    commonest_first = wide.withColumn("rarity", -F.col("reach"))
+    ranked = running(commonest_first, ["set_id"], ["rarity", "member"], remaining=position())
+    ranked = stage(lookup(ranked, sizes, "set_id").drop("rarity", "wide"))
+
+    def prefix(fraction: float) -> DataFrame:
+        return ranked.where(F.col("remaining") / F.col("size") >= fraction - _TOLERANCE)
+
+    others = {"set_id": "other", "size": "other_size", "remaining": "other_remaining"}
+    smaller, larger = prefix(2 * threshold / (1 + threshold)), prefix(threshold)
+    met = tiled_join(smaller, larger.withColumnsRenamed(others), ["member"], "reach", "other")
+    overlap = F.least("remaining", "other_remaining")
+    is_smaller = F.array("size", "set_id") < F.array("other_size", "other")
+    at_best = overlap / (F.col("size") + F.col("other_size") - overlap)
+    return met.where(is_smaller & (at_best >= threshold)).select(
         F.least("set_id", "other").alias("set_a"),
         F.greatest("set_id", "other").alias("set_b"),
         F.lit(0).alias("shared"),

@@ -19,13 +19,14 @@ from plateflow.operators.joins import lookup
 from plateflow.operators.running import position, previous, running
 from plateflow.operators.views import lines_with_restaurant
 from plateflow.plans.learning.features import DEFAULT_CUTOFF
-from plateflow.sources.scratch import stage
+from plateflow.sources.scratch import stage, staged
 from plateflow.sources.warehouse import read_tables
 
 # The market shelf counts for as much as this many lines bought from a restaurant.
 _MARKET_AFFINITY = 1.0
 
 
+@staged
 def recommend_items(
     spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF, top: int = 10
 ) -> DataFrame:

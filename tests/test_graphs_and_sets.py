@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from plateflow.operators import item_sets, joins, similarity
@@ -83,3 +84,21 @@ def test_a_member_of_every_set_does_not_pair_them_all(spark):
     everywhere = spark.range(sets).select("id", F.lit(-1))
     found = similarity.similar_sets(twins.union(everywhere).toDF("set_id", "member"), 0.2)
     assert rows_of(found.groupBy("similarity").count()) == [(1.0, sets // 2)]
+
+
+def test_sets_of_mostly_widespread_members_are_not_all_paired(spark):
+    side, number = 67, F.col("id")
+    lines = [number % side, F.floor(number / side), (number + F.floor(number / side)) % side]
+    members = [F.lit(-1), *(line + n * side for n, line in enumerate(lines))]
+    members += [1_000 + 6 * number + n for n in range(6)]
+    sets = spark.range(side * side).select("id", F.explode(F.array(*members)))
+    candidates, propose = [], similarity._wide_proposals
+
+    def counting(*arguments):
+        candidates.append((proposed := propose(*arguments)).count())
+        return proposed
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(similarity, "_wide_proposals", counting)
+        assert similarity.similar_sets(sets.toDF("set_id", "member"), 0.2).isEmpty()
+    assert candidates[0] <= 66 * side * side
