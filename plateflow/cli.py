@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -12,9 +12,9 @@ from plateflow.catalog import Job, all_jobs
 from plateflow.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and write or show its result."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of `jobs`, by default the catalog's, and write or show its result."""
+    options = vars(build_parser(jobs).parse_args(argv))
     job, master, result_dir = options.pop("job"), options.pop("master"), options.pop("result")
     result = job(build_session(master), **options)
     if result_dir:
@@ -23,10 +23,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plateflow")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of inputs, or the output of an earlier job")
@@ -53,4 +53,6 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 def _reader(hint: Any):
     """What turns one argument into the type `hint`, be that optional or a tuple's element."""
     kind = (get_args(hint) or [hint])[0]
+    if hint == datetime | None:
+        return lambda text: None if text == "now" else datetime.fromisoformat(text)
     return kind.fromisoformat if kind in (date, datetime) else kind

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plateflow.schema import TIME
+from plateflow.schema import MONEY, TIME
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -28,6 +28,23 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 
 
+def parse_money(text: Column) -> Column:
+    """A decimal number in cents, halves away from zero; null if it does not fit the money type.
+
+    A plain cast would work through every digit that an exponent implies. Here the number is first
+    cut to the digits that can matter, and its exponent to just beyond the range of the type.
+    """
+    mantissa = F.regexp_extract(text, r"\A[+-]?0*([0-9.]*)", 1)
+    digits = F.regexp_extract(F.replace(mantissa, F.lit(".")), r"\A0*+([0-9]{0,12})", 1)
+    whole_digits = F.length(F.substring_index(mantissa, ".", 1))
+    leading_zeros = F.length(F.regexp_extract(mantissa, r"\A\.(0*)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"), F.lit(0))
+    scale = F.greatest(F.least(exponent + whole_digits - leading_zeros, F.lit(9)), F.lit(-3))
+    sign = F.when(text.startswith("-"), "-0.").otherwise("0.")
+    short = F.when(digits == "", "0").otherwise(F.concat(sign, digits, F.lit("e"), scale.cast("int")))
+    return F.when(is_number(text), short.try_cast(MONEY))
+
+
 def split_list(text: Column | str) -> Column:
     """The tokens of a comma-separated list. A null list has none, an empty list has one."""
     return F.coalesce(F.split(text, ","), F.array())

@@ -1,7 +1,7 @@
-"""Flat JSON objects, read as variants.
+"""Flat JSON objects, read as maps from field names to the text that was sent.
 
-A variant keeps decimal numbers exact and tells a field that was left out from one set to null.
-Parsing into a struct would lose both.
+A map tells a field that was left out from one set to null. Spark's parser would turn long numbers
+into doubles and ignore whatever follows the first value, so both are prevented before it runs.
 """
 
 from __future__ import annotations
@@ -11,33 +11,41 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.barriers import sealed
 
-_BRACED = r"(?s)\A\s*\{.*\}\s*\z"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# All that parsing leaves as it is, and then a number that it might respell.
+_UP_TO_A_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?=\s*+[,}}\]])'
 
+_WRAPPER = "items array<map<string, string>>, unreadable string"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
-def json_object(payload: Column) -> Column:
-    """The payload as a variant; null unless it is one JSON object with distinct field names."""
-    # The parser stops after the first value. Within a wrapper, text after the object is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"row":'), payload, F.lit("}]")))
-    return sealed(F.when(payload.rlike(_BRACED), F.try_variant_get(wrapped, "$[0].row", "variant")))
 
+def json_object(payload: Column) -> Column:
+    """The payload's fields; null unless it is exactly one JSON object.
 
-def json_field(document: str, name: str) -> Column:
-    """A field as a variant. It is SQL null only if the field is absent."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+    It is parsed in a list, followed by its own hash. A payload that closes that list early or adds
+    to it cannot supply that hash as the second and last item.
+    """
+    quoted, seal = F.regexp_replace(payload, _UP_TO_A_NUMBER, '$1"$2"'), F.sha2(payload, 256)
+    wrapped = F.concat(F.lit('{"items":['), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
+    def if_intact(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_sealed = (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
+        return F.when(parsed["unreadable"].isNull() & is_sealed, F.get(items, 0))
 
-def json_text(document: str, name: str) -> Column:
-    """A field as text, whether quoted or not; null if it is absent or JSON null."""
-    return F.try_variant_get(document, f"$.{name}", "string")
+    return sealed(F.transform(F.array(F.from_json(wrapped, _WRAPPER, _STRICT)), if_intact)[0])
 
 
-def json_amount(document: str, name: str) -> Column:
-    """Like `json_text`, but an unquoted number too large even for a double stays a number."""
-    text = json_text(document, name)
-    is_double = F.schema_of_variant(json_field(document, name)) == "DOUBLE"
-    return F.when(text.endswith("Infinity") & is_double, "1e999").otherwise(text)
+def is_omitted(document: str, name: str) -> Column:
+    return ~F.map_contains_key(document, name)
 
 
-def has_fraction(document: str, name: str) -> Column:
-    """Whether a field is an unquoted number such as 12.0, whose text would pass for an integer."""
-    return F.schema_of_variant(json_field(document, name)).startswith("DECIMAL")
+def json_text(document: str, name: str) -> Column:
+    """A field as text, quoted or not; null if absent or JSON null. Of repeats, the first counts."""
+    return F.col(document)[name]

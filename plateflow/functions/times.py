@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +12,16 @@ from plateflow.schema import TIME
 _EPOCH = datetime(1970, 1, 1)
 
 
-def moment(value: datetime) -> Column:
-    """A wall-clock time as a zoneless literal."""
-    return F.lit(value.isoformat(sep=" ")).cast(TIME)
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def moment(value: datetime | None) -> Column:
+    """A wall-clock time as a zoneless literal; for None, the UTC clock at this call.
+
+    Being a literal, it is the same in every task and in every table that one batch writes.
+    """
+    return F.lit((value or utc_now()).isoformat(sep=" ")).cast(TIME)
 
 
 def day_of(time: str) -> Column:
@@ -31,7 +38,7 @@ def weekday_of(time: str) -> Column:
     return F.weekday(day_of(time)) + 1
 
 
-def age_in_days(time: str, as_of: datetime) -> Column:
+def age_in_days(time: str, as_of: datetime | None) -> Column:
     """Calendar days from `time` to `as_of`, negative for the future."""
     return F.datediff(moment(as_of).cast("date"), day_of(time))
 

@@ -37,24 +37,31 @@ def customers_named_in(tables: Tables, requests: DataFrame) -> DataFrame:
     return named_in(customers, requests.withColumn("email_key", given), "email_key")
 
 
-def judge_registrations(tables: Tables, requests: DataFrame) -> DataFrame:
-    """Give each registration its `reason`, and the accepted ones their `customer_id`."""
+def screen_registrations(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Each registration once, with its `reason`."""
     incomplete = any_of(F.col(f.name).isNull() for f in CUSTOMERS.fields if f.required)
     holders = customers_named_in(tables, requests)
     marked = mark_taken(account_arguments(requests), holders, F.col("email_key"), ~incomplete)
     reason = first_reason(("duplicate_email", F.col("taken")), ("missing_value", incomplete))
+    return marked.withColumn("reason", reason)
+
+
+def judge_registrations(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Give each registration its `reason`, and the accepted ones their `customer_id`."""
     values = [field.name for field in CUSTOMERS.fields]
-    judged = stage(marked.select("request_id", reason.alias("reason"), *values))
+    judged = stage(screen_registrations(tables, requests).select("request_id", "reason", *values))
     return issue_keys(judged, "customer_id", tables.last_key("customers"), is_accepted())
 
 
 def register_customers(tables: Tables, requests: DataFrame) -> Change:
     """Add a customer for each complete registration whose email is still free."""
-    judged = judge_registrations(tables, requests)
+    reached = Change(last_keys={"customers": tables.last_key("customers")})
+    judged = judge_registrations(tables.after(reached), requests)
     outcomes = judged.select(
         "request_id", F.col("customer_id").alias("new_customer_id"), "reason", "name", "email"
     )
-    return Change(appended={"customers": accepted(judged), REGISTRATION_OUTCOMES: outcomes})
+    appended = {"customers": accepted(judged), REGISTRATION_OUTCOMES: outcomes}
+    return reached | Change(appended=appended)
 
 
 def match_logins(logins: DataFrame, customers: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from plateflow.functions.money import as_money, line_amount, or_zero, overflows
 from plateflow.functions.parsing import split_list, token_value
 from plateflow.functions.rules import first_reason
 from plateflow.functions.times import moment
-from plateflow.operators.joins import mark_missing, named_in
-from plateflow.operators.pricing import with_prices, with_totals
+from plateflow.operators.joins import mark_missing, named_in, near_keys
+from plateflow.operators.pricing import TOTALS, with_prices, with_totals
 from plateflow.operators.requests import accepted, blank_rejected, is_accepted, once
 from plateflow.operators.running import running, total
-from plateflow.schema import ID, INT
+from plateflow.schema import ID, INT, MONEY
 from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
@@ -51,10 +51,10 @@ def basket_pairs(baskets: DataFrame, blank_is_zero: bool = True) -> DataFrame:
     return basket_tokens(baskets, blank_is_zero).where("paired").drop("paired")
 
 
-def judge_baskets(tables: Tables, requests: DataFrame, blank_is_zero: bool = True) -> DataFrame:
+def judge_baskets(tables: Tables, requests: DataFrame) -> DataFrame:
     """Add each basket's `reason`, `line_count` and `total_amount`. One bad pair rejects it."""
     baskets = once(requests.select("request_id", "customer_id", "item_ids", "quantities"))
-    pairs = with_prices(basket_pairs(baskets, blank_is_zero), tables["menu_items"])
+    pairs = with_prices(basket_pairs(baskets), _menu_for(tables, requests))
     summaries = pairs.groupBy("request_id").agg(
         F.bool_or(F.col("item_id").isNull() | F.col("quantity").isNull()).alias("bad_token"),
         F.bool_or(F.col("quantity") < 1).alias("bad_quantity"),
@@ -81,41 +81,49 @@ def judge_baskets(tables: Tables, requests: DataFrame, blank_is_zero: bool = Tru
     return blank_rejected(judged, ["line_count", "total_amount"])
 
 
-def place_orders(
-    tables: Tables, requests: DataFrame, as_of: datetime, blank_is_zero: bool = True
-) -> Change:
+def place_orders(tables: Tables, requests: DataFrame, as_of: datetime | None) -> Change:
     """Make a pending order with priced lines from each sound basket. No payment is created.
 
-    A blank token reads as 0, or is a bad token if `blank_is_zero` is off. If every basket is
-    rejected, no line has changed and so nothing is repriced.
+    If every basket is rejected, no line has changed and so nothing is repriced.
     """
-    judged = stage(judge_baskets(tables, requests, blank_is_zero))
+    last_keys = {name: tables.last_key(name) for name in ("food_orders", "order_lines")}
+    keyed = stage(_with_keys(stage(judge_baskets(tables, requests)), *last_keys.values()))
+    message = F.when(is_accepted(), PLACED_MESSAGE).alias("message")
+    outcomes = keyed.select("request_id", "order_id", "reason", message, "line_count", "total_amount")
+    logged, placed = Change(appended={BASKET_OUTCOMES: outcomes}), accepted(keyed)
+    if placed.isEmpty():
+        return logged
+
+    orders = placed.withColumns({"order_date": moment(as_of), "status": F.lit("pending")})
+    line_key = F.col("line_key_before") + F.col("position")
+    lines = basket_pairs(placed).withColumn("order_detail_id", line_key)
+    if TOTALS in tables.fresh:
+        lines = with_prices(lines, _menu_for(tables, placed))
+        lines = lines.withColumn("subtotal", as_money(line_amount()))
+        # A new order's total is already known, unless stored lines without an order have its key.
+        strays = tables["order_lines"].where(F.col("order_id") > last_keys["food_orders"])
+        to_total = None if strays.isEmpty() else strays
+    else:
+        lines, to_total = lines.withColumn("subtotal", F.lit(None).cast(MONEY)), orders
+    added = Change(appended={"food_orders": orders, "order_lines": lines}, last_keys=last_keys)
+    return with_totals(tables, logged | added, to_total)
+
+
+def _with_keys(judged: DataFrame, last_order: int, last_line: int) -> DataFrame:
     numbered = running(
         judged,
         [],
         ["request_id"],
-        orders_so_far=total(is_accepted().cast("long")),
-        lines_so_far=total(F.col("line_count")),
+        order_id=total(is_accepted().cast("long")),
+        line_key_before=total(F.col("line_count")),
     )
-    order_id = F.when(is_accepted(), F.col("orders_so_far") + tables.last_key("food_orders"))
-    numbered = numbered.withColumn("order_id", order_id)
-    outcomes = numbered.select(
-        "request_id",
-        "order_id",
-        "reason",
-        F.when(is_accepted(), PLACED_MESSAGE).alias("message"),
-        "line_count",
-        "total_amount",
+    return numbered.withColumns(
+        {
+            "order_id": F.when(is_accepted(), F.col("order_id") + last_order),
+            "line_key_before": F.col("line_key_before") - F.col("line_count") + last_line,
+        }
     )
-    logged = Change(appended={BASKET_OUTCOMES: outcomes})
-    if accepted(judged).isEmpty():
-        return logged
 
-    placed = accepted(numbered)
-    orders = placed.withColumns({"order_date": moment(as_of), "status": F.lit("pending")})
-    key_before = F.col("lines_so_far") - F.col("line_count") + tables.last_key("order_lines")
-    lines = with_prices(basket_pairs(placed), tables["menu_items"]).withColumns(
-        {"order_detail_id": key_before + F.col("position"), "subtotal": as_money(line_amount())}
-    )
-    added = Change(appended={"food_orders": orders, "order_lines": lines})
-    return with_totals(tables, logged | added, orders)
+
+def _menu_for(tables: Tables, baskets: DataFrame) -> DataFrame:
+    return near_keys(tables["menu_items"], basket_pairs(baskets), "item_id")

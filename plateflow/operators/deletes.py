@@ -39,7 +39,7 @@ DELETE_ACTIONS = {
 _COUNTS = ("blocking_rows", "rows_along")
 
 # Stands for the request that removes a row, where none ever does.
-_NEVER = 2**63 - 1
+NEVER = 2**63 - 1
 
 
 def delete_outcomes(table: Table) -> str:
@@ -64,12 +64,18 @@ def delete_rows(tables: Tables, requests: DataFrame, table: Table) -> Change:
         or_zero("blocking_rows").alias("blocking_rows"),
         or_zero(F.when(~blocked, F.col("rows_along"))).alias("rows_along"),
     )
-    removal = _remove(tables, {table: verdicts.where(~blocked)})
+    removal = remove(tables, {table: verdicts.where(~blocked)})
     return Change(appended={delete_outcomes(table): outcomes}) | removal
 
 
 def replay_deletes(tables: Tables, requests: DataFrame) -> Change:
-    """Apply all four kinds of delete as if one by one, so that one can free a row for the next.
+    """Apply all four kinds of delete as if one by one, so one can free a row for the next."""
+    outcomes, doomed = judge_in_order(tables, requests)
+    return Change(appended={DELETE_REPLAY_OUTCOMES: outcomes}) | remove(tables, doomed)
+
+
+def judge_in_order(tables: Tables, requests: DataFrame) -> tuple[DataFrame, dict[Table, DataFrame]]:
+    """The outcome of each delete, and the keys that each table loses.
 
     Deletes only ever remove obstacles. A row therefore goes at its first request after the last
     of its obstacles went, and that moment follows from aggregates, children before parents.
@@ -88,12 +94,12 @@ def replay_deletes(tables: Tables, requests: DataFrame) -> Change:
         _outcome(gone_by.isNull() | (gone_by < turn), turn < gone_by).alias("outcome"),
         F.when(turn == gone_by, 1 + or_zero("rows_along")).otherwise(0).alias("rows_removed"),
     )
-    gone = fates.where(gone_by != _NEVER)
+    gone = fates.where(gone_by != NEVER)
     doomed = {
         table: with_action(gone, action).select(F.col("row_key").alias(table.key))
         for table, action in DELETE_ACTIONS.items()
     }
-    return Change(appended={DELETE_REPLAY_OUTCOMES: outcomes}) | _remove(tables, doomed)
+    return outcomes, doomed
 
 
 def _outcome(not_found: Column, blocked: Column) -> Column:
@@ -122,18 +128,18 @@ def _all_fates(tables: Tables, requests: DataFrame) -> DataFrame:
         stored = tables[table.name].select(table.key).join(free, table.key, "left")
         turns = with_action(requests, DELETE_ACTIONS[table]).withColumnRenamed("row_key", table.key)
         too_early = F.col("request_id") <= F.col("free_after")
-        first_chance = F.min(F.when(too_early, _NEVER).otherwise(F.col("request_id")))
+        first_chance = F.min(F.when(too_early, NEVER).otherwise(F.col("request_id")))
         by_row = lookup(turns, stored, table.key).groupBy(table.key)
         return by_row.agg(first_chance.alias("gone_by"))
 
     def gone_with(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
         found = lookup(rows, owners, key, "left")
-        return found.withColumn("gone_by", F.coalesce("gone_by", F.lit(_NEVER)))
+        return found.withColumn("gone_by", F.coalesce("gone_by", F.lit(NEVER)))
 
     def taking(owners: DataFrame, rows: DataFrame, key: str) -> DataFrame:
         return owners.join(rows.groupBy(key).agg(F.count("*").alias("rows_along")), key, "left")
 
-    orders = stage(fates(FOOD_ORDERS, tables["payments"].withColumn("gone_by", F.lit(_NEVER))))
+    orders = stage(fates(FOOD_ORDERS, tables["payments"].withColumn("gone_by", F.lit(NEVER))))
     customers = fates(CUSTOMERS, gone_with(tables["food_orders"], orders, "order_id"))
     lines = gone_with(tables["order_lines"], orders, "order_id")
     last_lines = stage(lines.groupBy("item_id").agg(F.max("gone_by").alias("gone_by")))
@@ -143,7 +149,7 @@ def _all_fates(tables: Tables, requests: DataFrame) -> DataFrame:
     # An item goes by its own request or with its restaurant, whichever comes first.
     own_fates = fates(MENU_ITEMS, last_lines).withColumnRenamed("gone_by", "own_turn")
     items = gone_with(menu.join(own_fates, "item_id", "left"), restaurants, "restaurant_id")
-    items_along = items.where(F.col("gone_by") < F.coalesce("own_turn", F.lit(_NEVER)))
+    items_along = items.where(F.col("gone_by") < F.coalesce("own_turn", F.lit(NEVER)))
     named_items = items.where(F.col("own_turn").isNotNull())
     lines_along = matching(tables["order_lines"], orders, "order_id")
     by_table = {
@@ -158,7 +164,7 @@ def _all_fates(tables: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def _remove(tables: Tables, doomed: Mapping[Table, DataFrame]) -> Change:
+def remove(tables: Tables, doomed: Mapping[Table, DataFrame]) -> Change:
     """Remove the `doomed` keys and what they take along. Losing any line reprices the rest."""
     gone: dict[str, DataFrame] = {}
     for table in STORED_TABLES.values():

@@ -11,14 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.money import as_money, line_amount, overflows
-from plateflow.functions.parsing import is_number, parse_integer, parse_time
-from plateflow.functions.payloads import (
-    has_fraction,
-    json_amount,
-    json_field,
-    json_object,
-    json_text,
-)
+from plateflow.functions.parsing import is_number, parse_integer, parse_money, parse_time
+from plateflow.functions.payloads import is_omitted, json_object, json_text
 from plateflow.functions.rules import (
     any_of,
     first_reason,
@@ -38,7 +32,7 @@ from plateflow.operators.requests import (
     once,
     reject,
 )
-from plateflow.schema import ID, INT, MONEY, ORDER_LINES, TEXT, TIME, Field, Table
+from plateflow.schema import MONEY, ORDER_LINES, TEXT, TIME, Field, Table
 from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
@@ -53,23 +47,20 @@ def with_document(requests: DataFrame) -> DataFrame:
     return once(requests).withColumn("document", json_object(F.col("payload")))
 
 
-def conform_payloads(requests: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+def conform_payloads(requests: DataFrame, table: Table, as_of: datetime | None) -> DataFrame:
     """Read JSON payloads into the table's types, with a `reason` for those that break a row rule.
 
     A default fills only a field that was left out; an explicit null stays null.
     """
     fields = table.insertable_fields
-    readers = {f.name: json_amount if f.type == MONEY else json_text for f in fields}
     texts = with_document(requests).withColumns(
-        {name: read("document", name) for name, read in readers.items()}
+        {f.name: json_text("document", f.name) for f in fields}
     )
-    omitted = {f.name: json_field("document", f.name).isNull() for f in fields}
-    fractional = any_of(has_fraction("document", f.name) for f in fields if f.type in (ID, INT))
-    malformed = F.col("document").isNull() | fractional
-    return _conform(texts, table, as_of, omitted, malformed).drop("document")
+    omitted = {f.name: is_omitted("document", f.name) for f in fields}
+    return _conform(texts, table, as_of, omitted, F.col("document").isNull()).drop("document")
 
 
-def conform_rows(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+def conform_rows(rows: DataFrame, table: Table, as_of: datetime | None) -> DataFrame:
     """Like `conform_payloads`, for rows that have some of the table's columns, in any types."""
     absent = [f.name for f in table.insertable_fields if f.name not in rows.columns]
     padded = rows.withColumns({name: F.lit(None).cast(TEXT) for name in absent})
@@ -77,25 +68,46 @@ def conform_rows(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
     return _conform(padded, table, as_of, omitted, malformed=F.lit(False))
 
 
-def insert_payloads(tables: Tables, requests: DataFrame, table: Table, as_of: datetime) -> Change:
+def insert_payloads(
+    tables: Tables, requests: DataFrame, table: Table, as_of: datetime | None
+) -> Change:
     """Insert raw JSON rows. A rejected request keeps its payload, so that it can be repaired."""
     offered = conform_payloads(requests.select("request_id", "payload"), table, as_of)
-    judged = _judge(tables, offered, table)
-    outcomes = judged.withColumn("payload", F.when(~is_accepted(), F.col("payload")))
-    return _append(tables, outcomes, table, insert_outcomes(table))
+    return insert_conformed(tables, offered, table, insert_outcomes(table))
 
 
 def insert_rows(
-    tables: Tables, rows: DataFrame, table: Table, as_of: datetime, outcomes: str
+    tables: Tables, rows: DataFrame, table: Table, as_of: datetime | None, outcomes: str
 ) -> Change:
     """Insert `rows` in the order of their unique `request_id`, logging to the table `outcomes`."""
     given = [f.name for f in table.insertable_fields if f.name in rows.columns]
     offered = conform_rows(rows.select("request_id", *given), table, as_of)
-    return _append(tables, _judge(tables, offered, table), table, outcomes)
+    return insert_conformed(tables, offered, table, outcomes)
+
+
+def insert_conformed(tables: Tables, offered: DataFrame, table: Table, outcomes: str) -> Change:
+    """Finish judging conformed rows, and append the accepted ones under new keys.
+
+    The log has a payload only where it was rejected, and never an accepted customer's secret.
+    """
+    last_key = tables.last_key(table.name)
+    keyed = issue_keys(stage(_judge(tables, offered, table)), table.key, last_key, is_accepted())
+    logged = ["request_id", "reason", *(name for name in table.columns if name != "password_hash")]
+    if "payload" in offered.columns:
+        logged.append(F.when(~is_accepted(), F.col("payload")).alias("payload"))
+    change = Change(
+        appended={table.name: accepted(keyed), outcomes: keyed.select(*logged)},
+        last_keys={table.name: last_key},
+    )
+    return with_totals(tables, change, accepted(keyed)) if table is ORDER_LINES else change
 
 
 def _conform(
-    rows: DataFrame, table: Table, as_of: datetime, omitted: dict[str, Column], malformed: Column
+    rows: DataFrame,
+    table: Table,
+    as_of: datetime | None,
+    omitted: dict[str, Column],
+    malformed: Column,
 ) -> DataFrame:
     values, missing, out_of_range = {}, [], []
     for field in table.insertable_fields:
@@ -130,14 +142,13 @@ def _parse(text: Column, field: Field) -> tuple[Column, Column]:
     if field.type == TEXT:
         return text, F.lit(False)
     if field.type == MONEY:
-        return F.when(is_number(text), as_money(text)), ~is_number(text)
+        return parse_money(text), ~is_number(text)
     value = parse_time(text) if field.type == TIME else parse_integer(text, field.type)
     return value, text.isNotNull() & value.isNull()
 
 
 def _judge(tables: Tables, rows: DataFrame, table: Table) -> DataFrame:
-    """Apply the rules that involve other rows, and give the accepted rows their keys."""
-    extras = [name for name in rows.columns if name not in ("request_id", "reason", *table.columns)]
+    """Apply the rules that involve other rows."""
     for field in table.foreign_keys:
         rows = mark_missing(rows, tables[field.parent.table], field.name, "orphan")
         rows = reject(rows, (field.parent.missing_reason, F.col("orphan"))).drop("orphan")
@@ -148,12 +159,4 @@ def _judge(tables: Tables, rows: DataFrame, table: Table) -> DataFrame:
     for field in table.unique_fields:
         rows = mark_taken(rows, tables[table.name], unique_value(field), is_accepted())
         rows = reject(rows, (field.duplicate_reason, F.col("taken"))).drop("taken")
-    rows = stage(blank_rejected(rows, [field.name for field in table.fields]))
-    keyed = issue_keys(rows, table.key, tables.last_key(table.name), is_accepted())
-    return keyed.select("request_id", "reason", *table.columns, *extras)
-
-
-def _append(tables: Tables, judged: DataFrame, table: Table, outcomes: str) -> Change:
-    new_rows = accepted(judged)
-    change = Change(appended={table.name: new_rows, outcomes: judged})
-    return with_totals(tables, change, new_rows) if table is ORDER_LINES else change
+    return blank_rejected(rows, [field.name for field in table.fields])

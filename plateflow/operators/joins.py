@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The members of a group that one tile of `tiled_join` holds on average.
 TILE_SIZE = 256
@@ -14,6 +16,9 @@ TILE_SIZE = 256
 # The most rows that `broadcast_if_few` sends to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# A batch of up to this many rows narrows the scans it causes, to at most this many key ranges.
+_NARROWING_ROWS, _NARROWING_RANGES = 2_000, 48
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -23,7 +28,8 @@ def lookup(
     Spark broadcasts `table` if it measures it as small. Otherwise adaptive execution splits the
     partition of a common key over many tasks. It declines to do that when an aggregate or
     another join next to this one shares its partitioning, as in "total per key, then join it
-    back". Joining on private copies of the keys rules that out.
+    back". Joining on private copies of the keys rules that out. It also keeps filters on the key
+    from reaching `table` and hides bucketing, so use a plain join where there is no such neighbour.
     """
     keys = [on] if isinstance(on, str) else list(on)
     copies = {f"_on_{key}": F.coalesce(key, key) for key in keys}
@@ -53,9 +59,29 @@ def named_in(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """The rows of a large `table` that some request names.
 
     An outer join from the requests would shuffle the whole table, however few they are. Here
-    Spark broadcasts their keys if it measures them as small, and the table is only scanned.
+    Spark broadcasts their keys if it measures them as small, and the table is at most scanned.
+    `requests` is read twice, so stage it if it is costly.
+    """
+    return matching(near_keys(table, requests, key), requests.select(key).distinct(), key)
+
+
+def near_keys(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """At least the rows of `table` that some request names, by a filter that reaches the scan.
+
+    A warehouse keeps its tables in key order, so Parquet then skips nearly all of their pages.
     """
-    return matching(table, requests.select(key).distinct(), key)
+    if not isinstance(requests.schema[key].dataType, T.IntegralType):
+        return table
+    probe = requests.select(key).dropna().take(_NARROWING_ROWS + 1)
+    if len(probe) > _NARROWING_ROWS:
+        return table
+    keys = sorted({value for (value,) in probe})
+    if not keys:
+        return table.limit(0)
+    widest_gaps = sorted(range(1, len(keys)), key=lambda place: keys[place - 1] - keys[place])
+    cuts = [0, *sorted(widest_gaps[: _NARROWING_RANGES - 1]), len(keys)]
+    ranges = (f"{key} BETWEEN {keys[first]} AND {keys[end - 1]}" for first, end in pairwise(cuts))
+    return table.where(" OR ".join(ranges))
 
 
 def mark_missing(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.money import as_money, line_amount, overflows
 from plateflow.functions.rules import first_reason
-from plateflow.operators.joins import lookup, mark_missing, named_in, not_matching, union_all
+from plateflow.operators.joins import (
+    lookup,
+    mark_missing,
+    named_in,
+    near_keys,
+    not_matching,
+    union_all,
+)
 from plateflow.operators.pricing import with_prices, with_totals
 from plateflow.operators.requests import accepted, is_accepted, issue_keys, once, reject
 from plateflow.schema import ORDER_LINES
@@ -33,7 +40,7 @@ def apply_line_changes(tables: Tables, requests: DataFrame) -> Change:
     adds_line = is_accepted() & (F.col("op") == "insert")
     judged = stage(_judge(tables, requests, earlier))
     keyed = issue_keys(judged, "new_key", last_key, adds_line)
-    keyed = keyed.withColumn(_KEY, F.coalesce("new_key", _KEY))
+    keyed = stage(keyed.withColumn(_KEY, F.coalesce("new_key", _KEY)))
 
     edits = accepted(judged).where(F.col("op") != "insert")
     change = Change(
@@ -54,7 +61,8 @@ def _judge(tables: Tables, requests: DataFrame, earlier: DataFrame | None) -> Da
     lines = named_in(tables["order_lines"], requests, _KEY)
     addressable = lines.select(_KEY, F.col("order_id").alias("stored_order_id"))
     if earlier is not None:
-        addressable = not_matching(addressable, earlier.where(op == "insert"), _KEY)
+        inserted = near_keys(earlier.where(op == "insert"), requests, _KEY)
+        addressable = not_matching(addressable, inserted, _KEY)
     deletes = requests.where(op == "delete").groupBy(_KEY)
     first_deletes = deletes.agg(F.min("request_id").alias("deleted_by"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.rules import any_of, first_reason, has_overlong_text
-from plateflow.operators.joins import lookup, mark_missing, named_in
+from plateflow.operators.joins import lookup, mark_missing, named_in, near_keys
 from plateflow.operators.requests import is_accepted, once, reject
 from plateflow.schema import MENU_ITEMS
 from plateflow.sources.scratch import stage
@@ -21,29 +21,35 @@ def change_menu(tables: Tables, requests: DataFrame) -> Change:
     """Apply `save_item` and `set_price` requests as if one by one.
 
     A save adds an item under the given id or replaces all its values. A price needs an item
-    that exists at its turn. Batches may come in any order.
+    that exists at its turn. Batches may come in any order. Each outcome keeps the item as it was
+    `stored` before the batch.
     """
+    checked = stage(check_requests(tables, requests))
+    items = stage(_decide_items(tables, checked.where(is_accepted())))
+    existence = items.select("item_id", "stored", "first_saved_by")
+    exists = F.col("stored").isNotNull() | (F.col("first_saved_by") <= F.col("request_id"))
+    outcomes = reject(
+        lookup(checked, existence, "item_id", "left"), ("unknown_item", ~exists.eqNullSafe(True))
+    )
+    return Change(
+        appended={MENU_OUTCOMES: outcomes.select(*checked.columns, "stored")},
+        merged={"menu_items": Merge(items.where(F.col("name").isNotNull()), ["item_id"])},
+    )
+
+
+def check_requests(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Each save or price once, with the `reason` that applies whatever came before it."""
     saves = F.col("action") == "save_item"
     offered = once(requests.select("request_id", "action", *MENU_ITEMS.columns))
-    offered = mark_missing(offered, tables["restaurants"], "restaurant_id", "unknown_restaurant")
+    restaurants = near_keys(tables["restaurants"], requests, "restaurant_id")
+    offered = mark_missing(offered, restaurants, "restaurant_id", "unknown_restaurant")
     incomplete = any_of(F.col(name).isNull() for name in ("item_id", "price"))
     reason = first_reason(
         ("missing_value", incomplete | (saves & F.col("name").isNull())),
         ("too_long", saves & has_overlong_text(MENU_ITEMS)),
         ("unknown_restaurant", saves & F.col("unknown_restaurant")),
     )
-    checked = stage(offered.withColumn("reason", reason).drop("unknown_restaurant"))
-
-    items = stage(_decide_items(tables, checked.where(is_accepted())))
-    existence = items.select("item_id", "is_stored", "first_saved_by")
-    exists = F.col("is_stored") | (F.col("first_saved_by") <= F.col("request_id"))
-    outcomes = reject(
-        lookup(checked, existence, "item_id", "left"), ("unknown_item", ~exists.eqNullSafe(True))
-    )
-    return Change(
-        appended={MENU_OUTCOMES: outcomes.select(*checked.columns)},
-        merged={"menu_items": Merge(items.where(F.col("name").isNotNull()), ["item_id"])},
-    )
+    return offered.withColumn("reason", reason).drop("unknown_restaurant")
 
 
 def _decide_items(tables: Tables, sound: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def _decide_items(tables: Tables, sound: DataFrame) -> DataFrame:
     contenders = sound.withColumn("pending", F.lit(True))
     if MENU_OUTCOMES in tables:
         waiting = F.col("reason").eqNullSafe("unknown_item")
-        earlier = tables[MENU_OUTCOMES].where(is_accepted() | waiting)
+        earlier = tables[MENU_OUTCOMES].where(is_accepted() | waiting).drop("stored")
         earlier = named_in(earlier, sound, "item_id")
         contenders = contenders.unionByName(earlier.withColumn("pending", waiting))
 
@@ -70,6 +76,6 @@ def _decide_items(tables: Tables, sound: DataFrame) -> DataFrame:
     item = F.coalesce("saved", "stored").withField("price", F.coalesce("new_price", "stored.price"))
     return (
         latest.join(stored, "item_id", "left")
-        .withColumns({"item": item, "is_stored": F.col("stored").isNotNull()})
-        .select("item_id", "item.*", "is_stored", "first_saved_by")
+        .withColumn("item", item)
+        .select("item_id", "item.*", "stored", "first_saved_by")
     )

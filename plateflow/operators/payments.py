@@ -28,7 +28,9 @@ PAYMENT_OUTCOMES = "payment_outcomes"
 _RECORDED = ["payment_method", "payment_status", "amount", "payment_date"]
 
 
-def record_payments(tables: Tables, requests: DataFrame, as_of: datetime) -> Change:
+def record_payments(
+    tables: Tables, requests: DataFrame, as_of: datetime | None, log: str = PAYMENT_OUTCOMES
+) -> Change:
     """Record the first valid request for each order that has no payment, not even a failed one."""
     totals = named_in(tables["food_orders"], requests, "order_id").select(
         "order_id", F.col("total_amount").alias("amount"), F.lit(True).alias("order_found")
@@ -48,6 +50,8 @@ def record_payments(tables: Tables, requests: DataFrame, as_of: datetime) -> Cha
     stored = named_in(tables["payments"], requests, "order_id")
     marked = mark_taken(offered, stored, F.col("order_id"), is_accepted())
     judged = blank_rejected(reject(marked, ("duplicate_payment", F.col("taken"))), _RECORDED)
-    keyed = issue_keys(stage(judged), "payment_id", tables.last_key("payments"), is_accepted())
+    last_key = tables.last_key("payments")
+    keyed = issue_keys(stage(judged), "payment_id", last_key, is_accepted())
     outcomes = keyed.select("request_id", "order_id", "reason", "payment_id", *_RECORDED)
-    return Change(appended={"payments": accepted(outcomes), PAYMENT_OUTCOMES: outcomes})
+    appended = {"payments": accepted(outcomes), log: outcomes}
+    return Change(appended=appended, last_keys={"payments": last_key})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.money import as_money, line_amount, or_zero, overflows
-from plateflow.operators.joins import lookup, matching, union_all
+from plateflow.operators.joins import named_in, union_all
 from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Merge, Tables
 
@@ -22,7 +22,7 @@ FRESH_TOTALS = {TOTALS: ["menu_items", "food_orders", "order_lines"]}
 
 def with_prices(rows: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Add the current `price` of each row's item, null if the item is not on the menu."""
-    return lookup(rows, menu_items.select("item_id", "price"), "item_id", "left")
+    return rows.join(menu_items.select("item_id", "price"), "item_id", "left")
 
 
 def price_lines(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
@@ -55,15 +55,20 @@ def total_orders(orders: DataFrame, priced_lines: DataFrame, *tallies: Column) -
 
 
 def recompute_totals(tables: Tables) -> Change:
-    """Reprice all lines, and then total all orders from the lines as written."""
+    """Reprice all lines, and then total all orders from the lines as written.
+
+    The lines meet the menu once. Each order is noted with its `old_total` and `lines_changed`.
+    """
 
     def total_all(written: Tables) -> Change:
-        lines = _flag_overflow(written["order_lines"], tables["menu_items"])
-        orders = total_orders(tables["food_orders"], lines)
-        return Change(replaced={"food_orders": orders}, refreshed=FRESH_TOTALS)
+        changed = F.count_if("changed").alias("lines_changed")
+        orders = total_orders(tables["food_orders"], written.with_notes("order_lines"), changed)
+        notes = {"food_orders": ["old_total", "lines_changed"]}
+        return Change(replaced={"food_orders": orders}, refreshed=FRESH_TOTALS, notes=notes)
 
     repriced = price_lines(tables["order_lines"], tables["menu_items"])
-    return Change(replaced={"order_lines": repriced}).then(total_all)
+    flags = {"order_lines": ["changed", "overflow"]}
+    return Change(replaced={"order_lines": repriced}, notes=flags).then(total_all)
 
 
 def totals_unaffected(tables: Tables) -> Change:
@@ -84,8 +89,8 @@ def with_totals(tables: Tables, change: Change, touched_orders: DataFrame | None
 
     def total_touched(written: Tables) -> Change:
         touched = stage(touched_orders.select("order_id").distinct())
-        lines = stage(matching(written["order_lines"], touched, "order_id"))
-        orders = matching(written["food_orders"], touched, "order_id")
+        lines = stage(named_in(written["order_lines"], touched, "order_id"))
+        orders = named_in(written["food_orders"], touched, "order_id")
         orders = total_orders(orders, _flag_overflow(lines, written["menu_items"]))
         moved = orders.where(~F.col("total_amount").eqNullSafe(F.col("old_total")))
         return Change(merged={"food_orders": Merge(moved, ["order_id"])}, refreshed=FRESH_TOTALS)
@@ -98,5 +103,6 @@ def _flag_overflow(lines: DataFrame, menu_items: DataFrame) -> DataFrame:
 
     Only an overflow leaves a known item without a subtotal, so just those few are looked up.
     """
-    overflowed = lookup(lines.where(F.col("subtotal").isNull()), menu_items, "item_id")
+    blank = lines.where(F.col("subtotal").isNull())
+    overflowed = blank.join(named_in(menu_items, blank, "item_id"), "item_id")
     return union_all([lines, overflowed.select("order_id", F.lit(True).alias("overflow"))])

@@ -17,8 +17,8 @@ from plateflow.operators.running import running, total
 
 
 def once(requests: DataFrame) -> DataFrame:
-    """One row per request, however often it was delivered."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request. Repeated deliveries are exact copies, so this needs no sort."""
+    return requests.distinct()
 
 
 def with_action(requests: DataFrame, *actions: str) -> DataFrame:

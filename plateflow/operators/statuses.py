@@ -18,11 +18,21 @@ ORDER_STATUS_OUTCOMES = "order_status_outcomes"
 SETTLEMENT_OUTCOMES = "settlement_outcomes"
 
 
-def update_order_statuses(tables: Tables, requests: DataFrame) -> Change:
-    """Give each order the status of its highest valid request, spelled as in the request."""
+def update_order_statuses(
+    tables: Tables, requests: DataFrame, deletions: DataFrame | None = None
+) -> Change:
+    """Give each order the status of its highest valid request, spelled as in the request.
+
+    `deletions` names orders and the request that they are `gone_by`; later ones do not find them.
+    """
     orders = named_in(tables["food_orders"], requests, "order_id")
     targets = orders.select("order_id", F.struct(*FOOD_ORDERS.columns).alias("row"))
-    judged = _judge(requests, targets, FOOD_ORDERS, "status", "no_such_order")
+    updates = _with_rows(requests, targets)
+    if deletions is not None:
+        gone = F.col("gone_by") < F.col("request_id")
+        updates = lookup(updates, deletions, "order_id", "left")
+        updates = updates.withColumn("row", F.when(~gone.eqNullSafe(True), F.col("row")))
+    judged = _judge(updates.drop("gone_by"), FOOD_ORDERS, "status", "no_such_order")
     return _apply(tables, judged, FOOD_ORDERS, ORDER_STATUS_OUTCOMES) | totals_unaffected(tables)
 
 
@@ -30,15 +40,17 @@ def settle_payments(tables: Tables, requests: DataFrame) -> Change:
     """Give each order's first payment the status of the order's highest valid request."""
     first = F.min_by(F.struct(*PAYMENTS.columns), "payment_id").alias("row")
     targets = named_in(tables["payments"], requests, "order_id").groupBy("order_id").agg(first)
-    judged = _judge(requests, targets, PAYMENTS, "payment_status", "no_such_payment")
+    judged = _judge(_with_rows(requests, targets), PAYMENTS, "payment_status", "no_such_payment")
     return _apply(tables, judged, PAYMENTS, SETTLEMENT_OUTCOMES)
 
 
-def _judge(
-    requests: DataFrame, targets: DataFrame, table: Table, column: str, no_target: str
-) -> DataFrame:
-    """Each request with its `reason`, and the `row` that it addresses as it would leave it."""
+def _with_rows(requests: DataFrame, targets: DataFrame) -> DataFrame:
     updates = once(requests.select("request_id", "order_id", "status"))
+    return lookup(updates, targets, "order_id", "left")
+
+
+def _judge(updates: DataFrame, table: Table, column: str, no_target: str) -> DataFrame:
+    """Each request with its `reason`, and the `row` that it addresses as it would leave it."""
     reason = first_reason(
         (no_target, F.col("row").isNull()),
         ("missing_value", F.col("status").isNull()),
@@ -47,9 +59,10 @@ def _judge(
     verdict = {
         "reason": reason,
         "row_key": F.col("row")[table.key],
+        "old_status": F.col("row")[column],
         "row": F.col("row").withField(column, F.col("status")),
     }
-    return stage(lookup(updates, targets, "order_id", "left").withColumns(verdict))
+    return stage(updates.withColumns(verdict))
 
 
 def _apply(tables: Tables, judged: DataFrame, table: Table, log: str) -> Change:

@@ -27,7 +27,7 @@ def order_summary(tables: Tables) -> DataFrame:
     payments = first_payments(tables["payments"], "payment_method", "payment_status")
     orders = tables["food_orders"].join(payments, "order_id", "left")
     orders = with_line_count(orders, tables["order_lines"], "item_count")
-    return lookup(orders, customer_directory(tables), "customer_id").select(
+    return orders.join(customer_directory(tables), "customer_id").select(
         "order_id",
         F.col("name").alias("customer_name"),
         "email",
@@ -43,7 +43,8 @@ def order_summary(tables: Tables) -> DataFrame:
 def full_menu(tables: Tables) -> DataFrame:
     """Every item of a known restaurant, with that restaurant's name and location."""
     restaurants = tables["restaurants"].withColumnRenamed("name", "restaurant_name")
-    return lookup(tables["menu_items"], restaurants, "restaurant_id").select(
+    menu = tables["menu_items"].join(restaurants, "restaurant_id")
+    return menu.select(
         "item_id",
         "restaurant_id",
         "restaurant_name",
@@ -62,13 +63,6 @@ def customer_directory(tables: Tables) -> DataFrame:
 VIEWS = {"order_summary": order_summary, "full_menu": full_menu}
 
 
-def publish_view(tables: Tables, name: str) -> DataFrame:
-    """Make one of `VIEWS` available to SQL under its name, replacing an earlier definition."""
-    view = VIEWS[name](tables)
-    view.createOrReplaceTempView(name)
-    return view
-
-
 def lines_with_restaurant(tables: Tables) -> DataFrame:
     """The order lines whose item is on the menu, with the item's `restaurant_id`."""
     items = tables["menu_items"].select("item_id", "restaurant_id")

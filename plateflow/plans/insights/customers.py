@@ -43,7 +43,7 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_scores(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Score known customers from 1 to 5 on how recently, how often and how much they order.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plateflow.operators import (
     accounts,
+    back_office,
     baskets,
     deletes,
     inserts,
@@ -24,7 +25,7 @@ from plateflow.operators import (
     payments,
     statuses,
 )
-from plateflow.operators.requests import once
+from plateflow.operators.requests import accepted, once
 from plateflow.schema import Table
 from plateflow.sources.scratch import side_by_side, stage
 from plateflow.sources.warehouse import open_output, read_tables
@@ -47,12 +48,20 @@ class RequestKind:
 
 @dataclass(frozen=True)
 class Handled:
-    """The tables before and after a run, and the outcomes of all requests of its kind so far."""
+    """A run's requests, the tables after it, and the outcomes of all requests of its kind so far."""
 
-    before: Tables
+    requests: DataFrame
     after: Tables
     outcomes: DataFrame
 
+    def found_by_first(self, key: str, column: str) -> DataFrame:
+        """For each `key` that the requests changed, the `column` logged by the first that did.
+
+        Outcomes record the value that a request found, so a rerun reports the same old values.
+        """
+        own = accepted(self.outcomes).join(self.requests, "request_id", "left_semi")
+        return own.groupBy(key).agg(F.min_by(column, "request_id").alias(column))
+
 
 REGISTRATIONS = RequestKind(
     "account_requests", accounts.register_customers, accounts.REGISTRATION_OUTCOMES, ("register",)
@@ -79,6 +88,12 @@ DELETES_IN_ORDER = RequestKind(
     deletes.DELETE_REPLAY_OUTCOMES,
     tuple(deletes.DELETE_ACTIONS.values()),
 )
+BACK_OFFICE = RequestKind(
+    "admin_requests",
+    back_office.apply_in_order,
+    back_office.BACK_OFFICE_OUTCOMES,
+    back_office.ACTIONS,
+)
 
 
 def menu_changes(*actions: str) -> RequestKind:
@@ -86,19 +101,19 @@ def menu_changes(*actions: str) -> RequestKind:
     return RequestKind("admin_requests", menu.change_menu, menu.MENU_OUTCOMES, actions)
 
 
-def basket_orders(as_of: datetime, blank_is_zero: bool = True) -> RequestKind:
+def basket_orders(as_of: datetime | None) -> RequestKind:
     """Baskets, placed as orders dated `as_of`."""
-    place = partial(baskets.place_orders, as_of=as_of, blank_is_zero=blank_is_zero)
+    place = partial(baskets.place_orders, as_of=as_of)
     return RequestKind("basket_requests", place, baskets.BASKET_OUTCOMES)
 
 
-def new_payments(as_of: datetime) -> RequestKind:
+def new_payments(as_of: datetime | None) -> RequestKind:
     """Payment requests, recorded at `as_of`."""
     record = partial(payments.record_payments, as_of=as_of)
     return RequestKind("payment_requests", record, payments.PAYMENT_OUTCOMES)
 
 
-def inserts_into(table: Table, as_of: datetime) -> RequestKind:
+def inserts_into(table: Table, as_of: datetime | None) -> RequestKind:
     """Raw rows for `table`; an omitted date becomes `as_of`."""
     insert = partial(inserts.insert_payloads, table=table, as_of=as_of)
     outcomes = inserts.insert_outcomes(table)
@@ -147,6 +162,5 @@ def handle_feed(
     """Apply the feed in `data_dir` to the tables in `out_dir`, which start as `data_dir`'s."""
     feed = read_tables(spark, data_dir)[kind.feed]
     warehouse = open_output(spark, data_dir, out_dir)
-    before = warehouse.tables
     after = warehouse.update(lambda tables: change_for(tables, kind, feed))
-    return Handled(before, after, after[kind.outcomes])
+    return Handled(once(feed.where(kind.selects()).select("request_id")), after, after[kind.outcomes])

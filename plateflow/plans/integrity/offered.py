@@ -11,9 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.functions.money import overflows
-from plateflow.functions.parsing import is_number
-from plateflow.functions.payloads import json_amount, json_field
+from plateflow.functions.parsing import is_number, parse_money
+from plateflow.functions.payloads import is_omitted, json_text
 from plateflow.functions.rules import first_reason
 from plateflow.operators.inserts import with_document
 from plateflow.schema import MONEY, STORED_TABLES, Field
@@ -24,9 +23,11 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find required fields that are `omitted` though they have no default, or `explicit_null`."""
 
     def problem(field: Field) -> Column:
-        value = json_field("document", field.name)
-        omitted = value.isNull() & F.lit(field.default is None)
-        return first_reason(("omitted", omitted), ("explicit_null", F.is_variant_null(value)))
+        omitted = is_omitted("document", field.name)
+        return first_reason(
+            ("omitted", omitted & F.lit(field.default is None)),
+            ("explicit_null", ~omitted & json_text("document", field.name).isNull()),
+        )
 
     found = _problems(spark, data_dir, lambda field: field.required, problem)
     return found.select("request_id", "column_name", "table_name", "problem")
@@ -36,8 +37,9 @@ def check_money_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find amounts that are `not_a_number`, or `out_of_range` for the money type once in cents."""
 
     def problem(field: Field) -> Column:
-        text = json_amount("document", field.name)
-        return first_reason(("not_a_number", ~is_number(text)), ("out_of_range", overflows(text)))
+        text = json_text("document", field.name)
+        too_large = text.isNotNull() & parse_money(text).isNull()
+        return first_reason(("not_a_number", ~is_number(text)), ("out_of_range", too_large))
 
     found = _problems(spark, data_dir, lambda field: field.type == MONEY, problem)
     return found.select("request_id", "table_name", "column_name", "problem")

@@ -9,7 +9,7 @@ from plateflow.functions.rules import exceeds_width, is_disallowed
 from plateflow.functions.text import text_key, text_length
 from plateflow.operators.constraints import findings, shared_values
 from plateflow.operators.joins import not_matching, union_all
-from plateflow.schema import DECLARED, FOOD_ORDERS, ORDER_LINES, PAYMENTS, STORED_TABLES, Field
+from plateflow.schema import FEEDS, FOOD_ORDERS, ORDER_LINES, PAYMENTS, STORED_TABLES, Field
 from plateflow.sources.warehouse import read_tables
 
 # The rules on single values, by name, with the table and column that each applies to.
@@ -26,7 +26,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir)
     keys = union_all(
         tables[name].select(F.lit(name).alias("table_name"), F.col(table.key).alias("key"))
-        for name, table in DECLARED.items()
+        for name, table in (STORED_TABLES | FEEDS).items()
     )
     copies = F.when(F.col("key").isNotNull(), F.col("rows"))
     counts = (
@@ -41,7 +41,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("key").alias("last_key"),
         )
     )
-    names = spark.tvf.explode(F.lit(list(DECLARED))).toDF("table_name")
+    names = spark.tvf.explode(F.lit([*STORED_TABLES, *FEEDS])).toDF("table_name")
     tallies = ["row_count", "null_keys", "repeated_keys", "surplus_rows"]
     return names.join(counts, "table_name", "left").fillna(0, tallies)
 

@@ -76,7 +76,7 @@ def basket_queue_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_request_waits(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Stamp each payment request with the business time, and show how long it has waited."""
     waited = seconds_between(F.col("requested_at"), moment(as_of))
@@ -105,13 +105,13 @@ def typed_menu_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_offers_with_defaults(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Show the well-formed raw order headers, with defaults in the fields that were left out."""
     return _typed_offers(read_tables(spark, data_dir), FOOD_ORDERS, as_of)
 
 
-def _typed_offers(tables: Tables, table: Table, as_of: datetime) -> DataFrame:
+def _typed_offers(tables: Tables, table: Table, as_of: datetime | None) -> DataFrame:
     requests = tables["insert_requests"].where(F.col("table_name") == table.name)
     offers = accepted(conform_payloads(requests, table, as_of))
     return offers.select("request_id", *[field.name for field in table.insertable_fields])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions.text import text_in, text_is
-from plateflow.operators.views import VIEWS, publish_view
+from plateflow.operators.views import VIEWS
 from plateflow.schema import PAYMENTS, STORED_TABLES
-from plateflow.sources.warehouse import read_tables
+from plateflow.sources.warehouse import Warehouse, read_tables
 
 _UNPAID_ORDERS = """
     SELECT order_id, customer_name, email, total_amount
@@ -24,11 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, *, name: str = "menu_items")
 
 def run_sql(spark: SparkSession, data_dir: str, *, query: str = _UNPAID_ORDERS) -> DataFrame:
     """Run Spark SQL over the six stored tables and both views; by default, list unpaid orders."""
-    tables = read_tables(spark, data_dir)
-    for name in STORED_TABLES:
-        tables[name].createOrReplaceTempView(name)
-    for name in VIEWS:
-        publish_view(tables, name)
+    warehouse = Warehouse(spark, data_dir)
+    for name, view in ({name: itemgetter(name) for name in STORED_TABLES} | VIEWS).items():
+        warehouse.publish_view(name, view)
     return spark.sql(query)
 
 

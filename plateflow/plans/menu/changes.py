@@ -24,14 +24,14 @@ PRICE_HISTORY = "menu_price_history"
 def upsert_menu_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge saved items into the menu, the last valid version of each winning.
 
-    Returns the resulting menu, each item marked `inserted`, `updated` or `unchanged` by this run.
+    Returns the resulting menu, each item marked `inserted`, `updated` or `unchanged` by the feed.
     """
     run = handle_feed(spark, data_dir, out_dir, menu_changes("save_item"))
-    item = F.struct(*MENU_ITEMS.columns)
-    stored = run.before["menu_items"].select("item_id", item.alias("stored"))
+    item = F.struct(*(field.name for field in MENU_ITEMS.fields))
+    stored = run.found_by_first("item_id", "stored").withColumn("saved", F.lit(True))
     change = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == item, "unchanged")
+        F.when(F.col("saved").isNull() | (F.col("stored") == item), "unchanged")
+        .when(F.col("stored").isNull(), "inserted")
         .otherwise("updated")
     )
     merged = run.after["menu_items"].join(stored, "item_id", "left")
@@ -47,8 +47,8 @@ def reprice_after_price_changes(
     a known item. `payment_amount` tells what has already been charged for the order.
     """
     run = handle_feed(spark, data_dir, out_dir, menu_changes("set_price"))
-    old_prices = run.before["menu_items"].select("item_id", F.col("price").alias("old_price"))
-    prices = run.after["menu_items"].select("item_id", "price").join(old_prices, "item_id")
+    items = run.after["menu_items"].join(run.found_by_first("item_id", "stored"), "item_id", "left")
+    prices = items.select("item_id", "price", F.coalesce("stored.price", "price").alias("old_price"))
     moved = (
         lookup(run.after["order_lines"], prices, "item_id")
         .groupBy("order_id")

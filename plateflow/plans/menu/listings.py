@@ -14,7 +14,7 @@ from plateflow.operators import views
 from plateflow.operators.joins import lookup
 from plateflow.operators.running import position, running, total
 from plateflow.sources.scratch import stage
-from plateflow.sources.warehouse import read_tables
+from plateflow.sources.warehouse import Warehouse, read_tables
 
 
 def restaurant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def restaurant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every item with its restaurant, and publish the list as the view `full_menu`."""
-    return views.publish_view(read_tables(spark, data_dir), "full_menu")
+    return Warehouse(spark, data_dir).publish_view("full_menu", views.full_menu)
 
 
 def browse_menu(

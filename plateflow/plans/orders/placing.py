@@ -26,7 +26,7 @@ def place_orders(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Turn baskets into pending orders with priced lines, and report every outcome.
 
@@ -42,7 +42,7 @@ def open_order_headers(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Open an empty order for each basket's customer, for lines that are entered separately.
 

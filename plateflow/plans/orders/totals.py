@@ -10,9 +10,7 @@ from plateflow.functions.rules import first_reason
 from plateflow.operators import pricing
 from plateflow.plans.intake import LINE_CHANGES, handle_feed
 from plateflow.schema import FOOD_ORDERS, MONEY_SUM, ORDER_LINES
-from plateflow.sources.scratch import stage
 from plateflow.sources.warehouse import open_output, read_tables
-from plateflow.tables import Change
 
 
 def recompute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,14 +19,8 @@ def recompute_totals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Lines and orders are published together. An amount too large for the money type becomes null
     and is flagged rather than failing the job. Payments keep their amounts.
     """
-    warehouse = open_output(spark, data_dir, out_dir)
-    tables = warehouse.tables
-    lines = pricing.price_lines(tables["order_lines"], tables["menu_items"])
-    lines_changed = F.count_if("changed").alias("lines_changed")
-    orders = stage(pricing.total_orders(tables["food_orders"], lines, lines_changed))
-    recomputed = {"order_lines": lines, "food_orders": orders}
-    warehouse.commit(Change(replaced=recomputed, refreshed=pricing.FRESH_TOTALS))
-    return orders.select(
+    tables = open_output(spark, data_dir, out_dir).update(pricing.recompute_totals)
+    return tables.with_notes("food_orders").select(
         "order_id",
         "old_total",
         F.col("total_amount").alias("new_total"),

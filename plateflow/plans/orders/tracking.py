@@ -17,7 +17,7 @@ from plateflow.operators.running import position, previous, running
 from plateflow.plans.intake import ORDER_STATUS_UPDATES, handle_feed
 from plateflow.schema import DEFAULT_AS_OF, ORDER_STATUSES
 from plateflow.sources.scratch import stage
-from plateflow.sources.warehouse import open_output, read_tables
+from plateflow.sources.warehouse import Warehouse, open_output, read_tables
 from plateflow.tables import Change
 
 RECEIPTS = "order_receipts"
@@ -29,9 +29,9 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each order with its customer, stored total, payment and number of lines.
 
     Cancelled, unpaid and empty orders stay. `item_count` counts lines, not units. The result is
-    published as the view `order_summary`.
+    published as the view `order_summary`, which follows later commits to the same warehouse.
     """
-    return views.publish_view(read_tables(spark, data_dir), "order_summary")
+    return Warehouse(spark, data_dir).publish_view("order_summary", views.order_summary)
 
 
 def update_order_status(
@@ -42,15 +42,18 @@ def update_order_status(
     Returns every order's status before and after the run, and its number of valid updates.
     """
     run = handle_feed(spark, data_dir, out_dir, ORDER_STATUS_UPDATES)
-    before = run.before["food_orders"].select("order_id", F.col("status").alias("old_status"))
-    after = run.after["food_orders"].select("order_id", F.col("status").alias("new_status"))
-    counts = accepted(run.outcomes).groupBy("order_id").agg(F.count("*").alias("updates_applied"))
-    report = before.join(after, "order_id").join(counts, "order_id", "left")
-    return report.withColumn("updates_applied", or_zero("updates_applied"))
+    counts = accepted(run.outcomes).groupBy("order_id").count()
+    orders = run.after["food_orders"].join(counts, "order_id", "left")
+    return orders.join(run.found_by_first("order_id", "old_status"), "order_id", "left").select(
+        "order_id",
+        F.coalesce("old_status", "status").alias("old_status"),
+        F.col("status").alias("new_status"),
+        or_zero("count").alias("updates_applied"),
+    )
 
 
 def track_open_orders(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Give each restaurant its queue of pending and confirmed orders, oldest first.
 

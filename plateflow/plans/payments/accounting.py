@@ -50,7 +50,7 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpaid_order_aging(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Show what each customer still owes on confirmed and completed orders, by the orders' age.
 

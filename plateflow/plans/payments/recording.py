@@ -25,7 +25,7 @@ def record_payments(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Record at most one payment per order, for its stored total, and report every outcome.
 
@@ -41,17 +41,17 @@ def settle_payments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Returns every payment's status before and after the run, and the request that decided it.
     """
     run = handle_feed(spark, data_dir, out_dir, SETTLEMENTS)
-    status = F.col("payment_status")
-    before = run.before["payments"].select(
-        "payment_id", "order_id", "amount", status.alias("old_status")
+    last = accepted(run.outcomes).groupBy("row_key").agg(F.max("request_id").alias("deciding"))
+    settled = last.join(run.found_by_first("row_key", "old_status"), "row_key", "left")
+    payments = run.after["payments"].join(settled, F.col("payment_id") == F.col("row_key"), "left")
+    return payments.select(
+        "payment_id",
+        "order_id",
+        "amount",
+        F.coalesce("old_status", "payment_status").alias("old_status"),
+        F.col("payment_status").alias("new_status"),
+        F.col("deciding").alias("applied_request_id"),
     )
-    after = run.after["payments"].select("payment_id", status.alias("new_status"))
-    deciding = (
-        accepted(run.outcomes)
-        .groupBy(F.col("row_key").alias("payment_id"))
-        .agg(F.max("request_id").alias("applied_request_id"))
-    )
-    return before.join(after, "payment_id").join(deciding, "payment_id", "left")
 
 
 def invoice_unbilled_orders(
@@ -59,7 +59,7 @@ def invoice_unbilled_orders(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Open a pending payment for each confirmed or completed order with a total and no payment.
 

@@ -15,7 +15,7 @@ from plateflow.schema import DEFAULT_AS_OF, STORED_TABLES
 
 
 def _insert(
-    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, as_of: datetime
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, as_of: datetime | None
 ) -> DataFrame:
     """Insert the rows offered for the table `name`. Secrets and payloads are not returned."""
     run = handle_feed(spark, data_dir, out_dir, inserts_into(STORED_TABLES[name], as_of))
@@ -42,7 +42,7 @@ def insert_orders(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Append order headers of known customers, defaulting only the fields that were left out.
 
@@ -61,7 +61,7 @@ def insert_payments(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Append payments with the amounts they give, at most one for each known order."""
     return _insert(spark, data_dir, out_dir, "payments", as_of)

@@ -32,8 +32,8 @@ def rebuild_database(spark: SparkSession, data_dir: str, out_dir: str | None = N
     source = warehouse.tables
     priced = _copy_of(source, ["restaurants", "customers", "menu_items"]) | recompute_totals(source)
     rebuilt = warehouse.commit(priced.then(_charge_totals).then(_reports))
-    for name in views.VIEWS:
-        views.publish_view(rebuilt, name)
+    for name, view in views.VIEWS.items():
+        warehouse.publish_view(name, view)
     return _control_totals(rebuilt)
 
 

@@ -37,14 +37,15 @@ def replay_all_requests(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = DEFAULT_AS_OF,
     period_ends: tuple[datetime, ...] = (),
 ) -> DataFrame:
     """Apply every feed, so that new customers order, new orders get paid and prices reach totals.
 
-    Feeds share no order of arrival, so they are applied by what depends on what: accounts and
-    menus, orders and lines, fresh totals, payments and statuses, and deletes last. With
-    `period_ends`, that sequence first runs for the requests sent before each of those times.
+    Feeds share no order of arrival, so they are applied by what depends on what: accounts, the
+    back office, orders and lines, fresh totals, and payments. Back-office requests of all kinds
+    take effect in their order of arrival; raw inserts do so table by table, parents first. With
+    `period_ends`, that sequence first runs up to each feed's first request sent at or after each.
 
     Every wave of steps is one commit, and a rerun into the same `out_dir` goes on after the last
     one. Returns one row per request, with the step that handled it and its outcome.
@@ -53,21 +54,23 @@ def replay_all_requests(
     warehouse = open_output(spark, data_dir, out_dir)
     feeds = {name: source[name] for name in FEEDS}
     for end in sorted(period_ends):
-        is_due = F.col("requested_at") < moment(end)
-        _replay(warehouse, {name: feed.where(is_due) for name, feed in feeds.items()}, end)
+        _replay(warehouse, {name: _arrived_by(feed, end) for name, feed in feeds.items()}, end)
     _replay(warehouse, feeds, as_of)
     return _all_outcomes(warehouse.tables, feeds, as_of)
 
 
-def _waves_before_totals(as_of: datetime) -> list[Wave]:
+def _arrived_by(feed: DataFrame, end: datetime) -> DataFrame:
+    """A request that was sent in time but arrived late must not overtake those before it."""
+    later = feed.where(F.col("requested_at") >= moment(end)).agg(F.min("request_id")).first()[0]
+    return feed if later is None else feed.where(F.col("request_id") < later)
+
+
+def _waves_before_totals(as_of: datetime | None) -> list[Wave]:
     insert = partial(intake.inserts_into, as_of=as_of)
     return [
         {"insert_restaurants": insert(RESTAURANTS), "register_customers": intake.REGISTRATIONS},
-        {
-            "change_menu": intake.menu_changes("save_item", "set_price"),
-            "log_in": intake.LOGINS,
-            "insert_customers": insert(CUSTOMERS),
-        },
+        {"log_in": intake.LOGINS, "insert_customers": insert(CUSTOMERS)},
+        {"back_office": intake.BACK_OFFICE},
         {"insert_menu_items": insert(MENU_ITEMS), "insert_orders": insert(FOOD_ORDERS)},
         {"place_orders": intake.basket_orders(as_of)},
         {"insert_order_lines": insert(ORDER_LINES)},
@@ -75,18 +78,14 @@ def _waves_before_totals(as_of: datetime) -> list[Wave]:
     ]
 
 
-def _waves_after_totals(as_of: datetime) -> list[Wave]:
+def _waves_after_totals(as_of: datetime | None) -> list[Wave]:
     return [
-        {
-            "record_payments": intake.new_payments(as_of),
-            "update_order_status": intake.ORDER_STATUS_UPDATES,
-        },
+        {"record_payments": intake.new_payments(as_of)},
         {"insert_payments": intake.inserts_into(PAYMENTS, as_of)},
-        {"settle_payments": intake.SETTLEMENTS, "replay_deletes": intake.DELETES_IN_ORDER},
     ]
 
 
-def _replay(warehouse: Warehouse, feeds: Mapping[str, DataFrame], as_of: datetime) -> None:
+def _replay(warehouse: Warehouse, feeds: Mapping[str, DataFrame], as_of: datetime | None) -> None:
     def run(waves: list[Wave]) -> None:
         for wave in waves:
             warehouse.update(partial(intake.combined_change, kinds=wave.values(), feeds=feeds))
@@ -97,7 +96,7 @@ def _replay(warehouse: Warehouse, feeds: Mapping[str, DataFrame], as_of: datetim
     run(_waves_after_totals(as_of))
 
 
-def _all_outcomes(tables: Tables, feeds: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+def _all_outcomes(tables: Tables, feeds: Mapping[str, DataFrame], as_of: datetime | None) -> DataFrame:
     """The steps' outcomes in one shape. A request that no step selects is `ignored`."""
     waves = _waves_before_totals(as_of) + _waves_after_totals(as_of)
     steps = {name: kind for wave in waves for name, kind in wave.items()}

@@ -1,4 +1,4 @@
-"""The data model: six stored tables, six request feeds and the rules declared on them.
+"""The data model: six stored tables, eight request feeds and the rules declared on them.
 
 Parquet enforces none of the rules. They are plain data here, and the checks, loads, inserts and
 deletes all derive their conditions from these declarations.
@@ -25,7 +25,7 @@ PAYMENT_METHODS = ("Cash", "Card", "JazzCash", "EasyPaisa")
 PAYMENT_STATUSES = ("pending", "completed", "failed")
 
 # The business time that jobs stamp on new rows and measure ages from, unless given another.
-# Jobs never read the clock themselves, so that a rerun gives the same tables.
+# With `as_of=None` they read the UTC clock instead, a stream once for each batch.
 DEFAULT_AS_OF = datetime(2026, 1, 15)
 
 
@@ -227,7 +227,16 @@ FEEDS = {
     )
 }
 
-DECLARED = STORED_TABLES | FEEDS
+# These name an earlier request, because their customer or order had no key yet when they were sent.
+FOLLOW_UP_FEEDS = {
+    feed.name: feed
+    for feed in (
+        _feed("newcomer_baskets", account_request_id=ID, item_ids=TEXT, quantities=TEXT),
+        _feed("basket_payments", basket_request_id=ID, payment_method=TEXT, payment_status=TEXT),
+    )
+}
+
+DECLARED = STORED_TABLES | FEEDS | FOLLOW_UP_FEEDS
 
 
 def children_of(parent: Table) -> list[tuple[Table, Parent]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plateflow.schema import FEEDS
+from plateflow.schema import DECLARED
 from plateflow.sources.warehouse import Warehouse
 
 
@@ -12,7 +12,7 @@ def stream_feed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The feed `name` as a stream with its declared schema, oldest files first."""
-    reader = spark.readStream.schema(FEEDS[name].struct)
+    reader = spark.readStream.schema(DECLARED[name].struct)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark would skip a file that turns up with a modification time over a week old.

@@ -8,6 +8,8 @@ A commit writes new folders and then one small manifest that lists the folders o
 
 Nothing is overwritten. A job that stops midway leaves folders that no manifest names, and the
 previous version stays current. A warehouse has one writer at a time.
+
+Files are sorted by key and have small pages, so a read of a few keys skips nearly all of them.
 """
 
 from __future__ import annotations
@@ -17,20 +19,29 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plateflow.schema import DECLARED
+from plateflow.schema import DECLARED, STORED_TABLES
 from plateflow.sources import files
 from plateflow.sources.scratch import scratch_scope, shared_folder, side_by_side
 from plateflow.tables import REMOVED, Change, Merge, Tables
 
-# A table's appended or merged folders are gathered into one when there are this many.
+# A table's appended or merged folders are gathered into one when there are this many. If by then
+# they have reached this share of the whole table's bytes, it is written anew instead.
 MAX_INCREMENTS = 32
+FOLDING_SHARE = 0.25
 
 _MERGE_NUMBER = "_merge_number"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
+View = Callable[[Tables], DataFrame]
+
+# For each session and view name: the root of the warehouse that the view follows, and its query.
+_published: WeakKeyDictionary[SparkSession, dict[str, tuple[str, View]]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -84,6 +95,13 @@ class Warehouse:
         """Where a stream into this warehouse keeps its progress. Starting over resets it."""
         return f"{self.root}/_streams/{self._origin['first_version']}/{stream}"
 
+    def publish_view(self, name: str, view: View) -> DataFrame:
+        """Offer `view` to SQL under `name`. It follows every commit that this process makes here."""
+        _published.setdefault(self.spark, {})[name] = self.root, view
+        rows = view(self.tables)
+        rows.createOrReplaceTempView(name)
+        return rows
+
     def update(self, change_for: Callable[[Tables], Change]) -> Tables:
         """Commit `change_for` the current tables, and then remove whatever it staged."""
         with scratch_scope():
@@ -108,8 +126,15 @@ class Warehouse:
         files.create(self.spark, self._manifest_path(self.version + 1), content)
         self._retire_own_folders(still_read=[*self._layouts.values(), *layouts.values()])
         self.version, self._layouts, self.tables = self.version + 1, layouts, tables
+        self._refresh_views()
         return tables
 
+    def _refresh_views(self) -> None:
+        for session, views in list(_published.items()):
+            for name, (root, view) in list(views.items()):
+                if root == self.root:
+                    view(Warehouse(session, root).tables).createOrReplaceTempView(name)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
 
@@ -134,57 +159,61 @@ class Warehouse:
         if not layout.merged:
             return rows
         schema = layout.struct().add(REMOVED, "boolean").add(_MERGE_NUMBER, "integer")
-        values = [column for column in (*rows.columns, REMOVED) if column not in layout.keys]
-        newest = (
-            self._read_folders(name, schema, layout.merged)
-            .groupBy(*layout.keys)
-            .agg(F.max_by(F.struct(*values), _MERGE_NUMBER).alias("row"))
-            .select(*layout.keys, "row.*")
-        )
+        newest = _newest(self._read_folders(name, schema, layout.merged), layout.keys)
         return Merge(newest, layout.keys).into(rows)
 
     def _write(self, tables: Tables, layouts: dict[str, _Layout], change: Change) -> Tables:
         """Write a change and its follow-ups into new folders, noting them in `layouts`."""
         after = tables.after(replace(change, follow_ups=()))
-        writes: dict[str, DataFrame] = {}
+        writes: list[Callable[[], None]] = []
         for name in sorted(change.touched):
-            if name in change.replaced or name not in layouts:
-                rows = after[name]
-                layouts[name] = _Layout(rows.schema.jsonValue(), self._plan(writes, name, rows))
+            if name in change.replaced or name not in layouts or self._outgrown(name, layouts[name]):
+                rows = after.with_notes(name)
+                folder = self._plan(writes, name, rows, change.partitioned_by.get(name))
+                layouts[name] = _Layout(rows.schema.jsonValue(), folder)
             else:
                 layouts[name] = self._plan_increments(writes, name, layouts[name], change)
-        side_by_side(
-            self.spark, [partial(rows.write.parquet, path) for path, rows in writes.items()]
-        )
+        side_by_side(self.spark, writes)
         written = self._reading(after, layouts)
         for step in change.follow_ups:
             written = self._write(written, layouts, step(written))
         return written
 
-    def _plan(self, writes: dict[str, DataFrame], name: str, rows: DataFrame) -> str:
+    def _outgrown(self, name: str, layout: _Layout) -> bool:
+        def size(*folders: str) -> int:
+            return sum(files.size(self.spark, f"{self.root}/{name}/{one}") for one in folders)
+
+        if max(len(layout.appended), len(layout.merged)) < MAX_INCREMENTS:
+            return False
+        return size(*layout.appended, *layout.merged) >= FOLDING_SHARE * size(layout.whole)
+
+    def _plan(self, writes: list, name: str, rows: DataFrame, partition: str | None = None) -> str:
         """Reserve a new folder of the table for `rows`, and return its name."""
         folder = files.OwnFolder(self.spark, f"{self.root}/{name}", f"v{self.version + 1}")
         self._own_folders.append(folder)
-        writes[folder.path] = rows
+        if partition:
+            # Unlike a repartition, a rebalance splits the task of a large part.
+            writer = rows.hint("rebalance", partition).write.partitionBy(partition)
+        else:
+            writer = rows.sortWithinPartitions(_file_order(name, rows)).write.options(**_SMALL_PAGES)
+        writes.append(partial(writer.parquet, folder.path))
         return folder.name
 
-    def _plan_increments(
-        self, writes: dict[str, DataFrame], name: str, layout: _Layout, change: Change
-    ) -> _Layout:
-        def extended(folders: list[str], rows: DataFrame) -> list[str]:
+    def _plan_increments(self, writes: list, name: str, layout: _Layout, change: Change) -> _Layout:
+        def extended(folders: list[str], rows: DataFrame, keys: list[str]) -> list[str]:
             if len(folders) < MAX_INCREMENTS:
                 return [*folders, self._plan(writes, name, rows)]
             gathered = self._read_folders(name, rows.schema, folders).unionByName(rows)
-            return [self._plan(writes, name, gathered)]
+            return [self._plan(writes, name, _newest(gathered, keys) if keys else gathered)]
 
-        columns = layout.struct().names
+        columns = STORED_TABLES[name].columns if name in STORED_TABLES else layout.struct().names
         if name in change.appended:
             rows = change.appended[name].select(*columns)
-            layout = replace(layout, appended=extended(layout.appended, rows))
+            layout = replace(layout, appended=extended(layout.appended, rows, []))
         if name in change.merged:
             merge, number = change.merged[name], layout.merge_count + 1
             rows = merge.flagged_rows(columns).withColumn(_MERGE_NUMBER, F.lit(number))
-            merged = extended(layout.merged, rows)
+            merged = extended(layout.merged, rows, merge.keys)
             layout = replace(layout, merged=merged, keys=merge.keys, merge_count=number)
         return layout
 
@@ -197,6 +226,26 @@ class Warehouse:
         self._own_folders = [folder for folder in self._own_folders if folder.name in kept]
 
 
+def _newest(merges: DataFrame, keys: list[str]) -> DataFrame:
+    values = F.struct(*(column for column in merges.columns if column not in keys))
+    newest = merges.groupBy(*keys).agg(F.max_by(values, _MERGE_NUMBER).alias("row"))
+    return newest.select(*keys, "row.*")
+
+
+def _file_order(name: str, rows: DataFrame) -> Column:
+    """By the first column. Lines are also looked up by order, so their two keys are interleaved."""
+    if name != "order_lines":
+        return rows[0]
+
+    def spread(key: str) -> str:
+        bits = f"(shiftright({key}, 10) & 2147483647)"
+        for shift in 16, 8, 4, 2, 1:
+            bits = f"(({bits} | shiftleft({bits}, {shift})) & {(2**64 - 1) // (2**shift + 1)})"
+        return bits
+
+    return F.expr(f"{spread('order_id')} * 2 + {spread('order_detail_id')}")
+
+
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables in a folder of `<name>.parquet` inputs, or the current ones in a warehouse."""
     return Warehouse(spark, data_dir).tables

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions.times import seconds_between, time_slot
 from plateflow.operators.accounts import customers_named_in, resolve_logins
 from plateflow.operators.as_of import with_next_event
-from plateflow.operators.joins import lookup, union_all
+from plateflow.operators.joins import lookup, near_keys, union_all
 from plateflow.operators.requests import once, with_action
 from plateflow.plans.intake import unhandled
 from plateflow.sources.feeds import stream_feed
@@ -27,11 +27,13 @@ from plateflow.tables import Change, Merge, Tables
 LOGIN_ALERTS = "login_alerts"
 LOGIN_CONVERSIONS = "login_conversions"
 
-# What the two jobs remember between batches. None of it holds a secret.
+# What the two jobs remember between batches. None of it holds a secret. Windows and events are
+# stored in the order of their `hour`, so a batch reads only the hours that it touches.
 _COUNTED_LOGINS = "counted_logins"
 _LOGIN_WINDOWS = "login_windows"
 _SEEN_LOGINS = "conversion_logins"
 _SEEN_BASKETS = "conversion_baskets"
+_HOUR = 3600
 
 
 def stream_login_failures(
@@ -93,30 +95,33 @@ def _new_attempts(tables: Tables, seen: str, logins: DataFrame) -> DataFrame:
 def _count_failures(tables: Tables, batch: DataFrame, min_failures: int) -> Change:
     """Add the batch's new attempts to the counts of their windows."""
     attempts = stage(_new_attempts(tables, _COUNTED_LOGINS, batch))
-    keys = ["email_key", "window_start"]
+    alert_keys = ["email_key", "window_start"]
+    keys = ["hour", *alert_keys]
     window = F.window("requested_at", "10 minutes", slideDuration="5 minutes")
     counts = (
         attempts.withColumn("window_start", window["start"])
-        .groupBy(*keys)
+        .groupBy(_hour("window_start"), *alert_keys)
         .agg(
             F.count_if(F.col("customer_id").isNull()).alias("failure_count"),
             F.count("*").alias("attempt_count"),
         )
     )
     if _LOGIN_WINDOWS in tables:
-        earlier = tables[_LOGIN_WINDOWS].join(counts, keys, "left_semi")
+        counts = stage(counts)
+        recent = near_keys(tables[_LOGIN_WINDOWS], counts.select("hour").distinct(), "hour")
+        earlier = recent.join(counts, keys, "left_semi")
         sums = [F.sum(name).alias(name) for name in ("failure_count", "attempt_count")]
         counts = stage(counts.unionByName(earlier).groupBy(*keys).agg(*sums))
-    alerts = counts.where(F.col("failure_count") >= min_failures)
+    alerts = Merge(counts.where(F.col("failure_count") >= min_failures).drop("hour"), alert_keys)
     return Change(
         appended={_COUNTED_LOGINS: attempts},
-        merged={_LOGIN_WINDOWS: Merge(counts, keys), LOGIN_ALERTS: Merge(alerts, keys)},
+        merged={_LOGIN_WINDOWS: Merge(counts, keys), LOGIN_ALERTS: alerts},
     )
 
 
 def _match_conversions(tables: Tables, batch: DataFrame, within_seconds: int) -> Change:
     """Remember the batch's new events, and match again the logins that they can affect."""
-    event = ["request_id", "requested_at", "customer_id"]
+    event = [_hour("requested_at"), "request_id", "requested_at", "customer_id"]
     attempts = _new_attempts(tables, _SEEN_LOGINS, batch.where("is_login").drop("customer_id"))
     logins = stage(attempts.select(*event).dropna())
     baskets = unhandled(tables, _SEEN_BASKETS, batch.where(~F.col("is_login")).select(*event))
@@ -140,9 +145,15 @@ def _match_conversions(tables: Tables, batch: DataFrame, within_seconds: int) ->
     return remembered | Change(merged={LOGIN_CONVERSIONS: Merge(conversions, ["login_request_id"])})
 
 
+def _hour(time: str) -> Column:
+    return time_slot(time, _HOUR).alias("hour")
+
+
 def _near(events: DataFrame, anchors: DataFrame, seconds: int, direction: int) -> DataFrame:
     """At least those `events` up to `seconds` before (-1) or after (1) a customer's anchor."""
     slot = time_slot("requested_at", seconds)
     reach = anchors.select("customer_id", F.explode(F.array(slot, slot + direction)).alias("slot"))
-    slotted = events.withColumn("slot", slot)
+    margin = -(-seconds // _HOUR)
+    hours = F.explode(F.sequence("hour", F.col("hour") + direction * margin)).alias("hour")
+    slotted = near_keys(events, anchors.select(hours).distinct(), "hour").withColumn("slot", slot)
     return lookup(slotted, reach.distinct(), ["customer_id", "slot"], "left_semi").drop("slot")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from plateflow.operators.requests import accepted
 from plateflow.operators.views import with_line_count
 from plateflow.plans import intake
-from plateflow.schema import DEFAULT_AS_OF
 from plateflow.sources.feeds import stream_feed
 from plateflow.sources.warehouse import open_output
 from plateflow.streaming.runner import follow
@@ -47,15 +46,15 @@ def stream_place_orders(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Place each valid basket exactly once as it arrives, and return the orders placed so far.
 
-    The rules are those of `place_orders`, except that a blank token is never read as 0.
+    The rules are those of `place_orders`. Without `as_of`, each batch is dated by the UTC clock.
     """
-    kind = intake.basket_orders(as_of, blank_is_zero=False)
+    kind = intake.basket_orders(as_of)
     tables = _take_in(spark, data_dir, out_dir, kind, files_per_batch, every)
     orders = tables["food_orders"].select("order_id", "customer_id", "status")
     placed = accepted(tables[kind.outcomes]).join(orders, "order_id")
@@ -83,7 +82,7 @@ def stream_record_payments(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:

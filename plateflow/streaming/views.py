@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import views
-from plateflow.operators.joins import matching, union_all
+from plateflow.operators.joins import named_in, union_all
 from plateflow.plans import intake
 from plateflow.sources.feeds import stream_feed
 from plateflow.sources.scratch import stage
@@ -81,10 +81,24 @@ def _revise(view: str, change: Change, tables: Tables) -> Change:
     key, sources = _SOURCES[view]
     changed = union_all(merge.rows.select(key) for merge in change.merged.values())
     changed = stage(changed.distinct())
-    frames = {name: tables[name] for name in sources}
-    narrowed = {
-        name: matching(rows, changed, key) if key in rows.columns else rows
-        for name, rows in frames.items()
-    }
-    revised = views.VIEWS[view](Tables.of(**narrowed))
+    revised = (_revised_menu if view == "full_menu" else _revised_summary)(tables, changed)
     return Change(merged={view: Merge(revised, [key])}, refreshed={view: sources})
+
+
+def _revised_menu(tables: Tables, changed: DataFrame) -> DataFrame:
+    items = stage(named_in(tables["menu_items"], changed, "item_id"))
+    restaurants = named_in(tables["restaurants"], items, "restaurant_id")
+    return views.full_menu(Tables.of(menu_items=items, restaurants=restaurants))
+
+
+def _revised_summary(tables: Tables, changed: DataFrame) -> DataFrame:
+    """Only statuses change here, so the rest comes from the view, not from lines and customers."""
+    summary, orders, payments = (
+        named_in(tables[name], changed, "order_id")
+        for name in ("order_summary", "food_orders", "payments")
+    )
+    return (
+        summary.drop("status", "payment_status")
+        .join(orders.select("order_id", "status"), "order_id")
+        .join(views.first_payments(payments, "payment_status"), "order_id", "left")
+    )

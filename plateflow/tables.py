@@ -43,9 +43,10 @@ class Merge:
 class Change:
     """Edits to several tables that take effect together.
 
-    A table is first replaced, then appended to, then merged into. `last_keys` remembers the
-    highest key that a table has held, so that a deleted key is not issued again. `refreshed`
-    names derived data that the change brings up to date, with the tables it depends on.
+    A table is first replaced, then appended to, then merged into. `last_keys` remembers a key
+    that a table has reached, so that none up to it is issued again or searched for. `refreshed`
+    names derived data that the change brings up to date, with the tables it depends on. A replaced
+    table may keep further columns as `notes`, and may be stored `partitioned_by` a column.
     """
 
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -53,6 +54,8 @@ class Change:
     merged: Mapping[str, Merge] = field(default_factory=dict)
     last_keys: Mapping[str, int] = field(default_factory=dict)
     refreshed: Mapping[str, list[str]] = field(default_factory=dict)
+    notes: Mapping[str, list[str]] = field(default_factory=dict)
+    partitioned_by: Mapping[str, str] = field(default_factory=dict)
     follow_ups: tuple[Callable[[Tables], Change], ...] = ()
 
     @property
@@ -85,6 +88,8 @@ class Change:
             {**self.merged, **other.merged},
             {**self.last_keys, **other.last_keys},
             {**self.refreshed, **other.refreshed},
+            {**self.notes, **other.notes},
+            {**self.partitioned_by, **other.partitioned_by},
             self.follow_ups + other.follow_ups,
         )
 
@@ -106,13 +111,24 @@ class Tables:
         return name in self.readers
 
     def __getitem__(self, name: str) -> DataFrame:
+        rows = self.with_notes(name)
+        declared = STORED_TABLES[name].columns if name in STORED_TABLES else rows.columns
+        notes = [column for column in rows.columns if column not in declared]
+        return rows.drop(*notes) if notes else rows
+
+    def with_notes(self, name: str) -> DataFrame:
+        """A table with the columns that were noted on its rows when it was last replaced."""
         return self.readers[name]()
 
     def last_key(self, name: str) -> int:
-        """The highest key that a stored table holds or has held, 0 if there is none."""
-        largest = self[name].agg(F.max(STORED_TABLES[name].key)).first()[0]
-        known = [key for key in (largest, self.last_keys.get(name)) if key is not None]
-        return max(known, default=0)
+        """The highest key that a stored table holds or has held, 0 if there is none.
+
+        Only rows beyond the remembered key are read, and Parquet finds those by its statistics.
+        """
+        key, remembered = F.col(STORED_TABLES[name].key), self.last_keys.get(name)
+        newer = self[name] if remembered is None else self[name].where(key > remembered)
+        largest = newer.agg(F.max(key)).first()[0]
+        return (remembered or 0) if largest is None else largest
 
     def after(self, change: Change) -> Tables:
         """The tables as `change` leaves them."""
@@ -139,7 +155,7 @@ class Tables:
         else:
             rows = (merge.rows.drop(REMOVED) if appended is None else appended).limit(0)
         if name in STORED_TABLES:
-            rows = rows.select(*STORED_TABLES[name].columns)
+            rows = rows.select(*STORED_TABLES[name].columns, *change.notes.get(name, ()))
         if appended is not None:
             rows = rows.unionByName(appended.select(*rows.columns))
         return rows if merge is None else merge.into(rows)

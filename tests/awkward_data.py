@@ -67,7 +67,27 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "order_detail_id": list(range(5, 1500, 3)),
     }
     feeds = {name: _deliver(dice, rows) for name, rows in _requests(dice, keys).items()}
-    return _stored(dice, keys) | feeds
+    return _stored(dice, keys) | feeds | _follow_ups(dice, feeds)
+
+
+def _follow_ups(dice: Dice, feeds: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    def naming(column: str, feed: str, like: str, *copied: str) -> list[dict]:
+        named = [row["request_id"] for row in feeds[feed]]
+        rows = ({name: row[name] for name in copied} for row in feeds[like] * 2)
+        return _deliver(dice, [{column: dice.key_of(named), **row} for row in rows])
+
+    return {
+        "newcomer_baskets": naming(
+            "account_request_id", "account_requests", "basket_requests", "item_ids", "quantities"
+        ),
+        "basket_payments": naming(
+            "basket_request_id",
+            "basket_requests",
+            "payment_requests",
+            "payment_method",
+            "payment_status",
+        ),
+    }
 
 
 def _stored(dice: Dice, keys: dict[str, list[int]]) -> dict[str, list]:

@@ -32,7 +32,7 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
 
 
 def write_dataset(folder: Path, tables: Mapping[str, Rows]) -> str:
-    """Write all twelve inputs into `folder`; those not given are empty."""
+    """Write all declared inputs into `folder`; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in DECLARED:
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
@@ -40,12 +40,13 @@ def write_dataset(folder: Path, tables: Mapping[str, Rows]) -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view over each input."""
+    """An in-process DuckDB with a view over each input that has arrived."""
     connection = duckdb.connect()
     for name in DECLARED:
         path = Path(data_dir) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        files = [str(file) for file in path.glob("*.parquet")] if path.is_dir() else [str(path)]
+        if files:
+            connection.read_parquet(files).create_view(name)
     return connection
 
 

@@ -23,6 +23,7 @@ def test_options_are_read_in_their_parameters_types():
     options = build_parser().parse_args(argv)
     assert options.categories == ["soups", "wraps"]
     assert (options.max_price, options.page_size) == (Decimal("9.99"), 20)
+    assert build_parser().parse_args(["place_orders", "data", "--as-of", "now"]).as_of is None
 
 
 def test_placing_an_order_and_reporting_on_it(spark, tmp_path, out_dir, capsys):

@@ -7,9 +7,10 @@ from decimal import Decimal
 
 from plateflow.operators.inserts import insert_outcomes, insert_payloads, insert_rows
 from plateflow.operators.pricing import recompute_totals
-from plateflow.schema import FOOD_ORDERS, MENU_ITEMS, ORDER_LINES, RESTAURANTS
+from plateflow.plans.integrity.offered import check_money_range, check_not_null
+from plateflow.schema import CUSTOMERS, FOOD_ORDERS, MENU_ITEMS, ORDER_LINES, RESTAURANTS
 from tests.shop import NOW, reasons, requests, shop, totals
-from tests.support import rows_of
+from tests.support import rows_of, write_dataset
 
 
 def insert(spark, table, payloads):
@@ -48,6 +49,18 @@ def test_prices_are_read_exactly(spark):
         "1.00499999999999999999999": Decimal("1.00"),
         "99999999.99499999999": Decimal("99999999.99"),
         "25e-1": Decimal("2.50"),
+        "1.00499999999999999999e0": Decimal("1.00"),
+        "9.9999999994999999e7": Decimal("99999999.99"),
+        "99999999.994" + "9" * 30: Decimal("99999999.99"),
+        f"0.{'0' * 2000}125e2001": Decimal("1.25"),
+        '"-.005"': Decimal("-0.01"),
+        '"+000000000012."': Decimal("12.00"),
+        '"0e99"': Decimal("0.00"),
+        '"1e-999999999"': Decimal("0.00"),
+        "9e-20000000": Decimal("0.00"),
+        f"1e{'9' * 400}": "overflow",
+        "01.5": "malformed",
+        "NaN": "malformed",
         "99999999.995": "overflow",
         "1" + "0" * 45: "overflow",
         "1e999": "overflow",
@@ -65,12 +78,48 @@ def test_prices_are_read_exactly(spark):
 def test_only_one_whole_json_object_is_a_row(spark):
     sound = '{"name": "Caf\\u00e9", "location": ""}'
     broken = [None, "", "[]", f"[{sound}]", sound[:-1], sound + "}", f"{sound},{sound}", "{'a': 1}"]
+    broken += [sound + ',"x":{}', sound + "}] junk {}", sound + ',{"seal":""}]}', "null", "12"]
+    broken += [sound.replace('""', value) for value in ('"\\q"', '{"x": 01}', '"", 1.5: 2', '"\n"')]
     overlong = sound.replace("Caf", "n" * 100)
     tables, outcomes = insert(spark, RESTAURANTS, [f" {sound}\n", overlong, "{}", *broken])
     assert reasons(outcomes) == [None, "too_long", "missing_value"] + ["malformed"] * len(broken)
     assert rows_of(tables["restaurants"])[3:] == [(4, "Café", "", None)]
 
 
+def test_numbers_in_text_columns_stay_as_given_and_stray_fields_may_repeat(spark):
+    payload = '{"note":1,"name":1.50,"location":"at \\"2.50\\", 3","contact_number":1e3,"note":2}'
+    tables, _ = insert(spark, RESTAURANTS, [payload])
+    assert rows_of(tables["restaurants"])[3:] == [(4, "1.50", 'at "2.50", 3', "1e3")]
+
+
+def test_a_secret_is_stored_but_not_logged(spark):
+    payload = '{"name": "Cy", "email": "cy@example.test", "password_hash": "made-up"}'
+    tables, outcomes = insert(spark, CUSTOMERS, [payload])
+    assert "made-up" in rows_of(tables["customers"])[-1]
+    assert "made-up" not in str(rows_of(outcomes))
+
+
+def test_the_checks_list_each_faulty_field_of_real_objects_only(spark, tmp_path):
+    payloads = [
+        '{"note": 1, "note": 2, "name": null, "price": 99999999.995}',
+        '{"restaurant_id": 1, "name": "", "price": "1e-999999999"}',
+        '{"restaurant_id": [], "name": 1, "price": 9.9999999994999999e7}',
+        '{"restaurant_id": 1, "Name": "x", "price": true}',
+        '{"price": "x"},"y":{}',
+        '{"price": "x"}}] junk {}',
+    ]
+    feed = [(n, None, "menu_items", payload) for n, payload in enumerate(payloads, 1)]
+    feed += [(7, None, "food_orders", '{"customer_id": 1, "total_amount": "0e99"}')]
+    data_dir = write_dataset(tmp_path, {"insert_requests": feed})
+    assert rows_of(check_not_null(spark, data_dir), "request_id", "column_name", "problem") == [
+        (1, "name", "explicit_null"),
+        (1, "restaurant_id", "omitted"),
+        (4, "name", "omitted"),
+    ]
+    amounts = rows_of(check_money_range(spark, data_dir), "request_id", "problem")
+    assert amounts == [(1, "out_of_range"), (4, "not_a_number")]
+
+
 def test_a_supplied_subtotal_is_replaced_and_the_total_follows(spark):
     line = '{"order_id": 2, "item_id": 4, "quantity": 2, "subtotal": "free"}'
     tables, outcomes = insert(spark, ORDER_LINES, [line, line.replace("4", "4.0")])

@@ -60,7 +60,7 @@ def test_over_bucketed_tables_the_summary_shuffles_only_for_customers(spark, awk
     tables = save_bucketed(read_tables(spark, awkward_dir), "colocated", str(tmp_path), buckets=4)
     with settings(spark, NOTHING_IS_SMALL):
         summary = views.order_summary(tables)
-        assert re.findall(r"hashpartitioning\((\w+)", plan_of(summary)) == ["_on_customer_id"] * 2
+        assert re.findall(r"hashpartitioning\((\w+)", plan_of(summary)) == ["customer_id"] * 2
     assert_matches_spec(summary, order_summary, awkward_dir)
 
 
@@ -91,4 +91,13 @@ def test_best_sellers_are_limited_before_the_shuffle(spark, sample_dir):
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir):
-    assert plan_of(typed_menu_offers(spark, sample_dir)).count("parseJson") == 1
+    assert plan_of(typed_menu_offers(spark, sample_dir)).count("from_json") == 1
+
+
+def test_a_filter_on_the_menu_view_reaches_both_scans(spark, sample_dir):
+    one = views.full_menu(read_tables(spark, sample_dir)).where("restaurant_id = 5")
+    assert plan_of(one).count("EqualTo(restaurant_id,5)") == 2
+
+
+def test_dropping_repeated_deliveries_needs_no_sort(spark, sample_dir):
+    assert "SortAggregate" not in plan_of(match_logins(spark, sample_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -24,12 +25,15 @@ def comparisons(spark, tiny_slices, request):
     for item in request.session.items:
         if getattr(item, "function", None) is test_job_returns_what_its_sql_states:
             name, dataset = item.callspec.params["name"], item.callspec.params["dataset"]
-            started[name, dataset] = pool.submit(compare, name, request.getfixturevalue(dataset))
+            with suppress(pytest.skip.Exception):
+                data_dir = request.getfixturevalue(dataset)
+                started[name, dataset] = pool.submit(compare, name, data_dir)
     yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_returns_what_its_sql_states(comparisons, name, dataset):
+def test_job_returns_what_its_sql_states(comparisons, request, name, dataset):
+    request.getfixturevalue(dataset)
     comparisons[name, dataset].result()

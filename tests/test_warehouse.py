@@ -13,11 +13,12 @@ from plateflow import Change, Merge, Warehouse, read_tables
 from plateflow.plans.accounts.signup import register_customers
 from plateflow.plans.orders.placing import place_orders
 from plateflow.plans.orders.totals import apply_line_changes
+from plateflow.plans.orders.tracking import order_summary
 from plateflow.plans.payments.recording import record_payments
 from plateflow.plans.upkeep.deletes import delete_orders
 from plateflow.plans.upkeep.inserts import insert_restaurants
 from plateflow.sources import warehouse as publishing
-from plateflow.sources.scratch import scratch_scope, shared_folder, side_by_side, stage
+from plateflow.sources.scratch import scratch_scope, shared_folder, side_by_side, stage, staged
 from tests.shop import SHOP
 from tests.support import rows_of, write_dataset
 
@@ -50,8 +51,12 @@ def test_a_second_writer_cannot_overwrite_a_version(spark, out_dir):
     assert rows_of(read_tables(spark, out_dir)["notes"], "text") == [("first",)]
 
 
-def test_increments_read_back_in_order_and_are_gathered(spark, out_dir, monkeypatch):
+@pytest.mark.parametrize("share, kept", [(100, [1, 6, 7, 8]), (0.25, [7, 8])])
+def test_increments_read_back_in_order_and_are_gathered_or_folded(
+    spark, out_dir, monkeypatch, share, kept
+):
     monkeypatch.setattr(publishing, "MAX_INCREMENTS", 2)
+    monkeypatch.setattr(publishing, "FOLDING_SHARE", share)
     edits = [(1, "a"), (2, "b"), (1, "c"), (2, "", True)]
     edits += [(3, "d"), (1, "", True), (2, "e"), (3, "f")]
     warehouse = Warehouse(spark, out_dir)
@@ -61,7 +66,7 @@ def test_increments_read_back_in_order_and_are_gathered(spark, out_dir, monkeypa
     tables = read_tables(spark, out_dir)
     assert rows_of(tables["notes"]) == [(2, "e"), (3, "f")]
     assert rows_of(tables["log"], "key", "text") == sorted(edit[:2] for edit in edits)
-    assert len(list(Path(out_dir, "notes").iterdir())) == 4
+    assert sorted(int(folder.name[1]) for folder in Path(out_dir, "notes").iterdir()) == kept
 
 
 def test_folders_of_an_earlier_run_are_never_removed(spark, out_dir):
@@ -104,10 +109,29 @@ def test_jobs_build_on_each_other_and_never_reuse_a_deleted_key(spark, tmp_path,
     assert rows_of(lines) == [*SHOP["order_lines"], (7, 4, 4, 1, 40)]
 
 
+def test_a_published_view_follows_the_commits_of_other_jobs(spark, tmp_path, out_dir):
+    data_dir = write_dataset(tmp_path / "in", SHOP | {"basket_requests": [(1, None, 1, "4", "1")]})
+    record_payments(spark, data_dir, out_dir)
+    assert order_summary(spark, out_dir).count() == 2
+    place_orders(spark, data_dir, out_dir)
+    assert rows_of(spark.table("order_summary"), "total_amount") == [(40,), (770,), (980,)]
+
+
+def test_a_staged_function_leaves_only_its_result(spark):
+    @staged
+    def in_two_steps():
+        return stage(note(spark, 1, "a")).drop("removed")
+
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.glob("stage-*"))
+    assert rows_of(in_two_steps()) == [(1, "a")]
+    assert len(set(folder.glob("stage-*")) - before) == 1
+
+
 def test_staged_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with scratch_scope():
-        (staged,) = side_by_side(spark, [lambda: stage(note(spark, 1, "a"))])
-        file = Path(urlparse(staged.inputFiles()[0]).path)
+        (table,) = side_by_side(spark, [lambda: stage(note(spark, 1, "a"))])
+        file = Path(urlparse(table.inputFiles()[0]).path)
         assert file.is_relative_to(urlparse(shared_folder(spark)).path) and file.exists()
     assert not file.parent.exists()
 
