@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from time import monotonic, sleep
@@ -14,9 +16,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plateflow import Warehouse, read_tables
+from plateflow.functions.times import utc_now
 from plateflow.plans.orders.totals import line_subtotals, order_totals
-from plateflow.schema import FEEDS, STORED_TABLES
-from plateflow.streaming import demand, logins, requests, views
+from plateflow.schema import FEEDS, FOLLOW_UP_FEEDS, STORED_TABLES
+from plateflow.sources import warehouse as publishing
+from plateflow.streaming import checkout, demand, logins, requests, views
 from tests.awkward_data import awkward_tables
 from tests.shop import SHOP
 from tests.support import arrow_table, assert_matches_spec, rows_of
@@ -42,7 +46,7 @@ class Inbox:
 
     def __init__(self, folder: Path, tables: dict[str, list]):
         self.path, self._files = str(folder), 0
-        for name in FEEDS:
+        for name in FEEDS | FOLLOW_UP_FEEDS:
             (folder / f"{name}.parquet").mkdir(parents=True)
         for name in STORED_TABLES:
             pq.write_table(arrow_table(name, tables[name]), folder / f"{name}.parquet")
@@ -67,6 +71,20 @@ def in_three_batches(tables: dict[str, list], ordered: bool) -> list[dict[str, l
     return batches
 
 
+@contextmanager
+def crash_after_commit(monkeypatch) -> Iterator[None]:
+    """Stop a stream once its batch is published, but before Spark has recorded it."""
+    commit = Warehouse.commit
+
+    def crash(warehouse, change):
+        commit(warehouse, change)
+        raise InterruptedError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Warehouse, "commit", crash)
+        yield
+
+
 @pytest.mark.parametrize("job", IN_REQUEST_ORDER + IN_ANY_ORDER)
 def test_batches_repeats_and_a_crash_do_not_change_the_result(
     spark, tmp_path, out_dir, monkeypatch, job
@@ -74,15 +92,8 @@ def test_batches_repeats_and_a_crash_do_not_change_the_result(
     tables = awkward_tables(seed=7)
     inbox = Inbox(tmp_path / "input", tables)
     first, *later = in_three_batches(tables, ordered=job in IN_REQUEST_ORDER)
-    commit = Warehouse.commit
-
-    def crash_before_spark_records_the_batch(warehouse, change):
-        commit(warehouse, change)
-        raise InterruptedError("power cut")
-
     inbox.deliver(first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Warehouse, "commit", crash_before_spark_records_the_batch)
+    with crash_after_commit(monkeypatch):
         job(spark, inbox.path, out_dir)
     for batch in later:
         inbox.deliver(batch)
@@ -107,16 +118,109 @@ def test_later_batches_write_only_what_changed(spark, tmp_path, out_dir):
         assert sum(pq.read_metadata(file).num_rows for file in written) == 1
 
 
-def test_a_limit_on_lateness_drops_only_what_is_later(spark, tmp_path, out_dir):
+def test_a_basket_counts_however_late_it_is(spark, tmp_path, out_dir):
     inbox = Inbox(tmp_path / "input", SHOP)
-    newest, late, too_late = (datetime(2026, 3, day, 2) for day in (9, 8, 1))
+    newest, late = datetime(2026, 3, 9, 2), datetime(2020, 3, 8, 2)
     inbox.deliver({"basket_requests": [(1, newest, 1, "4,4", "1,2")]})
-    demand.stream_item_demand(spark, inbox.path, out_dir, max_lateness="2 days")
-    inbox.deliver({"basket_requests": [(2, late, 1, "4", "5"), (3, too_late, 1, "4", "7")]})
-    counted = demand.stream_item_demand(spark, inbox.path, out_dir, max_lateness="2 days")
+    demand.stream_item_demand(spark, inbox.path, out_dir)
+    inbox.deliver({"basket_requests": [(2, late, 1, "4", "5")]})
+    counted = demand.stream_item_demand(spark, inbox.path, out_dir)
     assert rows_of(counted) == [(4, late, 1, 1, 5), (4, newest, 1, 1, 3)]
 
 
+def rows_read_by_stage(spark) -> dict[int, int]:
+    """What the recent stages read from files, from the status store of this process."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    newest = map(stages.apply, range(min(stages.size(), 400)))
+    return {stage.stageId(): stage.inputRecords() for stage in newest}
+
+
+def test_a_later_batch_of_one_row_reads_little_of_large_tables(spark, tmp_path, out_dir):
+    count = 200_000
+    orders = [(1_000 * n, 1, None, "pending") for n in range(count)]
+    lines = [(100 * n, 1_000 * (n // 2), 4, 1) for n in range(2 * count)]
+    inbox = Inbox(tmp_path / "input", SHOP | {"food_orders": orders, "order_lines": lines})
+    status = {"action": "set_order_status", "order_id": 5_000_000, "status": "confirmed"}
+    update = dict(op="update", order_detail_id=700, order_id=9_000_000, item_id=3, quantity=1)
+    basket = {"customer_id": 1, "item_ids": "4", "quantities": "2"}
+    for job, feed, request in [
+        (requests.stream_order_totals, "line_changes", update),
+        (requests.stream_place_orders, "basket_requests", basket),
+        (views.stream_order_summary, "admin_requests", status),
+    ]:
+        for request_id in (1, 2):
+            inbox.deliver({feed: [{"request_id": request_id, **request}]})
+            start = max(rows_read_by_stage(spark), default=-1)
+            job(spark, inbox.path, out_dir)
+        read = sum(rows for stage, rows in rows_read_by_stage(spark).items() if stage > start)
+        assert 0 < read < 0.1 * (len(orders) + len(lines)), (job.__name__, read)
+
+
+def test_results_hold_when_increments_are_folded_between_restarts(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    monkeypatch.setattr(publishing, "MAX_INCREMENTS", 2)
+    tables = awkward_tables(seed=7)
+    inbox, job = Inbox(tmp_path / "input", tables), requests.stream_order_totals
+    for share, batches in (100, range(4)), (0.25, range(4, 7)):
+        monkeypatch.setattr(publishing, "FOLDING_SHARE", share)
+        for batch in batches:
+            inbox.deliver({"line_changes": tables["line_changes"][batch::7]})
+        assert_matches_spec(job(spark, inbox.path, out_dir, files_per_batch=1), job, inbox.path)
+
+
+def test_a_replayed_batch_keeps_the_dates_that_the_clock_gave_it(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    inbox, started = Inbox(tmp_path / "input", SHOP), utc_now()
+    inbox.deliver({"basket_requests": [(1, None, 1, "4", "1")]})
+    with crash_after_commit(monkeypatch):
+        requests.stream_place_orders(spark, inbox.path, out_dir)
+    restarted = utc_now()
+    inbox.deliver({"basket_requests": [(2, None, 1, "4", "1")]})
+    requests.stream_place_orders(spark, inbox.path, out_dir)
+    *_, (first,), (second,) = rows_of(read_tables(spark, out_dir)["food_orders"], "order_date")
+    assert started < first < restarted < second < utc_now()
+
+
+def test_checkout_pays_each_order_once_whichever_stream_is_ahead(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    strays = {"order_lines": [(6, 3, 4, 1, 40)], "payments": [(3, 4, None, "failed", 1)]}
+    inbox = Inbox(tmp_path / "input", SHOP | {name: SHOP[name] + strays[name] for name in strays})
+    payments = [(1, 12, "cheque"), (2, 12, "card "), (3, 12, "Cash"), (4, 13), (5, 99), (6, None)]
+    payments = [(number, None, *rest) for number, *rest in payments]
+    baskets = [(11, None, 1, "4", "2"), (12, None, 2, "3,4", "1,1"), (13, None, 9), (14, None, 1)]
+    inbox.deliver({"basket_requests": baskets[:1], "basket_payments": payments})
+    started = utc_now()
+    with crash_after_commit(monkeypatch):
+        checkout.stream_checkout(spark, inbox.path, out_dir)
+    assert rows_of(spark.table("order_summary"), "order_id") == [(1,), (2,), (5,)]
+
+    restarted = utc_now()
+    later = [payments[1], (7, None, 11, None, "Completed"), (8, None, 12, "Cash")]
+    inbox.deliver({"basket_requests": baskets, "basket_payments": later})
+    result = checkout.stream_checkout(spark, inbox.path, out_dir)
+    assert rows_of(result.drop("order_date", "payment_date")) == [
+        (11, 5, "Ada", 80, 1, 7, None, "Completed"),
+        (12, 6, "Bo", 160, 2, 2, "card ", "pending"),
+        (14, 7, "Ada", 0, 0, None, None, None),
+    ]
+    (placed, paid), *_ = rows_of(result, "order_date", "payment_date")
+    assert started < placed < restarted < paid < utc_now()
+    assert spark.table("order_summary").count() == 5
+    tables = read_tables(spark, out_dir)
+    assert rows_of(tables[checkout.WAITING_PAYMENTS], "request_id") == [(5,)]
+    logs = (tables[checkout.RECEIVED_PAYMENTS], tables[checkout.BASKET_PAYMENT_OUTCOMES])
+    assert [rows_of(log.dropna(subset="reason"), "request_id", "reason") for log in logs] == [
+        [(1, "bad_domain"), (6, "missing_value")],
+        [(3, "duplicate_payment"), (4, "no_such_order"), (8, "duplicate_payment")],
+    ]
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, out_dir):
     inbox = Inbox(tmp_path / "input", SHOP | {"payments": []})
 
