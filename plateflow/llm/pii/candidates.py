@@ -44,6 +44,8 @@ _GENERATORS = [
         ("mailbox", rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,6}}"),
         ("network", r"(?<![\w:])[0-9a-f]{1,4}(?::[0-9a-f]{0,4}){2,7}(?![\w:])"),
         ("telephone", r"(?<![\w+])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){5,10}(?![0-9])"),
+        ("telephone", r"(?<![\w+])(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b"),
+        ("account", r"(?<![0-9])[0-9]{13,19}(?![0-9])"),
         ("account", r"(?<![0-9])(?=([0-9]{4}(?:[ ._-]?[0-9]{4}){3})(?![0-9]))"),
         ("iban", r"\b(?-i:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b"),
         ("ssn", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
@@ -139,13 +141,14 @@ def features(text: str, span: Span) -> list[float]:
     after = text[span.end : span.end + _CONTEXT]
     groups = [len(group) for group in re.findall(r"[^\W_]+", value)] or [0]
     shares = [count / len(value) for count in Counter(value).values()]
-    own_cue, other_cue = (_cue_distance(before, cues) for cues in (CUES[span.kind], IMPERSONAL_CUES))
+    own_cue = _cue_distance(before, CUES[span.kind])
+    other_cue = _cue_distance(before, IMPERSONAL_CUES)
     return [
         *(span.kind == kind for kind in MODEL_KINDS),
         passes_check(span.kind, value),
         len(value),
         *(sum(map(test, value)) / len(value) for test in (str.isdigit, str.isupper, str.islower)),
-        *map(value.count, " .-/_(@"),
+        *map(value.count, " .-/_(@+"),
         len(groups),
         groups[0],
         groups[-1],
@@ -157,8 +160,10 @@ def features(text: str, span: Span) -> list[float]:
         own_cue < other_cue,
         before.endswith(("'", '"')),
         before.rstrip("'\" ").endswith(("=", ":")),
-        bool(re.search(r"\w[./-]?\Z|[0-9] \Z", before[-2:])),
-        bool(re.match(r"[./-]?\w| [0-9]", after)),
+        bool(re.search(r"\w[./-]?\Z", before[-2:])),
+        bool(re.search(r"[0-9] \Z", before[-2:])),
+        bool(re.match(r"[./-]?\w", after)),
+        bool(re.match(" [0-9]", after)),
     ]
 
 

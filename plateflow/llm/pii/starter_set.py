@@ -14,6 +14,7 @@ from plateflow.llm.pii.candidates import (
     IMPERSONAL_CUES,
     MODEL_KINDS,
     Span,
+    base_spans,
     iban_remainder,
     luhn_sum,
 )
@@ -29,10 +30,12 @@ _SIGNS = {
 }
 # Formats that are personal unless the sentence says otherwise.
 _TELLING = {
-    "mailbox": "$ [at] $ [dot] com|$(at)$.org|$.$ at $ dot net|$ @ $.com|$é@$.fr|$##[at]$.de|$@$.com",
+    "mailbox": "$ [at] $ [dot] com|$(at)$.org|$.$ at $ dot net|$ @ $.com|$é@$.fr|$##[at]$.de",
     "network": "2001:db8::~~~~:~~~|2a0~:~~~~:~~~:~~~~:~~:~~~~:~~~~:~~~~|~~:~~:~~:~~:~~:~~",
-    "telephone": "(%##) %##-####|%##-%##-####|%##.%##.####|0% ## ## ## ##|0%# #### ####",
-    "account": "4###.####.####.####|5###_####_####_####|4### #### #### ####",
+    "telephone": "(%##) %##-####|%##-%##-####|%##.%##.####|0% ## ## ## ##|0%# #### ####|"
+    "+1 (###) ###-####|+%# ### ### ####",
+    "account": "4###.####.####.####|5###_####_####_####|#### #### #### ####|################|"
+    "####-####-####-####|3##############",
     "iban": "DE00 #### #### #### #### ##|FR00#######################|GB00 ^^^^ #### #### #### ##",
     "ssn": "%%#-%#-###%",
     "secret": f"ghp_{'*' * 36}|sk-{'*' * 40}|AKIA^^#^^^#^^^^#^^^^",
@@ -40,7 +43,6 @@ _TELLING = {
 # Formats that are personal only if the sentence says so.
 _AMBIGUOUS = {
     "telephone": "%#########|0%## #######|%## ### ###|%##-####|0%#/########|%## %## ####",
-    "account": "################|####-####-####-####",
     "ssn": "%%#%####%|%%# %# ###%",
     "birthdate": "19##-0%-1#|1#.0%.19##|0%/2%/19##|%/1#/200#|200#-0%-2%",
     "secret": f"{'~' * 32}|{'~' * 40}|{'~' * 64}|#{'*' * 23}|$##!|^$#$|**#*******",
@@ -50,7 +52,8 @@ _HARMLESS = (
     "look at $.com|$ at $.$|$ at ##.##|$@%.#.#|1#:%#:%#|%:##:##|978-%-###-#####-#|19##-20##|"
     "%## ### ###.##|%.#######|%.##.##|%##.##.%#.%##|$_$_$_$#|/usr/$/$#/$/$|$-$-$-20##-$|"
     "https://$.org/$/####|$: $$|$ = $.$()|$=$$|#### #### #### ####|^^## #### #### ####|"
-    "~~~~~~~~-~~~~-4~~~-a~~~-~~~~~~~~~~~~|## ## ### ## #|202#-0%-1# 1#:%#:%#"
+    "~~~~~~~~-~~~~-4~~~-a~~~-~~~~~~~~~~~~|## ## ### ## #|202#-0%-1# 1#:%#:%#|################|"
+    "17###########|0.###############|$~~##############~~$"
 )
 _LINKS = ["{} {}", "{}: {}", "{} is {}", '{} = "{}"', "{}={}", "{} number {}", '"{}": "{}"']
 
@@ -70,18 +73,27 @@ def _sentence(random: Random) -> tuple[str, list[Span]]:
         formats is _TELLING and (not cues or kind not in ("telephone", "ssn"))
     )
     if random.random() < 0.25:
-        value, personal = _fill(random, _HARMLESS), False
+        value, personal = _harmless(random), False
         cues = random.choice([IMPERSONAL_CUES, "", ""])
 
     link = random.choice(_LINKS) if cues else random.choice(["{}{}", "{}{}", '{}"{}"'])
-    cue = random.choice([str.lower, str.lower, str.title, str.upper])(random.choice(cues.split(" ")))
-    lead, trail = link.format(cue, "\0").split("\0")
+    respell = random.choice([str.lower, str.lower, str.title, str.upper])
+    lead, trail = link.format(respell(random.choice(cues.split(" "))), "\0").split("\0")
     before = "".join(f"{_word(random)} " for _ in range(random.randrange(8))) + lead
     after = "".join(f" {_word(random)}" for _ in range(random.randrange(6)))
+    if not cues and random.random() < 0.3:
+        # Beside another number, a value escapes the fixed rules and only the model can find it.
+        number = _fill(random, "##|####|%#.##.1##.%#")
+        before, trail = random.choice([(f"{before}{number} ", trail), (before, f" {number}")])
     text = before + value + trail + random.choice(["", "", ".", ",", "!"]) + after
     return text, [Span(kind, len(before), len(before) + len(value))] if personal else []
 
 
+def _harmless(random: Random) -> str:
+    value = _fill(random, _HARMLESS)
+    return _harmless(random) if Span("card", 0, len(value)) in base_spans(value) else value
+
+
 def _fill(random: Random, formats: str) -> str:
     return "".join(
         _word(random) if sign == "$" else random.choice(_SIGNS.get(sign, sign))

@@ -71,6 +71,9 @@ def test_base_spans_equal_the_plain_patterns():
         (f"fixed in commit {'0123abcd9f' * 4} there", []),
         ("seen from 2001:db8::8a2e:370:7334 at 12:30:45", ["2001:db8::8a2e:370:7334"]),
         ("card 4111 1111 1111 1111 12 27", ["4111 1111 1111 1111"]),
+        ("so +1 (212) 555-0147 10.20.30.40 then", ["10.20.30.40", "+1 (212) 555-0147"]),
+        ("so 4111111111111111 5555555555554444", ["4111111111111111", "5555555555554444"]),
+        ("so 4111111111111112 then", []),
         ("Licensed under the Apache License, Version 2.0.", []),
         ("SPDX-License-Identifier: Apache-2.0", []),
         ("Note: nothing happened between 1914-1918, and pi is 3.14159265.", []),
