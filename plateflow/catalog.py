@@ -28,6 +28,8 @@ def all_jobs() -> dict[str, Job]:
 def sql_spec(job: Job) -> str | None:
     """The DuckDB SQL kept beside `job` under its name; None if SQL cannot state its result."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     spec = resources.files(package) / f"{job.__name__}.sql"
     return spec.read_text(encoding="utf-8") if spec.is_file() else None
 
