@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,16 +16,21 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function under `plans` and `streaming` that needs only `(spark, data_dir)`."""
+    """The jobs of every module under `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that need only `(spark, data_dir)`."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    own = (function for _, function in functions if function.__module__ == module.__name__)
+    return {job.__name__: job for job in own if _is_job(job)}
+
+
 def sql_spec(job: Job) -> str | None:
     """The DuckDB SQL kept beside `job` under its name; None if SQL cannot state its result."""
     package = job.__module__.rpartition(".")[0]

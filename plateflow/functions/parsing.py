@@ -41,8 +41,8 @@ def parse_money(text: Column) -> Column:
     exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"), F.lit(0))
     scale = F.greatest(F.least(exponent + whole_digits - leading_zeros, F.lit(9)), F.lit(-3))
     sign = F.when(text.startswith("-"), "-0.").otherwise("0.")
-    short = F.when(digits == "", "0").otherwise(F.concat(sign, digits, F.lit("e"), scale.cast("int")))
-    return F.when(is_number(text), short.try_cast(MONEY))
+    short = F.concat(sign, digits, F.lit("e"), scale.cast("int"))
+    return F.when(is_number(text), F.when(digits == "", "0").otherwise(short).try_cast(MONEY))
 
 
 def split_list(text: Column | str) -> Column:

@@ -64,10 +64,10 @@ def _menu_timeline(
     closures = with_action(requests, "delete_restaurant")
     edits = menu.check_requests(tables, with_action(requests, "save_item", "set_price"))
     asked = union_all([edits, with_action(requests, "delete_item").drop("restaurant_id")])
-    stored = tables["menu_items"]
-    concerned = named_in(stored, asked, "item_id").union(named_in(stored, closures, "restaurant_id"))
+    named = named_in(tables["menu_items"], asked, "item_id")
+    at_risk = named_in(tables["menu_items"], closures, "restaurant_id")
     # A stored item counts as saved before the first request.
-    as_saved = concerned.distinct().withColumn("action", F.lit("save_item"))
+    as_saved = named.union(at_risk).distinct().withColumn("action", F.lit("save_item"))
     events = stage(union_all([asked.select(*edits.columns), as_saved]))
     lines = _with_gone_by(named_in(tables["order_lines"], events, "item_id"), gone_orders)
     free = lines.groupBy("item_id").agg(F.max("gone_by").alias("free_after"))

@@ -89,7 +89,9 @@ def place_orders(tables: Tables, requests: DataFrame, as_of: datetime | None) ->
     last_keys = {name: tables.last_key(name) for name in ("food_orders", "order_lines")}
     keyed = stage(_with_keys(stage(judge_baskets(tables, requests)), *last_keys.values()))
     message = F.when(is_accepted(), PLACED_MESSAGE).alias("message")
-    outcomes = keyed.select("request_id", "order_id", "reason", message, "line_count", "total_amount")
+    outcomes = keyed.select(
+        "request_id", "order_id", "reason", message, "line_count", "total_amount"
+    )
     logged, placed = Change(appended={BASKET_OUTCOMES: outcomes}), accepted(keyed)
     if placed.isEmpty():
         return logged

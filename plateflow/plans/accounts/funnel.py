@@ -38,9 +38,10 @@ def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signups(tables: Tables) -> DataFrame:
-    """Each dated, accepted registration, with its `wait` for a basket and whether one was `paid`."""
+    """Each dated, accepted registration, its `wait` for a basket, and whether one was `paid`."""
     sent = F.col("requested_at")
-    registrations = screen_registrations(tables, with_action(tables["account_requests"], "register"))
+    requests = with_action(tables["account_requests"], "register")
+    registrations = screen_registrations(tables, requests)
     signups = stage(accepted(registrations).select("request_id", sent.alias("signed_up")).dropna())
     payments = (
         tables["basket_payments"]
@@ -59,4 +60,5 @@ def _signups(tables: Tables) -> DataFrame:
             F.bool_or(F.col("last_paid") >= sent).alias("paid"),
         )
     )
-    return signups.join(progress, "request_id", "left").withColumn("signup_day", day_of("signed_up"))
+    dated = signups.withColumn("signup_day", day_of("signed_up"))
+    return dated.join(progress, "request_id", "left")

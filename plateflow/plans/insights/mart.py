@@ -28,7 +28,8 @@ def build_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = N
     def add_facts(written: Tables) -> Change:
         orders = written[ORDERS].select("order_id", "customer_id", "order_month")
         items = written[ITEMS].select("item_id", "restaurant_id")
-        facts = source["order_lines"].join(items, "item_id", "left").join(orders, "order_id", "left")
+        lines = source["order_lines"]
+        facts = lines.join(items, "item_id", "left").join(orders, "order_id", "left")
         return Change(replaced={FACTS: facts}, partitioned_by={FACTS: "order_month"})
 
     def verify(written: Tables) -> Change:

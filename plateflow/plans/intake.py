@@ -48,7 +48,7 @@ class RequestKind:
 
 @dataclass(frozen=True)
 class Handled:
-    """A run's requests, the tables after it, and the outcomes of all requests of its kind so far."""
+    """A run's requests, the tables after it, and all outcomes of its kind so far."""
 
     requests: DataFrame
     after: Tables
@@ -163,4 +163,5 @@ def handle_feed(
     feed = read_tables(spark, data_dir)[kind.feed]
     warehouse = open_output(spark, data_dir, out_dir)
     after = warehouse.update(lambda tables: change_for(tables, kind, feed))
-    return Handled(once(feed.where(kind.selects()).select("request_id")), after, after[kind.outcomes])
+    requests = once(feed.where(kind.selects()).select("request_id"))
+    return Handled(requests, after, after[kind.outcomes])

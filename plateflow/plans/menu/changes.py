@@ -48,7 +48,8 @@ def reprice_after_price_changes(
     """
     run = handle_feed(spark, data_dir, out_dir, menu_changes("set_price"))
     items = run.after["menu_items"].join(run.found_by_first("item_id", "stored"), "item_id", "left")
-    prices = items.select("item_id", "price", F.coalesce("stored.price", "price").alias("old_price"))
+    old_price = F.coalesce("stored.price", "price").alias("old_price")
+    prices = items.select("item_id", "price", old_price)
     moved = (
         lookup(run.after["order_lines"], prices, "item_id")
         .groupBy("order_id")

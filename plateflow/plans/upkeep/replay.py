@@ -96,7 +96,9 @@ def _replay(warehouse: Warehouse, feeds: Mapping[str, DataFrame], as_of: datetim
     run(_waves_after_totals(as_of))
 
 
-def _all_outcomes(tables: Tables, feeds: Mapping[str, DataFrame], as_of: datetime | None) -> DataFrame:
+def _all_outcomes(
+    tables: Tables, feeds: Mapping[str, DataFrame], as_of: datetime | None
+) -> DataFrame:
     """The steps' outcomes in one shape. A request that no step selects is `ignored`."""
     waves = _waves_before_totals(as_of) + _waves_after_totals(as_of)
     steps = {name: kind for wave in waves for name, kind in wave.items()}

@@ -28,8 +28,8 @@ def load_values(
     """
     payloads = F.lit([json.dumps(dict(row), default=_spelled) for row in rows])
     listed = spark.tvf.posexplode(payloads.cast("array<string>")).toDF("place", "payload")
-    numbered = listed.select((F.col("place").cast("long") + first_id).alias("request_id"), "payload")
-    return conform_payloads(numbered, table, as_of)
+    number = (F.col("place").cast("long") + first_id).alias("request_id")
+    return conform_payloads(listed.select(number, "payload"), table, as_of)
 
 
 def _spelled(value: object) -> str:

@@ -79,7 +79,7 @@ def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete each query's shuffle files as it ends, not at some later garbage collection.
+    """Have Spark delete each query's shuffle files as it ends, not at a later garbage collection.
 
     This suits a chain of large staged steps, whose shuffles would otherwise pile up on disk.
     """

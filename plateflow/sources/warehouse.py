@@ -96,7 +96,7 @@ class Warehouse:
         return f"{self.root}/_streams/{self._origin['first_version']}/{stream}"
 
     def publish_view(self, name: str, view: View) -> DataFrame:
-        """Offer `view` to SQL under `name`. It follows every commit that this process makes here."""
+        """Offer `view` to SQL under `name`. It follows every commit this process makes here."""
         _published.setdefault(self.spark, {})[name] = self.root, view
         rows = view(self.tables)
         rows.createOrReplaceTempView(name)
@@ -167,12 +167,13 @@ class Warehouse:
         after = tables.after(replace(change, follow_ups=()))
         writes: list[Callable[[], None]] = []
         for name in sorted(change.touched):
-            if name in change.replaced or name not in layouts or self._outgrown(name, layouts[name]):
+            layout = layouts.get(name)
+            if name in change.replaced or not layout or self._outgrown(name, layout):
                 rows = after.with_notes(name)
                 folder = self._plan(writes, name, rows, change.partitioned_by.get(name))
                 layouts[name] = _Layout(rows.schema.jsonValue(), folder)
             else:
-                layouts[name] = self._plan_increments(writes, name, layouts[name], change)
+                layouts[name] = self._plan_increments(writes, name, layout, change)
         side_by_side(self.spark, writes)
         written = self._reading(after, layouts)
         for step in change.follow_ups:
@@ -195,7 +196,8 @@ class Warehouse:
             # Unlike a repartition, a rebalance splits the task of a large part.
             writer = rows.hint("rebalance", partition).write.partitionBy(partition)
         else:
-            writer = rows.sortWithinPartitions(_file_order(name, rows)).write.options(**_SMALL_PAGES)
+            ordered = rows.sortWithinPartitions(_file_order(name, rows))
+            writer = ordered.write.options(**_SMALL_PAGES)
         writes.append(partial(writer.parquet, folder.path))
         return folder.name
 

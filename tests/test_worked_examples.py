@@ -32,12 +32,12 @@ from tests.support import column_by_key, rows_of, write_dataset
 def shop_with(tmp_path):
     """Write the shop with some tables replaced. Requests given as dicts are numbered from 1."""
 
+    def numbered(rows: list) -> list:
+        return [{"request_id": n} | r if isinstance(r, dict) else r for n, r in enumerate(rows, 1)]
+
     def write(**tables: list) -> str:
-        numbered = {
-            name: [{"request_id": n} | r if isinstance(r, dict) else r for n, r in enumerate(rows, 1)]
-            for name, rows in tables.items()
-        }
-        return write_dataset(tmp_path / "input", SHOP | numbered)
+        replaced = {name: numbered(rows) for name, rows in tables.items()}
+        return write_dataset(tmp_path / "input", SHOP | replaced)
 
     return write
 
@@ -146,7 +146,8 @@ def test_a_receipt_lists_its_lines_in_order(spark, shop_with):
 
 def test_merged_accounts_pass_on_contacts_and_orders(spark, shop_with, out_dir):
     # The accounts are made up for the test.
-    doubles = [(5, "A", "ADA@example.test ", None, "", "x"), (9, "B", "ada@example.test", "1", "Y", "y")]
+    doubles = [(5, "A", "ADA@example.test ", None, "", "x")]
+    doubles += [(9, "B", "ada@example.test", "1", "Y", "y")]
     orders = [(n, customer, NOON, "pending") for n, customer in enumerate([1, 9, 9, 77])]
     data_dir = shop_with(customers=SHOP["customers"] + doubles, food_orders=orders)
     for _ in range(2):
@@ -178,10 +179,12 @@ def test_the_funnel_counts_only_steps_in_the_right_order(spark, shop_with):
     # The accounts are made up for the test.
     account = {"action": "register", "requested_at": NOON, "name": "New", "password": "pw"}
     emails = [f"{name}@example.test" for name in ("a", "b", "c", "ada")]
-    baskets = [(1, after(10), 1), (2, after(90), 1), (3, after(21), 2), (4, after(-1), 3), (5, NOON, 4)]
+    baskets = [(1, after(10), 1), (2, after(90), 1), (3, after(21), 2)]
+    baskets += [(4, after(-1), 3), (5, NOON, 4)]
+    payments = [(1, after(90), 2, None, "Completed "), (2, after(20), 3, None, "completed")]
     data_dir = shop_with(
         account_requests=[account | {"email": email} for email in emails],
         newcomer_baskets=baskets,
-        basket_payments=[(1, after(90), 2, None, "Completed "), (2, after(20), 3, None, "completed")],
+        basket_payments=payments,
     )
     assert rows_of(signup_funnel(spark, data_dir)) == [(date(2025, 6, 1), 3, 2, 1, 15.5)]
