@@ -11,6 +11,8 @@ from random import Random
 from plateflow.llm.pages.dom import ARTICLE_WORDS, FURNITURE_WORDS
 
 _NEUTRAL_NAMES = "wrapper container page row col inner grid box block layout".split()
+_BLOCK_KINDS = ["p"] * 12 + "linked linked h2 h3 ul ol table quote pre figure bare".split()
+_COMMENT_TAGS = ["div", "li", "article", 'div class="comment"', 'div class="text"']
 
 
 def labelled_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -56,7 +58,7 @@ class _PageMaker:
         )
 
     def _block(self) -> str:
-        match self._pick(["p"] * 12 + "linked linked h2 h3 ul ol table quote pre figure bare".split()):
+        match self._pick(_BLOCK_KINDS):
             case "p":
                 return f"<p>{self._content(1, self._pick([3, 15, 40, 120]))}</p>"
             case "linked":
@@ -112,9 +114,10 @@ class _PageMaker:
             case "form":
                 inner = f"<p>{self._words(3, 20)}</p><label>{self._words(1, 2)}</label><input>"
             case "comments":
-                one = self._pick(["div", "li", "article", 'div class="comment"', 'div class="text"'])
+                one = self._pick(_COMMENT_TAGS)
                 thread = _element(one, f"<b>{self._words(1, 2)}</b>{prose}") * self._pick([1, 2, 6])
-                return _element(self._named(["comments", "discussion", "replies"]), heading + thread)
+                opening = self._named(["comments", "discussion", "replies"])
+                return _element(opening, heading + thread)
             case _:
                 opening = self._named(FURNITURE_WORDS, self._pick(["p", "p", "ul", "span"]))
                 return _element(opening, self._words(2, 25))

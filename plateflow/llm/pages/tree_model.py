@@ -2,8 +2,8 @@
 
 The potential between a parent and its child is a logistic function of the child's features, with
 separate weights for each state of the parent. A node's own potential weighs the same features by
-the node's `mass`, such as its share of a page's text, so a thousand comments push on their container
-no harder than one long comment does. Sum-product message passing gives exact marginals.
+the node's `mass`, such as its share of a page's text, so a thousand comments push on their
+container no harder than one long one does. Sum-product message passing gives exact marginals.
 
 Many trees are laid end to end and handled a depth at a time, in a few array operations each.
 """
@@ -50,8 +50,8 @@ def sum_product(forest: Forest, own: np.ndarray, edge: np.ndarray) -> tuple[np.n
         np.add.at(below[1], forest.parent[nodes], upward[1] - upward[0])
     marginal = np.exp(below[1] - np.logaddexp(*below))
     for nodes in forest.levels:
-        downward = marginal[forest.parent[nodes]]
-        marginal[nodes] = (1 - downward) * given_parent[0, nodes] + downward * given_parent[1, nodes]
+        downward = _both_states(marginal[forest.parent[nodes]])
+        marginal[nodes] = (downward * given_parent[:, nodes]).sum(axis=0)
     return marginal, given_parent
 
 
@@ -75,7 +75,8 @@ class TreeModel:
             prior = np.exp(edge[:, 1])
             observed = _both_states(labels[forest.parent]) * (labels - prior)
             expected = _both_states(marginal[forest.parent]) * (given_parent - prior)
-            errors = [*(observed - expected) * (forest.depth > 0), (labels - marginal) * forest.mass]
+            edge_errors = (observed - expected) * (forest.depth > 0)
+            errors = [*edge_errors, (labels - marginal) * forest.mass]
             slope = np.stack([np.bincount(columns, row[nodes], len(names) + 1) for row in errors])
             slope -= _RIDGE * model.weights
             mean += (1 - _MOMENTUM) * (slope - mean)

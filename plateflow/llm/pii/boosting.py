@@ -12,6 +12,7 @@ import numpy as np
 
 _BINS = 32
 _RIDGE = 1.0
+_LEARNING_RATE = 0.3
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -28,7 +29,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss, with splits chosen from quantile histograms."""
         edges = np.quantile(rows, np.arange(_BINS) / (_BINS - 1), axis=0, method="lower").T
@@ -46,7 +47,7 @@ class BoostedTrees:
                 model.threshold[tree, first : 2 * first] = edges[feature, cut]
                 node = 2 * node + (bins[everyone, feature[node]] > cut[node])
             step = np.bincount(node, slope, width) / (np.bincount(node, curve, width) + _RIDGE)
-            model.leaves[tree] = rate * step
+            model.leaves[tree] = _LEARNING_RATE * step
             margins += model.leaves[tree, node]
         return model
 

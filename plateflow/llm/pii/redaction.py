@@ -51,7 +51,7 @@ class Detector:
         _, rows, labels = _examples([row for place, row in enumerate(labelled) if place % 4])
         kinds, held_rows, held_labels = _examples(labelled[::4])
         if len(set(labels)) < 2 or not len(kinds):
-            raise ValueError("the labelled texts need candidates that are personal and that are not")
+            raise ValueError("the labelled texts need both personal and harmless candidates")
         trees = BoostedTrees.fit(rows, labels)
         margins = trees.margins(held_rows)
         calibration = platt_scaling(margins, held_labels)
@@ -99,7 +99,7 @@ def starter_detector() -> Detector:
 
 
 def fit_detector(labelled: DataFrame, max_rows: int = 20_000, precision: float = 0.99) -> Detector:
-    """Train on at most `max_rows` rows, chosen by hash, of `text` and `spans` (kind, start, end)."""
+    """Train on at most `max_rows` rows of `text` and `spans` (kind, start, end), by hash."""
     sample = labelled.select(or_empty("text"), "spans").orderBy(F.xxhash64("text")).limit(max_rows)
     rows = [
         (text, [Span(span.kind, span.start, span.end) for span in spans or []])

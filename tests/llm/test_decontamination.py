@@ -44,7 +44,8 @@ def test_exact_edited_and_partial_copies_are_found_and_lookalikes_are_not(spark)
         " ".join(words[5:20]),
     ]
     harmless = [" ".join(words[:7]), " ".join(reversed(words)), ""]
-    texts = [f"{prose(n, 100)} {part} {prose(n + 50, 9)}" for n, part in enumerate(leaks + harmless)]
+    parts = enumerate(leaks + harmless)
+    texts = [f"{prose(n, 100)} {part} {prose(n + 50, 9)}" for n, part in parts]
     items = benchmark(spark, [(1, ITEM), (1, ITEM), (2, None), (3, ""), (4, "one"), (None, ITEM)])
     matches = benchmark_matches(documents(spark, texts + ODD_TEXTS), items)
     assert rows_of(matches, "doc_id", "item_id") == [(n, 1) for n in range(len(leaks))]
@@ -52,7 +53,7 @@ def test_exact_edited_and_partial_copies_are_found_and_lookalikes_are_not(spark)
 
 
 def test_an_item_in_most_documents_and_a_template_in_all_items(spark):
-    template = "which one of the following statements about the passage above is the correct one here"
+    template = "which one of the following statements about the passage above is the correct one"
     items = [(n, f"{template} {prose(600 + n, 25)}") for n in range(30)]
     leak = edited(items[0][1], 3, seed=2)
     texts = [f"{prose(n, 20)} {leak}" for n in range(300)] + [f"{template} {prose(1, 60)}"]

@@ -24,6 +24,7 @@ from tests.support import rows_of
 ONE, TWO, OTHER = (" ".join(prose(seed, 45).split()) for seed in (1, 2, 3))
 STORY = f"<h1>Big news</h1><p>{ONE}</p><h2>More</h2><p>{TWO}</p>"
 MENU = "<ul>" + '<li><a href="/">Home page</a></li>' * 5 + "</ul>"
+TEASER = '<article><h3><a href="/x">Another long story title</a></h3><p>A short lead.</p></article>'
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
     f"<aside><h3>About</h3><p>{OTHER}</p></aside></main><footer><p>{OTHER}</p></footer>",
@@ -44,8 +45,7 @@ LAYOUTS = {
     "unnamed prose beside an article": f"<div><p>{OTHER}</p></div><article>{STORY}</article>"
     f"<section><h3>Readers say</h3>{f'<div><b>Ann</b><p>{OTHER}</p></div>' * 4}</section>",
     "teasers": f"<main><article>{STORY}</article><section><h2>Read on</h2>"
-    + '<article><h3><a href="/x">Another long story title</a></h3><p>A short lead.</p></article>' * 3
-    + "</section></main>",
+    f"{TEASER * 3}</section></main>",
 }
 
 
@@ -80,7 +80,8 @@ def test_text_is_decoded_and_spaced_as_a_reader_sees_it():
 
 def test_a_model_fitted_from_a_table_is_accurate_on_held_out_pages(spark):
     rows = [*labelled_pages(700, seed=1), (None, None)]
-    model = fit_content_model(spark.createDataFrame(rows, "html string, text string"), max_pages=600)
+    labelled = spark.createDataFrame(rows, "html string, text string")
+    model = fit_content_model(labelled, max_pages=600)
     markup, texts = zip(*labelled_pages(300, seed=2))
     found = {(n, block) for n, blocks in enumerate(main_blocks(markup, model)) for block in blocks}
     wanted = {(n, block) for n, text in enumerate(texts) for block in text.split("\n")}

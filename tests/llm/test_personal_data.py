@@ -48,7 +48,8 @@ def plain_base_spans(text: str) -> list[tuple]:
 
 def test_base_spans_equal_the_plain_patterns():
     random, kinds = Random(0), set()
-    pieces = [*"@@..-+ (\n0149é٣😀", "a.b", "x@y.z", "1.2", "255", "256.", "0000", "4111 1111", "+1 555"]
+    pieces = [*"@@..-+ (\n0149é٣😀", "a.b", "x@y.z", "1.2", "255", "256.", "0000"]
+    pieces += ["4111 1111", "+1 555"]
     for _ in range(20_000):
         text = "".join(random.choices(pieces, k=random.randrange(25)))
         assert sorted(base_spans(text)) == sorted(plain_base_spans(text)), repr(text)

@@ -16,8 +16,10 @@ from tests.support import in_order, rows_of
 
 # Records as another tool might write them, made up for the test.
 FOREIGN = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: one\r\n two\r\ncontent-length: 4\r\n\r\ninfo\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 14\r\n\r\n\xff\x00\r\n\r\nWARC/1.0\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: one\r\n two\r\n"
+    b"content-length: 4\r\n\r\ninfo\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 14\r\n\r\n"
+    b"\xff\x00\r\n\r\nWARC/1.0\r\n\r\n",
 ]
 
 
