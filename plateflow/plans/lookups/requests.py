@@ -78,11 +78,12 @@ def basket_queue_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_request_waits(
     spark: SparkSession, data_dir: str, *, as_of: datetime | None = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Stamp each payment request with the business time, and show how long it has waited."""
-    waited = seconds_between(F.col("requested_at"), moment(as_of))
+    """Stamp each payment request with `as_of` or the clock, and show how long it has waited."""
+    now = moment(as_of)
+    waited = seconds_between(F.col("requested_at"), now)
     return once(read_tables(spark, data_dir)["payment_requests"]).select(
         "request_id",
-        moment(as_of).alias("payment_date"),
+        now.alias("payment_date"),
         F.floor(waited).cast("long").alias("waited_seconds"),
     )
 

@@ -77,6 +77,16 @@ def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for files that are needed only until the block ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "files")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each query's shuffle files as it ends, not at a later garbage collection.

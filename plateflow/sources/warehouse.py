@@ -133,7 +133,8 @@ class Warehouse:
         for session, views in list(_published.items()):
             for name, (root, view) in list(views.items()):
                 if root == self.root:
-                    view(Warehouse(session, root).tables).createOrReplaceTempView(name)
+                    seen = self if session is self.spark else Warehouse(session, root)
+                    view(seen.tables).createOrReplaceTempView(name)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
