@@ -18,6 +18,7 @@ from plateflow.llm.shuffle import write_shuffled_shards
 from plateflow.llm.tokens.bpe import BytePairCoding
 from plateflow.llm.tokens.digests import with_digests
 from plateflow.llm.tokens.store import read_token_documents, write_token_store
+from plateflow.sources.scratch import scratch_folder
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,10 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive all pages as indexed WARC files, and describe each record as it is read back."""
-    archives = warc.write_archives(read_corpus_table(spark, data_dir, "pages"))
-    records = warc.read_records(warc.read_index(spark, warc.normalise_archives(archives, out_dir)))
+    with scratch_folder(spark) as streams:
+        archives = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), streams)
+        folder = warc.normalise_archives(archives, out_dir)
+    records = warc.read_records(warc.read_index(spark, folder))
     headers, is_revisit = F.col("headers"), F.col("record_type") == "revisit"
     stated_size = F.col("http_headers")["content-length"].cast("long")
     stated_digest = F.substring_index(headers["warc-payload-digest"], ":", -1)
