@@ -30,7 +30,7 @@ from plateflow.llm.corpus import only_documents, texts_by_id, without_documents
 from plateflow.llm.workers import map_batches
 from plateflow.operators.graphs import connected_components
 from plateflow.operators.joins import lookup, tiled_join
-from plateflow.sources.scratch import stage, staged
+from plateflow.sources.scratch import shuffles_released, stage, staged
 
 # The longest inverted list whose members are paired directly.
 SHORT_LIST = 4
@@ -91,7 +91,9 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Keep the smallest doc_id of each group, with all its columns. Rows without an id stay."""
-    return without_documents(docs, near_duplicate_groups(docs, rule).where(~F.col("kept")))
+    with shuffles_released(docs.sparkSession):
+        groups = near_duplicate_groups(docs, rule)
+    return without_documents(docs, groups.where(~F.col("kept")))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
