@@ -44,7 +44,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    support: float = 0.7
+    support: float = 0.6
     tail: float = 1e-7
     min_group: int = 100
 

@@ -31,7 +31,7 @@ _FIT = ["scope", "start"]
 
 
 @staged
-def robust_estimates(points: DataFrame, size: int, support: float = 0.7) -> DataFrame:
+def robust_estimates(points: DataFrame, size: int, support: float) -> DataFrame:
     """The `centre` and flat `precision` matrix of the vectors `point` in each `scope`.
 
     `points` is read several times. Scale each of the `size` coordinates so that a difference of 1

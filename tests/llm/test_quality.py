@@ -47,7 +47,7 @@ def test_the_estimate_ignores_a_quarter_of_outliers(spark):
     rows = [("mixed", point) for point in np.vstack([clean, cluster]).tolist()]
     rows += [("constant", [5.0, 5.0])] * 50
     points = stage(spark.createDataFrame(rows, "scope string, point array<double>").coalesce(2))
-    constant, (_, centre, precision) = rows_of(robust_estimates(points, 2))
+    constant, (_, centre, precision) = rows_of(robust_estimates(points, 2, support=0.7))
     assert constant == ("constant", [5, 5], [1, 0, 0, 1])
     assert np.abs(np.array(centre) - [10, -20]).max() < 2
     assert np.abs(np.linalg.inv(np.reshape(precision, (2, 2))) / covariance - 1).max() < 0.15
@@ -71,6 +71,13 @@ def test_each_source_has_its_own_normal(spark):
     assert (kept.columns, rows_of(kept, "doc_id")) == (docs.columns, wanted)
 
 
+def test_copies_of_one_junk_text_in_a_third_of_the_rows_do_not_become_normal(spark):
+    # A deliberately corrupted text, made up for the test.
+    texts = [prose(n, 120) for n in range(100)] + [prose(0, 120).replace(" ", "$$$ ")] * 50
+    verdicts = column_by_key(judge_quality(documents(spark, texts)), "doc_id", "kept")
+    assert list(verdicts.values()) == [True] * 100 + [False] * 50
+
+
 def test_tables_with_nothing_to_fit(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
     assert rows_of(judge_quality(documents(spark, [None])), "kept", "distance") == [(False, None)]
