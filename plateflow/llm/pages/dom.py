@@ -81,6 +81,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     """What the markup says about each node, on its own and against its siblings."""
     features, page = [["whole page"]], nodes[0]
     prose_before = [0] * len(nodes)
+    titled = {node.parent for node in nodes if node.tag == "h1"}
     for node in nodes[1:]:
         parent, tag = nodes[node.parent], node.tag
         kind = "text" if node.text else "prose" if tag in _PROSE else "region"
@@ -104,6 +105,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
                 f"{kind} hint {node.hint} share {share} headline {headline}",
                 f"{kind} article {article} headline {headline} under {parent.tag == 'article'}",
                 f"{kind} story {_whereabouts(node.stories, parent.stories)}",
+                f"{kind} hint {node.hint} beside title {node.parent in titled}",
                 f"{kind} share {share} place {place}",
                 f"{kind} links {links}",
                 f"{tag} links {links}",

@@ -11,7 +11,7 @@ from random import Random
 from plateflow.llm.pages.dom import ARTICLE_WORDS, FURNITURE_WORDS
 
 _NEUTRAL_NAMES = "wrapper container page row col inner grid box block layout".split()
-_BLOCK_KINDS = ["p"] * 12 + "linked linked h2 h3 ul ol table quote pre figure bare".split()
+_BLOCK_KINDS = ["p"] * 12 + "div div linked linked h2 h3 ul ol table quote pre figure bare".split()
 _COMMENT_TAGS = ["div", "li", "article", 'div class="comment"', 'div class="text"']
 
 
@@ -59,8 +59,8 @@ class _PageMaker:
 
     def _block(self) -> str:
         match self._pick(_BLOCK_KINDS):
-            case "p":
-                return f"<p>{self._content(1, self._pick([3, 15, 40, 120]))}</p>"
+            case "p" | "div" as tag:
+                return _element(tag, self._content(1, self._pick([3, 15, 40, 120])))
             case "linked":
                 before, link, after = self._words(1, 20), self._words(1, 5), self._words(1, 9)
                 self._blocks.append(f"{before} {link} {after}")
@@ -98,7 +98,7 @@ class _PageMaker:
         return _element(opening, inner + self._maybe(0.5, self._links()))
 
     def _furniture(self, least: int, most: int) -> str:
-        makers = [self._named_furniture] * 3 + [self._anonymous_furniture]
+        makers = [self._named_furniture] * 2 + [self._anonymous_furniture]
         return "".join(self._pick(makers)() for _ in range(self._random.randint(least, most)))
 
     def _named_furniture(self) -> str:
@@ -126,10 +126,12 @@ class _PageMaker:
 
     def _anonymous_furniture(self) -> str:
         inner = self._pick([self._links(), self._links(), f"{self._words(2, 9)}<input>"])
-        if sum(map(len, self._blocks)) > 400 and self._random.random() < 0.4:
-            inner = self._maybe(0.5, "<p>") + self._words(2, 16)
-            if self._is_marked and self._random.random() < 0.7:
-                inner = self._maybe(0.6, _element("h3", self._words(1, 3))) + self._other_prose()
+        if sum(map(len, self._blocks)) > 400 and self._random.random() < 0.6:
+            heading = self._maybe(0.6, _element("h3", self._words(1, 3)))
+            note = self._maybe(0.5, "<p>") + self._words(2, 16)
+            column = f"{heading}<p>{self._words(8, 40)}</p>{self._links()}"
+            others = [heading + self._other_prose()] * 2 if self._is_marked else []
+            inner = self._pick([note, column, *others])
         return _element(self._pick(["div", "section", self._named(_NEUTRAL_NAMES)]), inner)
 
     def _other_prose(self) -> str:

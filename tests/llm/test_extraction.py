@@ -34,6 +34,16 @@ LAYOUTS = {
     f'<div class="x3">{MENU}</div></div><div class="x4">© 2020 Some site</div>',
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table>",
     "bare": STORY,
+    "divisions as paragraphs": f"<div>{MENU}</div><div>{STORY.replace('p>', 'div>')}</div>",
+    "line breaks": f"<table><tr><td>{MENU}<td><h1>Big news</h1>{ONE}<br><br>More<br>{TWO}</table>",
+    "headline above the body": f'<div class="top">{MENU}</div><h1>Big news</h1><div id="content">'
+    f'{STORY.partition("</h1>")[2]}</div><div class="site-footer">{OTHER}</div>',
+    "furniture inside main": f'<main><div role="alert">{OTHER}</div>{STORY}<ul class="share">'
+    f'<li>Share this</ul><aside>{OTHER}</aside><div class="comment-list">{OTHER}</div></main>',
+    "sections": f"<article><header><h1>Big news</h1></header><section><p>{ONE}</section><section>"
+    f"<h2>More</h2><blockquote>{TWO}</blockquote></section><footer>Filed here</footer></article>",
+    "anonymous side column": f'<div class="c1"><div class="c2">{STORY}</div><div class="c3">'
+    f'<h3>About us</h3><p>{OTHER[:120]}</p>{MENU}</div></div><div class="c4">{OTHER[:90]}</div>',
     "long thread": f'<article>{STORY}<section id="comments"><h2>Comments</h2>'
     + f"<article><p>{OTHER}</p></article>" * 300
     + "</section></article>",
