@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plateflow.llm import arrays
-from plateflow.llm.tokens.words import WordEncoder, share_tokenizer
+from plateflow.llm.tokens.words import PreTokenizer, WordEncoder, share_tokenizer
 from plateflow.llm.workers import prepare_workers
 
 # Byte-level vocabularies spell printable bytes as themselves and the others from U+0100 upwards.
@@ -124,13 +124,12 @@ class _Codec:
 
     def __init__(self, definition: str):
         spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._splitter = PreTokenizer(tokenizer)
         self._model = PrefixEncoder(spec["model"])
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._words = WordEncoder(lambda words: map(self._encode_word, words))
+        self._words = WordEncoder(self._encode_word)
 
         self._joins_bytes = spec["decoder"] is not None
         tokens = {number: token for token, number in (spec["model"]["vocab"] | self._added).items()}
@@ -161,8 +160,10 @@ class _Codec:
         for part in self._added_pattern.split(word):
             if part in self._added:
                 ids.append(self._added[part])
+            elif piece := self._splitter.plain_piece(part):
+                ids += self._model.encode(piece)
             else:
-                for piece, _ in self._split(self._normalize(part)):
+                for piece in self._splitter.pieces(part):
                     ids += self._model.encode(piece)
         return ids
 

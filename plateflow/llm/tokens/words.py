@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +20,17 @@ from plateflow.sources import files
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # The words that one worker remembers, at about 130 bytes each.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 800_000
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
-_PROBE = "It's  a probe:\n\n\tcafé 1234 .\r\n  End \u00a0 here. "
+_PROBE = "It's  a probe:\n\n\tcafé 1234 .\r\n  End \u00a0 here. So,\nÉt.c"
 
 
 class WordEncoder:
-    """Cuts texts before white space, and asks `encode_words` only for words it has not seen."""
+    """Cuts texts into words, and asks `encode_word` only for those it has not seen."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Iterable[int]]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_word: Callable[[str], Iterable[int]]):
+        self._encode_word = encode_word
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,34 +44,68 @@ class WordEncoder:
 
     def _look_up(self, words: np.ndarray) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+            # The words that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
         encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_words([words[place].decode() for place in new])):
-            encoded[place] = self._known[words[place]] = array("i", ids).tobytes()
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            ids = array("i", self._encode_word(words[place].decode()))
+            encoded[place] = self._known[words[place]] = ids.tobytes()
         return encoded
 
 
+class PreTokenizer:
+    """A tokenizer's normalizing and splitting, with a shortcut for plain runs of Latin letters.
+
+    The shortcut is learned by asking the tokenizer how it spells each letter inside a word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = self._spellings(filter(str.isalpha, map(chr, range(0x250))), before="a")
+        leads = self._spellings(" \n", before="")
+        self._plain = re.compile(f"(?:{'|'.join(leads)})?[a{''.join(letters)}]+")
+        self._table = str.maketrans(letters | leads)
+
+    def plain_piece(self, word: str) -> str | None:
+        """The one piece of a plain word, None for any other word."""
+        return word.translate(self._table) if self._plain.fullmatch(word) else None
+
+    def pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self._split(self._normalize(text))]
+
+    def _spellings(self, signs: Iterable[str], before: str) -> dict[str, str]:
+        probed = {sign: self.pieces(f"{before}{sign}a") for sign in signs}
+        return {sign: own[0][len(before) : -1] for sign, own in probed.items() if len(own) == 1}
+
+
 def library_encoder(definition: str) -> WordEncoder:
     """Encodes with the `tokenizers` library, without special tokens, truncation or padding."""
     tokenizer = _plain_tokenizer(definition)
+    splitter, tokenize = PreTokenizer(tokenizer), tokenizer.model.tokenize
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    has_plain_added_token = any(map(splitter.plain_piece, added))
 
-    def encode_words(words: list[str]) -> Iterable[list[int]]:
-        return (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
+    def encode_word(word: str) -> list[int]:
+        if not has_plain_added_token and (piece := splitter.plain_piece(word)):
+            return [token.id for token in tokenize(piece)]
+        return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return WordEncoder(encode_words)
+    return WordEncoder(encode_word)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast[str]:
     """Broadcast a tokenizer's JSON file, by default `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`.
 
-    A path without a scheme is local to the submitting machine. A tokenizer whose tokens can reach
-    from one word into the white space after it is refused.
+    A path without a scheme is local to the submitting machine. A tokenizer is refused if it
+    encodes a probe with its added tokens differently word by word than as a whole.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = files.read_text(spark, path if ":/" in path else f"file:{os.path.abspath(path)}")
-    whole = _plain_tokenizer(definition).encode(_PROBE, add_special_tokens=False).ids
-    if library_encoder(definition).encode(pa.array([_PROBE]))[0].tolist() != whole:
+    tokenizer = _plain_tokenizer(definition)
+    probe = " ".join([_PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
+    whole = tokenizer.encode(probe, add_special_tokens=False).ids
+    if library_encoder(definition).encode(pa.array([probe]))[0].tolist() != whole:
         raise ValueError(f"{path} does not encode texts word by word")
     return spark.sparkContext.broadcast(definition)
 
@@ -82,10 +118,12 @@ def _plain_tokenizer(definition: str) -> Tokenizer:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each place where ASCII white space begins a run."""
+    """The bounds of the texts, the starts of ASCII white space, and a stop or comma after a-z."""
     is_space = arrays.is_ascii_space(data)
     after_word = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[after_word] = ~_IN_WIDE_SPACE[data[after_word - 2]]
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops] = data[stops - 1] - np.uint8(ord("a")) < 26
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
