@@ -25,7 +25,7 @@ def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 def partition_file(folder: str, suffix: str) -> str:
     """The running task's own file, which every attempt of that task names alike."""
-    return f"{folder}/part-{TaskContext.get().partitionId():06d}{suffix}"
+    return f"{folder}/part-{TaskContext.get().partitionId():08d}{suffix}"
 
 
 def open_file(path: str) -> pa.NativeFile:

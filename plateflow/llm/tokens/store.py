@@ -1,6 +1,6 @@
 """A corpus as one stream of token ids, stored in Re-Pair compressed shards.
 
-    <folder>/part-000007.rpg    shards end to end, in ascending doc_id order
+    <folder>/part-00000007.rpg  shards end to end, in ascending doc_id order
     <folder>/index/             Parquet: each shard's file, offset, length, start and n_tokens
 
 A shard holds whole documents and has its own grammar. It is a header, the doc_ids as 64-bit

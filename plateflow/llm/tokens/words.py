@@ -19,8 +19,8 @@ from plateflow.sources import files
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# The words that one worker remembers, at about 130 bytes each.
-_REMEMBERED_WORDS = 800_000
+# The words that one worker remembers, at about 130 bytes each. Longer ones hardly ever recur.
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 800_000, 48
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 _PROBE = "It's  a probe:\n\n\tcafé 1234 .\r\n  End \u00a0 here. So,\nÉt.c"
@@ -48,8 +48,10 @@ class WordEncoder:
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
         encoded = list(map(self._known.get, words))
         for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            ids = array("i", self._encode_word(words[place].decode()))
-            encoded[place] = self._known[words[place]] = ids.tobytes()
+            word = words[place]
+            encoded[place] = ids = array("i", self._encode_word(word.decode())).tobytes()
+            if len(word) <= _LONGEST_REMEMBERED:
+                self._known[word] = ids
         return encoded
 
 

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from plateflow.llm import jobs
+from plateflow.llm.tokens import words
 from plateflow.llm.tokens.grammar import Grammar
 from plateflow.llm.tokens.store import (
     Shard,
@@ -67,6 +68,16 @@ def test_ids_too_wide_to_pack_with_their_place():
     assert (Grammar.of(ids).expand(0, len(ids)) == ids).all()
 
 
+def test_forgetting_words_bounds_memory_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(words, "_REMEMBERED_WORDS", 100)
+    library = Tokenizer.from_file(tokenizer_file())
+    encoder = words.library_encoder(library.to_str())
+    for seed in range(20):
+        text = f"{prose(seed, 80)} {'字' * (50 + seed)}"
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text).ids
+        assert len(encoder._known) < 200 and max(map(len, encoder._known)) < 50
+
+
 def test_odd_rows_round_trip_and_ranges_cross_shards(spark, tmp_path):
     rows = [(-n, prose(n, 60)) for n in range(1, 40)] + list(enumerate(ODD_TEXTS))
     rows += [(None, "b"), (None, "a"), (2**40, "same"), (2**40, "same"), (2**40, "other")]
