@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from plateflow import read_tables
+from plateflow import Warehouse, read_tables
 from plateflow.operators.menu import MENU_OUTCOMES, change_menu
 from plateflow.plans.menu.changes import upsert_menu_items
 from tests.shop import SHOP, frame, reasons, shop
@@ -48,9 +48,11 @@ def test_a_price_takes_effect_when_the_save_before_it_arrives_late(spark):
 def test_merging_writes_the_menu_once_and_leaves_the_orders(spark, tmp_path, out_dir):
     feeds = {"admin_requests": [save(1, 1), save(2, 20)]}
     data_dir = write_dataset(tmp_path / "input", SHOP | feeds)
-    for expected in ([(1, "updated"), (20, "inserted")], []):
+    expected = [(1, "updated"), (20, "inserted")]
+    for _ in range(2):
         merged = upsert_menu_items(spark, data_dir, out_dir)
         assert rows_of(merged.where("change <> 'unchanged'"), "item_id", "change") == expected
+    assert Warehouse(spark, out_dir).version == 1
     tables = read_tables(spark, out_dir)
     assert rows_of(tables["menu_items"]) == rows_of(merged.drop("change"))
     assert rows_of(tables["order_lines"]) == SHOP["order_lines"]
