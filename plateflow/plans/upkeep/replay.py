@@ -86,9 +86,13 @@ def _waves_after_totals(as_of: datetime | None) -> list[Wave]:
 
 
 def _replay(warehouse: Warehouse, feeds: Mapping[str, DataFrame], as_of: datetime | None) -> None:
+    def is_asked_for(kind: RequestKind) -> bool:
+        return not feeds[kind.feed].where(kind.selects()).isEmpty()
+
     def run(waves: list[Wave]) -> None:
         for wave in waves:
-            warehouse.update(partial(intake.combined_change, kinds=wave.values(), feeds=feeds))
+            if kinds := list(filter(is_asked_for, wave.values())):
+                warehouse.update(partial(intake.combined_change, kinds=kinds, feeds=feeds))
 
     run(_waves_before_totals(as_of))
     if TOTALS not in warehouse.tables.fresh:
@@ -102,13 +106,14 @@ def _all_outcomes(
     """The steps' outcomes in one shape. A request that no step selects is `ignored`."""
     waves = _waves_before_totals(as_of) + _waves_after_totals(as_of)
     steps = {name: kind for wave in waves for name, kind in wave.items()}
-    parts = []
+    parts, no_step = [], F.lit(None).cast("string")
     for name, kind in steps.items():
-        logged = tables[kind.outcomes].withColumnRenamed("reason", "outcome")
-        outcome = F.coalesce("outcome", F.lit("accepted"))
-        parts.append(logged.select(F.lit(kind.feed), "request_id", F.lit(name), outcome))
+        if kind.outcomes in tables:
+            logged = tables[kind.outcomes].withColumnRenamed("reason", "outcome")
+            outcome = F.coalesce("outcome", F.lit("accepted"))
+            parts.append(logged.select(F.lit(kind.feed), "request_id", F.lit(name), outcome))
     for name, feed in feeds.items():
         selected = any_of(kind.selects() for kind in steps.values() if kind.feed == name)
         ignored = feed.where(~selected.eqNullSafe(True)).select("request_id").distinct()
-        parts.append(ignored.select(F.lit(name), "request_id", F.lit(None), F.lit("ignored")))
+        parts.append(ignored.select(F.lit(name), "request_id", no_step, F.lit("ignored")))
     return union_all(part.toDF("feed", "request_id", "step", "outcome") for part in parts)
