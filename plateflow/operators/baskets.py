@@ -86,14 +86,18 @@ def place_orders(tables: Tables, requests: DataFrame, as_of: datetime | None) ->
 
     If every basket is rejected, no line has changed and so nothing is repriced.
     """
-    last_keys = {name: tables.last_key(name) for name in ("food_orders", "order_lines")}
-    keyed = stage(_with_keys(stage(judge_baskets(tables, requests)), *last_keys.values()))
+    last_order, last_line = tables.last_key("food_orders"), tables.last_key("order_lines")
+    keyed = stage(_with_keys(stage(judge_baskets(tables, requests)), last_order, last_line))
     message = F.when(is_accepted(), PLACED_MESSAGE).alias("message")
     outcomes = keyed.select(
         "request_id", "order_id", "reason", message, "line_count", "total_amount"
     )
     logged, placed = Change(appended={BASKET_OUTCOMES: outcomes}), accepted(keyed)
-    if placed.isEmpty():
+    reached = placed.agg(
+        F.max("order_id").alias("food_orders"),
+        F.max(F.col("line_key_before") + F.col("line_count")).alias("order_lines"),
+    ).first()
+    if reached.food_orders is None:
         return logged
 
     orders = placed.withColumns({"order_date": moment(as_of), "status": F.lit("pending")})
@@ -103,12 +107,12 @@ def place_orders(tables: Tables, requests: DataFrame, as_of: datetime | None) ->
         lines = with_prices(lines, _menu_for(tables, placed))
         lines = lines.withColumn("subtotal", as_money(line_amount()))
         # A new order's total is already known, unless stored lines without an order have its key.
-        strays = tables["order_lines"].where(F.col("order_id") > last_keys["food_orders"])
+        strays = tables["order_lines"].where(F.col("order_id") > last_order)
         to_total = None if strays.isEmpty() else strays
     else:
         lines, to_total = lines.withColumn("subtotal", F.lit(None).cast(MONEY)), orders
-    added = Change(appended={"food_orders": orders, "order_lines": lines}, last_keys=last_keys)
-    return with_totals(tables, logged | added, to_total)
+    added = Change(appended={"food_orders": orders, "order_lines": lines})
+    return with_totals(tables, logged | added | Change(last_keys=reached.asDict()), to_total)
 
 
 def _with_keys(judged: DataFrame, last_order: int, last_line: int) -> DataFrame:

@@ -24,7 +24,8 @@ from plateflow.tables import REMOVED, Change, Merge, Tables
 LINE_CHANGE_OUTCOMES = "line_change_outcomes"
 
 _KEY = ORDER_LINES.key
-_LOGGED = ["request_id", "op", "reason", *ORDER_LINES.columns]
+# The line's key comes first, so the log is stored in the order in which batches search it.
+_LOGGED = [*ORDER_LINES.columns, "request_id", "op", "reason"]
 
 
 def apply_line_changes(tables: Tables, requests: DataFrame) -> Change:

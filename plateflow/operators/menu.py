@@ -40,7 +40,7 @@ def change_menu(tables: Tables, requests: DataFrame) -> Change:
 def check_requests(tables: Tables, requests: DataFrame) -> DataFrame:
     """Each save or price once, with the `reason` that applies whatever came before it."""
     saves = F.col("action") == "save_item"
-    offered = once(requests.select("request_id", "action", *MENU_ITEMS.columns))
+    offered = once(requests.select(*MENU_ITEMS.columns, "request_id", "action"))
     restaurants = near_keys(tables["restaurants"], requests, "restaurant_id")
     offered = mark_missing(offered, restaurants, "restaurant_id", "unknown_restaurant")
     incomplete = any_of(F.col(name).isNull() for name in ("item_id", "price"))

@@ -72,4 +72,5 @@ def _apply(tables: Tables, judged: DataFrame, table: Table, log: str) -> Change:
         contenders = union_all([contenders, named_in(accepted(tables[log]), contenders, "row_key")])
     winners = contenders.groupBy("row_key").agg(F.max_by("row", "request_id").alias("row"))
     updated = Merge(winners.where(F.col("row").isNotNull()).select("row.*"), [table.key])
-    return Change(appended={log: judged.drop("row")}, merged={table.name: updated})
+    logged = judged.select("row_key", "request_id", "order_id", "status", "old_status", "reason")
+    return Change(appended={log: logged}, merged={table.name: updated})

@@ -236,8 +236,8 @@ def _newest(merges: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _file_order(name: str, rows: DataFrame) -> Column:
-    """By the first column. Lines are also looked up by order, so their two keys are interleaved."""
-    if name != "order_lines":
+    """By the first column, interleaved with order_id where rows are looked up by that as well."""
+    if name not in ("order_lines", "payments"):
         return rows[0]
 
     def spread(key: str) -> str:
@@ -246,7 +246,7 @@ def _file_order(name: str, rows: DataFrame) -> Column:
             bits = f"(({bits} | shiftleft({bits}, {shift})) & {(2**64 - 1) // (2**shift + 1)})"
         return bits
 
-    return F.expr(f"{spread('order_id')} * 2 + {spread('order_detail_id')}")
+    return F.expr(f"{spread('order_id')} * 2 + {spread(rows.columns[0])}")
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> Tables:
