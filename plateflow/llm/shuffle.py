@@ -100,7 +100,8 @@ def hypergeometric(marked: Column, unmarked: Column, draws: Column, key: Column)
 def communication_matrix(blocks: DataFrame, shard_sizes: list[int], seed: int) -> DataFrame:
     """For each of the `blocks` (file, size): its `block` number, and two counts for each shard.
 
-    `sends` is the block's row of the matrix, and `earlier` the sum of the rows above it.
+    `sends` is the block's row of the matrix, and `earlier` the sum of the rows above it. The list
+    that is halved has one entry per file, like the listing that Spark plans the scan from.
     """
     nodes = blocks.agg(F.sort_array(F.collect_list(F.struct("file", "size"))).alias("blocks"))
     nodes = nodes.select(

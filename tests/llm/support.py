@@ -33,10 +33,8 @@ def edited(text: str, edits: int, seed: int) -> str:
     """`text` with some words replaced, added or left out."""
     random, words = Random(seed), text.split(" ")
     for _ in range(edits):
-        place = random.randrange(len(words))
-        words[place : place + random.choice([0, 1, 1])] = [f"x{random.randrange(99)}"][
-            : random.choice([0, 1, 1])
-        ]
+        place, removed = random.randrange(len(words)), random.choice([0, 1, 1])
+        words[place : place + removed] = [f"x{random.randrange(99)}"] * random.choice([0, 1, 1])
     return " ".join(words)
 
 
