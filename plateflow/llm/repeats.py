@@ -2,9 +2,8 @@
 
 The suffix array has one bucket per trigger (see `prefix_free`). A first pass shuffles only hashes
 of the triggers, since a bucket with one member needs no ordering. The phrases of the other buckets
-are cut out with the text that follows them, and equal ones are stored once, so highly repetitive
-text shrinks before it is sorted. Each bucket is then ordered on real bytes, and of the suffixes
-that agree to the full depth all but the earliest are repeats.
+are cut out with the text that follows them, as contexts. Each bucket is then ordered on real bytes,
+and of the suffixes that agree to the full depth all but the earliest are repeats.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.llm import arrays
@@ -24,8 +23,8 @@ from plateflow.llm.workers import map_batches, map_partitions
 from plateflow.operators.joins import broadcast_if_few
 from plateflow.sources.scratch import shuffles_released, stage, staged
 
-# A bucket with more distinct contexts than this is split over many tasks.
-LARGE_BUCKET = 2_000
+# A bucket with more contexts than this, a few megabytes, is split over many tasks.
+LARGE_BUCKET = 20_000
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -48,22 +47,17 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
 def _repeated_spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
     """For each document with repeats, `spans` that cover them and may overlap."""
     shared = stage(_shared_phrases(texts, parsing))
-    contexts = stage(_distinct_contexts(texts.join(shared, "doc_id"), parsing))
+    contexts = stage(_contexts(texts.join(shared, "doc_id"), parsing))
     sizes = contexts.groupBy("bucket").count()
     large = broadcast_if_few(stage(sizes.where(F.col("count") > LARGE_BUCKET).select("bucket")))
     ordered = _order_buckets(contexts.join(large, "bucket", "left_anti"), parsing)
     split = _split_buckets(contexts.join(large, "bucket", "left_semi"), parsing)
-    in_part = stage(ordered.unionByName(split))
-
-    # Every occurrence of a context but its first is a repeat from end to end.
-    occurrences = shared.select("doc_id", F.inline("phrases"))
-    in_whole = occurrences.join(contexts, ["doc_id", "begin"], "left_anti")
-    spans = in_whole.select("doc_id", "begin", "end").unionByName(in_part)
+    spans = ordered.unionByName(split)
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def _shared_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """Per document, the `phrases` whose bucket has another member, as bounds of their contexts."""
+    """Per document, the `places` of the phrases whose bucket has another member."""
 
     def list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         announced = np.zeros(0, np.int64)
@@ -85,40 +79,28 @@ def _shared_phrases(texts: DataFrame, parsing: Parsing) -> DataFrame:
     phrases = map_partitions(texts, list_phrases, "bucket long, doc_id long, place long")
     counted = phrases.withColumn("members", F.count("*").over(Window.partitionBy("bucket")))
     shared = counted.where((F.col("members") > 1) | (F.col("place").bitwiseAND(1) == 1))
-
-    def unpack(place: Column) -> Column:
-        begin = F.shiftright(place, 32).cast("int")
-        lead = F.shiftright(place.bitwiseAND(0xFFFFFFFF), 1).cast("int")
-        return F.struct(begin.alias("begin"), (begin + lead + parsing.depth).alias("end"))
-
-    places = F.sort_array(F.collect_list("place"))
-    return shared.groupBy("doc_id").agg(F.transform(places, unpack).alias("phrases"))
+    return shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
 
 
-def _distinct_contexts(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """Each context of the texts' `phrases` once, with the doc_id and `begin` of its first use."""
+def _contexts(texts: DataFrame, parsing: Parsing) -> DataFrame:
+    """The context at each of the texts' `places`. Neighbours overlap, so they compress well."""
 
-    def cut_out(ids: pa.Array, batch: pa.Array, phrases: pa.ListArray) -> list:
+    def cut_out(ids: pa.Array, batch: pa.Array, places: pa.ListArray) -> list:
         data, offsets = arrays.flat_bytes(batch)
-        row, begin, end = _unnest(phrases)
-        start, lead = offsets[row] + begin, end - begin - parsing.depth
-        lengths = np.minimum(end - begin, offsets[row + 1] - start)
+        row, place = pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()
+        begin, lead = place >> 32, (place & 0xFFFFFFFF) >> 1
+        start = offsets[row] + begin
+        end = np.minimum(start + lead + parsing.depth, offsets[row + 1])
         content = data.tobytes()
-        contexts = [content[at : at + size] for at, size in zip(start.tolist(), lengths.tolist())]
+        contexts = [content[low:high] for low, high in zip(start.tolist(), end.tolist())]
         return [parsing.buckets(data, start + lead), contexts, lead, ids.take(row), begin]
 
     schema = "bucket long, context binary, lead int, doc_id long, begin int"
-    contexts = map_batches(texts, cut_out, schema)
-    return _earliest(contexts, "bucket", "context", "lead")
-
-
-def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
-    first = F.min(F.struct("doc_id", "begin")).alias("first")
-    return rows.groupBy(*keys).agg(first).select(*keys, "first.*")
+    return map_batches(texts, cut_out, schema)
 
 
 def _order_buckets(contexts: DataFrame, parsing: Parsing) -> DataFrame:
-    """The repeated span within the first use of each context, if it has one."""
+    """The repeated span within each context, if it has one."""
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in _whole_buckets(batches):
@@ -146,21 +128,36 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _split_buckets(contexts: DataFrame, parsing: Parsing) -> DataFrame:
-    """`_order_buckets` for buckets too large for one task, which are split suffix by suffix."""
-    last = F.least("lead", F.length("context") - parsing.depth)
-    suffixes = contexts.withColumn("into", F.explode(F.sequence(F.lit(0), last))).select(
-        F.substring("context", F.col("into") + 1, parsing.depth).alias("prefix"),
+    """`_order_buckets` for buckets too large for one task.
+
+    Equal contexts are reduced to their first before any shuffle. The suffixes of those that remain
+    are then spread by all the bytes that are compared, so that only equal ones meet.
+    """
+    distinct = stage(_earliest(contexts, "context", "lead"))
+    last = F.length("context") - parsing.depth
+    suffixes = distinct.withColumn("into", F.explode(F.sequence(F.lit(0), last))).select(
+        F.substring("context", F.col("into") + 1, parsing.depth).alias("context"),
         "doc_id",
         (F.col("begin") + F.col("into")).alias("begin"),
     )
-    repeats = suffixes.join(_earliest(suffixes, "prefix"), ["doc_id", "begin"], "left_anti")
-    return repeats.select("doc_id", "begin", (F.col("begin") + parsing.depth).alias("end"))
+    return _later(contexts, distinct).union(_later(suffixes, _earliest(suffixes, "context")))
+
+
+def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
+    first = F.min(F.struct("doc_id", "begin")).alias("first")
+    return rows.groupBy(*keys).agg(first).select(*keys, "first.*")
+
+
+def _later(rows: DataFrame, earliest: DataFrame) -> DataFrame:
+    spans = rows.select("doc_id", "begin", (F.col("begin") + F.length("context")).alias("end"))
+    return spans.join(earliest, ["doc_id", "begin"], "left_anti")
 
 
 def _cut_spans(ids: pa.Array, texts: pa.Array, spans: pa.ListArray) -> list:
     data, offsets = arrays.flat_bytes(texts)
     sizes = np.diff(offsets)
-    row, begin, end = _unnest(spans)
+    row = pc.list_parent_indices(spans).to_numpy()
+    begin, end = (field.to_numpy() for field in spans.flatten().flatten())
     order = np.argsort(row << 32 | begin)
     row, begin, end = row[order], begin[order], np.minimum(end, sizes[row])[order]
 
@@ -177,9 +174,3 @@ def _cut_spans(ids: pa.Array, texts: pa.Array, spans: pa.ListArray) -> list:
     kept_offsets = offsets - arrays.offsets_of(end - begin)[run_bounds]
     removed = pa.ListArray.from_arrays(run_bounds, runs)
     return [ids, sizes, removed, arrays.binary_array(kept, kept_offsets)]
-
-
-def _unnest(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, begin and end of every span in a column of lists."""
-    begin, end = spans.flatten().flatten()
-    return pc.list_parent_indices(spans).to_numpy(), begin.to_numpy(), end.to_numpy()

@@ -36,8 +36,8 @@ def test_copies_passages_and_odd_texts(spark):
     assert expected[1][3] == b"" and expected[15][2] == []
 
 
-@pytest.mark.parametrize("length, large_bucket", [(10, 2000), (17, 3), (100, 0), (100, 2000)])
-def test_highly_repetitive_text_in_whole_and_split_buckets(spark, monkeypatch, length, large_bucket):
+@pytest.mark.parametrize("length, large_bucket", [(10, 9999), (17, 20), (100, 0), (100, 9999)])
+def test_repetitive_text_in_whole_and_split_buckets(spark, monkeypatch, length, large_bucket):
     monkeypatch.setattr(repeats, "LARGE_BUCKET", large_bucket)
     random = Random(length)
     pieces = ["".join(random.choices("ab\0é", k=random.randint(1, length))) for _ in range(6)]
