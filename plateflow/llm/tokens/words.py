@@ -23,7 +23,10 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 800_000, 48
 # The next-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
-_PROBE = "It's  a probe:\n\n\tcafé 1234 .\r\n  End \u00a0 here. So,\nÉt.c"
+# By its last two UTF-8 bytes, whether a text ends with a letter of ASCII or Latin-1.
+_ENDS_LETTER = np.tile([byte < 0x80 and chr(byte).isalpha() for byte in range(256)], (256, 1))
+_ENDS_LETTER[0xC3, 0x80:0xC0] = [chr(point).isalpha() for point in range(0xC0, 0x100)]
+_PROBE = "It's  a probe:\n\n\tcafé 1234 .\r\n  End \u00a0 here. So,\nÉté.c well-off"
 
 
 class WordEncoder:
@@ -120,12 +123,12 @@ def _plain_tokenizer(definition: str) -> Tokenizer:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, the starts of ASCII white space, and a stop or comma after a-z."""
+    """The bounds of the texts, the starts of ASCII white space, and signs after Latin letters."""
     is_space = arrays.is_ascii_space(data)
     after_word = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[after_word] = ~_IN_WIDE_SPACE[data[after_word - 2]]
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    is_cut[stops] = data[stops - 1] - np.uint8(ord("a")) < 26
+    signs = np.flatnonzero(data[2:] - np.uint8(ord("!")) <= ord(".") - ord("!")) + 2
+    is_cut[signs] = _ENDS_LETTER[data[signs - 2], data[signs - 1]]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -19,6 +19,7 @@ def random_texts(count: int) -> list[str]:
     random = Random(0)
     pieces = [*" \n\t  　\u0085'sStΣİß1٣.!̧́한😀", "  ", "the", "ing", "'ll"]
     pieces += [chr(random.randrange(0xD800)) for _ in range(30)] + ["<|endoftext|>", "\r\n"]
+    pieces += [*"é×Ñ,-#(", "'re"]
     return ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(count)]
 
 
