@@ -62,7 +62,10 @@ class BytePairCoding:
         definition = self._definition
 
         def byte_pair_coding(values: pa.Array) -> pa.Array:
-            return method(_codec(definition.value), values)
+            coded = method(_codec(definition.value), values)
+            # Otherwise an idle worker keeps the working memory of its last batches.
+            pa.default_memory_pool().release_unused()
+            return coded
 
         return F.arrow_udf(byte_pair_coding, returns)(column)
 
