@@ -13,7 +13,7 @@ from plateflow.functions.rules import first_reason
 from plateflow.functions.times import moment
 from plateflow.operators.joins import mark_missing, named_in, near_keys
 from plateflow.operators.pricing import TOTALS, with_prices, with_totals
-from plateflow.operators.requests import accepted, blank_rejected, is_accepted, once
+from plateflow.operators.requests import accepted, blank_rejected, is_accepted, stage_with_last_keys
 from plateflow.operators.running import running, total
 from plateflow.schema import ID, INT, MONEY
 from plateflow.sources.scratch import stage
@@ -53,7 +53,9 @@ def basket_pairs(baskets: DataFrame, blank_is_zero: bool = True) -> DataFrame:
 
 def judge_baskets(tables: Tables, requests: DataFrame) -> DataFrame:
     """Add each basket's `reason`, `line_count` and `total_amount`. One bad pair rejects it."""
-    baskets = once(requests.select("request_id", "customer_id", "item_ids", "quantities"))
+    given = requests.select("request_id", "customer_id", "item_ids", "quantities")
+    # Unlike `once`, this partitions by request, which the sum and the join below reuse.
+    baskets = given.dropDuplicates(["request_id"])
     pairs = with_prices(basket_pairs(baskets), _menu_for(tables, requests))
     summaries = pairs.groupBy("request_id").agg(
         F.bool_or(F.col("item_id").isNull() | F.col("quantity").isNull()).alias("bad_token"),
@@ -86,8 +88,10 @@ def place_orders(tables: Tables, requests: DataFrame, as_of: datetime | None) ->
 
     If every basket is rejected, no line has changed and so nothing is repriced.
     """
-    last_order, last_line = tables.last_key("food_orders"), tables.last_key("order_lines")
-    keyed = stage(_with_keys(stage(judge_baskets(tables, requests)), last_order, last_line))
+    judged, last_order, last_line = stage_with_last_keys(
+        judge_baskets(tables, requests), tables, "food_orders", "order_lines"
+    )
+    keyed = stage(_with_keys(judged, last_order, last_line))
     message = F.when(is_accepted(), PLACED_MESSAGE).alias("message")
     outcomes = keyed.select(
         "request_id", "order_id", "reason", message, "line_count", "total_amount"

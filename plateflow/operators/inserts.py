@@ -31,9 +31,9 @@ from plateflow.operators.requests import (
     mark_taken,
     once,
     reject,
+    stage_with_last_keys,
 )
 from plateflow.schema import MONEY, ORDER_LINES, TEXT, TIME, Field, Table
-from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
 
@@ -90,8 +90,8 @@ def insert_conformed(tables: Tables, offered: DataFrame, table: Table, outcomes:
 
     The log has a payload only where it was rejected, and never an accepted customer's secret.
     """
-    last_key = tables.last_key(table.name)
-    keyed = issue_keys(stage(_judge(tables, offered, table)), table.key, last_key, is_accepted())
+    judged, last_key = stage_with_last_keys(_judge(tables, offered, table), tables, table.name)
+    keyed = issue_keys(judged, table.key, last_key, is_accepted())
     logged = ["request_id", "reason", *(name for name in table.columns if name != "password_hash")]
     if "payload" in offered.columns:
         logged.append(F.when(~is_accepted(), F.col("payload")).alias("payload"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from itertools import pairwise
 
@@ -19,6 +21,8 @@ BROADCAST_ROWS = 1_000_000
 # A batch of up to this many rows narrows the scans it causes, to at most this many key ranges.
 _NARROWING_ROWS, _NARROWING_RANGES = 2_000, 48
 
+_expects_small_batches = ContextVar("expects_small_batches", default=False)
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -65,11 +69,23 @@ def named_in(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     return matching(near_keys(table, requests, key), requests.select(key).distinct(), key)
 
 
+@contextmanager
+def small_batches() -> Iterator[None]:
+    """Let `near_keys` look at each batch first, a step that would only delay a bulk job."""
+    token = _expects_small_batches.set(True)
+    try:
+        yield
+    finally:
+        _expects_small_batches.reset(token)
+
+
 def near_keys(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """At least the rows of `table` that some request names, by a filter that reaches the scan.
 
-    A warehouse keeps its tables in key order, so Parquet then skips nearly all of their pages.
+    Where files are in key order, Parquet then skips nearly all of their pages.
     """
+    if not _expects_small_batches.get():
+        return table
     if not isinstance(requests.schema[key].dataType, T.IntegralType):
         return table
     probe = requests.select(key).dropna().take(_NARROWING_ROWS + 1)

@@ -16,7 +16,14 @@ from plateflow.operators.joins import (
     union_all,
 )
 from plateflow.operators.pricing import with_prices, with_totals
-from plateflow.operators.requests import accepted, is_accepted, issue_keys, once, reject
+from plateflow.operators.requests import (
+    accepted,
+    is_accepted,
+    issue_keys,
+    once,
+    reject,
+    stage_with_last_keys,
+)
 from plateflow.schema import ORDER_LINES
 from plateflow.sources.scratch import stage
 from plateflow.tables import REMOVED, Change, Merge, Tables
@@ -37,9 +44,9 @@ def apply_line_changes(tables: Tables, requests: DataFrame) -> Change:
     does not undo a higher request from an earlier batch.
     """
     earlier = accepted(tables[LINE_CHANGE_OUTCOMES]) if LINE_CHANGE_OUTCOMES in tables else None
-    last_key = tables.last_key("order_lines")
     adds_line = is_accepted() & (F.col("op") == "insert")
-    judged = stage(_judge(tables, requests, earlier))
+    judged = _judge(tables, requests, earlier)
+    judged, last_key = stage_with_last_keys(judged, tables, "order_lines")
     keyed = issue_keys(judged, "new_key", last_key, adds_line)
     keyed = stage(keyed.withColumn(_KEY, F.coalesce("new_key", _KEY)))
 

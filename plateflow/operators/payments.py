@@ -18,9 +18,9 @@ from plateflow.operators.requests import (
     mark_taken,
     once,
     reject,
+    stage_with_last_keys,
 )
 from plateflow.schema import PAYMENTS
-from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
 PAYMENT_OUTCOMES = "payment_outcomes"
@@ -50,8 +50,8 @@ def record_payments(
     stored = named_in(tables["payments"], requests, "order_id")
     marked = mark_taken(offered, stored, F.col("order_id"), is_accepted())
     judged = blank_rejected(reject(marked, ("duplicate_payment", F.col("taken"))), _RECORDED)
-    last_key = tables.last_key("payments")
-    keyed = issue_keys(stage(judged), "payment_id", last_key, is_accepted())
+    judged, last_key = stage_with_last_keys(judged, tables, "payments")
+    keyed = issue_keys(judged, "payment_id", last_key, is_accepted())
     outcomes = keyed.select("request_id", "order_id", "reason", "payment_id", *_RECORDED)
     appended = {"payments": accepted(outcomes), log: outcomes}
     return Change(appended=appended, last_keys={"payments": last_key})

@@ -7,6 +7,7 @@ give. A judged request has a `reason`, which is null if it is accepted.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from plateflow.functions.rules import first_reason
 from plateflow.operators.joins import lookup, union_all
 from plateflow.operators.running import running, total
+from plateflow.sources.scratch import side_by_side, stage
+from plateflow.tables import Tables
 
 
 def once(requests: DataFrame) -> DataFrame:
@@ -66,6 +69,12 @@ def mark_taken(
     return marked.withColumn("taken", taken).drop("_value", "_stored", "_first_claim")
 
 
+def stage_with_last_keys(judged: DataFrame, tables: Tables, *names: str) -> list:
+    """Stage `judged` while looking up the last keys of the tables `names`; all in that order."""
+    lookups = (partial(tables.last_key, name) for name in names)
+    return side_by_side(judged.sparkSession, [partial(stage, judged), *lookups])
+
+
 def issue_keys(requests: DataFrame, key: str, last_key: int, wanted: Column) -> DataFrame:
     """Add `key`: consecutive values after `last_key`, in request order, where `wanted` holds.
 

@@ -40,9 +40,11 @@ def rebuild_database(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def reload_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the six tables unchanged into a warehouse, and return their control totals.
 
-    With one warehouse as input and output, this folds its increments into whole tables.
+    With one warehouse as input and output, this folds its increments into whole tables. They are
+    written in key order, which prepares them for a stream's small batches.
     """
     warehouse = open_output(spark, data_dir, out_dir, start_over=True)
+    warehouse.sorts_files = True
     return _control_totals(warehouse.commit(_copy_of(warehouse.tables, STORED_TABLES)))
 
 

@@ -8,8 +8,6 @@ A commit writes new folders and then one small manifest that lists the folders o
 
 Nothing is overwritten. A job that stops midway leaves folders that no manifest names, and the
 previous version stays current. A warehouse has one writer at a time.
-
-Files are sorted by key and have small pages, so a read of a few keys skips nearly all of them.
 """
 
 from __future__ import annotations
@@ -63,12 +61,15 @@ class Warehouse:
     """The published tables in `root`. A table not yet written there is read from `source`.
 
     With `start_over`, the next version builds on `source` alone, whatever `root` held before.
+    Once `sorts_files` is set, new files are in key order and have small pages, so that a read of a
+    few keys skips nearly all of them.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, source: str | None = None, start_over: bool = False
     ):
         self.spark = spark
+        self.sorts_files = False
         self.root = files.absolute(spark, root)
         self.version = self._latest_version()
         source = self.root if source is None else files.absolute(spark, source)
@@ -196,9 +197,11 @@ class Warehouse:
         if partition:
             # Unlike a repartition, a rebalance splits the task of a large part.
             writer = rows.hint("rebalance", partition).write.partitionBy(partition)
-        else:
+        elif self.sorts_files:
             ordered = rows.sortWithinPartitions(_file_order(name, rows))
             writer = ordered.write.options(**_SMALL_PAGES)
+        else:
+            writer = rows.write
         writes.append(partial(writer.parquet, folder.path))
         return folder.name
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateflow.operators.joins import small_batches
 from plateflow.sources.warehouse import Warehouse
 from plateflow.tables import Change, Tables
 
@@ -22,13 +23,15 @@ def follow(
 
     Spark repeats a batch that was committed here but not yet in its own checkpoint, so
     `change_for` has to make a repeated batch harmless. If nothing has arrived, an empty batch is
-    passed, so that the job's tables exist.
+    passed, so that the job's tables exist. Files are written in key order, and a batch reads only
+    the key ranges that it names.
     """
-    batches = 0
+    warehouse.sorts_files, batches = True, 0
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         nonlocal batches
-        warehouse.update(lambda tables: change_for(tables, batch))
+        with small_batches():
+            warehouse.update(lambda tables: change_for(tables, batch))
         batches += 1
 
     writer = (
