@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from plateflow.functions.rules import any_of, first_reason
 from plateflow.functions.text import cut, text_key
 from plateflow.operators.joins import lookup, named_in
-from plateflow.operators.requests import accepted, is_accepted, issue_keys, mark_taken, once
+from plateflow.operators.requests import (
+    accepted,
+    is_accepted,
+    issue_keys,
+    mark_taken,
+    once,
+    stage_with_last_keys,
+)
 from plateflow.schema import CUSTOMERS, ID
-from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
 REGISTRATION_OUTCOMES = "registration_outcomes"
@@ -48,20 +54,24 @@ def screen_registrations(tables: Tables, requests: DataFrame) -> DataFrame:
 
 def judge_registrations(tables: Tables, requests: DataFrame) -> DataFrame:
     """Give each registration its `reason`, and the accepted ones their `customer_id`."""
+    return _with_customer_ids(tables, requests)[0]
+
+
+def _with_customer_ids(tables: Tables, requests: DataFrame) -> tuple[DataFrame, int]:
     values = [field.name for field in CUSTOMERS.fields]
-    judged = stage(screen_registrations(tables, requests).select("request_id", "reason", *values))
-    return issue_keys(judged, "customer_id", tables.last_key("customers"), is_accepted())
+    screened = screen_registrations(tables, requests).select("request_id", "reason", *values)
+    screened, last_key = stage_with_last_keys(screened, tables, "customers")
+    return issue_keys(screened, "customer_id", last_key, is_accepted()), last_key
 
 
 def register_customers(tables: Tables, requests: DataFrame) -> Change:
     """Add a customer for each complete registration whose email is still free."""
-    reached = Change(last_keys={"customers": tables.last_key("customers")})
-    judged = judge_registrations(tables.after(reached), requests)
+    judged, last_key = _with_customer_ids(tables, requests)
     outcomes = judged.select(
         "request_id", F.col("customer_id").alias("new_customer_id"), "reason", "name", "email"
     )
     appended = {"customers": accepted(judged), REGISTRATION_OUTCOMES: outcomes}
-    return reached | Change(appended=appended)
+    return Change(appended=appended, last_keys={"customers": last_key})
 
 
 def match_logins(logins: DataFrame, customers: DataFrame) -> DataFrame:
