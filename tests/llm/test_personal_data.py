@@ -141,7 +141,10 @@ def test_the_job_on_realistic_documents(spark, sample_dir):
     for row in stored_rows(sample_dir, "documents"):
         base = plain_base_spans(row["text"])
         secrets = [("secret", *m.span(1)) for m in re.finditer(r'(?i)token = "(\w+)"', row["text"])]
+        # Two card numbers side by side are one overlong run to the fixed rule.
+        runs = (m for m in re.finditer(r"\b[0-9]{16}\b", row["text"]) if plain_base_spans(m[0]))
+        hidden = [("account", *m.span()) for m in runs if ("card", *m.span()) not in base]
         counts = [sum(span[0] == kind for span in base) for kind in BASE_KINDS]
         digest = sha256(listed(base).encode()).hexdigest()
-        expected.append((row["doc_id"], *counts, digest, listed(base + secrets)))
+        expected.append((row["doc_id"], *counts, digest, listed(base + hidden + secrets)))
     assert rows_of(jobs.personal_data_report(spark, sample_dir)) == sorted(expected)
