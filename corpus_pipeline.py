@@ -3,8 +3,8 @@
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before it kept. Its
 result is written as Parquet under `spark.checkpoint.dir` and read back, so a lost executor costs
 only the tasks it was running. All stages but the last return the columns they were given, extra
-ones included. An empty table stays empty. Filters name documents by doc_id, so rows that share an
-id stay or go together, and a row without one passes them.
+ones included. An empty table stays empty. A row that lacks a doc_id or shares one is judged on its
+own like any other, and of repeated rows one stays.
 """
 
 from __future__ import annotations

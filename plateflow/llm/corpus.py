@@ -23,28 +23,46 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), or_empty("text"))
 
 
+def row_key(*further: Column) -> Column:
+    """A hash of doc_id, text and `further` values. It tells apart rows that an id does not."""
+    return F.xxhash64(F.col("doc_id").cast("long"), or_empty("text"), *further).alias("row_key")
+
+
+def split_by_id(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a doc_id of their own, and those that lack one or share one."""
+    uses = docs.groupBy("doc_id").count()
+    unclear = stage(uses.where(F.col("doc_id").isNull() | (F.col("count") > 1)))
+    if unclear.isEmpty():
+        return docs, docs.limit(0)
+    return without_documents(docs, unclear), only_documents(docs, unclear)
+
+
 def texts_by_id(docs: DataFrame) -> DataFrame:
-    """`texts` with one row per id, for operators that relate documents to each other.
+    """`texts` with one row per id, for reports that relate documents to each other.
 
     A row without an id cannot be referred to and is left out. Rows that share an id count as one
-    document with the greatest of their texts. Texts are shuffled only if an id does repeat.
+    document with the greatest of their texts, and only those texts are grouped.
     """
-    named = texts(docs).where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return named
-    return named.groupBy("doc_id").agg(F.max("text").alias("text"))
+    named, others = split_by_id(texts(docs).where(F.col("doc_id").isNotNull()))
+    return named.unionByName(others.groupBy("doc_id").agg(F.max("text").alias("text")))
 
 
 def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is in `chosen`."""
-    return _filter_by_id(docs, chosen, "left_semi")
+    """The rows of `docs` whose doc_id is in `chosen`. Null counts as an id."""
+    return _filter(docs, chosen, "left_semi", doc_id=F.col("doc_id"))
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is null or not in `rejected`."""
-    return _filter_by_id(docs, rejected, "left_anti")
+    """The rows of `docs` whose doc_id is not in `rejected`. Null counts as an id."""
+    return _filter(docs, rejected, "left_anti", doc_id=F.col("doc_id"))
+
+
+def without_rows(docs: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
+    """The rows of `docs` that `rejected` does not list by doc_id and `row_key`, which is `key`."""
+    return _filter(docs, rejected, "left_anti", doc_id=F.col("doc_id"), row_key=key)
 
 
-def _filter_by_id(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    ids = stage(named.select("doc_id").distinct())
-    return docs.join(broadcast_if_few(ids), docs["doc_id"] == ids["doc_id"], how)
+def _filter(docs: DataFrame, listed: DataFrame, how: str, **keys: Column) -> DataFrame:
+    listed = stage(listed.select(*keys).distinct().toDF(*(f"listed_{name}" for name in keys)))
+    agree = [key.eqNullSafe(listed[f"listed_{name}"]) for name, key in keys.items()]
+    return docs.join(broadcast_if_few(listed), agree, how)

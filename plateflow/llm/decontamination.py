@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.llm import arrays
-from plateflow.llm.corpus import only_documents, texts_by_id, without_documents
+from plateflow.llm.corpus import or_empty, row_key, without_rows
 from plateflow.llm.workers import map_batches
-from plateflow.operators.joins import lookup
+from plateflow.operators.joins import broadcast_if_few, lookup
 from plateflow.sources.scratch import stage, staged
 
 # Alignment scores of an equal word, a replaced word, and a word added or left out.
@@ -31,6 +31,10 @@ _MAX_FILTER_BITS = 1 << 27
 # Added to the corpus size, so that words do not seem common only because the corpus is tiny.
 _PRIOR_WORDS = 1_000_000
 
+_ALIGNED = (
+    "row_key long, doc_id long, item_id long, size int, score int, first_word int, end_word int"
+)
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -52,42 +56,54 @@ class Matching:
     sure_words: int = 13
 
 
-@staged
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()
 ) -> DataFrame:
-    """One row per doc_id and item_id that align: score, similarity, first_word and end_word.
+    """Each doc_id and item_id that align, with score, first_word, end_word and similarity.
 
     Words are runs of letters and digits, compared in lower case; the passage is given in words,
     end exclusive, and is the earliest of those that tie. Null or empty texts and items shorter
-    than a seed match nothing. Both tables are read as by `texts_by_id`, so other columns are
-    ignored. If either is empty, so is the result.
+    than a seed match nothing. Documents and items that lack an id or share one are all compared,
+    and a repeated row is reported once. Other columns are ignored. If either table is empty, so
+    is the result.
     """
-    texts = texts_by_id(docs)
-    named = texts_by_id(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    items = stage(map_batches(named, _word_lists, "item_id long, words array<long>"))
-    seeds = stage(_seeds(items, texts, rule))
-
-    hits = lookup(_seed_hits(texts, seeds, rule.seed_words), seeds, "gram")
-    pairs = hits.groupBy("doc_id", "item_id", "needed").agg(F.collect_set("at").alias("hits"))
-    candidates = lookup(pairs.where(F.size("hits") >= F.col("needed")), items, "item_id")
+    return _matches(docs, benchmark, rule).drop("row_key").distinct()
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()
+) -> DataFrame:
+    """The rows that match no benchmark item, with all columns.
+
+    A row that lacks a doc_id or shares one stays or goes by its own text.
+    """
+    return without_rows(docs, _matches(docs, benchmark, rule), row_key())
+
+
+@staged
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
+    """Keys only route seeds to rows. Real texts are aligned, so a key collision changes nothing."""
+    texts = _keyed_texts(docs)
+    listed = _keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
+    items = stage(map_batches(listed, _word_lists, "item long, item_id long, words array<long>"))
+    seeds = stage(_seeds(items.drop("item_id"), texts, rule))
+
+    hits = lookup(_seed_hits(texts.drop("doc_id"), seeds, rule.seed_words), seeds, "gram")
+    pairs = hits.groupBy("row_key", "item", "needed").agg(F.collect_set("at").alias("hits"))
+    candidates = lookup(pairs.where(F.size("hits") >= F.col("needed")), items, "item")
     tried = F.collect_list(F.struct("item_id", "words", "hits")).alias("tried")
-    candidates = stage(candidates.groupBy("doc_id").agg(tried))
+    candidates = stage(candidates.groupBy("row_key").agg(tried))
 
-    passages = only_documents(texts, candidates).join(candidates, "doc_id")
-    schema = "doc_id long, item_id long, size int, score int, first_word int, end_word int"
+    suspects = lookup(texts, broadcast_if_few(candidates.select("row_key")), "row_key", "left_semi")
+    aligned = map_batches(lookup(suspects, candidates, "row_key"), _align_candidates, _ALIGNED)
     size, score = F.col("size"), F.col("score")
     wanted = F.greatest(size * rule.min_similarity, F.lit(rule.min_words))
-    aligned = map_batches(passages, _align_candidates, schema)
     matches = aligned.where(score >= MATCH * F.least(wanted, size, F.lit(rule.sure_words)))
     return matches.withColumn("similarity", score / (MATCH * size)).drop("size")
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()
-) -> DataFrame:
-    """The documents that match no benchmark item, with all columns. Rows without an id stay."""
-    return without_documents(docs, benchmark_matches(docs, benchmark, rule))
+def _keyed_texts(rows: DataFrame) -> DataFrame:
+    return rows.select(row_key(), F.col("doc_id").cast("long"), or_empty("text"))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -118,9 +134,9 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.hash_words(data, offsets, in_word)
 
 
-def _word_lists(ids: pa.Array, texts: pa.Array) -> list:
+def _word_lists(keys: pa.Array, ids: pa.Array, texts: pa.Array) -> list:
     words, bounds = _words(texts)
-    return [ids, pa.ListArray.from_arrays(bounds, words.view(np.int64))]
+    return [keys, ids, pa.ListArray.from_arrays(bounds, words.view(np.int64))]
 
 
 def _membership_filter(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -159,43 +175,43 @@ def _word_surprisal(vocabulary: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _seeds(items: DataFrame, texts: DataFrame, rule: Matching) -> DataFrame:
-    """The seed `gram`s of each item_id, and how many hits are `needed` to align it."""
+    """The seed `gram`s of each `item`, and how many hits are `needed` to align it."""
     width = rule.seed_words
 
-    def list_grams(ids: pa.Array, lists: pa.ListArray) -> list:
+    def list_grams(keys: pa.Array, lists: pa.ListArray) -> list:
         words = lists.flatten().to_numpy()
         bounds = arrays.offsets_of(lists.value_lengths().to_numpy())
         grams = arrays.hash_ngrams(words.view(np.uint64), width)
         at, row = _within_one_text(np.arange(len(grams)), bounds, width)
-        return [ids.take(row), grams[at], list(words[at[:, None] + np.arange(width)])]
+        return [keys.take(row), grams[at], list(words[at[:, None] + np.arange(width)])]
 
-    grams = map_batches(items, list_grams, "item_id long, gram long, words array<long>").distinct()
-    parts = stage(grams.select("item_id", "gram", F.explode("words").alias("word")))
+    grams = map_batches(items, list_grams, "item long, gram long, words array<long>").distinct()
+    parts = stage(grams.select("item", "gram", F.explode("words").alias("word")))
     weighed = lookup(parts, _word_surprisal(parts.select("word").distinct(), texts), "word")
-    grams = weighed.groupBy("item_id", "gram").agg(F.round(F.sum("bits"), 6).alias("bits"))
+    grams = weighed.groupBy("item", "gram").agg(F.round(F.sum("bits"), 6).alias("bits"))
     spread = parts.groupBy("gram").agg((F.count("*") / width).alias("n_items"))
 
-    item = Window.partitionBy("item_id")
+    item = Window.partitionBy("item")
     widest = F.greatest(F.min("n_items").over(item), F.lit(rule.template_items))
     specific = lookup(grams, spread, "gram").withColumn("widest", widest)
     specific = specific.where(F.col("n_items") <= F.col("widest"))
     ranked = specific.withColumn("rank", F.row_number().over(item.orderBy(F.desc("bits"), "gram")))
     rare = ranked.where((F.col("bits") >= rule.seed_bits) | (F.col("rank") <= rule.rarest_seeds))
     needed = F.least(F.count("*").over(item), F.lit(rule.seeds_needed))
-    return rare.select("gram", "item_id", needed.alias("needed"))
+    return rare.select("gram", "item", needed.alias("needed"))
 
 
 def _seed_hits(texts: DataFrame, seeds: DataFrame, width: int) -> DataFrame:
     """Each `gram` of a document that may be a seed, and the word it starts `at`."""
     may_be_seed = _membership_filter(seeds.select("gram"))
 
-    def find_hits(ids: pa.Array, batch: pa.Array) -> list:
+    def find_hits(keys: pa.Array, batch: pa.Array) -> list:
         words, bounds = _words(batch)
         grams = arrays.hash_ngrams(words, width)
         at, row = _within_one_text(np.flatnonzero(may_be_seed(grams)), bounds, width)
-        return [ids.take(row), grams[at], at - bounds[row]]
+        return [keys.take(row), grams[at], at - bounds[row]]
 
-    return map_batches(texts, find_hits, "doc_id long, gram long, at int")
+    return map_batches(texts, find_hits, "row_key long, gram long, at int")
 
 
 def _within_one_text(
@@ -207,7 +223,7 @@ def _within_one_text(
     return starts[inside], row[inside]
 
 
-def _align_candidates(ids: pa.Array, texts: pa.Array, tried: pa.ListArray) -> list:
+def _align_candidates(keys: pa.Array, ids: pa.Array, texts: pa.Array, tried: pa.ListArray) -> list:
     words, bounds = _words(texts)
     rows = pc.list_parent_indices(tried)
     item_ids, items, hit_lists = tried.flatten().flatten()
@@ -215,7 +231,7 @@ def _align_candidates(ids: pa.Array, texts: pa.Array, tried: pa.ListArray) -> li
     for row, item, hits in zip(rows.to_pylist(), items, hit_lists):
         document = words[bounds[row] : bounds[row + 1]].view(np.int64)
         found.append(_best_passage(item.values.to_numpy(), document, np.sort(hits.values)))
-    return [ids.take(rows), item_ids, items.value_lengths(), *zip(*found)]
+    return [keys.take(rows), ids.take(rows), item_ids, items.value_lengths(), *zip(*found)]
 
 
 def _best_passage(item: np.ndarray, document: np.ndarray, hits: np.ndarray) -> tuple[int, int, int]:

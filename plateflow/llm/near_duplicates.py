@@ -25,8 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.llm import arrays
-from plateflow.llm.corpus import only_documents, texts_by_id, without_documents
+from plateflow.llm import arrays, corpus
 from plateflow.llm.workers import map_batches
 from plateflow.operators.graphs import connected_components
 from plateflow.operators.joins import lookup, tiled_join
@@ -71,7 +70,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     is one shingle, and a null or wordless text has none and stays alone. Rows are read as by
     `texts_by_id`, so other columns are ignored. An empty table gives an empty result.
     """
-    texts = texts_by_id(docs)
+    texts = corpus.texts_by_id(docs)
     sketches = stage(_sketches(texts, rule.shingle_words, rule.sketch_size))
     worded = sketches.where(F.col("n_shingles") > 0)
     firsts = stage(worded.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
@@ -90,10 +89,29 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """Keep the smallest doc_id of each group, with all its columns. Rows without an id stay."""
+    """Keep one row of each group, with all its columns: the smallest doc_id, a null one last.
+
+    A row that lacks an id or shares one is a document of its own, which its `row_key` names and
+    ranks in a tie. Of rows equal in both id and text, only the first in print order takes part.
+    """
+    named, others = corpus.split_by_id(docs)
+    row = F.struct("*")
+    others = others.select(corpus.row_key().alias("doc_id"), row.alias("row")).groupBy("doc_id")
+    others = stage(others.agg(F.min_by("row", F.col("row").cast("string")).alias("row")))
+    compared = corpus.texts(named).unionByName(others.select("doc_id", "row.text"))
     with shuffles_released(docs.sparkSession):
-        groups = near_duplicate_groups(docs, rule)
-    return without_documents(docs, groups.where(~F.col("kept")))
+        surplus = stage(_all_but_first(near_duplicate_groups(compared, rule), others))
+    kept_others = corpus.without_documents(others, surplus).select("row.*")
+    return corpus.without_documents(named, surplus).union(kept_others)
+
+
+def _all_but_first(groups: DataFrame, renamed: DataFrame) -> DataFrame:
+    """The members of `groups` that go, where `renamed` ones rank by the id that they came with."""
+    given = renamed.select("doc_id", F.struct(F.col("row.doc_id").cast("long").alias("id")))
+    members = groups.join(given.toDF("doc_id", "given"), "doc_id", "left")
+    own_id = F.when(F.col("given").isNull(), F.col("doc_id")).otherwise(F.col("given.id"))
+    first = F.min_by("doc_id", F.struct(own_id.isNull(), own_id, "doc_id")).alias("doc_id")
+    return groups.join(members.groupBy("component_id").agg(first), "doc_id", "left_anti")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -125,7 +143,8 @@ def _sketches(texts: DataFrame, width: int, size: int | None) -> DataFrame:
 def _components(texts: DataFrame, sketches: DataFrame, rule: Resemblance) -> DataFrame:
     """The `component` of every `node`, a document that is linked to a different set."""
     postings = stage(_postings(sketches, rule, F.col("remaining") >= rule.least_agreement))
-    suspects = stage(only_documents(texts, postings).join(sketches.drop("fingerprint"), "doc_id"))
+    suspects = corpus.only_documents(texts, postings)
+    suspects = stage(suspects.join(sketches.drop("fingerprint"), "doc_id"))
     listed = stage(_with_list_summary(postings))
     short = listed.where(F.col("members") <= SHORT_LIST).select("value", "doc_id")
     neighbours = short.join(short.toDF("value", "other_id"), "value")

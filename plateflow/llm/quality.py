@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.barriers import sealed
-from plateflow.llm.corpus import or_empty, without_documents
+from plateflow.llm.corpus import or_empty, row_key, without_rows
 from plateflow.llm.robust_covariance import chi_squared_quantile, robust_estimates, squared_distance
 from plateflow.operators.joins import lookup
 from plateflow.sources.scratch import stage, staged
@@ -49,7 +49,6 @@ class QualityRules:
     min_group: int = 100
 
 
-@staged
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each row's doc_id, `COUNTS`, base_failed, Mahalanobis `distance` and whether it is `kept`.
 
@@ -57,12 +56,30 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     source is a value like any other. Repeated rows are each counted and returned, and equal
     statistics get equal verdicts. Other columns are ignored. An empty table gives an empty result.
     """
+    return _verdicts(docs, rules).drop("row_key")
+
+
+def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all columns.
+
+    A row that lacks a doc_id or shares one stays or goes by its own verdict.
+    """
+    return without_rows(docs, _verdicts(docs, rules).where(~F.col("kept")), _verdict_key())
+
+
+def _verdict_key() -> Column:
+    return row_key(_scope("lang", "source"))
+
+
+@staged
+def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     words = F.col("n_words")
     failed = (words < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     )
     point = F.array(*(F.expr(formula) / unit for formula, unit in _FEATURES.items()))
-    rows = stage(text_statistics(docs.select("doc_id", "lang", "source", or_empty("text"))))
+    given = docs.select("doc_id", _verdict_key(), "lang", "source", or_empty("text"))
+    rows = stage(text_statistics(given))
     rows = rows.withColumns({"base_failed": failed, "point": F.when(~failed, point)})
     rows = rows.withColumns({"group": _scope("lang", "source"), "language": _scope("lang")})
 
@@ -77,12 +94,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     judged = judged.withColumn("distance", F.round(F.sqrt(squared_distance(len(_FEATURES))), 6))
     cutoff = chi_squared_quantile(1 - rules.tail, len(_FEATURES)) ** 0.5
     kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
-    return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")
-
-
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that `judge_quality` keeps, with all columns. Rows without an id stay."""
-    return without_documents(docs, judge_quality(docs, rules).where(~F.col("kept")))
+    verdict = ["base_failed", kept.alias("kept"), "distance"]
+    return judged.select("doc_id", "row_key", *COUNTS, *verdict)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own columns.
 CLASHING = (
     "count value sketch node kept spans begin bucket gram words hashes lines point scope group "
-    "row file number size digest payload item_id start n_words _metadata"
+    "row file number size digest payload item_id start n_words _metadata row_key listed_doc_id"
 ).split()
 
 

@@ -48,8 +48,10 @@ def test_exact_edited_and_partial_copies_are_found_and_lookalikes_are_not(spark)
     texts = [f"{prose(n, 100)} {part} {prose(n + 50, 9)}" for n, part in parts]
     items = benchmark(spark, [(1, ITEM), (1, ITEM), (2, None), (3, ""), (4, "one"), (None, ITEM)])
     matches = benchmark_matches(documents(spark, texts + ODD_TEXTS), items)
-    assert rows_of(matches, "doc_id", "item_id") == [(n, 1) for n in range(len(leaks))]
-    assert rows_of(matches)[:2] == [(0, 1, 80, 100, 140, 1.0), (1, 1, 80, 100, 140, 1.0)]
+    expected = [(n, item) for n in range(len(leaks)) for item in (None, 1)]
+    assert rows_of(matches, "doc_id", "item_id") == expected
+    exact = rows_of(matches.where("item_id = 1"))[:2]
+    assert exact == [(0, 1, 80, 100, 140, 1.0), (1, 1, 80, 100, 140, 1.0)]
 
 
 def test_an_item_in_most_documents_and_a_template_in_all_items(spark):
@@ -71,11 +73,19 @@ def test_dropping_with_odd_ids_and_empty_tables(spark):
     docs = documents(spark, [(None, ITEM), (1, ITEM), (1, ITEM), (2, None)])
     items = benchmark(spark, [(1, ITEM)])
     kept = drop_contaminated(docs, items)
-    assert (kept.columns, rows_of(kept, "doc_id")) == (docs.columns, [(None,), (2,)])
+    assert (kept.columns, rows_of(kept, "doc_id")) == (docs.columns, [(2,)])
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 4
     assert benchmark_matches(documents(spark, []), items).isEmpty()
 
 
+def test_documents_and_items_that_share_an_id_are_each_compared(spark):
+    clean, second = prose(1, 60), prose(502, 40)
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in (clean, ITEM, ITEM, second)]
+    docs, items = documents(spark, rows), benchmark(spark, [(7, ITEM), (7, second)])
+    assert rows_of(drop_contaminated(docs, items), "doc_id", "text") == [(None, clean), (1, clean)]
+    assert rows_of(benchmark_matches(docs, items), "doc_id", "item_id") == [(None, 7), (1, 7)]
+
+
 def test_the_job_on_realistic_documents(spark, sample_dir):
     def spaced(text: str) -> str:
         return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())

@@ -4,11 +4,12 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plateflow.llm import jobs, near_duplicates
 from plateflow.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows
-from tests.support import column_by_key, rows_of
+from tests.support import column_by_key, in_order, rows_of
 
 
 def brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
@@ -69,12 +70,23 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
-def test_dropping_keeps_columns_and_rows_without_an_id(spark):
+def test_dropping_keeps_all_columns_and_one_row_of_each_group(spark):
     text = prose(1, 40)
     docs = documents(spark, [(None, text), (2, text), (2, text), (3, text), (4, None), (5, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id") == [(None,), (2,), (2,), (4,), (5,)]
+    assert rows_of(kept, "doc_id") == [(2,), (4,), (5,)]
+
+
+def test_rows_that_lack_or_share_an_id_are_documents_of_their_own(spark):
+    a, b, c, d, e = (prose(seed, 200) for seed in range(5))
+    staying = [(None, a, "en"), (1, b, "de"), (1, c, "en"), (2, d, "en"), (9, e, "en")]
+    copies = [(None, a, "fr"), (1, b, "en"), (5, f"{c} x", "en"), (9, f"{d} x", "en")]
+    copies += [(None, f"{e} x", "en")]
+    docs = documents(spark, copies + staying).withColumn("tags", F.create_map(F.lit(1), "lang"))
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id", "text", "lang") == in_order(staying)
 
 
 def test_empty_table(spark):

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from plateflow.sources.scratch import stage
 from tests.llm.support import documents, edited, prose, tokenizer_file
-from tests.support import rows_of
+from tests.support import in_order, rows_of
 
 ITEM = prose(900, 40)
 
@@ -24,20 +24,27 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     texts = {number: prose(number, 200) for number in range(30)} | {30: prose(30, 20_000)}
     texts[31] = f"{prose(31, 99)} ann@mail.example {prose(32, 99)}"
     doomed = {
-        "quality_rules": {40: None, 41: "", 42: prose(42, 200).replace(" ", "$$$ ")},
-        "near_duplicates": {50: texts[1], 51: edited(texts[2], 2, seed=0)},
-        "decontamination": {60: f"{prose(60, 150)} {edited(ITEM, 3, seed=0)}"},
+        "quality_rules": [(40, None), (41, ""), (4, prose(42, 200).replace(" ", "$$$ "))],
+        "near_duplicates": [
+            (50, texts[1]),
+            (51, edited(texts[2], 2, seed=0)),
+            (3, texts[3], None, None),
+        ],
+        "decontamination": [
+            (60, f"{prose(60, 150)} {edited(ITEM, 3, seed=0)}"),
+            (None, f"{prose(61, 150)} {ITEM}"),
+        ],
     }
-    rows = [*texts.items(), (3, texts[3], None, None)]
-    rows += [row for group in doomed.values() for row in group.items()]
+    rows = [*texts.items(), *(row for group in doomed.values() for row in group)]
     docs = documents(spark, rows)
     data_dir, columns = write_inputs(spark, tmp_path, docs), docs.dtypes
 
     *earlier, (_, encode) = corpus_pipeline.STAGES
     for name, step in earlier:
         docs = stage(step(spark, docs, data_dir))
-        rows = [row for row in rows if row[0] not in doomed.get(name, ())]
-        assert (docs.dtypes, rows_of(docs, "doc_id")) == (columns, sorted(row[:1] for row in rows))
+        rows = [row for row in rows if row not in doomed.get(name, ())]
+        assert docs.dtypes == columns
+        assert rows_of(docs, "doc_id") == in_order(row[:1] for row in rows)
 
     texts[31] = texts[31].replace("ann@mail.example", "[EMAIL]")
     kept = sorted((row[0], texts[row[0]]) for row in rows)

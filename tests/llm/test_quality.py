@@ -78,6 +78,13 @@ def test_copies_of_one_junk_text_in_a_third_of_the_rows_do_not_become_normal(spa
     assert list(verdicts.values()) == [True] * 100 + [False] * 50
 
 
+def test_rows_that_lack_or_share_an_id_get_their_own_verdicts(spark):
+    clean = [(n, prose(n, 150)) for n in range(20)] + [(None, prose(20, 150))] * 2
+    short = [(None, "too short"), (None, None), (3, "too short")]
+    kept = drop_low_quality(documents(spark, clean + short))
+    assert rows_of(kept, "doc_id", "text") == in_order(clean)
+
+
 def test_tables_with_nothing_to_fit(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
     assert rows_of(judge_quality(documents(spark, [None])), "kept", "distance") == [(False, None)]
