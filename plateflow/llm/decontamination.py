@@ -3,12 +3,14 @@
 The rare word n-grams of each item are its seeds. Rarity is judged by how seldom the corpus uses the
 n-gram's words, not by the n-gram's own count, so an item that leaked into thousands of documents
 keeps its seeds. Seeds join documents to items, and Smith-Waterman alignment of the passage around
-them decides. Only seed hits and the texts of candidate documents are shuffled.
+them decides. Items with the same seeds form a group, which a document has to hit before it meets
+the members. Only seed hits and the texts of candidate documents are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,10 +42,12 @@ _ALIGNED = (
 class Matching:
     """What makes a seed, and how good an alignment has to be.
 
-    A seed has `seed_bits` of surprisal or is among its item's `rarest_seeds`. An n-gram of more
-    than `template_items` items is a seed only for items that have nothing more specific. A match
-    needs `seeds_needed` hits and scores `min_similarity` of an exact copy, but never less than
+    A seed has `seed_bits` of surprisal or is among its item's `rarest_seeds`. A match needs
+    `seeds_needed` hits and scores `min_similarity` of an exact copy, but never less than
     `min_words` equal words (or the whole item) and never more than `sure_words`.
+
+    An n-gram of more than `template_items` items is template text, unless the item has nothing
+    more specific. `sure_words` of it prove nothing: alone, it has to reach `min_similarity`.
     """
 
     seed_words: int = 3
@@ -55,6 +59,14 @@ class Matching:
     min_words: int = 8
     sure_words: int = 13
 
+    def similar_score(self, size: int) -> int:
+        """The score that makes a copy of an item of `size` words, even from template text."""
+        return math.ceil(MATCH * min(max(size * self.min_similarity, self.min_words), size))
+
+    def least_score(self, size: int) -> int:
+        """The score that makes a copy when the document has text specific to the item."""
+        return min(self.similar_score(size), MATCH * self.sure_words)
+
 
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rule: Matching = Matching()
@@ -86,20 +98,24 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame
     texts = _keyed_texts(docs)
     listed = _keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
     items = stage(map_batches(listed, _word_lists, "item long, item_id long, words array<long>"))
-    seeds = stage(_seeds(items.drop("item_id"), texts, rule))
+    items = stage(_with_rarity(items, texts, rule))
+    members = stage(_seed_groups(items, rule))
+    groups = members.dropDuplicates(["group"])
+    seeds = stage(groups.select("group", "needed", F.explode("grams").alias("gram")))
 
     hits = lookup(_seed_hits(texts.drop("doc_id"), seeds, rule.seed_words), seeds, "gram")
-    pairs = hits.groupBy("row_key", "item", "needed").agg(F.collect_set("at").alias("hits"))
-    candidates = lookup(pairs.where(F.size("hits") >= F.col("needed")), items, "item")
-    tried = F.collect_list(F.struct("item_id", "words", "hits")).alias("tried")
-    candidates = stage(candidates.groupBy("row_key").agg(tried))
+    reached = hits.groupBy("row_key", "group", "needed").agg(F.collect_set("at").alias("hits"))
+    reached = reached.where(F.size("hits") >= F.col("needed"))
+    pairs = lookup(reached, members.select("group", "item", "specific"), "group")
+    pairs = pairs.groupBy("row_key", "item").agg(
+        F.flatten(F.collect_list("hits")).alias("hits"), F.max("specific").alias("specific")
+    )
+    tried = F.collect_list(F.struct("item_id", "words", "hits", "specific")).alias("tried")
+    candidates = stage(lookup(pairs, items, "item").groupBy("row_key").agg(tried))
 
     suspects = lookup(texts, broadcast_if_few(candidates.select("row_key")), "row_key", "left_semi")
-    aligned = map_batches(lookup(suspects, candidates, "row_key"), _align_candidates, _ALIGNED)
-    size, score = F.col("size"), F.col("score")
-    wanted = F.greatest(size * rule.min_similarity, F.lit(rule.min_words))
-    matches = aligned.where(score >= MATCH * F.least(wanted, size, F.lit(rule.sure_words)))
-    return matches.withColumn("similarity", score / (MATCH * size)).drop("size")
+    matches = _copies(lookup(suspects, candidates, "row_key"), rule)
+    return matches.withColumn("similarity", F.col("score") / (MATCH * F.col("size"))).drop("size")
 
 
 def _keyed_texts(rows: DataFrame) -> DataFrame:
@@ -174,8 +190,8 @@ def _word_surprisal(vocabulary: DataFrame, texts: DataFrame) -> DataFrame:
     return vocabulary.join(counts, "word", "left").select("word", bits.alias("bits"))
 
 
-def _seeds(items: DataFrame, texts: DataFrame, rule: Matching) -> DataFrame:
-    """The seed `gram`s of each `item`, and how many hits are `needed` to align it."""
+def _with_rarity(items: DataFrame, texts: DataFrame, rule: Matching) -> DataFrame:
+    """The items that have n-grams, with each word's `bits` and which n-grams are `shared`."""
     width = rule.seed_words
 
     def list_grams(keys: pa.Array, lists: pa.ListArray) -> list:
@@ -183,22 +199,69 @@ def _seeds(items: DataFrame, texts: DataFrame, rule: Matching) -> DataFrame:
         bounds = arrays.offsets_of(lists.value_lengths().to_numpy())
         grams = arrays.hash_ngrams(words.view(np.uint64), width)
         at, row = _within_one_text(np.arange(len(grams)), bounds, width)
-        return [keys.take(row), grams[at], list(words[at[:, None] + np.arange(width)])]
+        return [keys.take(row), at - bounds[row], grams[at]]
+
+    def in_order(rows: DataFrame, column: str) -> DataFrame:
+        values = F.sort_array(F.collect_list(F.struct("at", column)))[column]
+        return rows.groupBy("item").agg(values.alias(column))
+
+    grams = map_batches(items.select("item", "words"), list_grams, "item long, at int, gram long")
+    spread = grams.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
+    counts = in_order(lookup(grams, spread, "gram"), "n_items")
+    widest = F.greatest(F.array_min("n_items"), F.lit(rule.template_items))
+    limits = F.array_repeat(widest, F.size("n_items"))
+    shared = F.zip_with("n_items", limits, lambda count, limit: count > limit).alias("shared")
+
+    words = items.select("item", F.posexplode("words").alias("at", "word"))
+    weighed = lookup(words, _word_surprisal(words.select("word").distinct(), texts), "word")
+    return items.join(in_order(weighed, "bits"), "item").join(counts.select("item", shared), "item")
+
+
+def _seed_groups(items: DataFrame, rule: Matching) -> DataFrame:
+    """Each `item`'s sets of seed `grams`, and the hits `needed`. Equal sets share a `group`."""
+
+    def list_sets(keys: pa.Array, *columns: pa.ListArray) -> list:
+        rows = []
+        for key, *lists in zip(keys.to_pylist(), *columns):
+            rows += [(key, *seeds) for seeds in _seed_sets(*map(_values, lists), rule)]
+        return _columns(rows, 4)
+
+    schema = "item long, specific boolean, grams array<long>, needed int"
+    sets = map_batches(items.select("item", "words", "bits", "shared"), list_sets, schema)
+    return sets.withColumn("group", F.xxhash64("grams", "needed"))
+
 
-    grams = map_batches(items, list_grams, "item long, gram long, words array<long>").distinct()
-    parts = stage(grams.select("item", "gram", F.explode("words").alias("word")))
-    weighed = lookup(parts, _word_surprisal(parts.select("word").distinct(), texts), "word")
-    grams = weighed.groupBy("item", "gram").agg(F.round(F.sum("bits"), 6).alias("bits"))
-    spread = parts.groupBy("gram").agg((F.count("*") / width).alias("n_items"))
+def _seed_sets(
+    words: np.ndarray, bits: np.ndarray, shared: np.ndarray, rule: Matching
+) -> Iterator[tuple]:
+    """An item's seed sets, each led by whether hitting it shows text specific to the item."""
+    yield True, *_rare_grams(words, bits, ~shared, rule)
+    if MATCH * _template_words(shared, rule).sum() >= rule.similar_score(len(words)):
+        yield False, *_rare_grams(words, bits, shared, rule)
 
-    item = Window.partitionBy("item")
-    widest = F.greatest(F.min("n_items").over(item), F.lit(rule.template_items))
-    specific = lookup(grams, spread, "gram").withColumn("widest", widest)
-    specific = specific.where(F.col("n_items") <= F.col("widest"))
-    ranked = specific.withColumn("rank", F.row_number().over(item.orderBy(F.desc("bits"), "gram")))
-    rare = ranked.where((F.col("bits") >= rule.seed_bits) | (F.col("rank") <= rule.rarest_seeds))
-    needed = F.least(F.count("*").over(item), F.lit(rule.seeds_needed))
-    return rare.select("gram", "item", needed.alias("needed"))
+
+def _template_words(shared: np.ndarray, rule: Matching) -> np.ndarray:
+    return np.convolve(shared, np.ones(rule.seed_words)) > 0
+
+
+def _rare_grams(
+    words: np.ndarray, bits: np.ndarray, chosen: np.ndarray, rule: Matching
+) -> tuple[np.ndarray, int]:
+    """The rare ones of the `chosen` n-grams, and how many hits are needed."""
+    grams = arrays.hash_ngrams(words.view(np.uint64), rule.seed_words)
+    grams, first = np.unique(grams[chosen], return_index=True)
+    surprisal = np.convolve(bits, np.ones(rule.seed_words), "valid")[chosen][first].round(6)
+    rare = surprisal >= rule.seed_bits
+    rare[np.argsort(-surprisal, kind="stable")[: rule.rarest_seeds]] = True
+    return grams[rare], min(int(rare.sum()), rule.seeds_needed)
+
+
+def _values(entry: pa.ListScalar) -> np.ndarray:
+    return entry.values.to_numpy(zero_copy_only=False)
+
+
+def _columns(rows: list[tuple], count: int) -> list[list]:
+    return [[row[place] for row in rows] for place in range(count)]
 
 
 def _seed_hits(texts: DataFrame, seeds: DataFrame, width: int) -> DataFrame:
@@ -223,15 +286,22 @@ def _within_one_text(
     return starts[inside], row[inside]
 
 
-def _align_candidates(keys: pa.Array, ids: pa.Array, texts: pa.Array, tried: pa.ListArray) -> list:
-    words, bounds = _words(texts)
-    rows = pc.list_parent_indices(tried)
-    item_ids, items, hit_lists = tried.flatten().flatten()
-    found = []
-    for row, item, hits in zip(rows.to_pylist(), items, hit_lists):
-        document = words[bounds[row] : bounds[row + 1]].view(np.int64)
-        found.append(_best_passage(item.values.to_numpy(), document, np.sort(hits.values)))
-    return [keys.take(rows), ids.take(rows), item_ids, items.value_lengths(), *zip(*found)]
+def _copies(candidates: DataFrame, rule: Matching) -> DataFrame:
+    """Align each document with the items `tried` for it, and keep the pairs that match."""
+
+    def judge(keys: pa.Array, ids: pa.Array, texts: pa.Array, tried: pa.ListArray) -> list:
+        words, bounds = _words(texts)
+        rows, found = pc.list_parent_indices(tried).to_pylist(), []
+        for row, item_id, item, hits, specific in zip(rows, *tried.flatten().flatten()):
+            item, document = _values(item), words[bounds[row] : bounds[row + 1]].view(np.int64)
+            score, start, end = _best_passage(item, document, np.sort(_values(hits)))
+            wanted = rule.least_score if specific.as_py() else rule.similar_score
+            if score >= wanted(len(item)):
+                pair = keys[row].as_py(), ids[row].as_py(), item_id.as_py()
+                found.append((*pair, len(item), score, start, end))
+        return _columns(found, 7)
+
+    return map_batches(candidates, judge, _ALIGNED)
 
 
 def _best_passage(item: np.ndarray, document: np.ndarray, hits: np.ndarray) -> tuple[int, int, int]:

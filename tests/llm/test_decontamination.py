@@ -63,6 +63,22 @@ def test_an_item_in_most_documents_and_a_template_in_all_items(spark):
     assert rows_of(matches, "doc_id", "item_id") == [(n, 0) for n in range(300)]
 
 
+def test_copies_of_a_passage_that_many_items_share_are_found(spark):
+    # The questions, the numbered variants and their copies are made up for the test.
+    passage, before, after = prose(700, 200), prose(701, 20), prose(702, 19)
+    questions = [(n, f"{passage} {prose(710 + n, 15)}") for n in range(17)]
+    variants = [(n, f"{before} {n} {after}") for n in range(100, 117)]
+    excerpt = " ".join(variants[3][1].split()[13:28])
+    texts = [f"{prose(1, 30)} {passage}", f"{before} 999 {after}", excerpt, prose(2, 300)]
+    docs, items = documents(spark, texts), benchmark(spark, questions + variants)
+    assert rows_of(benchmark_matches(docs, items), "doc_id", "item_id", "score") == [
+        *((0, n, 400) for n, _ in questions),
+        *((1, n, 77) for n, _ in variants),
+        (2, 103, 30),
+    ]
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(3,)]
+
+
 def test_the_first_of_equal_passages_in_a_long_text_is_reported(spark):
     text = " ".join([prose(1, 20_000), ITEM, prose(2, 5_000), ITEM])
     matches = benchmark_matches(documents(spark, [text]), benchmark(spark, [(1, ITEM)]))
