@@ -5,6 +5,10 @@ n-gram's words, not by the n-gram's own count, so an item that leaked into thous
 keeps its seeds. Seeds join documents to items, and Smith-Waterman alignment of the passage around
 them decides. Items with the same seeds form a group, which a document has to hit before it meets
 the members. Only seed hits and the texts of candidate documents are shuffled.
+
+After its first word, an alignment gains only from pairs of equal words with at most one word
+between them. Such pairs are seeds, and those left out are too few to reach the required score, so
+no pattern of edits hides a copy that reaches it.
 """
 
 from __future__ import annotations
@@ -28,6 +32,11 @@ from plateflow.sources.scratch import stage, staged
 # Alignment scores of an equal word, a replaced word, and a word added or left out.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# The most that an equal word adds to an alignment, by its distance from the equal word before it.
+_PAIR_GAINS = {1: MATCH, 2: MATCH + max(MISMATCH, GAP)}
+# The share of a required score that common pairs are assumed to supply. It affects only the cost.
+_ASSUMED_SHARE = 0.75
+
 # Caps the broadcast filter at 16 MB. A larger benchmark only lets more hashes through to the join.
 _MAX_FILTER_BITS = 1 << 27
 # Added to the corpus size, so that words do not seem common only because the corpus is tiny.
@@ -42,12 +51,13 @@ _ALIGNED = (
 class Matching:
     """What makes a seed, and how good an alignment has to be.
 
-    A seed has `seed_bits` of surprisal or is among its item's `rarest_seeds`. A match needs
-    `seeds_needed` hits and scores `min_similarity` of an exact copy, but never less than
-    `min_words` equal words (or the whole item) and never more than `sure_words`.
+    A match scores `min_similarity` of an exact copy, but never less than `min_words` equal words
+    (or the whole item) and never more than `sure_words`.
 
-    An n-gram of more than `template_items` items is template text, unless the item has nothing
-    more specific. `sure_words` of it prove nothing: alone, it has to reach `min_similarity`.
+    A run of `seed_words` in more than `template_items` items is template text, unless the item has
+    nothing more specific. Alone, it has to reach `min_similarity`. It counts towards `sure_words`
+    if the document also has `seeds_needed` rare runs that are specific to the item: those with
+    `seed_bits` of surprisal, or among the item's `rarest_seeds`.
     """
 
     seed_words: int = 3
@@ -101,16 +111,20 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame
     items = stage(_with_rarity(items, texts, rule))
     members = stage(_seed_groups(items, rule))
     groups = members.dropDuplicates(["group"])
-    seeds = stage(groups.select("group", "needed", F.explode("grams").alias("gram")))
+    entries = F.inline(F.arrays_zip("grams", "gains")).alias("gram", "gain")
+    seeds = stage(groups.select("group", "needed", entries))
 
     hits = lookup(_seed_hits(texts.drop("doc_id"), seeds, rule.seed_words), seeds, "gram")
-    reached = hits.groupBy("row_key", "group", "needed").agg(F.collect_set("at").alias("hits"))
-    reached = reached.where(F.size("hits") >= F.col("needed"))
+    reached = hits.groupBy("row_key", "group", "needed").agg(
+        F.collect_set("at").alias("hits"), F.sum(F.least("gain", "worth")).alias("gained")
+    )
+    reached = reached.where(F.col("gained") >= F.col("needed"))
     pairs = lookup(reached, members.select("group", "item", "specific"), "group")
     pairs = pairs.groupBy("row_key", "item").agg(
         F.flatten(F.collect_list("hits")).alias("hits"), F.max("specific").alias("specific")
     )
-    tried = F.collect_list(F.struct("item_id", "words", "hits", "specific")).alias("tried")
+    tried = F.struct("item_id", "words", "shared", "hits", "specific")
+    tried = F.collect_list(tried).alias("tried")
     candidates = stage(lookup(pairs, items, "item").groupBy("row_key").agg(tried))
 
     suspects = lookup(texts, broadcast_if_few(candidates.select("row_key")), "row_key", "left_semi")
@@ -218,15 +232,15 @@ def _with_rarity(items: DataFrame, texts: DataFrame, rule: Matching) -> DataFram
 
 
 def _seed_groups(items: DataFrame, rule: Matching) -> DataFrame:
-    """Each `item`'s sets of seed `grams`, and the hits `needed`. Equal sets share a `group`."""
+    """Each `item`'s sets of `grams`, with `gains` and the sum `needed`, in a `group` if equal."""
 
     def list_sets(keys: pa.Array, *columns: pa.ListArray) -> list:
         rows = []
         for key, *lists in zip(keys.to_pylist(), *columns):
             rows += [(key, *seeds) for seeds in _seed_sets(*map(_values, lists), rule)]
-        return _columns(rows, 4)
+        return _columns(rows, 5)
 
-    schema = "item long, specific boolean, grams array<long>, needed int"
+    schema = "item long, specific boolean, grams array<long>, gains array<long>, needed int"
     sets = map_batches(items.select("item", "words", "bits", "shared"), list_sets, schema)
     return sets.withColumn("group", F.xxhash64("grams", "needed"))
 
@@ -235,9 +249,55 @@ def _seed_sets(
     words: np.ndarray, bits: np.ndarray, shared: np.ndarray, rule: Matching
 ) -> Iterator[tuple]:
     """An item's seed sets, each led by whether hitting it shows text specific to the item."""
+    least, similar = rule.least_score(len(words)), rule.similar_score(len(words))
+    template, pairs = _template_words(shared, rule), _word_pairs(len(words))
+    if least == similar or not template.any():
+        yield True, *_rare_pairs(words, bits, template, pairs, least)
+        return
+    own_pairs = pairs[:, ~template[pairs[:2]].any(axis=0)]
+    yield False, *_rare_pairs(words, bits, template, pairs, similar)
+    yield False, *_rare_pairs(words, bits, template, own_pairs, least)
     yield True, *_rare_grams(words, bits, ~shared, rule)
-    if MATCH * _template_words(shared, rule).sum() >= rule.similar_score(len(words)):
-        yield False, *_rare_grams(words, bits, shared, rule)
+
+
+def _word_pairs(size: int) -> np.ndarray:
+    """Three rows: the first place, the second place and the gain of each pair in `size` words."""
+    steps = _PAIR_GAINS.items()
+    pairs = [(at, at + distance, gain) for distance, gain in steps for at in range(size - distance)]
+    return np.array(pairs, np.int64).reshape(-1, 3).T
+
+
+def _hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    joined = ~first.view(np.uint64) * arrays.GOLDEN + second.view(np.uint64)
+    return arrays.mix(joined).view(np.int64)
+
+
+def _rare_pairs(
+    words: np.ndarray, bits: np.ndarray, template: np.ndarray, pairs: np.ndarray, score: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Seeds among `pairs`, their gains, and what any alignment with `score` gains from them."""
+    first, second, gains = pairs
+
+    def most_from(chosen: np.ndarray) -> int:
+        by_word = np.zeros(len(words), np.int64)
+        np.maximum.at(by_word, second[chosen], gains[chosen])
+        return int(by_word.sum())
+
+    # Assuming a short template keeps its copies from meeting every item. Assuming the few own words
+    # beside a long one leaves its items with the same seeds.
+    inside = template[first] & template[second]
+    assumed, wanted = min(inside, ~inside, key=most_from), score - MATCH
+    if most_from(assumed) + MATCH >= wanted:
+        assumed[:] = False
+    order = np.argsort(bits[first] + bits[second], kind="stable")
+    order = order[~assumed[order]]
+    spare = _ASSUMED_SHARE * (wanted - most_from(assumed))
+    assumed[order[np.cumsum(gains[order]) <= spare]] = True
+
+    # Adjacent pairs are listed first, so a pair that recurs keeps its greatest gain.
+    hashes = _hash_pairs(words[first], words[second])
+    grams, places = np.unique(hashes[~assumed], return_index=True)
+    return grams, gains[~assumed][places], wanted - most_from(assumed)
 
 
 def _template_words(shared: np.ndarray, rule: Matching) -> np.ndarray:
@@ -246,14 +306,14 @@ def _template_words(shared: np.ndarray, rule: Matching) -> np.ndarray:
 
 def _rare_grams(
     words: np.ndarray, bits: np.ndarray, chosen: np.ndarray, rule: Matching
-) -> tuple[np.ndarray, int]:
-    """The rare ones of the `chosen` n-grams, and how many hits are needed."""
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The rare ones of the `chosen` n-grams, a gain of 1 for each, and the hits needed."""
     grams = arrays.hash_ngrams(words.view(np.uint64), rule.seed_words)
     grams, first = np.unique(grams[chosen], return_index=True)
     surprisal = np.convolve(bits, np.ones(rule.seed_words), "valid")[chosen][first].round(6)
     rare = surprisal >= rule.seed_bits
     rare[np.argsort(-surprisal, kind="stable")[: rule.rarest_seeds]] = True
-    return grams[rare], min(int(rare.sum()), rule.seeds_needed)
+    return grams[rare], np.ones_like(grams[rare]), min(int(rare.sum()), rule.seeds_needed)
 
 
 def _values(entry: pa.ListScalar) -> np.ndarray:
@@ -265,16 +325,24 @@ def _columns(rows: list[tuple], count: int) -> list[list]:
 
 
 def _seed_hits(texts: DataFrame, seeds: DataFrame, width: int) -> DataFrame:
-    """Each `gram` of a document that may be a seed, and the word it starts `at`."""
+    """Each `gram` of a document that may be a seed, the word it starts `at`, and its `worth`."""
     may_be_seed = _membership_filter(seeds.select("gram"))
 
+    def list_grams(words: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+        yield arrays.hash_ngrams(words, width), width, 1
+        for distance, gain in _PAIR_GAINS.items():
+            yield _hash_pairs(words[:-distance], words[distance:]), distance + 1, gain
+
     def find_hits(keys: pa.Array, batch: pa.Array) -> list:
         words, bounds = _words(batch)
-        grams = arrays.hash_ngrams(words, width)
-        at, row = _within_one_text(np.flatnonzero(may_be_seed(grams)), bounds, width)
-        return [keys.take(row), grams[at], at - bounds[row]]
+        found = []
+        for grams, span, worth in list_grams(words):
+            at, row = _within_one_text(np.flatnonzero(may_be_seed(grams)), bounds, span)
+            found.append((row, grams[at], at - bounds[row], np.full(len(at), worth)))
+        row, *columns = map(np.concatenate, zip(*found))
+        return [keys.take(row), *columns]
 
-    return map_batches(texts, find_hits, "row_key long, gram long, at int")
+    return map_batches(texts, find_hits, "row_key long, gram long, at int, worth int")
 
 
 def _within_one_text(
@@ -292,24 +360,55 @@ def _copies(candidates: DataFrame, rule: Matching) -> DataFrame:
     def judge(keys: pa.Array, ids: pa.Array, texts: pa.Array, tried: pa.ListArray) -> list:
         words, bounds = _words(texts)
         rows, found = pc.list_parent_indices(tried).to_pylist(), []
-        for row, item_id, item, hits, specific in zip(rows, *tried.flatten().flatten()):
-            item, document = _values(item), words[bounds[row] : bounds[row + 1]].view(np.int64)
-            score, start, end = _best_passage(item, document, np.sort(_values(hits)))
-            wanted = rule.least_score if specific.as_py() else rule.similar_score
-            if score >= wanted(len(item)):
+        for row, item_id, *lists, specific in zip(rows, *tried.flatten().flatten()):
+            item, shared, hits = map(_values, lists)
+            document = words[bounds[row] : bounds[row + 1]].view(np.int64)
+            if copy := _find_copy(item, shared, document, np.sort(hits), specific.as_py(), rule):
                 pair = keys[row].as_py(), ids[row].as_py(), item_id.as_py()
-                found.append((*pair, len(item), score, start, end))
+                found.append((*pair, len(item), *copy))
         return _columns(found, 7)
 
     return map_batches(candidates, judge, _ALIGNED)
 
 
-def _best_passage(item: np.ndarray, document: np.ndarray, hits: np.ndarray) -> tuple[int, int, int]:
+def _find_copy(
+    item: np.ndarray,
+    shared: np.ndarray,
+    document: np.ndarray,
+    hits: np.ndarray,
+    specific: bool,
+    rule: Matching,
+) -> tuple[int, int, int] | None:
+    """The best passage, unless it scores too little or owes its score to a short template."""
+    least = rule.least_score(len(item))
+    best = _best_passage(item, document, hits, least)
+    if best is None or specific or best[0] >= rule.similar_score(len(item)):
+        return best
+    own_words = np.where(_template_words(shared, rule), 0, item)
+    return best if _best_passage(own_words, document, hits, least) else None
+
+
+def _best_passage(
+    item: np.ndarray, document: np.ndarray, hits: np.ndarray, least: int
+) -> tuple[int, int, int] | None:
+    """The best alignment around the `hits`, if it scores `least` or more."""
     # Gaps use up the score of even a perfect match within this many words.
     reach = len(item) * (1 + MATCH // -GAP)
     found = []
     for cluster in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
         first = max(int(cluster[0]) - reach, 0)
-        score, start, end = align(item, document[first : cluster[-1] + reach])
-        found.append((score, first + start, first + end))
-    return max(found, key=lambda passage: passage[0])
+        passage = document[first : cluster[-1] + reach]
+        if _score_in_any_order(item, passage) < least:
+            continue
+        score, start, end = align(item, passage)
+        if score >= least:
+            found.append((score, first + start, first + end))
+    return max(found, key=lambda passage: passage[0], default=None)
+
+
+def _score_in_any_order(item: np.ndarray, passage: np.ndarray) -> int:
+    """A cheap upper bound on `align`: every word that the item holds anywhere counts as equal."""
+    held = np.sort(item)
+    equal = held.take(held.searchsorted(passage), mode="clip") == passage
+    sums = np.where(equal, MATCH, max(MISMATCH, GAP)).cumsum()
+    return int((sums - np.minimum.accumulate(np.minimum(sums, 0))).max(initial=0))

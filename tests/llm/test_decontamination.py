@@ -79,6 +79,38 @@ def test_copies_of_a_passage_that_many_items_share_are_found(spark):
     assert rows_of(drop_contaminated(docs, items), "doc_id") == [(3,)]
 
 
+def test_every_copy_that_reaches_the_score_is_found_without_three_words_in_a_row(spark):
+    def plain(seed: int, size: int) -> list[str]:
+        return [word.strip(".,") for word in prose(seed, size).lower().split()]
+
+    # The items and their deliberately corrupted copies are made up for the test.
+    def copies(words: list[str]) -> list[list[str]]:
+        return [
+            ["other" if place % 3 == 2 else word for place, word in enumerate(words)],
+            ["other" if place % 2 else word for place, word in enumerate(words)],
+            [word for place, word in enumerate(words) if place % 3 != 2],
+            [part for word in words for part in (word, "other")],
+        ]
+
+    lone = [plain(800 + size, size) for size in (9, 15, 26, 47, 49)]
+    variants = [[*plain(801, 20), str(n), *plain(802, 19)] for n in range(17)]
+    prompted = [plain(803, 30) + plain(900 + n, 27) for n in range(17)]
+    texts = [copy for words in (*lone, variants[0], prompted[0][30:]) for copy in copies(words)]
+    items = lone + variants + prompted
+    wanted = [16, 16, 26, 26, 26] + [40] * 17 + [26] * 17
+    expected = [
+        (doc, item, score)
+        for doc, text in enumerate(texts)
+        for item, words in enumerate(items)
+        if (score := textbook_score(words, text)) >= wanted[item]
+    ]
+    matches = benchmark_matches(
+        documents(spark, [" ".join(text) for text in texts]),
+        benchmark(spark, list(enumerate(map(" ".join, items)))),
+    )
+    assert expected and rows_of(matches, "doc_id", "item_id", "score") == expected
+
+
 def test_the_first_of_equal_passages_in_a_long_text_is_reported(spark):
     text = " ".join([prose(1, 20_000), ITEM, prose(2, 5_000), ITEM])
     matches = benchmark_matches(documents(spark, [text]), benchmark(spark, [(1, ITEM)]))
