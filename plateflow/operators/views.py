@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.money import or_zero
-from plateflow.operators.joins import lookup
+from plateflow.operators.joins import hashed_if_large, lookup
 from plateflow.tables import Tables
 
 
@@ -66,7 +66,7 @@ VIEWS = {"order_summary": order_summary, "full_menu": full_menu}
 def lines_with_restaurant(tables: Tables) -> DataFrame:
     """The order lines whose item is on the menu, with the item's `restaurant_id`."""
     items = tables["menu_items"].select("item_id", "restaurant_id")
-    return lookup(tables["order_lines"], items, "item_id")
+    return lookup(tables["order_lines"], hashed_if_large(items), "item_id")
 
 
 def restaurant_orders(tables: Tables, orders: DataFrame) -> DataFrame:

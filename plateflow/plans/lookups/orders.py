@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.money import or_zero
 from plateflow.functions.text import text_key
-from plateflow.operators.joins import lookup, union_all
+from plateflow.operators.joins import hashed_if_large, lookup, union_all
 from plateflow.operators.running import position, running
 from plateflow.operators.views import first_payments, with_line_count
 from plateflow.schema import MONEY
@@ -32,7 +32,7 @@ def lines_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each line whose item is on the menu, with the item's name and current price."""
     tables = read_tables(spark, data_dir)
     items = tables["menu_items"].select("item_id", F.col("name").alias("item_name"), "price")
-    return lookup(tables["order_lines"], items, "item_id")
+    return lookup(tables["order_lines"], hashed_if_large(items), "item_id")
 
 
 def orders_with_payment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow import read_tables
-from plateflow.operators import views
+from plateflow.operators import joins, views
 from plateflow.operators.joins import lookup
 from plateflow.operators.running import OrderedGroups, position
 from plateflow.plans.accounts.signup import customer_directory, match_logins
 from plateflow.plans.insights.revenue import top_items_per_restaurant
+from plateflow.plans.lookups.orders import lines_with_items
 from plateflow.plans.lookups.requests import basket_queue_numbers, typed_menu_offers
 from plateflow.plans.orders.tracking import order_summary
 from plateflow.sources.bucketed import save_bucketed
@@ -101,3 +102,13 @@ def test_a_filter_on_the_menu_view_reaches_both_scans(spark, sample_dir):
 
 def test_dropping_repeated_deliveries_needs_no_sort(spark, sample_dir):
     assert "SortAggregate" not in plan_of(match_logins(spark, sample_dir))
+
+
+def test_lines_meet_a_large_menu_without_being_sorted(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HASHED_ROWS", 0, raising=False)
+    with settings(spark, NOTHING_IS_SMALL):
+        lines = lines_with_items(spark, awkward_dir)
+        for joined in lines, views.lines_with_restaurant(read_tables(spark, awkward_dir)):
+            assert "ShuffledHashJoin Inner BuildRight" in plan_of(joined)
+            assert "Sort" not in plan_of(joined)
+        assert_matches_spec(lines, lines_with_items, awkward_dir)
