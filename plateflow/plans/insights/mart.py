@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.text import text_key
 from plateflow.functions.times import day_of, month_of
-from plateflow.operators.joins import lookup
+from plateflow.operators.joins import broadcast_if_few, hashed_if_large
 from plateflow.operators.views import first_payments
+from plateflow.sources.scratch import stage
 from plateflow.sources.warehouse import open_output, read_tables
 from plateflow.tables import Change, Tables
 
@@ -16,6 +17,9 @@ FACTS = "sales_facts"
 ORDERS, CUSTOMERS = "order_dimension", "customer_dimension"
 ITEMS, RESTAURANTS = "item_dimension", "restaurant_dimension"
 
+# A task writes one file for each month. With more months than this, facts are first gathered.
+MAX_FILES_PER_TASK = 24
+
 
 def build_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export one fact per order line, stored by month, with four dimensions and no contact data.
@@ -26,11 +30,14 @@ def build_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = N
     source = read_tables(spark, data_dir)
 
     def add_facts(written: Tables) -> Change:
-        orders = written[ORDERS].select("order_id", "customer_id", "order_month")
-        items = written[ITEMS].select("item_id", "restaurant_id")
+        orders = hashed_if_large(written[ORDERS].select("order_id", "customer_id", "order_month"))
+        items = hashed_if_large(written[ITEMS].select("item_id", "restaurant_id"))
         lines = source["order_lines"]
         facts = lines.join(items, "item_id", "left").join(orders, "order_id", "left")
-        return Change(replaced={FACTS: facts}, partitioned_by={FACTS: "order_month"})
+        if written[ORDERS].select("order_month").distinct().count() > MAX_FILES_PER_TASK:
+            facts = facts.hint("rebalance", "order_month")
+        by_month = {FACTS: "order_month"}
+        return Change(replaced={FACTS: facts}, partitioned_by=by_month, arranged=(FACTS,))
 
     def verify(written: Tables) -> Change:
         controls = F.count("*"), F.sum("quantity"), F.sum("subtotal")
@@ -66,10 +73,22 @@ def _dimensions(source: Tables) -> dict[str, DataFrame]:
 
 
 def _joined(mart: Tables) -> DataFrame:
-    rows = mart[FACTS]
-    for dimension in map(mart.__getitem__, (ORDERS, CUSTOMERS, ITEMS, RESTAURANTS)):
-        key, *others = dimension.columns
-        rows = lookup(rows, dimension.drop(*set(others) & set(rows.columns)), key, "left")
+    """Dimensions meet each other first, so the facts are shuffled twice and not four times.
+
+    Many orders have the same day and labels, so these cross the shuffles as one number.
+    """
+    traits = F.struct("order_day", "order_month", "status", "payment_method", "payment_status")
+    orders = mart[ORDERS].select("order_id", "customer_id", traits.alias("traits"))
+    codes = orders.select("traits").distinct().withColumn("code", F.monotonically_increasing_id())
+    codes = broadcast_if_few(stage(codes))
+    orders = orders.join(codes, "traits").drop("traits")
+    orders = orders.join(hashed_if_large(mart[CUSTOMERS]), "customer_id", "left")
+    items = mart[ITEMS].join(hashed_if_large(mart[RESTAURANTS]), "restaurant_id", "left")
+
+    rows = mart[FACTS].drop("customer_id", "order_month", "restaurant_id")
+    rows = rows.join(hashed_if_large(orders, like=mart[ORDERS]), "order_id", "left")
+    rows = rows.join(hashed_if_large(items, like=mart[ITEMS]), "item_id", "left")
+    rows = rows.join(codes, "code", "left").select("*", "traits.*")
     return rows.select(
         *("order_detail_id", "order_id", "order_day", "order_month", "status"),
         *("customer_id", "customer_name", "payment_method", "payment_status"),
