@@ -142,6 +142,9 @@ def _all_fates(tables: Tables, requests: DataFrame) -> DataFrame:
     orders = stage(fates(FOOD_ORDERS, tables["payments"].withColumn("gone_by", F.lit(NEVER))))
     customers = fates(CUSTOMERS, gone_with(tables["food_orders"], orders, "order_id"))
     lines = gone_with(tables["order_lines"], orders, "order_id")
+    if with_action(requests, DELETE_ACTIONS[MENU_ITEMS], DELETE_ACTIONS[RESTAURANTS]).isEmpty():
+        # Lines stand in the way of items and restaurants only.
+        lines = lines.limit(0)
     last_lines = stage(lines.groupBy("item_id").agg(F.max("gone_by").alias("gone_by")))
     menu = tables["menu_items"].select("item_id", "restaurant_id")
     restaurants = stage(fates(RESTAURANTS, menu.join(last_lines, "item_id")))

@@ -7,11 +7,15 @@ always keeps the amount it was recorded with.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.money import as_money, line_amount, or_zero, overflows
-from plateflow.operators.joins import named_in, union_all
+from plateflow.operators.joins import hashed_if_large, named_in, union_all
 from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Merge, Tables
 
@@ -19,6 +23,8 @@ from plateflow.tables import Change, Merge, Tables
 TOTALS = "totals"
 FRESH_TOTALS = {TOTALS: ["menu_items", "food_orders", "order_lines"]}
 
+_recompute_follows = ContextVar("recompute_follows", default=False)
+
 
 def with_prices(rows: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Add the current `price` of each row's item, null if the item is not on the menu."""
@@ -66,7 +72,7 @@ def recompute_totals(tables: Tables) -> Change:
         notes = {"food_orders": ["old_total", "lines_changed"]}
         return Change(replaced={"food_orders": orders}, refreshed=FRESH_TOTALS, notes=notes)
 
-    repriced = price_lines(tables["order_lines"], tables["menu_items"])
+    repriced = price_lines(tables["order_lines"], hashed_if_large(tables["menu_items"]))
     flags = {"order_lines": ["changed", "overflow"]}
     return Change(replaced={"order_lines": repriced}, notes=flags).then(total_all)
 
@@ -76,6 +82,19 @@ def totals_unaffected(tables: Tables) -> Change:
     return Change(refreshed=FRESH_TOTALS if TOTALS in tables.fresh else {})
 
 
+@contextmanager
+def recompute_postponed() -> Iterator[None]:
+    """Let a series of changes share one `recompute_totals`, which the caller applies after them.
+
+    Totals that are stale stay marked as stale within the block. Fresh ones are still kept fresh.
+    """
+    token = _recompute_follows.set(True)
+    try:
+        yield
+    finally:
+        _recompute_follows.reset(token)
+
+
 def with_totals(tables: Tables, change: Change, touched_orders: DataFrame | None) -> Change:
     """Complete a change that writes priced lines, or removes lines, by updating all totals.
 
@@ -83,6 +102,8 @@ def with_totals(tables: Tables, change: Change, touched_orders: DataFrame | None
     differ, and only they are written. That keeps a stream's batches small.
     """
     if TOTALS not in tables.fresh:
+        if _recompute_follows.get():
+            return change
         return change.without("order_lines", "food_orders") | recompute_totals(tables.after(change))
     if touched_orders is None:
         return change | totals_unaffected(tables)

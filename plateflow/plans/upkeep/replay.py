@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.rules import any_of
 from plateflow.functions.times import moment
 from plateflow.operators.joins import union_all
-from plateflow.operators.pricing import TOTALS, recompute_totals
+from plateflow.operators.pricing import TOTALS, recompute_postponed, recompute_totals
 from plateflow.plans import intake
 from plateflow.plans.intake import RequestKind
 from plateflow.schema import (
@@ -48,7 +48,8 @@ def replay_all_requests(
     `period_ends`, that sequence first runs up to each feed's first request sent at or after each.
 
     Every wave of steps is one commit, and a rerun into the same `out_dir` goes on after the last
-    one. Returns one row per request, with the step that handled it and its outcome.
+    one. Subtotals and totals are up to date from the commit of the totals on, not before.
+    Returns one row per request, with the step that handled it and its outcome.
     """
     source = read_tables(spark, data_dir)
     warehouse = open_output(spark, data_dir, out_dir)
@@ -94,7 +95,9 @@ def _replay(warehouse: Warehouse, feeds: Mapping[str, DataFrame], as_of: datetim
             if kinds := list(filter(is_asked_for, wave.values())):
                 warehouse.update(partial(intake.combined_change, kinds=kinds, feeds=feeds))
 
-    run(_waves_before_totals(as_of))
+    # No step before the payments reads a stored subtotal or total.
+    with recompute_postponed():
+        run(_waves_before_totals(as_of))
     if TOTALS not in warehouse.tables.fresh:
         warehouse.update(recompute_totals)
     run(_waves_after_totals(as_of))

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from plateflow import Warehouse, read_tables
+from plateflow.operators import pricing
 from plateflow.operators.constraints import QUARANTINE
 from plateflow.plans.integrity.stored import check_foreign_keys, check_primary_key
 from plateflow.plans.orders.placing import place_orders
@@ -105,6 +106,36 @@ def test_replay_lets_a_new_customer_order_and_pay_even_if_it_stops_midway(
     assert rows_of(tables["payments"])[2:] == [(3, 3, "Card", "completed", 800, close)]
 
 
+def test_replay_prices_the_lines_once_however_many_steps_change_them(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    feeds = {
+        "payments": SHOP["payments"][:1],
+        "admin_requests": [
+            {"request_id": 1, "action": "set_price", "item_id": 1, "price": 400},
+            {"request_id": 2, "action": "delete_order", "order_id": 2},
+        ],
+        "insert_requests": [
+            (1, NOON, "menu_items", '{"restaurant_id": 1, "name": "Tea", "price": 30}')
+        ],
+        "basket_requests": [(1, NOON, 2, "1,13", "2,1")],
+        "line_changes": [{"request_id": 1, "op": "delete", "order_detail_id": 3}],
+        "payment_requests": [(1, NOON, 3, "Card")],
+    }
+    passes, price_lines = [], pricing.price_lines
+    monkeypatch.setattr(
+        pricing, "price_lines", lambda *given: passes.append(given) or price_lines(*given)
+    )
+    replay_all_requests(spark, write_dataset(tmp_path / "input", SHOP | feeds), out_dir)
+
+    tables = read_tables(spark, out_dir)
+    subtotals = column_by_key(tables["order_lines"], "order_detail_id", "subtotal")
+    assert subtotals == {1: 800, 2: 160, 6: 800, 7: 30}
+    assert totals(tables) == {1: 960, 3: 830}
+    assert column_by_key(tables["payments"], "order_id", "amount") == {1: 980, 3: 830}
+    assert len(passes) == 1
+
+
 def test_replay_answers_every_request_once_and_leaves_sound_tables(spark, awkward_dir, out_dir):
     outcomes = replay_all_requests(spark, awkward_dir, out_dir)
     tables = read_tables(spark, out_dir)
