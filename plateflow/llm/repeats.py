@@ -40,14 +40,23 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
     with shuffles_released(docs.sparkSession):
         spans = _repeated_spans(texts, Parsing(min_bytes))
     schema = "doc_id long, n_bytes long, removed array<struct<begin: int, end: int>>, kept binary"
-    return map_batches(texts.join(spans, "doc_id", "left"), _cut_spans, schema)
+    return map_batches(texts.join(_never_broadcast(spans), "doc_id", "left"), _cut_spans, schema)
+
+
+def _never_broadcast(offsets: DataFrame) -> DataFrame:
+    """Have a table of offsets joined by a sort, which spills and bypasses the driver.
+
+    Spark sizes such a table by the compressed files it comes from. Repeats compress very well,
+    and each context yields dozens of suffixes, so gigabytes of rows can pass for a few megabytes.
+    """
+    return offsets.hint("merge")
 
 
 @staged
 def _repeated_spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
     """For each document with repeats, `spans` that cover them and may overlap."""
     shared = stage(_shared_phrases(texts, parsing))
-    contexts = stage(_contexts(texts.join(shared, "doc_id"), parsing))
+    contexts = stage(_contexts(texts.join(_never_broadcast(shared), "doc_id"), parsing))
     sizes = contexts.groupBy("bucket").count()
     large = broadcast_if_few(stage(sizes.where(F.col("count") > LARGE_BUCKET).select("bucket")))
     ordered = _order_buckets(contexts.join(large, "bucket", "left_anti"), parsing)
@@ -150,7 +159,7 @@ def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _later(rows: DataFrame, earliest: DataFrame) -> DataFrame:
     spans = rows.select("doc_id", "begin", (F.col("begin") + F.length("context")).alias("end"))
-    return spans.join(earliest, ["doc_id", "begin"], "left_anti")
+    return spans.join(_never_broadcast(earliest), ["doc_id", "begin"], "left_anti")
 
 
 def _cut_spans(ids: pa.Array, texts: pa.Array, spans: pa.ListArray) -> list:

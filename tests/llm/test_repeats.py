@@ -8,6 +8,7 @@ import pytest
 
 from plateflow.llm import jobs, repeats
 from plateflow.llm.repeats import remove_repeated_passages
+from plateflow.sources.scratch import stage
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows
 from tests.support import rows_of, settings
 
@@ -48,6 +49,14 @@ def test_repetitive_text_in_whole_and_split_buckets(spark, monkeypatch, length,
     assert result == brute_force(texts, length)
 
 
+def test_offsets_are_never_broadcast_however_small_their_files(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(repeats, "LARGE_BUCKET", 2)
+    texts = [prose(4, 80)] * 3 + [edited(prose(4, 80), 3, 1)]
+    result = remove_repeated_passages(documents(spark, texts))
+    assert rows_of(stage(result)) == brute_force(dict(enumerate(texts)), 100)
+    assert set(re.findall(r"(\w+Join) \[doc_id", "".join(written_plans))) == {"SortMergeJoin"}
+
+
 def test_null_and_repeated_ids(spark):
     text = prose(3, 50)
     rows = [(None, text), (4, text), (4, text), (5, None), (5, text)]
