@@ -42,11 +42,10 @@ def write_dataset(folder: Path, tables: Mapping[str, Rows]) -> str:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view over each input that has arrived."""
     connection = duckdb.connect()
-    for name in DECLARED:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = [str(file) for file in path.glob("*.parquet")] if path.is_dir() else [str(path)]
         if files:
-            connection.read_parquet(files).create_view(name)
+            connection.read_parquet(files).create_view(path.stem)
     return connection
 
 
