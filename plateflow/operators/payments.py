@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.rules import first_reason, has_disallowed_value
@@ -29,10 +29,20 @@ _RECORDED = ["payment_method", "payment_status", "amount", "payment_date"]
 
 
 def record_payments(
-    tables: Tables, requests: DataFrame, as_of: datetime | None, log: str = PAYMENT_OUTCOMES
+    tables: Tables,
+    requests: DataFrame,
+    as_of: datetime | None,
+    log: str = PAYMENT_OUTCOMES,
+    order_span: Column | None = None,
 ) -> Change:
-    """Record the first valid request for each order that has no payment, not even a failed one."""
-    totals = named_in(tables["food_orders"], requests, "order_id").select(
+    """Record the first valid request for each order that has no payment, not even a failed one.
+
+    Given the `key_span` of the requests' orders, only orders and payments within it are looked up.
+    """
+    orders, payments = tables["food_orders"], tables["payments"]
+    if order_span is not None:
+        orders, payments = orders.where(order_span), payments.where(order_span)
+    totals = named_in(orders, requests, "order_id").select(
         "order_id", F.col("total_amount").alias("amount"), F.lit(True).alias("order_found")
     )
     default_status = F.lit(PAYMENTS.field("payment_status").default)
@@ -47,7 +57,7 @@ def record_payments(
             ),
         }
     )
-    stored = named_in(tables["payments"], requests, "order_id")
+    stored = named_in(payments, requests, "order_id")
     marked = mark_taken(offered, stored, F.col("order_id"), is_accepted())
     judged = blank_rejected(reject(marked, ("duplicate_payment", F.col("taken"))), _RECORDED)
     judged, last_key = stage_with_last_keys(judged, tables, "payments")

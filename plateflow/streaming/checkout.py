@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.rules import first_reason, has_disallowed_value
 from plateflow.functions.times import utc_now
 from plateflow.operators.baskets import BASKET_OUTCOMES
-from plateflow.operators.joins import lookup, named_in, union_all
+from plateflow.operators.joins import key_span, lookup, named_in, union_all
 from plateflow.operators.payments import record_payments
 from plateflow.operators.requests import accepted, is_accepted, once
 from plateflow.operators.views import order_summary
@@ -55,7 +55,8 @@ def stream_checkout(
     paid = accepted(tables[BASKET_PAYMENT_OUTCOMES]).select(
         "order_id", F.col("request_id").alias("payment_request_id"), "payment_date"
     )
-    orders = placed.join(order_summary(tables), "order_id").join(paid, "order_id", "left")
+    summary = order_summary(tables).where(key_span(placed, "order_id"))
+    orders = placed.join(summary, "order_id").join(paid, "order_id", "left")
     return orders.select(
         *("request_id", "order_id", "customer_name", "order_date", "total_amount", "item_count"),
         *("payment_request_id", "payment_method", "payment_status", "payment_date"),
@@ -104,4 +105,6 @@ def _pay(baskets: DataFrame, requests: DataFrame, now: datetime, tables: Tables)
     offers = stage(lookup(offers, answered, "basket_request_id", "left").fillna(False, REMOVED))
     waiting = Merge(offers.drop("order_id"), ["basket_request_id", "request_id"])
     remembered = Change(appended={RECEIVED_PAYMENTS: received}, merged={WAITING_PAYMENTS: waiting})
-    return remembered | record_payments(tables, offers.where(REMOVED), now, BASKET_PAYMENT_OUTCOMES)
+    payable = offers.where(REMOVED)
+    order_span = key_span(payable, "order_id")
+    return remembered | record_payments(tables, payable, now, BASKET_PAYMENT_OUTCOMES, order_span)
