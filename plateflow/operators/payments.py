@@ -21,6 +21,7 @@ from plateflow.operators.requests import (
     stage_with_last_keys,
 )
 from plateflow.schema import PAYMENTS
+from plateflow.sources.scratch import stage
 from plateflow.tables import Change, Tables
 
 PAYMENT_OUTCOMES = "payment_outcomes"
@@ -62,6 +63,6 @@ def record_payments(
     judged = blank_rejected(reject(marked, ("duplicate_payment", F.col("taken"))), _RECORDED)
     judged, last_key = stage_with_last_keys(judged, tables, "payments")
     keyed = issue_keys(judged, "payment_id", last_key, is_accepted())
-    outcomes = keyed.select("request_id", "order_id", "reason", "payment_id", *_RECORDED)
+    outcomes = stage(keyed.select("request_id", "order_id", "reason", "payment_id", *_RECORDED))
     appended = {"payments": accepted(outcomes), log: outcomes}
     return Change(appended=appended, last_keys={"payments": last_key})

@@ -64,8 +64,11 @@ def stream_checkout(
 
 
 def _check_out(tables: Tables, batch: DataFrame) -> Change:
+    # No filter or choice of columns reaches a stream's files, so each use would read both feeds.
+    delivered = stage(batch)
+
     def from_feed(name: str) -> DataFrame:
-        return batch.where(F.col("feed") == name).select(*DECLARED[name].columns)
+        return delivered.where(F.col("feed") == name).select(*DECLARED[name].columns)
 
     now, baskets = utc_now(), from_feed("basket_requests")
     return (

@@ -7,9 +7,9 @@ from collections.abc import Callable
 import pytest
 
 from plateflow import read_tables
-from plateflow.operators import joins, payments
+from plateflow.operators import joins, payments, requests
 from plateflow.streaming import checkout
-from tests.shop import SHOP
+from tests.shop import NOW, SHOP, frame, reasons, shop
 from tests.support import rows_of, write_dataset
 from tests.test_query_plans import plan_of
 
@@ -42,6 +42,21 @@ def test_a_large_batch_looks_only_at_the_orders_that_it_placed(spark, tmp_path,
     assert judging[0].count(pushed_to_scan) >= 2
 
 
+def test_the_feeds_are_read_once_for_a_batch(spark, tmp_path, monkeypatch):
+    staged = [record_plans(monkeypatch, module, "stage") for module in (checkout, requests)]
+    feeds = {"basket_requests": [(11, None, 1, "4", "1")], "basket_payments": [(1, None, 11)]}
+    checkout.stream_checkout(spark, write_dataset(tmp_path, SHOP | feeds))
+    assert sum(plan.count(") Scan ExistingRDD") for plans in staged for plan in plans) == 1
+
+
+def test_payments_are_numbered_once_for_the_table_and_the_log(spark):
+    asked = frame(spark, "payment_requests", [(1, None, 2), (1, None, 2), (2,), (3, None, 1)])
+    appended = payments.record_payments(shop(spark, payments=[]), asked, NOW).appended
+    assert not any("Window" in plan_of(rows) for rows in appended.values())
+    assert rows_of(appended["payments"], "payment_id", "order_id") == [(1, 2), (2, 1)]
+    assert reasons(appended[payments.PAYMENT_OUTCOMES]) == [None, "no_such_order", None]
+
+
 @pytest.mark.parametrize(
     "baskets, placed, outcomes",
     [
