@@ -57,14 +57,18 @@ def _dimensions(source: Tables) -> dict[str, DataFrame]:
         return source[table].select(f"{kind}_id", F.col("name").alias(f"{kind}_name"), *others)
 
     payments = first_payments(source["payments"], "payment_method", "payment_status")
-    orders = source["food_orders"].join(payments, "order_id", "left")
+    # The time of day is dropped before the shuffle, in which it would hardly compress.
+    orders = source["food_orders"].select(
+        "order_id", "customer_id", day_of("order_date").alias("order_day"), *labels("status")
+    )
     return {
-        ORDERS: orders.select(
+        ORDERS: orders.join(payments, "order_id", "left").select(
             "order_id",
             "customer_id",
-            day_of("order_date").alias("order_day"),
-            month_of("order_date").alias("order_month"),
-            *labels("status", "payment_method", "payment_status"),
+            "order_day",
+            month_of("order_day").alias("order_month"),
+            "status",
+            *labels("payment_method", "payment_status"),
         ),
         CUSTOMERS: named("customers", "customer"),
         ITEMS: named("menu_items", "item", *labels("category"), "restaurant_id"),

@@ -8,8 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from plateflow import read_tables
 from plateflow.operators import joins
-from plateflow.plans.insights.mart import FACTS, build_sales_mart
+from plateflow.plans.insights.mart import FACTS, ORDERS, _dimensions, build_sales_mart
 from tests.shop import SHOP
 from tests.support import assert_matches_spec, settings, write_dataset
 from tests.test_query_plans import NOTHING_IS_SMALL, plan_of
@@ -46,6 +47,31 @@ def test_facts_are_gathered_by_month_only_if_the_months_are_many(
     assert len(list(Path(out_dir, FACTS).glob("*/order_month=*/*.parquet"))) == files
 
 
+def test_orders_cross_the_shuffle_without_their_time_of_day(spark, awkward_dir):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(_dimensions(read_tables(spark, awkward_dir))[ORDERS])
+    (moved,) = re.findall(r"\) Exchange\nInput.*customer_id.*", plan)
+    assert "order_day" in moved and "order_date" not in moved
+
+
+def test_nulls_and_repeated_rows_are_exported_as_the_sql_says(spark, tmp_path):
+    odd = {
+        "customers": [SHOP["customers"][0], (3,)],
+        "food_orders": [(3,), (4, 3, datetime(2025, 1, 31, 23, 59), "Pending "), (None, 1)],
+        "order_lines": [(6, 3, 1, 1), (6, 3, 1, 1), (7, 4), (8, None, 2, 1), (None, 99, 99, 0)],
+        "payments": [(3, 4), (4, 4, "Card", "failed"), (5, None, "Cash")],
+    }
+    data_dir = write_dataset(tmp_path, SHOP | {name: SHOP[name] + odd[name] for name in odd})
+    with settings(spark, NOTHING_IS_SMALL):
+        assert_matches_spec(build_sales_mart(spark, data_dir), build_sales_mart, data_dir)
+
+
+def test_a_repeated_order_stops_the_export(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, SHOP | {"food_orders": SHOP["food_orders"] * 2})
+    with pytest.raises(RuntimeError, match="do not add up"):
+        build_sales_mart(spark, data_dir)
+
+
 def test_only_a_large_table_whose_shares_fit_is_hashed(spark, monkeypatch):
     monkeypatch.setattr(joins, "MIN_HASHED_ROWS", 10)
     monkeypatch.setattr(joins, "MAX_HASHED_ROWS", 5)
