Count orders and customers without copying sales per level (revenue_rollup)

Symptom: The rollup shuffled nearly ten times its input.
Evidence: On 0.05 GB every sale was copied for four levels ahead of two distinct counts. Those two shuffles carried 8.6M rows and 332 of the 520 MB.
Fix: Mark the first row of each order and customer in every group, so that the exact distinct counts become sums. Orders are marked within their join's shuffle, and customers by location, which keeps a very busy one spread out. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 498 s, shuffle 5.76 -> 3.10 GB, spill 0.01 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 984 -> 671 MB; at 6 GB of input CPU 3254 -> 1971 s, shuffle 36.82 -> 19.67 GB, spill 8.93 -> 0.29 GB, read 2.57 -> 2.57 GB, longest task 43 -> 42 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 806 -> 536 s, shuffle 6.09 -> 3.15 GB, spill 1.50 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 1051 -> 839 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.money import money_sum, or_zero
-from plateflow.functions.rules import first_reason
+from plateflow.functions.rules import any_of, first_reason
 from plateflow.functions.text import text_is, text_key
 from plateflow.functions.times import day_of, month_of
 from plateflow.operators.joins import lookup, matching
@@ -14,6 +14,10 @@ from plateflow.operators.views import dated_orders, lines_with_restaurant
 from plateflow.schema import MONEY_SUM
 from plateflow.sources.warehouse import read_tables
 
+# The levels of the rollup, each with the columns that it groups by.
+_KEYS = ["location_key", "restaurant_id", "order_month"]
+_LEVELS = {"all": [], "location": _KEYS[:1], "restaurant": _KEYS[:2], "month": _KEYS}
+
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report orders and revenue for every day, with a seven-day sum and a running total.
@@ -61,19 +65,27 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("order_id", "restaurant_id")
         .agg(F.sum("subtotal").alias("revenue"), F.count("*").alias("line_count"))
     )
-    orders = dated_orders(tables).where(text_is("status", "completed"))
-    sales = lookup(sales, orders.withColumn("order_month", month_of("order_date")), "order_id")
     places = tables["restaurants"].withColumn("location_key", text_key("location"))
     sales = lookup(sales, places, "restaurant_id")
+    orders = dated_orders(tables).where(text_is("status", "completed"))
+    # An order is down to one row per restaurant, and the window below reuses this join's shuffle.
+    sales = sales.join(orders.withColumn("order_month", month_of("order_date")), "order_id")
 
-    # An order has one customer. Rolling up per customer first therefore leaves one distinct
-    # count per step, where two at once would triple the rows. No grouping column is ever null.
-    levels = ["location_key", "restaurant_id", "order_month"]
-    groupings = [["customer_id", *levels[:depth]] for depth in range(len(levels) + 1)]
-    per_customer = sales.groupingSets(groupings, "customer_id", *levels).agg(
+    # Marking one row of each order and customer in every group turns the distinct counts into
+    # sums. The sales then cross each shuffle once, and not once for every level.
+    sales = _mark_first(sales, ["order_id", "customer_id"], "orders")
+    measures = ["revenue", "line_count", *(f"orders_{level}" for level in _LEVELS)]
+    visits = sales.groupBy("customer_id", *_KEYS).agg(*(F.sum(m).alias(m) for m in measures))
+    # Customers are marked by location, so that one who orders everywhere stays spread out. The
+    # grand total is therefore summed by customer first, which counts each of them once.
+    visits = _mark_first(visits, ["customer_id", "location_key"], "customers")
+    groupings = [keys or ["customer_id"] for keys in _LEVELS.values()]
+    is_one_customer = F.grouping("customer_id") == 0
+    groups = visits.groupingSets(groupings, "customer_id", *_KEYS).agg(
         F.sum("revenue").alias("revenue"),
         F.sum("line_count").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
+        _sum_marks("orders").alias("order_count"),
+        F.when(is_one_customer, 1).otherwise(_sum_marks("customers")).alias("customer_count"),
     )
     level = first_reason(
         ("month", F.col("order_month").isNotNull()),
@@ -81,11 +93,32 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         ("location", F.col("location_key").isNotNull()),
         ("all", F.lit(True)),
     )
-    return per_customer.groupBy(level.alias("level"), *levels).agg(
+    return groups.groupBy(level.alias("level"), *_KEYS).agg(
         money_sum("revenue").alias("revenue"),
         F.sum("line_count").alias("line_count"),
         F.sum("order_count").alias("order_count"),
-        F.count("*").alias("customer_count"),
+        F.sum("customer_count").alias("customer_count"),
+    )
+
+
+def _mark_first(sales: DataFrame, by: list[str], name: str) -> DataFrame:
+    """Add `<name>_<level>`: 1 on the first row of each `by` in a group of that level, else 0."""
+    in_order = Window.partitionBy(*by).orderBy(*_KEYS)
+
+    def is_first(keys: list[str]) -> Column:
+        changes = (~F.lag(key).over(in_order).eqNullSafe(F.col(key)) for key in keys)
+        return any_of([F.row_number().over(in_order) == 1, *changes]).cast("int")
+
+    return sales.withColumns({f"{name}_{level}": is_first(keys) for level, keys in _LEVELS.items()})
+
+
+def _sum_marks(name: str) -> Column:
+    """The sum of those marks of `_mark_first` that belong to the level of the grouping set."""
+    return F.sum(
+        F.when(F.grouping("order_month") == 0, F.col(f"{name}_month"))
+        .when(F.grouping("restaurant_id") == 0, F.col(f"{name}_restaurant"))
+        .when(F.grouping("location_key") == 0, F.col(f"{name}_location"))
+        .otherwise(F.col(f"{name}_all"))
     )
 
 
